@@ -2,129 +2,171 @@
 
 C must differ from A, since money that goes straight back is a round trip. An unknown A or C passes that
 test, while an unknown B or step links nothing. Forwarding within the same hour is not a chain.
+
+An account has up to its incoming times its outgoing payments as chains. Only ``pairs`` lists them all. The
+other methods never pair the payments of a busy account, so their cost stays linear in the ledger.
 """
 
 import math
-from functools import cached_property
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.money import Number, exact
 from ledgerscan.operators.filters import monitored
-from ledgerscan.plans.interval_join import interval_join
+from ledgerscan.plans.interval_join import Interval, IntervalJoin, interval_lookup
+from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import materialize
 
 MAX_STEP_GAP = 24
+MIN_FORWARDED_SHARE = 0.9
 
-# All payments from one account to another in one hour. They take part in the same chains.
-FLOW = ["nameorig", "namedest", "step"]
+FIRST_HOP, SECOND_HOP = 1, 2
 
+# The account at the other end of each hop from the intermediary.
+_COUNTERPARTY = {FIRST_HOP: "account_a", SECOND_HOP: "account_c"}
+_SENDER = {FIRST_HOP: "account_a", SECOND_HOP: "account_b"}
 
-def chain_pairs(
-    payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, second_hops: DataFrame | None = None
-) -> DataFrame:
-    """One row per chain, with both payments and all three accounts. ``second_hops`` defaults to ``payments``.
 
-    An account's chains number up to its incoming times its outgoing payments. Where only figures about
-    them are needed, ``ChainCounts`` gives those without forming the pairs.
-    """
-    second = _as_second_hops(payments if second_hops is None else second_hops)
-    return _pair_up(_as_first_hops(payments), second, ["account_b"], max_step_gap)
+class Chains:
+    """The chains among ``payments``, or from ``payments`` on to ``second_hops`` if those are given."""
+
+    def __init__(self, payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, second_hops: DataFrame | None = None):
+        self._max_step_gap = max_step_gap
+        second = _as_hops(payments if second_hops is None else second_hops, SECOND_HOP)
+        self._join = _join_hops(_as_hops(payments, FIRST_HOP), second, ["account_b"], max_step_gap)
+
+    def pairs(self) -> DataFrame:
+        """One row per chain, with both payments and all three accounts."""
+        return _describe_pairs(self._join.pairs())
 
+    def counts(self, *hops: int) -> DataFrame:
+        """Count the chains in which each payment is one of the given ``hops``.
 
-def pass_through_pairs(
-    payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, min_share: Number = 0.9
-) -> DataFrame:
+        A row stands for ``chains`` chains with the same ``step_gap`` through ``account_b``, and has the
+        ``hop``, ``txn_id``, ``nameorig`` and ``amount`` of their shared payment. A payment can have many
+        rows, which callers add up.
+        """
+        listed = self._join.calm_pairs().withColumn("chains", F.lit(1).cast("long"))
+        parts = [_describe_hops(listed, hops)]
+        if self._join.crowded is not None:
+            parts += [_describe_hops(self._count_crowded(hop), [hop]) for hop in hops]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _count_crowded(self, hop: int) -> DataFrame:
+        """A payment's partners are its intermediary's payments per hour, less those of its own counterparty."""
+        if hop == FIRST_HOP:
+            (own, partners), partner_hop = self._join.crowded, SECOND_HOP
+            interval = Interval("step_1", "step_2", 1, self._max_step_gap)
+        else:
+            (partners, own), partner_hop = self._join.crowded, FIRST_HOP
+            interval = Interval("step_2", "step_1", -self._max_step_gap, -1)
+        hour, counterparty = ["account_b", interval.right_step], _COUNTERPARTY[hop]
+        hourly = partners.groupBy(hour).agg(F.count("*").alias("in_hour"))
+        returns = partners.groupBy(*hour, F.col(_COUNTERPARTY[partner_hop]).alias(counterparty)).count()
+        in_reach = materialize(interval_lookup(own, hourly, ["account_b"], interval), "hours-in-reach")
+        counted = lookup(in_reach, returns, [*hour, counterparty], "left")
+        return counted.withColumn("chains", F.col("in_hour") - F.zeroifnull("count")).where(F.col("chains") > 0)
+
+
+class PassThroughChains:
     """The chains that forward from ``min_share`` to all of a positive first amount.
 
     A logarithmic size class is part of the join key, so payments of very different size never meet.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError(f"min_share must be above 0 and at most 1, got {min_share}")
-    class_width = max(-4 * math.log(min_share), 0.01)
-
-    def size_class(amount: Column) -> Column:
-        return F.floor(F.log(amount) / class_width)
-
-    positive = payments.where(F.col("amount") > 0)
-    first, second = _as_first_hops(positive), _as_second_hops(positive)
-    least, most = F.col("amount_1") * exact(min_share), F.col("amount_1")
-    first = first.withColumn("size_class", F.explode(F.sequence(size_class(least), size_class(most))))
-    second = second.withColumn("size_class", size_class(F.col("amount_2")))
-    pairs = _pair_up(first, second, ["account_b", "size_class"], max_step_gap)
-    return pairs.where(F.col("amount_2").between(least, most))
 
+    _KEYS = ["account_b", "size_class"]
 
-def _as_first_hops(payments: DataFrame) -> DataFrame:
-    hops = monitored(payments).select("txn_id", "step", "amount", "nameorig", "namedest")
-    return hops.toDF("txn_id_1", "step_1", "amount_1", "account_a", "account_b")
+    def __init__(
+        self, payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, min_share: Number = MIN_FORWARDED_SHARE
+    ):
+        if not 0 < min_share < 1:
+            raise ValueError(f"min_share must lie strictly between 0 and 1, got {min_share}")
+        self._max_step_gap = max_step_gap
+        self._log_tolerance = -math.log(min_share)
+        least, most = F.col("amount_1") * exact(min_share), F.col("amount_1")
+        self._is_passed_on = F.col("amount_2").between(least, most)
+
+        positive = payments.where(F.col("amount") > 0)
+        in_reach = F.sequence(self._size_class(least, 4), self._size_class(most, 4))
+        first = _as_hops(positive, FIRST_HOP).withColumn("size_class", F.explode(in_reach))
+        second = _as_hops(positive, SECOND_HOP).withColumn("size_class", self._size_class(F.col("amount_2"), 4))
+        self._join = _join_hops(first, second, self._KEYS, max_step_gap)
+
+    def pairs(self) -> DataFrame:
+        """One row per chain, with both payments and all three accounts."""
+        return _describe_pairs(self._join.pairs().where(self._is_passed_on))
+
+    def links(self) -> DataFrame:
+        """The distinct ``account_b`` and ``counterparty``, which may be null, of the payments in any chain."""
+        accounts = ["account_a", "account_b", "account_c"]
+        chains = self._join.calm_pairs().where(self._is_passed_on).select(accounts)
+        if self._join.crowded is not None:
+            (first, second), gap = self._join.crowded, self._max_step_gap
+            for own, partners, interval in (
+                (first, self._witnesses(second, SECOND_HOP), Interval("step_1", "step_2", 1, gap)),
+                (second, self._witnesses(first, FIRST_HOP), Interval("step_2", "step_1", -gap, -1)),
+            ):
+                witnessed = interval_lookup(own, partners, self._KEYS, interval)
+                chains = chains.union(witnessed.where(self._is_passed_on & self._join.differ()).select(accounts))
+        counterparties = F.explode(F.array("account_a", "account_c")).alias("counterparty")
+        return chains.select("account_b", counterparties).distinct()
+
+    def _size_class(self, amount: Column, tolerances: float) -> Column:
+        return F.floor(F.log(amount) / (tolerances * self._log_tolerance))
+
+    def _witnesses(self, hops: DataFrame, hop: int) -> DataFrame:
+        """A few payments per hour such that whoever forms a chain with any payment forms one with these.
+
+        A slice of amounts narrower than the tolerance can only be matched from one end, so its least and
+        greatest amount stand for it. Those of two counterparties are kept, as one may be ruled out.
+        """
+        amount, counterparty = f"amount_{hop}", _COUNTERPARTY[hop]
+        cell = [*self._KEYS, f"step_{hop}", "slice"]
+        sliced = hops.withColumn("slice", self._size_class(F.col(amount), 0.9))
+        ranges = sliced.groupBy(*cell, counterparty).agg(F.array(F.min(amount), -F.max(amount)).alias("ends"))
+        outermost_first = Window.partitionBy(*cell, "end").orderBy("signed_amount", counterparty)
+        return (
+            ranges.select(*cell, counterparty, F.posexplode("ends").alias("end", "signed_amount"))
+            .withColumn("place", F.row_number().over(outermost_first))
+            .where(F.col("place") <= 2)
+            .select(*cell, counterparty, F.abs("signed_amount").alias(amount))
+        )
 
 
-def _as_second_hops(payments: DataFrame) -> DataFrame:
-    return _as_first_hops(payments).toDF("txn_id_2", "step_2", "amount_2", "account_b", "account_c")
+def with_next_hours(hops: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFrame:
+    """Repeat each hop for every ``next_step``, 1 to ``max_step_gap`` hours on, in which its receiver pays."""
+    paying_hours = hops.select("nameorig", "step").distinct().toDF("namedest", "next_step")
+    return interval_lookup(hops, paying_hours, ["namedest"], Interval("step", "next_step", 1, max_step_gap))
 
 
-def _pair_up(first: DataFrame, second: DataFrame, keys: list[str], max_step_gap: int) -> DataFrame:
-    pairs = interval_join(first, second, keys, steps=("step_1", "step_2"), gaps=(1, max_step_gap))
-    return pairs.where(F.coalesce(F.col("account_a") != F.col("account_c"), F.lit(True))).select(
-        "txn_id_1",
-        "txn_id_2",
-        "step_1",
-        "account_a",
-        "account_b",
-        "amount_1",
-        "step_2",
-        "account_c",
-        "amount_2",
-        (F.col("step_2") - F.col("step_1")).alias("step_gap"),
-    )
+def _as_hops(payments: DataFrame, hop: int) -> DataFrame:
+    accounts = ("account_a", "account_b") if hop == FIRST_HOP else ("account_b", "account_c")
+    hops = monitored(payments).select("txn_id", "step", "amount", "nameorig", "namedest")
+    return hops.toDF(f"txn_id_{hop}", f"step_{hop}", f"amount_{hop}", *accounts)
 
 
-class ChainCounts:
-    """How many chains each payment is part of, at a cost that is linear in the ledger.
+def _join_hops(first: DataFrame, second: DataFrame, keys: list[str], max_step_gap: int) -> IntervalJoin:
+    interval = Interval("step_1", "step_2", 1, max_step_gap)
+    return IntervalJoin(first, second, keys, interval, differing=("account_a", "account_c"))
 
-    A payment's chains are the payments of its intermediary in the hours around it, less those exchanged
-    with the same counterparty. Both are hourly counts, so a flow meets at most ``max_step_gap`` rows
-    however busy the intermediary is.
-    """
 
-    def __init__(self, payments: DataFrame, max_step_gap: int = MAX_STEP_GAP):
-        self._payments = payments
-        self._max_step_gap = max_step_gap
+def _step_gap() -> Column:
+    return (F.col("step_2") - F.col("step_1")).alias("step_gap")
 
-    def as_first_hop(self) -> DataFrame:
-        """One row per flow and ``step_gap`` at which the flow's payments start chains.
 
-        ``payments`` and ``amount`` are the flow's count and sum, and ``partners`` is the number of chains
-        that each of its payments starts at that gap.
-        """
-        return self._count(middle="namedest", far="nameorig", gaps=(1, self._max_step_gap))
+def _describe_pairs(pairs: DataFrame) -> DataFrame:
+    first, second = ("step_1", "account_a", "account_b", "amount_1"), ("step_2", "account_c", "amount_2")
+    return pairs.select("txn_id_1", "txn_id_2", *first, *second, _step_gap())
 
-    def as_second_hop(self) -> DataFrame:
-        """Like ``as_first_hop``, for the chains that the flow's payments complete."""
-        return self._count(middle="nameorig", far="namedest", gaps=(-self._max_step_gap, -1))
 
-    @cached_property
-    def _flows(self) -> DataFrame:
-        by_flow = monitored(self._payments).dropna(subset=["step"]).groupBy(FLOW)
-        return materialize(by_flow.agg(F.count("*").alias("payments"), F.sum("amount").alias("amount")), "flows")
+def _describe_hops(chains: DataFrame, hops: Sequence[int]) -> DataFrame:
+    def payment(hop: int) -> list[Column]:
+        own_columns = (F.col(f"{name}_{hop}").alias(name) for name in ("txn_id", "amount"))
+        return [F.lit(hop).alias("hop"), F.col(_SENDER[hop]).alias("nameorig"), *own_columns]
 
-    def _count(self, middle: str, far: str, gaps: tuple[int, int]) -> DataFrame:
-        # A partner has the intermediary at its other end, so swapping its accounts lines the names up.
-        partners = self._flows.select(
-            F.col(far).alias(middle), F.col(middle).alias(far), F.col("step").alias("partner_step"), "payments"
-        )
-        hourly = partners.groupBy(middle, "partner_step").agg(F.sum("payments").alias("in_hour"))
-        returns = partners.withColumnRenamed("payments", "returned")
-        in_reach = interval_join(
-            self._flows, materialize(hourly, "hourly"), [middle], steps=("step", "partner_step"), gaps=gaps
-        )
-        counted = in_reach.join(returns, [middle, far, "partner_step"], "left").select(
-            *FLOW,
-            "payments",
-            "amount",
-            F.abs(F.col("partner_step") - F.col("step")).alias("step_gap"),
-            (F.col("in_hour") - F.zeroifnull("returned")).alias("partners"),
-        )
-        return counted.where(F.col("partners") > 0)
+    # A single hop is selected directly, which lets Spark prune the columns that the caller doesn't use.
+    payments = payment(hops[0]) if len(hops) == 1 else [F.inline(F.array([F.struct(payment(h)) for h in hops]))]
+    return chains.select(*payments, "account_b", _step_gap(), "chains")

@@ -26,7 +26,7 @@ def account_communities(payments: DataFrame, min_affinity: float = 0.08, levels:
     up to ``levels`` levels, each on a smaller graph than the one before. The result is deterministic.
     """
     between_accounts = monitored(payments).where(F.col("nameorig") != F.col("namedest"))
-    pairs = between_accounts.select(F.col("nameorig").alias("one"), F.col("namedest").alias("other"))
+    pairs = between_accounts.select("txn_id", F.col("nameorig").alias("one"), F.col("namedest").alias("other"))
     ends = pairs.select(F.explode(F.array(*_ENDS)).alias("group"))
     traffic = materialize(ends.groupBy("group").agg(F.count("*").alias("traffic")), "traffic")
 

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.money import Number
-from ledgerscan.graph.chains import MAX_STEP_GAP, pass_through_pairs
+from ledgerscan.graph.chains import MAX_STEP_GAP, MIN_FORWARDED_SHARE, PassThroughChains
 from ledgerscan.plans.components import connected_components
 from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import materialize
 
 
 def laundering_networks(
-    payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, min_share: Number = 0.9
+    payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, min_share: Number = MIN_FORWARDED_SHARE
 ) -> DataFrame:
     """One row per account in a pass-through chain, with its connected network's least account and size."""
-    chains = pass_through_pairs(payments, max_step_gap, min_share)
-    links = chains.select("account_b", F.explode(F.array("account_a", "account_c")).alias("counterparty"))
-    members = connected_components(materialize(links.distinct(), "links"), "account_b", "counterparty")
+    links = materialize(PassThroughChains(payments, max_step_gap, min_share).links(), "links")
+    members = connected_components(links, "account_b", "counterparty")
     members = materialize(members.toDF("account_id", "network_id"), "members")
     sizes = members.groupBy("network_id").agg(F.count("*").alias("network_size"))
     return lookup(members, sizes, ["network_id"]).select("account_id", "network_id", "network_size")

@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import MAX_STEP_GAP
+from ledgerscan.graph.chains import MAX_STEP_GAP, with_next_hours
 from ledgerscan.operators.filters import monitored
-from ledgerscan.plans.interval_join import interval_join
+from ledgerscan.plans.interval_join import Interval, IntervalJoin
 from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import materialize
 
@@ -28,13 +28,11 @@ def layering_chains(
         raise ValueError(f"Need 2 <= min_hops <= max_hops, got {min_hops} and {max_hops}")
     gaps = (1, max_step_gap)
     hops = _hops(payments)
-    paying_hours = hops.select(F.col("nameorig").alias("namedest"), F.col("step").alias("next_step")).distinct()
-    continued = interval_join(hops, materialize(paying_hours, "hours"), ["namedest"], ("step", "next_step"), gaps)
-    continued = materialize(continued.drop("next_step").distinct(), "continued-hops")
+    continued = materialize(with_next_hours(hops, max_step_gap).drop("next_step").distinct(), "continued-hops")
 
     routes, long_enough = _as_routes(continued), []
     for length in range(2, max_hops + 1):
-        routes = _extend(routes, _as_routes(continued if length < min_hops else hops), gaps)
+        routes = _extend(routes, _as_routes(continued if length < min_hops else hops), gaps, closing=False)
         routes = routes.where(~F.array_contains("legs.nameorig", F.col("end")))
         if length < max_hops:
             routes = materialize(routes, "routes")
@@ -116,14 +114,17 @@ def _as_routes(hops: DataFrame, start: str = "nameorig", end: str = "namedest")
     )
 
 
-def _extend(routes: DataFrame, onward: DataFrame, gaps: tuple[int, int], closing: bool = False) -> DataFrame:
-    """Append each onward route that starts where a route ends and, if ``closing``, ends where it starts."""
+def _extend(routes: DataFrame, onward: DataFrame, gaps: tuple[int, int], closing: bool | None = None) -> DataFrame:
+    """Append each onward route that starts where a route ends.
+
+    If ``closing`` is given, it says whether the longer route must or must not end where it starts.
+    """
     head = routes.select("start", F.col("end").alias("via"), "first_step", F.col("last_step").alias("arrival"), "legs")
     tail = onward.withColumnsRenamed({"start": "via", "first_step": "departure", "legs": "more_legs"})
-    keys = ["via"]
+    keys, differing = ["via"], ("start", "end") if closing is False else None
     if closing:
         tail, keys = tail.withColumn("start", F.col("end")), ["via", "start"]
-    joined = interval_join(head, tail, keys, ("arrival", "departure"), gaps)
+    joined = IntervalJoin(head, tail, keys, Interval("arrival", "departure", *gaps), differing).pairs()
     return joined.select("start", "end", "first_step", "last_step", F.concat("legs", "more_legs").alias("legs"))
 
 

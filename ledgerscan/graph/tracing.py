@@ -5,9 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import FLOW, MAX_STEP_GAP
+from ledgerscan.graph.chains import MAX_STEP_GAP, with_next_hours
 from ledgerscan.operators.filters import is_fraud, monitored
-from ledgerscan.plans.interval_join import interval_join
 from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import LoopState, materialize
 
@@ -26,19 +25,14 @@ def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) ->
     sources = payments.where(is_fraud()).select(
         "txn_id", F.lit(0).alias("hop_count"), F.col("txn_id").alias("source_txn_id"), *own_columns
     )
-    reached = _breadth_first(materialize(_links(payments, max_step_gap), "onward-links"))
+    hops = payments.select("txn_id", "nameorig", "step", "namedest", "isfraud")
+    links = with_next_hours(hops, max_step_gap).groupBy(*_SENDER_HOUR, "namedest", "next_step")
+    links = links.agg(F.min(F.when(is_fraud(), F.col("txn_id"))).alias("fraud_txn_id"))
+    reached = _breadth_first(materialize(links, "onward-links"))
     followers = lookup(payments.where(~is_fraud()).select("txn_id", *own_columns), reached, _SENDER_HOUR)
     return sources.unionByName(followers)
 
 
-def _links(payments: DataFrame, max_step_gap: int) -> DataFrame:
-    """From each flow to the hours in which its receiver pays next: at most ``max_step_gap`` per flow."""
-    flows = payments.groupBy(FLOW).agg(F.min(F.when(is_fraud(), F.col("txn_id"))).alias("fraud_txn_id"))
-    flows = materialize(flows, "flows")
-    hours = flows.select(F.col("nameorig").alias("namedest"), F.col("step").alias("next_step")).distinct()
-    return interval_join(flows, materialize(hours, "hours"), ["namedest"], ("step", "next_step"), (1, max_step_gap))
-
-
 def _breadth_first(links: DataFrame) -> DataFrame:
     """The sender-hours that fraud leads to. Links run forward in time, so the search always ends."""
 

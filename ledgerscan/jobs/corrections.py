@@ -23,7 +23,7 @@ class StoredLedger:
         self._applied = VersionedTable(spark, f"{folder}/applied_updates")
 
     def load(self, payments: DataFrame) -> None:
-        """Start over from ``payments``, with no updates applied."""
+        """Start over from ``payments``, with no updates applied. Stored alerts stay until the next screening."""
         payments = conform(payments, PAYMENT_SCHEMA, "the payments")
         if self._applied.exists():
             self._applied.replace(self._applied.read().where(F.lit(False)))

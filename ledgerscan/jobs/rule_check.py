@@ -43,7 +43,7 @@ def run_rule_check(payments: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame
         STRUCTURING: screening.structuring_hits,
         VELOCITY_SPIKE: screening.velocity_hits,
         DORMANT_ACTIVITY: screening.dormancy_hits,
-        RAPID_MOVEMENT: screening.chains,
+        RAPID_MOVEMENT: screening.chains.pairs(),
     }
     trials, *evidence_rows = run_together(
         payments.sparkSession, lambda: materialize(counts, "trials"), *(rows.count for rows in evidence.values())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.money import total
-from ledgerscan.graph.chains import FLOW, ChainCounts
+from ledgerscan.graph.chains import FIRST_HOP, SECOND_HOP, Chains
 from ledgerscan.plans.grid import fill_settings
 from ledgerscan.plans.skew import lookup
 from ledgerscan.rules.alerts import (
@@ -95,11 +95,10 @@ def payment_lineage(screening: Screening) -> DataFrame:
     flagged_senders = _senders_under(VELOCITY_SPIKE, screening.velocity_hits).unionByName(
         _senders_under(DORMANT_ACTIVITY, screening.dormancy_hits)
     )
-    hops = screening.chain_counts.as_first_hop().unionByName(screening.chain_counts.as_second_hop())
     return (
         _structured_payments(screening)
         .unionByName(_payments_of_senders(screening, flagged_senders))
-        .unionByName(_chained_payments(screening, hops))
+        .unionByName(_chained_payments(screening, FIRST_HOP, SECOND_HOP))
     )
 
 
@@ -115,7 +114,7 @@ def flagged_exposure(screening: Screening) -> DataFrame:
         _structured_payments(screening)
         .unionByName(_payments_of_senders(screening, _senders_under(VELOCITY_SPIKE, screening.velocity_hits)))
         .unionByName(_as_lineage(earliest_payments, F.lit(DORMANT_ACTIVITY)))
-        .unionByName(_chained_payments(screening, screening.chain_counts.as_first_hop()))
+        .unionByName(_chained_payments(screening, FIRST_HOP))
     )
     totals = (
         under_rule_and_all(behind_amounts)
@@ -131,35 +130,23 @@ def flagged_exposure(screening: Screening) -> DataFrame:
     return fill_settings(totals, rule=[*RULE_CODES, ALL_RULES])
 
 
-def intermediary_summary(chains: ChainCounts) -> DataFrame:
+def intermediary_summary(chains: Chains) -> DataFrame:
     """One row per middle account of a chain. Alerts flag the first sender and name these only in text."""
 
-    def per_flow(hops: DataFrame) -> DataFrame:
-        by_flow = hops.groupBy(*FLOW, "payments", "amount")
-        return by_flow.agg(F.sum("partners").alias("partners"), F.min("step_gap").alias("step_gap"))
-
-    inbound = per_flow(chains.as_first_hop()).groupBy(F.col("namedest").alias("account_id"))
-    inbound = inbound.agg(
-        F.sum(F.col("payments") * F.col("partners")).alias("chain_count"),
-        F.sum("payments").alias("inbound_payments"),
-        total("amount").alias("inbound_amount"),
-        F.count_distinct("nameorig").alias("source_accounts"),
+    def of_hop(hop: int, column: str) -> Column:
+        return F.when(F.col("hop") == hop, F.col(column))
+
+    by_payment = chains.counts(FIRST_HOP, SECOND_HOP).groupBy("account_b", "hop", "txn_id", "nameorig", "amount")
+    payments = by_payment.agg(F.sum("chains").alias("chains"), F.min("step_gap").alias("step_gap"))
+    return payments.groupBy(F.col("account_b").alias("account_id")).agg(
+        F.sum(of_hop(FIRST_HOP, "chains")).alias("chain_count"),
+        F.count(of_hop(FIRST_HOP, "txn_id")).alias("inbound_payments"),
+        F.count(of_hop(SECOND_HOP, "txn_id")).alias("outbound_payments"),
+        total(of_hop(FIRST_HOP, "amount")).alias("inbound_amount"),
+        total(of_hop(SECOND_HOP, "amount")).alias("outbound_amount"),
+        F.count_distinct(of_hop(FIRST_HOP, "nameorig")).alias("source_accounts"),
         F.min("step_gap").alias("min_step_gap"),
     )
-    outbound = per_flow(chains.as_second_hop()).groupBy(F.col("nameorig").alias("account_id"))
-    outbound = outbound.agg(
-        F.sum("payments").alias("outbound_payments"), total("amount").alias("outbound_amount")
-    )
-    return inbound.join(outbound, "account_id").select(
-        "account_id",
-        "chain_count",
-        "inbound_payments",
-        "outbound_payments",
-        "inbound_amount",
-        "outbound_amount",
-        "source_accounts",
-        "min_step_gap",
-    )
 
 
 def _status(appeared: str, disappeared: str, stayed: str) -> Column:
@@ -187,10 +174,6 @@ def _payments_of_senders(screening: Screening, flagged_senders: DataFrame) -> Da
     return _as_lineage(lookup(with_amount, flagged_senders, ["nameorig"]), F.col("rule"))
 
 
-def _chained_payments(screening: Screening, hops: DataFrame) -> DataFrame:
-    # Structs compare null fields as equal, which matches the flows of an unknown sender or receiver too.
-    flow = F.struct(*FLOW).alias("flow")
-    chains = hops.groupBy(FLOW).agg(F.sum("partners").alias("chains")).select(flow, "chains")
-    payments = screening.payments.select(flow, "txn_id", "amount")
-    chained = lookup(payments, chains, ["flow"]).withColumn("nameorig", F.col("flow.nameorig"))
-    return _as_lineage(chained, F.lit(RAPID_MOVEMENT), F.col("chains"))
+def _chained_payments(screening: Screening, *hops: int) -> DataFrame:
+    by_payment = screening.chains.counts(*hops).groupBy("txn_id", "nameorig", "amount")
+    return _as_lineage(by_payment.agg(F.sum("chains").alias("chains")), F.lit(RAPID_MOVEMENT), F.col("chains"))

@@ -9,6 +9,7 @@ from ledgerscan.functions.hours import day_of
 from ledgerscan.functions.money import Number, exact
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_totals
+from ledgerscan.session import shuffle_partitions
 
 # Quantile sketches are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 5_000
@@ -111,5 +112,4 @@ def _estimate_percentiles(
 def _few_partitions(rows: DataFrame) -> DataFrame:
     """One task merges a group's sketches, one per partition, so tie their number to the cluster's size."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism))
+    return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerscan.functions.hours import period_of
 from ledgerscan.functions.money import Number, exact, total
-from ledgerscan.graph.chains import ChainCounts
+from ledgerscan.graph.chains import FIRST_HOP, Chains
 from ledgerscan.operators.filters import REPORTING_LIMIT, below_limit, is_fraud
 from ledgerscan.operators.senders import by_sender, fraud_senders, sender_history, volume_measures
 from ledgerscan.plans.grid import each_setting, fill_settings
@@ -104,12 +104,12 @@ def dormancy_sweep(
 def chain_gap_sweep(payments: DataFrame, max_step_gap: Sequence[int] = (1, 6, 12, 24, 48, 72)) -> DataFrame:
     """Rapid-movement alerts for each limit on the hours between the two hops."""
     senders = (
-        ChainCounts(payments, max(max_step_gap))
-        .as_first_hop()
+        Chains(payments, max(max_step_gap))
+        .counts(FIRST_HOP)
         .select("*", each_setting(max_step_gap=max_step_gap))
         .where(F.col("step_gap") <= F.col("max_step_gap"))
         .groupBy("nameorig", "max_step_gap")
-        .agg(F.sum(F.col("payments") * F.col("partners")).alias("alerts"))
+        .agg(F.sum("chains").alias("alerts"))
     )
     totals = _with_fraud(senders, payments).groupBy("max_step_gap")
     totals = totals.agg(

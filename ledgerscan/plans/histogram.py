@@ -20,7 +20,7 @@ def histogram(rows: DataFrame, column: str, bins: int, count_name: str = "value_
     values = rows.select(F.col(column).alias("value")).dropna()
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
-        low, high, bins = 0, 1, 0
+        low, high, bins = 0.0, 1.0, 0
     elif low == high:
         margin = 0.5 if isinstance(low, float) else Decimal("0.5")
         low, high = low - margin, high + margin

@@ -1,34 +1,124 @@
-"""Joining rows that share a key and lie within some hours of each other."""
+"""Joining rows that share a key and lie within some hours of each other.
+
+Time is cut into periods that become part of the join key, so a row is compared with its neighbours in time
+and not with its key's whole history. Null keys and null steps match nothing.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.hours import period_of
-from ledgerscan.plans.skew import salted_join
+from ledgerscan.plans.skew import HotKeys, lookup, salted_join
+from ledgerscan.sources.scratch import materialize
 
 # Periods this many times as long as the interval: a quarter of the left rows reach into a second period.
 _INTERVALS_PER_PERIOD = 4
 
+_PERIOD = "_period"
+
+
+@dataclass(frozen=True)
+class Interval:
+    """The condition that ``right_step`` minus ``left_step`` is from ``min_gap`` to ``max_gap``."""
+
+    left_step: str
+    right_step: str
+    min_gap: int
+    max_gap: int
+
+    def holds(self) -> Column:
+        """Whether a joined row meets the condition."""
+        return (F.col(self.right_step) - F.col(self.left_step)).between(self.min_gap, self.max_gap)
+
+    def with_periods(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Put each right row in its own period and each left row in the one or two that it can reach."""
+        hours = _INTERVALS_PER_PERIOD * (self.max_gap - self.min_gap + 1)
+        # Adding a gap to the offset within the period, not to the step, can't overflow.
+        own_period, offset = period_of(F.col(self.left_step), hours), F.pmod(self.left_step, hours)
+        first, last = (own_period + F.floor((offset + gap) / hours) for gap in (self.min_gap, self.max_gap))
+        left, right = left.dropna(subset=[*keys, self.left_step]), right.dropna(subset=[*keys, self.right_step])
+        return (
+            left.withColumn(_PERIOD, F.explode(F.sequence(first, last))),
+            right.withColumn(_PERIOD, period_of(F.col(self.right_step), hours)),
+        )
+
+
+def interval_lookup(rows: DataFrame, hourly: DataFrame, keys: Sequence[str], interval: Interval) -> DataFrame:
+    """Inner join to a table with few rows per key and hour, so that each row has a bounded number of matches."""
+    matches = lookup(*interval.with_periods(rows, hourly, keys), [*keys, _PERIOD])
+    return matches.where(interval.holds()).drop(_PERIOD)
+
 
-def interval_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], steps: tuple[str, str], gaps: tuple[int, int]
-) -> DataFrame:
-    """Inner join on ``keys`` where the right step minus the left step lies within ``gaps``, inclusive.
+class IntervalJoin:
+    """A many-to-many inner join on ``keys`` and an ``interval``. Both sides should be cheap to scan.
 
-    ``steps`` names the left and the right step column. Time is cut into periods that become part of the
-    join key, so a row is compared with its neighbours in time and not with its key's whole history.
-    Null keys and null steps match nothing.
+    ``differing`` names a left and a right column; pairs in which the two are equal are left out.
+
+    Comparing all rows of a key and period is cheapest for nearly every key, but quadratic for one that is
+    crowded on both sides, even if no pair matches. The rows of such keys are set aside as ``crowded``, a
+    left and a right table, or ``None`` if there are none. Callers that need less than every pair can take
+    ``calm_pairs`` and treat the crowded rows in a cheaper way.
     """
-    left_step, right_step = (F.col(name) for name in steps)
-    min_gap, max_gap = gaps
-    hours = _INTERVALS_PER_PERIOD * (max_gap - min_gap + 1)
-    # Adding the gap to the offset within the period, not to the step, can't overflow.
-    first, last = (
-        period_of(left_step, hours) + period_of(F.pmod(left_step, hours) + gap, hours) for gap in gaps
-    )
-    left = left.dropna(subset=[*keys, steps[0]]).withColumn("_period", F.explode(F.sequence(first, last)))
-    right = right.dropna(subset=[*keys, steps[1]]).withColumn("_period", period_of(right_step, hours))
-    pairs = salted_join(left, right, [*keys, "_period"])
-    return pairs.where((right_step - left_step).between(min_gap, max_gap)).drop("_period")
+
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        keys: Sequence[str],
+        interval: Interval,
+        differing: tuple[str, str] | None = None,
+    ):
+        self._keys, self._interval, self._differing = list(keys), interval, differing
+        self._hot_keys = HotKeys([*keys, _PERIOD], *interval.with_periods(left, right, keys))
+        self._calm = (left, right)
+        self.crowded: tuple[DataFrame, ...] | None = None
+        if (crowded_periods := self._hot_keys.crowded()) is not None:
+            crowded_keys = materialize(crowded_periods.drop(_PERIOD).distinct(), "crowded-keys")
+            self._calm = tuple(lookup(side, crowded_keys, keys, "left_anti") for side in (left, right))
+            self.crowded = tuple(
+                materialize(lookup(side, crowded_keys, keys, "left_semi"), "crowded") for side in (left, right)
+            )
+
+    def calm_pairs(self) -> DataFrame:
+        """The matching pairs of all keys that aren't crowded."""
+        pairs = self._hot_keys.join(*self._interval.with_periods(*self._calm, self._keys))
+        return pairs.where(self._interval.holds() & self.differ()).drop(_PERIOD)
+
+    def pairs(self) -> DataFrame:
+        """All matching pairs, at a cost in proportion to the input and the result."""
+        if self.crowded is None:
+            return self.calm_pairs()
+        return self.calm_pairs().unionByName(self._crowded_pairs(*self.crowded))
+
+    def differ(self) -> Column:
+        """Whether a joined row passes the ``differing`` test. A null differs from everything."""
+        if self._differing is None:
+            return F.lit(True)
+        left_value, right_value = map(F.col, self._differing)
+        return F.coalesce(left_value != right_value, F.lit(True))
+
+    def _crowded_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Match left rows to hours first, and only then to the rows of exactly those hours."""
+        hour = [*self._keys, self._interval.right_step]
+        if self._differing is None:
+            timed = interval_lookup(left, right.select(hour).distinct(), self._keys, self._interval)
+            return salted_join(materialize(timed, "timed"), right, hour)
+
+        # Left rows that share an hour's commonest value join in a lane without the right rows that have it.
+        # Any other value rules out at most half of the hour's rows.
+        left_value, right_value = self._differing
+        hours = right.groupBy(*hour, right_value).count().groupBy(hour)
+        commonest = F.max(F.struct("count", right_value))[right_value].alias("_commonest")
+        hours = materialize(hours.agg(commonest), "hours")
+
+        def is_commonest(value: str) -> Column:
+            return (F.col(value) == F.col("_commonest")).eqNullSafe(True)
+
+        timed = interval_lookup(left, hours, self._keys, self._interval)
+        timed = materialize(timed.withColumn("_lane", is_commonest(left_value)).drop("_commonest"), "timed")
+        lanes = F.when(is_commonest(right_value), F.lit([False])).otherwise(F.lit([False, True]))
+        right = lookup(right, hours, hour).withColumn("_lane", F.explode(lanes)).drop("_commonest")
+        return salted_join(timed, right, [*hour, "_lane"]).where(self.differ()).drop("_lane")

@@ -61,11 +61,12 @@ def locate_percentiles(bucket_sizes: DataFrame, percents: Sequence[Number], by:
 
 def resolve_percentiles(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     """Read the percentiles off the rows of ``locate_percentiles``, joined to every ``value`` in their bucket."""
-    in_bucket = Window.partitionBy(*by, "pct", "bucket").orderBy("value")
+    # No value lies between a percent's two buckets, so ranks run on from the start of the lower one.
+    so_far = Window.partitionBy(*by, "pct").orderBy("value")
     ranked = (
-        candidates.groupBy(*by, "pct", "population", "rank", "bucket", "values_before", "value")
+        candidates.groupBy(*by, "pct", "population", "rank", "values_before", "value")
         .agg(F.count("*").alias("copies"))
-        .withColumn("last_rank", F.col("values_before") + F.sum("copies").over(in_bucket) - 1)
+        .withColumn("last_rank", F.min("values_before").over(so_far) + F.sum("copies").over(so_far) - 1)
     )
     neighbours = ranked.groupBy(*by, "pct", "population", "rank").agg(
         F.min(F.when(F.col("last_rank") >= F.floor("rank"), F.col("value"))).alias("below"),

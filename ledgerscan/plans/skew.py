@@ -5,6 +5,7 @@ by input size, not by the pairs that a key produces. Most joins here meet an agg
 hot keys are salted explicitly: their rows are dealt over several tasks and their partners copied to each.
 
 Salting decides only where rows are joined. Every row takes part and the result is that of a plain join.
+Identical rows get the same salt, so a side that may be full of copies should carry an id or be aggregated.
 """
 
 import math
@@ -14,72 +15,80 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscan.session import shuffle_partitions
+
 # A key is hot once it has more rows than this on one side of a join.
 ROWS_PER_SPLIT = 4096
 
+# A key is crowded once its rows on the one side times those on the other exceed this.
+CROWDED_PAIRS = 2_000_000
+
+# Key sizes are estimated from this share of the rows, so measuring shuffles next to nothing.
+PROBE_RATE = 1 / 128
+
 # Bounds the list of hot keys, which is broadcast. Any key beyond it holds under 1/10,000 of the rows and
 # is joined unsalted.
 MAX_HOT_KEYS = 10_000
 
-# Key sizes are estimated from this many probed rows per split, so measuring shuffles under 1% of the input.
-_PROBES_PER_SPLIT = 32
-
-SALT = "_salt"
+_SALT = "_salt"
 
 
 class HotKeys:
     """The hot keys of a join of ``left`` and ``right``, measured once and reusable across iterations.
 
     Each hot key is split on the side where it has more rows. Without ``right``, only ``left`` is measured
-    and split, as outer, semi and anti joins require.
+    and split, as outer, semi and anti joins require. Measuring reads the key columns once more.
     """
 
     def __init__(self, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None):
         self._keys = list(keys)
-        spark = left.sparkSession
-        rate = min(1.0, _PROBES_PER_SPLIT / ROWS_PER_SPLIT)
-        probes = self._probe(left, rate, is_left=True)
-        if right is not None:
-            probes = probes.unionByName(self._probe(right, rate, is_left=False))
-        on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+        self._partitions = shuffle_partitions(left.sparkSession)
+        self._sizes = _estimate_sizes(self._keys, left, right)
         hottest = (
-            probes.groupBy("key_hash")
-            .agg((F.greatest(on_left, on_right) / rate).alias("rows"), (on_left >= on_right).alias("is_left"))
-            .where(F.col("rows") > ROWS_PER_SPLIT)
+            self._sizes.where((F.col("rows") > ROWS_PER_SPLIT) | F.col("is_crowded"))
+            .select(F.xxhash64(*keys).alias("key_hash"), "rows", "mostly_left", "is_crowded")
             .orderBy(F.desc("rows"))
             .take(MAX_HOT_KEYS)
         )
-        max_splits = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._may_be_crowded = len(hottest) == MAX_HOT_KEYS or any(key.is_crowded for key in hottest)
         splits = {
             "_key_hash": [key.key_hash for key in hottest],
-            "_split_left": [key.is_left for key in hottest],
-            "_splits": [min(max_splits, math.ceil(key.rows / ROWS_PER_SPLIT)) for key in hottest],
+            "_split_left": [key.mostly_left for key in hottest],
+            "_splits": [min(4 * self._partitions, math.ceil(key.rows / ROWS_PER_SPLIT)) for key in hottest],
         }
-        self._splits = F.broadcast(spark.createDataFrame(pa.table(splits))) if hottest else None
-
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the two sides on the keys, salting the hot ones."""
-        if self._splits is None:
-            return left.join(right, self._keys, how)
-        salted_left, salted_right = self._salt(left, is_left=True), self._salt(right, is_left=False)
-        return salted_left.join(salted_right, [*self._keys, SALT], how).drop(SALT)
-
-    def _probe(self, side: DataFrame, rate: float, is_left: bool) -> DataFrame:
-        keys = side.select(F.xxhash64(*self._keys).alias("key_hash"), F.lit(is_left).alias("is_left"))
-        return keys.sample(fraction=rate, seed=0)
+        self._splits = F.broadcast(left.sparkSession.createDataFrame(pa.table(splits))) if hottest else None
+
+    def crowded(self) -> DataFrame | None:
+        """All the crowded keys, however many; ``None`` if there are known to be none."""
+        return self._sizes.where("is_crowded").select(self._keys) if self._may_be_crowded else None
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner", multiplies: bool = False) -> DataFrame:
+        """Join the two sides on the keys, salting the hot ones.
+
+        Spark sizes tasks by their input. If the join ``multiplies`` rows, it is spread over all shuffle
+        partitions however small its input is.
+        """
+        keys = self._keys
+        if self._splits is not None:
+            left, right, keys = self._salt(left, is_left=True), self._salt(right, is_left=False), [*keys, _SALT]
+        if multiplies:
+            left, right = (side.repartition(self._partitions, *keys) for side in (left, right))
+            left = left.hint("merge")
+        return left.join(right, keys, how).drop(_SALT)
 
     def _salt(self, side: DataFrame, is_left: bool) -> DataFrame:
         # The salt follows from the row's content, so a retried task sends each row to the same place.
-        own_split = F.array(F.pmod(F.xxhash64(*side.columns), F.col("_splits")))
+        hashable = [name for name, kind in side.dtypes if "map<" not in kind]
+        own_split = F.array(F.pmod(F.xxhash64(*hashable), F.col("_splits")))
         every_split = F.sequence(F.lit(0), F.coalesce(F.col("_splits") - 1, F.lit(0)))
         salts = F.when(F.col("_split_left") == is_left, own_split).otherwise(every_split)
         marked = side.withColumn("_key_hash", F.xxhash64(*self._keys)).join(self._splits, "_key_hash", "left")
-        return marked.select(*side.columns, F.explode(salts).alias(SALT))
+        return marked.select(*side.columns, F.explode(salts).alias(_SALT))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join. Measuring reads both sides once more, so they should be cheap to scan."""
-    return HotKeys(keys, left, right).join(left, right)
+    """Many-to-many inner join whose result may be far larger than its two sides, which should be stored."""
+    return HotKeys(keys, left, right).join(left, right, multiplies=True)
 
 
 def lookup(
@@ -104,3 +113,16 @@ def lookup(
 def _is_small(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _estimate_sizes(keys: list[str], left: DataFrame, right: DataFrame | None) -> DataFrame:
+    def probe(side: DataFrame, is_left: bool) -> DataFrame:
+        return side.select(*keys, F.lit(is_left).alias("is_left")).sample(fraction=PROBE_RATE, seed=int(is_left))
+
+    probes = probe(left, True) if right is None else probe(left, True).union(probe(right, False))
+    on_left, on_right = F.count_if("is_left") / PROBE_RATE, F.count_if(~F.col("is_left")) / PROBE_RATE
+    return probes.groupBy(keys).agg(
+        F.greatest(on_left, on_right).alias("rows"),
+        (on_left >= on_right).alias("mostly_left"),
+        (on_left * on_right > CROWDED_PAIRS).alias("is_crowded"),
+    )

@@ -30,7 +30,7 @@ def alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four rules over the stored payments, export the alerts as CSV and return the export."""
     export = scratch_folder(spark, "alerts").uri
     run_alerts(spark, inputs.path(data_dir, "payments"), export)
-    return read_alerts_csv(spark, export)
+    return read_alerts_csv(spark, export, keep_empty_text=True)
 
 
 ALERT_JOB_SQL = ALL_ALERTS_SQL

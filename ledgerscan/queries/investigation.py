@@ -90,7 +90,7 @@ FROM report_rows r LEFT JOIN once USING (rule) LEFT JOIN monitored USING (txn_id
 
 def intermediary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle accounts of rapid-movement chains, with the payments and money that pass through each."""
-    return casework.intermediary_summary(inputs.screening(spark, data_dir).chain_counts)
+    return casework.intermediary_summary(inputs.screening(spark, data_dir).chains)
 
 
 INTERMEDIARY_SUMMARY_SQL = f"""{WITH_RULES},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.money import Number
-from ledgerscan.graph.chains import MAX_STEP_GAP, chain_pairs, pass_through_pairs
+from ledgerscan.graph.chains import MAX_STEP_GAP, MIN_FORWARDED_SHARE, Chains, PassThroughChains
 from ledgerscan.rules.alerts import RAPID_MOVEMENT, as_alerts
 from ledgerscan.schemas import MONEY
 
@@ -27,7 +27,7 @@ class RapidMovementRule:
 
     def evidence(self, payments: DataFrame) -> DataFrame:
         """Both payments and all three accounts of each chain."""
-        return chain_pairs(payments, self.max_step_gap).withColumn("rule", F.lit(RAPID_MOVEMENT))
+        return Chains(payments, self.max_step_gap).pairs().withColumn("rule", F.lit(RAPID_MOVEMENT))
 
     def alerts(self, payments: DataFrame) -> DataFrame:
         """One alert per chain, for the amount of its first payment."""
@@ -52,9 +52,10 @@ class RapidMovementRule:
             ),
         )
 
-    def pass_through_chains(self, payments: DataFrame, min_share: Number = 0.9) -> DataFrame:
+    def pass_through_chains(self, payments: DataFrame, min_share: Number = MIN_FORWARDED_SHARE) -> DataFrame:
         """The chains in which nearly the same sum is passed on, as a mule keeping a small cut would."""
-        return pass_through_pairs(payments, self.max_step_gap, min_share).select(
+        chains = PassThroughChains(payments, self.max_step_gap, min_share).pairs()
+        return chains.select(
             "txn_id_1",
             "txn_id_2",
             "account_a",

@@ -1,13 +1,14 @@
 """All four rules applied to one ledger."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.functions.money import total
-from ledgerscan.graph.chains import ChainCounts
+from ledgerscan.functions.money import Number, total
+from ledgerscan.graph.chains import FIRST_HOP, Chains
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_history
 from ledgerscan.rules.alerts import RAPID_MOVEMENT, combine_alerts
@@ -30,6 +31,14 @@ class RuleSet:
     dormancy: DormancyRule = DormancyRule()
     rapid_movement: RapidMovementRule = RapidMovementRule()
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Mapping[str, Number]]) -> "RuleSet":
+        """The standard rules with some thresholds changed, as in ``{"velocity": {"percentile": 99}}``."""
+        standard = vars(cls())
+        if unknown := sorted(set(settings) - set(standard)):
+            raise ValueError(f"Unknown rules {unknown}; the rules are {list(standard)}")
+        return cls(**{name: replace(standard[name], **settings[name]) for name in settings})
+
 
 class Screening:
     """One run of a ``RuleSet`` over ``payments``. Work that its results share is done once, on first use."""
@@ -60,26 +69,21 @@ class Screening:
         return self.rules.dormancy.hits(self.senders)
 
     @cached_property
-    def chains(self) -> DataFrame:
-        """The rapid-movement chains, one row each."""
-        return self.rules.rapid_movement.evidence(self.payments)
-
-    @cached_property
-    def chain_counts(self) -> ChainCounts:
-        """The rapid-movement chains, counted rather than listed."""
-        return ChainCounts(self.payments, self.rules.rapid_movement.max_step_gap)
+    def chains(self) -> Chains:
+        """The rapid-movement chains."""
+        return Chains(self.payments, self.rules.rapid_movement.max_step_gap)
 
     def alerts(self) -> DataFrame:
         """Every alert of the four rules, in the five alert columns."""
-        return combine_alerts(self._sender_alerts(), self.rules.rapid_movement.explain(self.chains))
+        return combine_alerts(self._sender_alerts(), self.rules.rapid_movement.explain(self.chains.pairs()))
 
     def tallies(self) -> DataFrame:
-        """What ``tally_alerts`` makes of ``alerts``, without producing an alert for each chain."""
-        chains = self.chain_counts.as_first_hop().select(
+        """What ``tally_alerts`` makes of ``alerts``, without listing the chains of busy intermediaries."""
+        chains = self.chains.counts(FIRST_HOP).select(
             F.col("nameorig").alias("account_id"),
             F.lit(RAPID_MOVEMENT).alias("rule"),
-            (F.col("payments") * F.col("partners")).alias("alert_count"),
-            (F.col("amount") * F.col("partners")).alias("alert_amount"),
+            F.col("chains").alias("alert_count"),
+            (F.col("amount") * F.col("chains")).alias("alert_amount"),
         )
         others = self._sender_alerts().withColumn("alert_count", F.lit(1)).select(chains.columns)
         return _add_up(others.unionByName(chains))

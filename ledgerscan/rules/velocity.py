@@ -38,11 +38,10 @@ class VelocityRule:
 
     def hits(self, senders: DataFrame) -> DataFrame:
         """The flagged rows of ``senders``, a stored table of sender totals, with the ``threshold``."""
-        found = exact_percentiles(senders, "total_amount", [self.percentile]).first()
-        cutoff, threshold = (found.cutoff, found.percentile) if found else (None, None)
-        return senders.where(self._reaches(F.lit(cutoff))).select(
-            "nameorig", "total_amount", "transaction_count", F.lit(threshold).cast("double").alias("threshold")
-        )
+        percentile = exact_percentiles(senders, "total_amount", [self.percentile])
+        found = percentile.select(F.struct("cutoff", "percentile")).scalar()
+        flagged = senders.where(self._reaches(found["cutoff"]))
+        return flagged.select("nameorig", "total_amount", "transaction_count", found["percentile"].alias("threshold"))
 
     def explain(self, hits: DataFrame) -> DataFrame:
         """One alert for each of ``hits``."""

@@ -18,6 +18,11 @@ def get_session(app_name: str = "ledgerscan") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

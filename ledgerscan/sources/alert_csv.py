@@ -1,5 +1,7 @@
 """The CSV export through which alerts are handed to analysts and their tools."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscan.schemas import ALERT_SCHEMA, conform
@@ -8,8 +10,9 @@ from ledgerscan.sources.tables import replaceable, require_input
 # Alert text can hold line breaks, so a reader can't split a file. Bounded files keep reading parallel.
 ALERTS_PER_FILE = 1_000_000
 
-# Quotes are doubled as in RFC 4180. Naming the line end keeps carriage returns inside text unchanged.
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+# Quotes are doubled as in RFC 4180 and no other character is special. Left to its defaults, the reader would
+# treat backslashes and NULs as escapes and rewrite carriage returns inside text.
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def write_alerts_csv(alerts: DataFrame, path: str) -> None:
@@ -24,11 +27,16 @@ def write_alerts_csv(alerts: DataFrame, path: str) -> None:
     )
 
 
-def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back. Empty text becomes null; a wrong header or a damaged row fails the read."""
+def read_alerts_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+    """Read an export back. A wrong header or a damaged row fails the read.
+
+    Empty text becomes null, as it does in a spreadsheet, unless ``keep_empty_text`` is set.
+    """
     location = require_input(spark, path, "alert export", "Run the alert job first.")
+    # A field with nothing in it is always null. A marker that no text equals lets a quoted "" through.
+    null_marker = uuid.uuid4().hex if keep_empty_text else ""
     return (
         spark.read.schema(ALERT_SCHEMA)
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=null_marker)
         .csv(location.uri)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import chain_pairs
+from ledgerscan.graph.chains import Chains
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_history, sender_totals, volume_measures
 from ledgerscan.rules import DormancyRule, RapidMovementRule, StructuringRule, VelocityRule
@@ -111,12 +111,12 @@ class RapidMovementStream(StreamJob):
             self.history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), progress=batch_id)
         history, gap = self.history.read(), self._max_step_gap
         arrived = history.where(F.col("batch_id") == batch_id)
-        chains = chain_pairs(arrived, gap)
+        chains = Chains(arrived, gap).pairs()
         if batch_id > 0:
             earliest, latest = arrived.agg(F.min("step") - gap, F.max("step") + gap).first()
             earlier = history.where((F.col("batch_id") < batch_id) & F.col("step").between(earliest, latest))
-            chains = chains.unionByName(chain_pairs(arrived, gap, second_hops=earlier))
-            chains = chains.unionByName(chain_pairs(earlier, gap, second_hops=arrived))
+            chains = chains.unionByName(Chains(arrived, gap, second_hops=earlier).pairs())
+            chains = chains.unionByName(Chains(earlier, gap, second_hops=arrived).pairs())
         alerts = chains.select(
             "txn_id_1",
             "txn_id_2",

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
@@ -25,6 +26,18 @@ def shared_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults, for the length of the block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def money(value: float | str | None) -> Decimal | None:
     """``value`` as an amount with cents."""
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.01"))
@@ -78,6 +91,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _ordered((result.select(*columns) if columns else result).collect())
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark runs for ``result``, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert equal rows in any order, with floats equal to nine digits."""
     found, expected = _ordered(found), _ordered(expected)
