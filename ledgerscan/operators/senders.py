@@ -72,7 +72,7 @@ def activity_profile(payments: DataFrame) -> DataFrame:
         F.max("step").alias("last_step"),
         F.count("amount").alias("tx_count"),
         F.min_by("amount", F.when(F.col("amount").isNotNull(), F.col("txn_id"))).alias("first_amount"),
-        # ``avg`` of a decimal would round the mean to six places.
+        # ``avg`` of a decimal would keep only six places.
         F.try_divide(F.sum("oldbalanceorg").cast("double"), F.count("oldbalanceorg")).alias("avg_balance"),
     )
     return profile.withColumn("step_span", F.col("last_step") - F.col("first_step"))

@@ -20,7 +20,8 @@ AMOUNTS += [9999.99, 10000, 10000, 45000, 49999.99, 50000, 50000, 250000, 123456
 TYPES = ["TRANSFER"] * 9 + ["CASH_OUT"] * 9 + ["PAYMENT", "transfer", "TRANSFER ", None]
 STEPS = [None] * 8 + [-73, -72, -1, 0, 23, 24, 71, 72, 95, 96] * 4 + list(range(-30, 210)) + [501, 600, 10**6]
 RULES = ["RAPID_MOVEMENT", "VELOCITY_SPIKE", "DORMANT_ACTIVITY", "DORMANT_ACTIVITY ", "Rapid Movement", "A,B", ""]
-DETAILS = [None, "", " padded ", 'say "hi"', "a\\b\\", 'end\\"', "two\nlines", "cr\r\nlf\r", "#1", "счёт, 送金", "x" * 9000]
+DETAILS = [None, "", " padded ", 'say "hi"', "a\\b\\", 'end\\"', "two\nlines", "cr\r\nlf\r"]
+DETAILS += ["#1", "счёт, 送金", "x" * 9000]
 
 HEADER = "step,type,amount,nameOrig,oldbalanceOrg,nameDest,isFraud"
 NUMBERS = ["", "+5", "-0", "1.25E7", "310.455", "-0.005", "4.2E19", '"1,204.50"', "$88.10", " 7", "٣", "NaN", '"12"']

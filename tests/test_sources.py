@@ -48,7 +48,8 @@ def test_an_export_with_another_header_is_refused(spark, tmp_path):
 def test_upserts_replace_insert_and_remove_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 3)
     table, expected = VersionedTable(spark, str(tmp_path)), {}
-    for number, change in enumerate([{1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "d", 3: "e"}, {1: None}, {4: "f"}]):
+    changes = [{1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "d", 3: "e"}, {1: None}, {4: "f"}]
+    for number, change in enumerate(changes):
         rows = pairs(spark, *change.items()).withColumn("stays", F.col("v").isNotNull())
         table.upsert(rows, ["k"], keep_flag="stays", progress=number)
         expected = {key: value for key, value in (expected | change).items() if value is not None}

@@ -16,6 +16,16 @@ from ledgerscan.streaming.sources import stream_extracts, stream_table
 from tests.awkward_data import HEADER
 from tests.support import assert_matches_sql, payment_rows, rows_of, write_parquet
 
+INPUTS_AND_RESULTS = {
+    StructuringStream: ("payments", PAYMENT_SCHEMA, streams.STREAM_STRUCTURING_SQL),
+    VelocityStream: ("payments", PAYMENT_SCHEMA, streams.STREAM_VELOCITY_SPIKE_SQL),
+    DormancyStream: ("payments", PAYMENT_SCHEMA, streams.STREAM_DORMANT_ACTIVITY_SQL),
+    RapidMovementStream: ("payments", PAYMENT_SCHEMA, streams.STREAM_RAPID_MOVEMENT_SQL),
+    HourlyVolumeStream: ("payments", PAYMENT_SCHEMA, streams.STREAM_HOURLY_VOLUME_SQL),
+    AlertKpiStream: ("past_alerts", ALERT_SCHEMA, streams.STREAM_ALERT_KPIS_SQL),
+    LedgerUpdateStream: ("payment_updates", UPDATE_SCHEMA, streams.STREAM_LEDGER_UPDATES_SQL),
+}
+
 
 @pytest.fixture
 def crash_in_second_batch(monkeypatch: pytest.MonkeyPatch) -> None:
@@ -32,19 +42,9 @@ def crash_in_second_batch(monkeypatch: pytest.MonkeyPatch) -> None:
 
 
 @pytest.mark.usefixtures("crash_in_second_batch")
-@pytest.mark.parametrize(
-    ("job_class", "table", "schema", "sql"),
-    [
-        pytest.param(StructuringStream, "payments", PAYMENT_SCHEMA, streams.STREAM_STRUCTURING_SQL, id="structuring"),
-        pytest.param(VelocityStream, "payments", PAYMENT_SCHEMA, streams.STREAM_VELOCITY_SPIKE_SQL, id="velocity"),
-        pytest.param(DormancyStream, "payments", PAYMENT_SCHEMA, streams.STREAM_DORMANT_ACTIVITY_SQL, id="dormancy"),
-        pytest.param(RapidMovementStream, "payments", PAYMENT_SCHEMA, streams.STREAM_RAPID_MOVEMENT_SQL, id="chains"),
-        pytest.param(HourlyVolumeStream, "payments", PAYMENT_SCHEMA, streams.STREAM_HOURLY_VOLUME_SQL, id="volume"),
-        pytest.param(AlertKpiStream, "past_alerts", ALERT_SCHEMA, streams.STREAM_ALERT_KPIS_SQL, id="kpis"),
-        pytest.param(LedgerUpdateStream, "payment_updates", UPDATE_SCHEMA, streams.STREAM_LEDGER_UPDATES_SQL, id="feed"),
-    ],
-)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, job_class, table, schema, sql):
+@pytest.mark.parametrize("job_class", INPUTS_AND_RESULTS)
+def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, job_class):
+    table, schema, sql = INPUTS_AND_RESULTS[job_class]
     landing = tmp_path / "landing"
     landing.mkdir()
     rows = pq.read_table(inputs.path(awkward_dir, table))
