@@ -18,6 +18,7 @@ from ledgerscan.functions.money import Number, exact
 from ledgerscan.operators.filters import monitored
 from ledgerscan.plans.interval_join import Interval, IntervalJoin, interval_lookup
 from ledgerscan.plans.skew import lookup
+from ledgerscan.schemas import MONEY
 from ledgerscan.sources.scratch import materialize
 
 MAX_STEP_GAP = 24
@@ -25,16 +26,17 @@ MIN_FORWARDED_SHARE = 0.9
 
 FIRST_HOP, SECOND_HOP = 1, 2
 
+_OTHER_HOP = {FIRST_HOP: SECOND_HOP, SECOND_HOP: FIRST_HOP}
+_SENDER = {FIRST_HOP: "account_a", SECOND_HOP: "account_b"}
+
 # The account at the other end of each hop from the intermediary.
 _COUNTERPARTY = {FIRST_HOP: "account_a", SECOND_HOP: "account_c"}
-_SENDER = {FIRST_HOP: "account_a", SECOND_HOP: "account_b"}
 
 
 class Chains:
     """The chains among ``payments``, or from ``payments`` on to ``second_hops`` if those are given."""
 
     def __init__(self, payments: DataFrame, max_step_gap: int = MAX_STEP_GAP, second_hops: DataFrame | None = None):
-        self._max_step_gap = max_step_gap
         second = _as_hops(payments if second_hops is None else second_hops, SECOND_HOP)
         self._join = _join_hops(_as_hops(payments, FIRST_HOP), second, ["account_b"], max_step_gap)
 
@@ -57,16 +59,13 @@ class Chains:
 
     def _count_crowded(self, hop: int) -> DataFrame:
         """A payment's partners are its intermediary's payments per hour, less those of its own counterparty."""
-        if hop == FIRST_HOP:
-            (own, partners), partner_hop = self._join.crowded, SECOND_HOP
-            interval = Interval("step_1", "step_2", 1, self._max_step_gap)
-        else:
-            (partners, own), partner_hop = self._join.crowded, FIRST_HOP
-            interval = Interval("step_2", "step_1", -self._max_step_gap, -1)
+        own, partners, interval = _crowded_as_seen_from(hop, self._join)
         hour, counterparty = ["account_b", interval.right_step], _COUNTERPARTY[hop]
         hourly = partners.groupBy(hour).agg(F.count("*").alias("in_hour"))
-        returns = partners.groupBy(*hour, F.col(_COUNTERPARTY[partner_hop]).alias(counterparty)).count()
-        in_reach = materialize(interval_lookup(own, hourly, ["account_b"], interval), "hours-in-reach")
+        returns = partners.groupBy(*hour, F.col(_COUNTERPARTY[_OTHER_HOP[hop]]).alias(counterparty)).count()
+        both_ways = ["account_b", counterparty]
+        returns = materialize(returns.join(own.select(both_ways).distinct(), both_ways), "returns")
+        in_reach = interval_lookup(own, hourly, ["account_b"], interval, dense=True)
         counted = lookup(in_reach, returns, [*hour, counterparty], "left")
         return counted.withColumn("chains", F.col("in_hour") - F.zeroifnull("count")).where(F.col("chains") > 0)
 
@@ -84,15 +83,15 @@ class PassThroughChains:
     ):
         if not 0 < min_share < 1:
             raise ValueError(f"min_share must lie strictly between 0 and 1, got {min_share}")
-        self._max_step_gap = max_step_gap
         self._log_tolerance = -math.log(min_share)
-        least, most = F.col("amount_1") * exact(min_share), F.col("amount_1")
-        self._is_passed_on = F.col("amount_2").between(least, most)
+        self._least_onward = F.ceil(F.col("amount_1") * exact(min_share), MONEY.scale).cast(MONEY)
+        self._is_passed_on = F.col("amount_2").between(F.col("least_onward"), F.col("amount_1"))
 
         positive = payments.where(F.col("amount") > 0)
-        in_reach = F.sequence(self._size_class(least, 4), self._size_class(most, 4))
-        first = _as_hops(positive, FIRST_HOP).withColumn("size_class", F.explode(in_reach))
-        second = _as_hops(positive, SECOND_HOP).withColumn("size_class", self._size_class(F.col("amount_2"), 4))
+        in_reach = F.explode(F.sequence(self._size_class("least_onward"), self._size_class("amount_1")))
+        first = _as_hops(positive, FIRST_HOP).withColumn("least_onward", self._least_onward)
+        first = first.withColumn("size_class", in_reach)
+        second = _as_hops(positive, SECOND_HOP).withColumn("size_class", self._size_class("amount_2"))
         self._join = _join_hops(first, second, self._KEYS, max_step_gap)
 
     def pairs(self) -> DataFrame:
@@ -101,20 +100,21 @@ class PassThroughChains:
 
     def links(self) -> DataFrame:
         """The distinct ``account_b`` and ``counterparty``, which may be null, of the payments in any chain."""
-        accounts = ["account_a", "account_b", "account_c"]
-        chains = self._join.calm_pairs().where(self._is_passed_on).select(accounts)
+        counterparties = F.explode(F.array(*_COUNTERPARTY.values())).alias("counterparty")
+        parts = [self._join.calm_pairs().where(self._is_passed_on).select("account_b", counterparties)]
         if self._join.crowded is not None:
-            (first, second), gap = self._join.crowded, self._max_step_gap
-            for own, partners, interval in (
-                (first, self._witnesses(second, SECOND_HOP), Interval("step_1", "step_2", 1, gap)),
-                (second, self._witnesses(first, FIRST_HOP), Interval("step_2", "step_1", -gap, -1)),
-            ):
-                witnessed = interval_lookup(own, partners, self._KEYS, interval)
-                chains = chains.union(witnessed.where(self._is_passed_on & self._join.differ()).select(accounts))
-        counterparties = F.explode(F.array("account_a", "account_c")).alias("counterparty")
-        return chains.select("account_b", counterparties).distinct()
-
-    def _size_class(self, amount: Column, tolerances: float) -> Column:
+            parts += [self._crowded_links(hop) for hop in (FIRST_HOP, SECOND_HOP)]
+        return reduce(DataFrame.union, parts).distinct()
+
+    def _crowded_links(self, hop: int) -> DataFrame:
+        own, partners, interval = _crowded_as_seen_from(hop, self._join)
+        witnesses = materialize(self._witnesses(partners, _OTHER_HOP[hop]), "witnesses")
+        if hop == SECOND_HOP:
+            witnesses = witnesses.withColumn("least_onward", self._least_onward)
+        chains = interval_lookup(own, witnesses, self._KEYS, interval, dense=True)
+        return chains.where(self._is_passed_on & self._join.differ()).select("account_b", _COUNTERPARTY[hop])
+
+    def _size_class(self, amount: str, tolerances: float = 4) -> Column:
         return F.floor(F.log(amount) / (tolerances * self._log_tolerance))
 
     def _witnesses(self, hops: DataFrame, hop: int) -> DataFrame:
@@ -125,7 +125,7 @@ class PassThroughChains:
         """
         amount, counterparty = f"amount_{hop}", _COUNTERPARTY[hop]
         cell = [*self._KEYS, f"step_{hop}", "slice"]
-        sliced = hops.withColumn("slice", self._size_class(F.col(amount), 0.9))
+        sliced = hops.withColumn("slice", self._size_class(amount, tolerances=0.9))
         ranges = sliced.groupBy(*cell, counterparty).agg(F.array(F.min(amount), -F.max(amount)).alias("ends"))
         outermost_first = Window.partitionBy(*cell, "end").orderBy("signed_amount", counterparty)
         return (
@@ -153,6 +153,12 @@ def _join_hops(first: DataFrame, second: DataFrame, keys: list[str], max_step_ga
     return IntervalJoin(first, second, keys, interval, differing=("account_a", "account_c"))
 
 
+def _crowded_as_seen_from(hop: int, join: IntervalJoin) -> tuple[DataFrame, DataFrame, Interval]:
+    """The busy accounts' payments in the role of ``hop``, their possible partners and the interval to those."""
+    first, second = join.crowded
+    return (first, second, join.interval) if hop == FIRST_HOP else (second, first, join.interval.reversed())
+
+
 def _step_gap() -> Column:
     return (F.col("step_2") - F.col("step_1")).alias("step_gap")
 

@@ -67,7 +67,8 @@ def _merges(edges: DataFrame, min_affinity: float) -> DataFrame:
         .groupBy("own.group", "own.traffic", "own.lot")
         .agg(F.max(F.struct("affinity", "partner"))["partner"].alias("partner"))
         .where(F.col("partner") > F.struct("traffic", "lot", "group"))
-        .select("group", "traffic", F.col("partner.group").alias("host"), F.col("partner.traffic").alias("host_traffic"))
+        .select("group", "traffic", "partner.group", "partner.traffic")
+        .toDF("group", "traffic", "host", "host_traffic")
     )
     wishes = materialize(wishes, "wishes")
     granted = lookup(wishes, wishes.select(F.col("group").alias("host")), ["host"], "left_anti")

@@ -1,7 +1,5 @@
 """Following money onward from known fraud for as long as it keeps moving quickly."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +33,26 @@ def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) ->
 
 def _breadth_first(links: DataFrame) -> DataFrame:
     """The sender-hours that fraud leads to. Links run forward in time, so the search always ends."""
+    state = LoopState("reached")
+    fraud = links.dropna(subset=["fraud_txn_id"])
+    fraud = fraud.withColumns({"hop_count": F.lit(0), "source_txn_id": F.col("fraud_txn_id")})
+    reached = state.save(_nearest(_one_hop_on(fraud)))
+    while not (frontier := reached.where("is_new")).isEmpty():
+        arrivals = _one_hop_on(lookup(links, frontier, _SENDER_HOUR))
+        reached = state.save(_nearest(reached.withColumn("is_new", F.lit(False)).unionByName(arrivals)))
+    return reached.drop("is_new")
+
+
+def _one_hop_on(followed_links: DataFrame) -> DataFrame:
+    return followed_links.select(
+        F.col("namedest").alias("nameorig"),
+        F.col("next_step").alias("step"),
+        (F.col("hop_count") + 1).alias("hop_count"),
+        "source_txn_id",
+        F.lit(True).alias("is_new"),
+    )
 
-    def arrivals(followed: DataFrame, hops: int, source: str) -> DataFrame:
-        return followed.select(
-            F.col("namedest").alias("nameorig"),
-            F.col("next_step").alias("step"),
-            F.lit(hops).alias("hop_count"),
-            F.col(source).alias("source_txn_id"),
-        )
-
-    def nearest(routes: DataFrame) -> DataFrame:
-        best = routes.groupBy(_SENDER_HOUR).agg(F.min(F.struct("hop_count", "source_txn_id")).alias("best"))
-        return best.select(*_SENDER_HOUR, "best.*")
 
-    state = LoopState("reached")
-    reached = state.save(nearest(arrivals(links.dropna(subset=["fraud_txn_id"]), 1, "fraud_txn_id")))
-    for hops in count(1):
-        frontier = reached.where(F.col("hop_count") == hops)
-        if frontier.isEmpty():
-            return reached
-        onward = arrivals(lookup(links, frontier, _SENDER_HOUR), hops + 1, "source_txn_id")
-        reached = state.save(nearest(reached.unionByName(onward)))
+def _nearest(arrivals: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hop_count", "source_txn_id", "is_new")).alias("best")
+    return arrivals.groupBy(_SENDER_HOUR).agg(best).select(*_SENDER_HOUR, "best.*")

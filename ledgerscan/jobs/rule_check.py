@@ -1,6 +1,6 @@
 """The rule-development run: try the packaged rules and the band prototypes on one ledger."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from ledgerscan.plans.grid import fill_settings
 from ledgerscan.rules.alerts import (
     DORMANT_ACTIVITY,
     RAPID_MOVEMENT,
-    RULE_CODES,
     STRUCTURING,
     VELOCITY_SPIKE,
+    check_alert_columns,
+    combine_alerts,
 )
 from ledgerscan.rules.screening import RuleSet, Screening
 from ledgerscan.rules.structuring import BAND_SETTINGS
@@ -32,24 +33,31 @@ def run_rule_check(payments: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame
     ``RuleCheckError`` if it doesn't have as many alerts as evidence rows.
     """
     screening = Screening(payments, rules)
-    band_trials = {f"BAND_{name.upper()}": rule for name, rule in BAND_SETTINGS.items()}
-    hits = [screening.alerts().select(F.explode(F.array("rule", F.lit(ALL_RULES_TRIAL))), "account_id")]
-    hits += [rule.hits(payments).select(F.lit(name), "nameorig") for name, rule in band_trials.items()]
-    by_trial = reduce(DataFrame.union, hits).toDF("trial", "account_id").groupBy("trial")
-    counts = by_trial.agg(F.count("*").alias("hit_count"), F.count_distinct("account_id").alias("account_count"))
-    counts = fill_settings(counts, trial=[*RULE_CODES, ALL_RULES_TRIAL, *band_trials])
+    alerts = screening.alerts_by_rule()
+    for code, rule_alerts in alerts.items():
+        check_alert_columns(rule_alerts, code)
 
     evidence = {
-        STRUCTURING: screening.structuring_hits,
+        STRUCTURING: rules.structuring.evidence(payments),
         VELOCITY_SPIKE: screening.velocity_hits,
         DORMANT_ACTIVITY: screening.dormancy_hits,
         RAPID_MOVEMENT: screening.chains.pairs(),
     }
     trials, *evidence_rows = run_together(
-        payments.sparkSession, lambda: materialize(counts, "trials"), *(rows.count for rows in evidence.values())
+        payments.sparkSession, partial(_count_hits, payments, alerts), *(rows.count for rows in evidence.values())
     )
-    alerts = {row.trial: row.hit_count for row in trials.collect()}
+    hit_counts = {row.trial: row.hit_count for row in trials.collect()}
     for code, rows in zip(evidence, evidence_rows):
-        if alerts[code] != rows:
-            raise RuleCheckError(f"{code} raised {alerts[code]} alerts from {rows} evidence rows")
+        if hit_counts[code] != rows:
+            raise RuleCheckError(f"{code} raised {hit_counts[code]} alerts from {rows} evidence rows")
     return trials
+
+
+def _count_hits(payments: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:
+    band_trials = {f"BAND_{name.upper()}": rule for name, rule in BAND_SETTINGS.items()}
+    own_and_overall = F.explode(F.array("rule", F.lit(ALL_RULES_TRIAL)))
+    hits = [combine_alerts(*alerts.values()).select(own_and_overall, "account_id")]
+    hits += [rule.hits(payments).select(F.lit(name), "nameorig") for name, rule in band_trials.items()]
+    by_trial = reduce(DataFrame.union, hits).toDF("trial", "account_id").groupBy("trial")
+    counts = by_trial.agg(F.count("*").alias("hit_count"), F.count_distinct("account_id").alias("account_count"))
+    return materialize(fill_settings(counts, trial=[*alerts, ALL_RULES_TRIAL, *band_trials]), "trials")

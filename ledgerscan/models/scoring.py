@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -17,12 +16,14 @@ from pyspark.sql import functions as F
 _HASHED_FEATURES = 4096
 _MAX_PASSES = 25
 _REGULARIZATION = 1e-3
+_SCORE_BINS = 10_000
 
 
 def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Fit a model of the 0/1 ``label``. Unless both outcomes occur, it scores every row 0.5."""
     examples = examples.select(*features, F.col(label).cast("double").alias("_label"))
-    if not _has_both_outcomes(examples):
+    least, greatest = examples.agg(F.min("_label"), F.max("_label")).first()
+    if least == greatest:
         featureless = examples.sparkSession.range(2).select(F.col("id").cast("double").alias("_label"))
         examples = examples.where(F.lit(False)).unionByName(featureless, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
@@ -36,13 +37,14 @@ def with_score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
-    """The area under the ROC curve over the rows labelled 0 or 1; ``None`` unless both occur."""
-    labelled = scored.select(score, F.col(label).cast("double").alias("_label")).where(F.col("_label").isin(0, 1))
-    if not _has_both_outcomes(labelled):
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="_label").evaluate(labelled)
-
-
-def _has_both_outcomes(rows: DataFrame) -> bool:
-    least, greatest = rows.agg(F.min("_label"), F.max("_label")).first()
-    return least != greatest
+    """The area under the ROC curve over the rows labelled 0 or 1; ``None`` unless both occur.
+
+    Scores, which lie from 0 to 1, are counted in a fixed number of bins instead of being sorted.
+    """
+    outcome = F.col(label).cast("int")
+    by_bin = scored.groupBy(F.floor(F.col(score) * _SCORE_BINS))
+    negatives = positives = concordant = 0
+    for _, negative, positive in sorted(by_bin.agg(F.count_if(outcome == 0), F.count_if(outcome == 1)).collect()):
+        concordant += positive * (negatives + negative / 2)
+        negatives, positives = negatives + negative, positives + positive
+    return concordant / (negatives * positives) if negatives and positives else None

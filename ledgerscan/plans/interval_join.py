@@ -33,9 +33,15 @@ class Interval:
         """Whether a joined row meets the condition."""
         return (F.col(self.right_step) - F.col(self.left_step)).between(self.min_gap, self.max_gap)
 
-    def with_periods(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def reversed(self) -> "Interval":
+        """The same condition with the two sides swapped."""
+        return Interval(self.right_step, self.left_step, -self.max_gap, -self.min_gap)
+
+    def with_periods(
+        self, left: DataFrame, right: DataFrame, keys: Sequence[str], intervals: int = _INTERVALS_PER_PERIOD
+    ) -> tuple[DataFrame, DataFrame]:
         """Put each right row in its own period and each left row in the one or two that it can reach."""
-        hours = _INTERVALS_PER_PERIOD * (self.max_gap - self.min_gap + 1)
+        hours = intervals * (self.max_gap - self.min_gap + 1)
         # Adding a gap to the offset within the period, not to the step, can't overflow.
         own_period, offset = period_of(F.col(self.left_step), hours), F.pmod(self.left_step, hours)
         first, last = (own_period + F.floor((offset + gap) / hours) for gap in (self.min_gap, self.max_gap))
@@ -46,9 +52,18 @@ class Interval:
         )
 
 
-def interval_lookup(rows: DataFrame, hourly: DataFrame, keys: Sequence[str], interval: Interval) -> DataFrame:
-    """Inner join to a table with few rows per key and hour, so that each row has a bounded number of matches."""
-    matches = lookup(*interval.with_periods(rows, hourly, keys), [*keys, _PERIOD])
+def interval_lookup(
+    rows: DataFrame, hourly: DataFrame, keys: Sequence[str], interval: Interval, dense: bool = False
+) -> DataFrame:
+    """Inner join to a table with few rows per key and hour, so that each row has a bounded number of matches.
+
+    If the table is ``dense``, with rows in most hours, comparing costs more than shuffling. Periods are then
+    kept short and the join is spread over all partitions.
+    """
+    if dense:
+        matches = salted_join(*interval.with_periods(rows, hourly, keys, intervals=1), [*keys, _PERIOD])
+    else:
+        matches = lookup(*interval.with_periods(rows, hourly, keys), [*keys, _PERIOD])
     return matches.where(interval.holds()).drop(_PERIOD)
 
 
@@ -71,7 +86,7 @@ class IntervalJoin:
         interval: Interval,
         differing: tuple[str, str] | None = None,
     ):
-        self._keys, self._interval, self._differing = list(keys), interval, differing
+        self._keys, self.interval, self._differing = list(keys), interval, differing
         self._hot_keys = HotKeys([*keys, _PERIOD], *interval.with_periods(left, right, keys))
         self._calm = (left, right)
         self.crowded: tuple[DataFrame, ...] | None = None
@@ -84,8 +99,8 @@ class IntervalJoin:
 
     def calm_pairs(self) -> DataFrame:
         """The matching pairs of all keys that aren't crowded."""
-        pairs = self._hot_keys.join(*self._interval.with_periods(*self._calm, self._keys))
-        return pairs.where(self._interval.holds() & self.differ()).drop(_PERIOD)
+        pairs = self._hot_keys.join(*self.interval.with_periods(*self._calm, self._keys))
+        return pairs.where(self.interval.holds() & self.differ()).drop(_PERIOD)
 
     def pairs(self) -> DataFrame:
         """All matching pairs, at a cost in proportion to the input and the result."""
@@ -102,9 +117,9 @@ class IntervalJoin:
 
     def _crowded_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Match left rows to hours first, and only then to the rows of exactly those hours."""
-        hour = [*self._keys, self._interval.right_step]
+        hour = [*self._keys, self.interval.right_step]
         if self._differing is None:
-            timed = interval_lookup(left, right.select(hour).distinct(), self._keys, self._interval)
+            timed = interval_lookup(left, right.select(hour).distinct(), self._keys, self.interval, dense=True)
             return salted_join(materialize(timed, "timed"), right, hour)
 
         # Left rows that share an hour's commonest value join in a lane without the right rows that have it.
@@ -117,7 +132,7 @@ class IntervalJoin:
         def is_commonest(value: str) -> Column:
             return (F.col(value) == F.col("_commonest")).eqNullSafe(True)
 
-        timed = interval_lookup(left, hours, self._keys, self._interval)
+        timed = interval_lookup(left, hours, self._keys, self.interval, dense=True)
         timed = materialize(timed.withColumn("_lane", is_commonest(left_value)).drop("_commonest"), "timed")
         lanes = F.when(is_commonest(right_value), F.lit([False])).otherwise(F.lit([False, True]))
         right = lookup(right, hours, hour).withColumn("_lane", F.explode(lanes)).drop("_commonest")

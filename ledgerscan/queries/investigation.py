@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscan.graph import communities, networks, paths, risk, tracing
+from ledgerscan.graph import chains, communities, networks, paths, risk, tracing
 from ledgerscan.operators import casework
 from ledgerscan.queries import inputs
 from ledgerscan.queries.definitions import WITH_RULES
@@ -90,7 +90,7 @@ FROM report_rows r LEFT JOIN once USING (rule) LEFT JOIN monitored USING (txn_id
 
 def intermediary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle accounts of rapid-movement chains, with the payments and money that pass through each."""
-    return casework.intermediary_summary(inputs.screening(spark, data_dir).chains)
+    return casework.intermediary_summary(chains.Chains(inputs.payments(spark, data_dir)))
 
 
 INTERMEDIARY_SUMMARY_SQL = f"""{WITH_RULES},

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,13 @@ from ledgerscan.functions.money import Number, total
 from ledgerscan.graph.chains import FIRST_HOP, Chains
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_history
-from ledgerscan.rules.alerts import RAPID_MOVEMENT, combine_alerts
+from ledgerscan.rules.alerts import DORMANT_ACTIVITY, RAPID_MOVEMENT, STRUCTURING, VELOCITY_SPIKE, combine_alerts
 from ledgerscan.rules.dormancy import DormancyRule
 from ledgerscan.rules.rapid_movement import RapidMovementRule
 from ledgerscan.rules.structuring import StructuringRule
 from ledgerscan.rules.velocity import VelocityRule
 from ledgerscan.schemas import MONEY_GRAND_TOTAL, require_columns
+from ledgerscan.session import run_together
 from ledgerscan.sources.scratch import materialize
 
 RULE_INPUT_COLUMNS = ("txn_id", "step", "type", "amount", "nameorig", "namedest")
@@ -41,41 +41,32 @@ class RuleSet:
 
 
 class Screening:
-    """One run of a ``RuleSet`` over ``payments``. Work that its results share is done once, on first use."""
+    """One run of a ``RuleSet`` over ``payments``, from which alerts and all views behind them are derived.
+
+    Creating it does the work that they share: it stores ``senders``, the ``sender_history`` behind both the
+    velocity and the dormancy rule, and measures the accounts that ``chains`` has to treat as busy.
+    """
 
     def __init__(self, payments: DataFrame, rules: RuleSet = RuleSet()):
         require_columns(payments, RULE_INPUT_COLUMNS, "the payments")
         self.payments = monitored(payments)
         self.rules = rules
+        self.senders, self.chains = run_together(
+            payments.sparkSession,
+            lambda: materialize(sender_history(payments), "sender-history"),
+            lambda: Chains(payments, rules.rapid_movement.max_step_gap),
+        )
+        self.structuring_hits = rules.structuring.hits(payments)
+        self.velocity_hits = rules.velocity.hits(self.senders)
+        self.dormancy_hits = rules.dormancy.hits(self.senders)
 
-    @cached_property
-    def senders(self) -> DataFrame:
-        """The stored ``sender_history`` behind both the velocity and the dormancy rule."""
-        return materialize(sender_history(self.payments), "sender-history")
-
-    @cached_property
-    def structuring_hits(self) -> DataFrame:
-        """The flagged senders and windows."""
-        return self.rules.structuring.hits(self.payments)
-
-    @cached_property
-    def velocity_hits(self) -> DataFrame:
-        """The senders that reach the velocity threshold."""
-        return self.rules.velocity.hits(self.senders)
-
-    @cached_property
-    def dormancy_hits(self) -> DataFrame:
-        """The senders that the dormancy rule flags."""
-        return self.rules.dormancy.hits(self.senders)
-
-    @cached_property
-    def chains(self) -> Chains:
-        """The rapid-movement chains."""
-        return Chains(self.payments, self.rules.rapid_movement.max_step_gap)
+    def alerts_by_rule(self) -> dict[str, DataFrame]:
+        """The alerts of each rule, by rule code."""
+        return {**self._sender_alerts(), RAPID_MOVEMENT: self.rules.rapid_movement.explain(self.chains.pairs())}
 
     def alerts(self) -> DataFrame:
         """Every alert of the four rules, in the five alert columns."""
-        return combine_alerts(self._sender_alerts(), self.rules.rapid_movement.explain(self.chains.pairs()))
+        return combine_alerts(*self.alerts_by_rule().values())
 
     def tallies(self) -> DataFrame:
         """What ``tally_alerts`` makes of ``alerts``, without listing the chains of busy intermediaries."""
@@ -85,15 +76,15 @@ class Screening:
             F.col("chains").alias("alert_count"),
             (F.col("amount") * F.col("chains")).alias("alert_amount"),
         )
-        others = self._sender_alerts().withColumn("alert_count", F.lit(1)).select(chains.columns)
-        return _add_up(others.unionByName(chains))
-
-    def _sender_alerts(self) -> DataFrame:
-        return combine_alerts(
-            self.rules.structuring.explain(self.structuring_hits),
-            self.rules.velocity.explain(self.velocity_hits),
-            self.rules.dormancy.explain(self.dormancy_hits),
-        )
+        others = combine_alerts(*self._sender_alerts().values()).withColumn("alert_count", F.lit(1))
+        return _add_up(others.select(chains.columns).unionByName(chains))
+
+    def _sender_alerts(self) -> dict[str, DataFrame]:
+        return {
+            STRUCTURING: self.rules.structuring.explain(self.structuring_hits),
+            VELOCITY_SPIKE: self.rules.velocity.explain(self.velocity_hits),
+            DORMANT_ACTIVITY: self.rules.dormancy.explain(self.dormancy_hits),
+        }
 
 
 def tally_alerts(alerts: DataFrame) -> DataFrame:
