@@ -17,7 +17,7 @@ from ledgerscan.sources.scratch import LoopState, materialize
 _ENDS = ("one", "other")
 
 
-def account_communities(payments: DataFrame, min_affinity: float = 0.08, levels: int = 5) -> DataFrame:
+def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels: int = 6) -> DataFrame:
     """One row per account that has a monitored payment with another known account.
 
     ``community_id`` is the community's least account. ``internal_payments`` counts the payments among its

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscan.operators.casework import alert_changes
 from ledgerscan.operators.updates import is_void, latest_updates
-from ledgerscan.rules.screening import RuleSet, Screening
+from ledgerscan.rules.screening import RuleSet, Screening, tally_alerts
 from ledgerscan.schemas import PAYMENT_SCHEMA, PAYMENT_VALUES, UPDATE_SCHEMA, conform
 from ledgerscan.sources.scratch import materialize, scratch_scope
 from ledgerscan.sources.versioned import VersionedTable
@@ -66,4 +66,4 @@ class StoredLedger:
         before = self.alerts.read()
         self.merge(updates)
         self.screen(rules)
-        return alert_changes(before, self.alerts.read())
+        return alert_changes(tally_alerts(before), tally_alerts(self.alerts.read()))

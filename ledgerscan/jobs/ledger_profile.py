@@ -29,22 +29,24 @@ def run_ledger_profile(spark: SparkSession, ledger: str, report_folder: str, tab
     def write_report(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return replace_table(build(), f"{report_folder}/{name}")
 
+    # Most reports cover monitored payments only, so they read the smaller stored table.
+    stored = replace_table(monitored(payments), table)
     with scratch_scope():
         stored_rows, velocity, activity = run_together(
             spark,
-            lambda: replace_table(monitored(payments), table).count(),
-            lambda: materialize(velocity_profile(payments), "velocity-profile"),
-            lambda: materialize(activity_profile(payments), "activity-profile"),
+            stored.count,
+            lambda: materialize(velocity_profile(stored), "velocity-profile"),
+            lambda: materialize(activity_profile(stored), "activity-profile"),
         )
         logger.info("Stored %d monitored payments in %s", stored_rows, table)
         reports = {
             "velocity_summary": lambda: profiling.velocity_summary(velocity),
             "velocity_histograms": lambda: profiling.velocity_histograms(velocity),
             "dormancy_histograms": lambda: profiling.dormancy_histograms(activity),
-            "amount_histogram": lambda: profiling.amount_histogram(payments),
-            "below_limit_histogram": lambda: profiling.amount_histogram(below_limit(payments)),
-            "sender_hour_distribution": lambda: profiling.sender_hour_distribution(payments),
-            "hourly_volume": lambda: profiling.hourly_volume(payments),
+            "amount_histogram": lambda: profiling.amount_histogram(stored),
+            "below_limit_histogram": lambda: profiling.amount_histogram(below_limit(stored)),
+            "sender_hour_distribution": lambda: profiling.sender_hour_distribution(stored),
+            "hourly_volume": lambda: profiling.hourly_volume(stored),
             "payment_types": lambda: profiling.type_fraud_counts(payments),
             "columns": lambda: profiling.column_profile(payments),
         }

@@ -81,9 +81,9 @@ def run_comparison(screening: Screening, past_alerts: DataFrame) -> DataFrame:
 
 
 def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The accounts and rules whose alerts were 'raised', 'withdrawn' or 'changed' between two alert tables."""
+    """The accounts and rules whose alerts were 'raised', 'withdrawn' or 'changed' between two tallies."""
     differs = (F.col("count_before") != F.col("count_after")) | (F.col("amount_before") != F.col("amount_after"))
-    changed = compare_tallies(tally_alerts(before), tally_alerts(after)).where(differs)
+    changed = compare_tallies(before, after).where(differs)
     status = _status(appeared="raised", disappeared="withdrawn", stayed="changed")
     return changed.select(
         "account_id", "rule", status, "count_before", "count_after", "amount_before", "amount_after"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from ledgerscan.functions.hours import HOURS_PER_DAY
 from ledgerscan.functions.money import percentage
 from ledgerscan.operators.filters import WATCH_BAND, is_fraud, is_monitored, monitored
 from ledgerscan.operators.senders import sender_hour_counts
@@ -70,6 +71,13 @@ def hourly_volume(payments: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("tx_count"), F.count_if(is_fraud()).alias("fraud_count"))
 
 
+def daily_rhythm(payments: DataFrame) -> DataFrame:
+    """``hourly_volume`` folded onto the 24 hours of the day, with each hour's ``fraud_rate``."""
+    by_hour = hourly_volume(payments).groupBy(F.pmod("step", HOURS_PER_DAY).cast("int").alias("hour_of_day"))
+    counts = by_hour.agg(F.sum("tx_count").alias("tx_count"), F.sum("fraud_count").alias("fraud_count"))
+    return counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("tx_count"))
+
+
 def sender_hour_distribution(payments: DataFrame, limit: int = 10) -> DataFrame:
     """How many sender-hours have each of the ``limit`` smallest payment counts, and the peak count of all."""
     frequencies = sender_hour_counts(payments).groupBy("tx_count").agg(F.count("*").alias("sender_hours"))

@@ -1,9 +1,10 @@
-"""Checks on how payments are delivered: more than once, or late."""
+"""Checks on the ledger itself: payments that come twice or late, and senders that the register doesn't cover."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.operators.filters import is_monitored
+from ledgerscan.operators.senders import by_sender, volume_measures
 from ledgerscan.plans.running import with_previous_max
 from ledgerscan.schemas import PAYMENT_VALUES
 
@@ -20,6 +21,31 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(payments: DataFrame) -> DataFrame:
+    """The ledger with only the first to arrive of each group of equal payments."""
+    return payments.groupBy(*PAYMENT_VALUES).agg(F.min("txn_id").alias("txn_id")).select("txn_id", *PAYMENT_VALUES)
+
+
+def register_gaps(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Senders of monitored payments whose customer record is missing or unfit, with their volume.
+
+    ``gap`` is the first that applies. 'mistyped': the id is listed only once it is trimmed and in upper
+    case, as ``listed_as``, so the rules see one customer as two. 'unlisted'. 'before_opening': it paid
+    before the account was opened. 'unrated': it has no risk rating.
+    """
+    senders = by_sender(payments).agg(*volume_measures(), F.min("step").alias("first_step"))
+    senders = senders.join(accounts, F.col("nameorig") == F.col("account_id"), "left")
+    gap = (
+        F.when(F.col("account_id").isNull(), "unlisted")
+        .when(F.col("first_step") < F.col("opened_step"), "before_opening")
+        .when(F.col("risk_rating").isNull(), "unrated")
+    )
+    gaps = senders.select("nameorig", gap.alias("gap"), "transaction_count", "total_amount").dropna(subset=["gap"])
+    is_misspelling = (F.col("gap") == "unlisted") & (F.upper(F.trim("nameorig")) == F.col("listed_as"))
+    matched = gaps.join(accounts.select(F.col("account_id").alias("listed_as")), is_misspelling, "left")
+    return matched.withColumn("gap", F.when(F.col("listed_as").isNotNull(), "mistyped").otherwise(F.col("gap")))
+
+
 def arrival_delays(payments: DataFrame) -> DataFrame:
     """Payments per delay, where a payment's delay is how far its step lags the latest step seen so far.
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.money import Number, exact
+from ledgerscan.plans.skew import lookup
+from ledgerscan.sources.scratch import materialize
 
 # Buckets per factor of e. Each spans 0.2% of its values: around one million, 200,000 distinct cents.
 _BUCKET_DENSITY = 512
@@ -30,10 +32,10 @@ def exact_percentiles(
     values = values.where(F.col("value").isNotNull())
     bucket_sizes = values.groupBy(*by, "bucket").agg(F.count("*").alias("bucket_size"))
     wanted = locate_percentiles(bucket_sizes, percents, by)
-    if not by:
-        # At most two buckets per percent. With groups, Spark decides from the measured size.
-        wanted = F.broadcast(wanted)
-    return resolve_percentiles(values.join(wanted, [*by, "bucket"]), by)
+    if by:
+        return resolve_percentiles(lookup(values, materialize(wanted, "buckets"), [*by, "bucket"]), by)
+    # Without groups there are at most two buckets per percent.
+    return resolve_percentiles(values.join(F.broadcast(wanted), "bucket"), by)
 
 
 def bucket_of(value: Column) -> Column:

@@ -44,9 +44,11 @@ class HotKeys:
         self._keys = list(keys)
         self._partitions = shuffle_partitions(left.sparkSession)
         self._sizes = _estimate_sizes(self._keys, left, right)
+        # Both sides hash their keys as the same types, or they could disagree on which keys are hot.
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(self._sizes.schema[key].dataType) for key in keys))
         hottest = (
             self._sizes.where((F.col("rows") > ROWS_PER_SPLIT) | F.col("is_crowded"))
-            .select(F.xxhash64(*keys).alias("key_hash"), "rows", "mostly_left", "is_crowded")
+            .select(self._key_hash.alias("key_hash"), "rows", "mostly_left", "is_crowded")
             .orderBy(F.desc("rows"))
             .take(MAX_HOT_KEYS)
         )
@@ -82,7 +84,7 @@ class HotKeys:
         own_split = F.array(F.pmod(F.xxhash64(*hashable), F.col("_splits")))
         every_split = F.sequence(F.lit(0), F.coalesce(F.col("_splits") - 1, F.lit(0)))
         salts = F.when(F.col("_split_left") == is_left, own_split).otherwise(every_split)
-        marked = side.withColumn("_key_hash", F.xxhash64(*self._keys)).join(self._splits, "_key_hash", "left")
+        marked = side.withColumn("_key_hash", self._key_hash).join(self._splits, "_key_hash", "left")
         return marked.select(*side.columns, F.explode(salts).alias(_SALT))
 
 

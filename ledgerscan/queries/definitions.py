@@ -73,3 +73,23 @@ report_rows(rule) AS (
 
 
 WITH_RULES = rules_sql("payments")
+
+
+def alert_changes_sql(ledger: str) -> str:
+    """How the alerts of each account and rule change from ``payments`` to the relation ``ledger``."""
+    return f"""
+WITH both_runs AS (
+    ({WITH_RULES} SELECT *, true AS is_before FROM alerts) UNION ALL ({rules_sql(ledger)} SELECT *, false FROM alerts)
+),
+compared AS (
+    SELECT account_id, rule,
+        count(*) FILTER (is_before) AS count_before, count(*) FILTER (NOT is_before) AS count_after,
+        coalesce(sum(alert_amount) FILTER (is_before), 0) AS amount_before,
+        coalesce(sum(alert_amount) FILTER (NOT is_before), 0) AS amount_after
+    FROM both_runs WHERE account_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT account_id, rule,
+    CASE WHEN count_before = 0 THEN 'raised' WHEN count_after = 0 THEN 'withdrawn' ELSE 'changed' END AS status,
+    count_before, count_after, amount_before, amount_after
+FROM compared WHERE count_before <> count_after OR amount_before <> amount_after
+"""

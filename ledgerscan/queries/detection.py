@@ -1,9 +1,6 @@
 """The detection rules, their evidence and their variants."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerscan.jobs.alerting import run_alerts
 from ledgerscan.jobs.rule_check import run_rule_check
@@ -12,7 +9,7 @@ from ledgerscan.operators.filters import WATCH_BAND
 from ledgerscan.queries import inputs
 from ledgerscan.queries.definitions import WITH_RULES, percentile_sql
 from ledgerscan.rules import BandStructuringRule, DormancyRule, RapidMovementRule, StructuringRule, VelocityRule
-from ledgerscan.rules.structuring import BAND_SETTINGS
+from ledgerscan.rules.structuring import band_evidence
 from ledgerscan.rules.velocity import personal_spikes
 from ledgerscan.sources.alert_csv import read_alerts_csv
 from ledgerscan.sources.scratch import scratch_folder
@@ -132,11 +129,7 @@ CHAIN_EVIDENCE_SQL = f"{WITH_RULES} SELECT *, 'RAPID_MOVEMENT' AS rule FROM chai
 
 def rule_band_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders who repeat payments just under the reporting limit, in the narrow and the wide setting."""
-    payments = inputs.payments(spark, data_dir)
-    settings = (
-        rule.evidence(payments).select(F.lit(name).alias("setting"), "*") for name, rule in BAND_SETTINGS.items()
-    )
-    return reduce(DataFrame.unionByName, settings)
+    return band_evidence(inputs.payments(spark, data_dir))
 
 
 RULE_BAND_STRUCTURING_SQL = f"""{WITH_RULES}
@@ -183,6 +176,19 @@ GROUP BY 1, 2 HAVING transaction_count >= 2 AND total_amount >= 10000 AND unique
 """
 
 
+def funnel_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that collect a large sum in small payments from several senders within three days."""
+    return StructuringRule().funnel_hits(inputs.payments(spark, data_dir))
+
+
+FUNNEL_ACCOUNTS_SQL = f"""{WITH_RULES}
+SELECT namedest, floor(step / 72)::BIGINT AS window_id, count(*) AS transaction_count,
+    sum(amount)::DECIMAL(28,2) AS total_amount, count(DISTINCT nameorig) AS unique_sources
+FROM monitored WHERE amount < 10000 AND namedest IS NOT NULL AND step IS NOT NULL
+GROUP BY 1, 2 HAVING total_amount >= 10000 AND unique_sources >= 2
+"""
+
+
 def rolling_band_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated payments in the watch band within any trailing 72 hours."""
     return BandStructuringRule(WATCH_BAND, window_hours=72).rolling_hits(inputs.payments(spark, data_dir))

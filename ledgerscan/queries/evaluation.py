@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscan.operators import backtest, drift, tuning
+from ledgerscan.operators import backtest, casework, drift, quality, tuning
+from ledgerscan.operators.filters import monitored
 from ledgerscan.queries import inputs
-from ledgerscan.queries.definitions import WITH_RULES, percentile_sql
+from ledgerscan.queries.definitions import WITH_RULES, alert_changes_sql, percentile_sql
+from ledgerscan.rules import Screening
+from ledgerscan.sources.scratch import materialize
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,18 @@ WHERE isfraud = 1 AND NOT EXISTS (FROM alerts WHERE account_id = nameorig)
 """
 
 
+def duplicate_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that would be raised, withdrawn or changed if repeated payments counted only once."""
+    payments = inputs.payments(spark, data_dir)
+    deduplicated = materialize(quality.without_copies(monitored(payments)), "deduplicated")
+    return casework.alert_changes(Screening(payments).tallies(), Screening(deduplicated).tallies())
+
+
+DUPLICATE_ALERT_IMPACT_SQL = alert_changes_sql(
+    "(SELECT min(txn_id) AS txn_id, * EXCLUDE (txn_id) FROM payments GROUP BY ALL)"
+)
+
+
 def structuring_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structuring alerts and their fraud yield under 18 settings of window, limit and minimum count."""
     return tuning.structuring_sweep(inputs.payments(spark, data_dir))

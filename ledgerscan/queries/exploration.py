@@ -166,6 +166,18 @@ FROM monitored WHERE step IS NOT NULL GROUP BY step
 """
 
 
+def fraud_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitored payments and their fraud rate for each hour of the day."""
+    return profiling.daily_rhythm(inputs.payments(spark, data_dir))
+
+
+FRAUD_BY_HOUR_OF_DAY_SQL = f"""{WITH_RULES}
+SELECT ((step % 24 + 24) % 24)::INTEGER AS hour_of_day, count(*) AS tx_count,
+    count(*) FILTER (isfraud = 1) AS fraud_count, fraud_count / tx_count AS fraud_rate
+FROM monitored WHERE step IS NOT NULL GROUP BY 1
+"""
+
+
 def sender_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's monitored payments in each hour, to spot bursts."""
     return senders.sender_hour_counts(inputs.payments(spark, data_dir))
@@ -197,6 +209,26 @@ FROM payments GROUP BY step, type, amount, nameorig, namedest, oldbalanceorg, is
 """
 
 
+def register_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders that are mistyped, unlisted, paying before their account was opened, or without a risk rating."""
+    return quality.register_gaps(inputs.payments(spark, data_dir), inputs.accounts(spark, data_dir))
+
+
+REGISTER_GAPS_SQL = f"""{WITH_RULES}
+SELECT nameorig,
+    CASE
+        WHEN meant.account_id IS NOT NULL THEN 'mistyped'
+        WHEN listed.account_id IS NULL THEN 'unlisted'
+        WHEN first_step < listed.opened_step THEN 'before_opening'
+        WHEN listed.risk_rating IS NULL THEN 'unrated'
+    END AS gap,
+    transaction_count, total_amount, meant.account_id AS listed_as
+FROM senders LEFT JOIN accounts listed ON listed.account_id = nameorig
+LEFT JOIN accounts meant ON meant.account_id = if(listed.account_id IS NULL, upper(trim(nameorig)), NULL)
+WHERE gap IS NOT NULL
+"""
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late payments arrive, to decide how long a time window must stay open."""
     return quality.arrival_delays(inputs.payments(spark, data_dir))

@@ -8,7 +8,7 @@ from ledgerscan.jobs.monitoring import MonitoringRun
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.parsing import file_audit
 from ledgerscan.queries import inputs
-from ledgerscan.queries.definitions import WITH_RULES, rules_sql
+from ledgerscan.queries.definitions import WITH_RULES, alert_changes_sql, rules_sql
 from ledgerscan.sources.scratch import scratch_folder
 from ledgerscan.sources.tables import read_payments, replace_table
 
@@ -158,20 +158,4 @@ def alert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_ledger(spark, data_dir).refresh_alerts(inputs.payment_updates(spark, data_dir))
 
 
-ALERT_REFRESH_SQL = f"""
-WITH both_runs AS (
-    ({WITH_RULES} SELECT *, true AS is_before FROM alerts)
-    UNION ALL ({rules_sql(f"({LEDGER_UPSERT_SQL})")} SELECT *, false FROM alerts)
-),
-compared AS (
-    SELECT account_id, rule,
-        count(*) FILTER (is_before) AS count_before, count(*) FILTER (NOT is_before) AS count_after,
-        coalesce(sum(alert_amount) FILTER (is_before), 0) AS amount_before,
-        coalesce(sum(alert_amount) FILTER (NOT is_before), 0) AS amount_after
-    FROM both_runs WHERE account_id IS NOT NULL GROUP BY 1, 2
-)
-SELECT account_id, rule,
-    CASE WHEN count_before = 0 THEN 'raised' WHEN count_after = 0 THEN 'withdrawn' ELSE 'changed' END AS status,
-    count_before, count_after, amount_before, amount_after
-FROM compared WHERE count_before <> count_after OR amount_before <> amount_after
-"""
+ALERT_REFRESH_SQL = alert_changes_sql(f"({LEDGER_UPSERT_SQL})")

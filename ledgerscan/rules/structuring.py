@@ -1,6 +1,9 @@
 """Structuring: a large sum split into payments that each stay under the reporting limit."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from ledgerscan.operators.filters import (
     AmountBand,
     below_limit,
     in_band,
+    monitored,
 )
 from ledgerscan.operators.senders import by_sender, volume_measures
 from ledgerscan.plans.skew import lookup
@@ -27,6 +31,11 @@ SENDER_WINDOW = ["nameorig", "window_id"]
 _RUN_BITS = 20
 
 
+def _check_window(hours: int) -> None:
+    if hours < 1:
+        raise ValueError(f"window_hours must be at least 1, got {hours}")
+
+
 @dataclass(frozen=True)
 class StructuringRule:
     """Flags a sender whose small payments to several receivers add up to a large sum in one window.
@@ -96,6 +105,14 @@ class StructuringRule:
         """The hits with ``steps``, the hours of their payments in arrival order."""
         return _with_steps(self.hits(payments), self.candidates(payments))
 
+    def funnel_hits(self, payments: DataFrame) -> DataFrame:
+        """The same test from the receiving end: small payments from several senders that add up in one account.
+
+        Smurfs who each pay only once pass every test on senders, but their money still meets here.
+        """
+        mirrored = payments.withColumns({"nameorig": F.col("namedest"), "namedest": F.col("nameorig")})
+        return self.hits(mirrored).withColumnsRenamed({"nameorig": "namedest", "unique_destinations": "unique_sources"})
+
     def rolling_hits(self, payments: DataFrame) -> DataFrame:
         """The same test on the trailing window that ends at each hour in which a sender pays.
 
@@ -174,9 +191,19 @@ class BandStructuringRule:
         return windows.where(F.col("transaction_count") >= self.min_count)
 
 
-def _check_window(hours: int) -> None:
-    if hours < 1:
-        raise ValueError(f"window_hours must be at least 1, got {hours}")
+# The band rule's usual settings: repeats within the hour, and a wider band over three days.
+BAND_SETTINGS = {
+    "narrow": BandStructuringRule(NARROW_BAND, window_hours=1),
+    "wide": BandStructuringRule(WIDE_BAND, window_hours=72),
+}
+
+
+def band_evidence(payments: DataFrame, settings: Mapping[str, BandStructuringRule] = BAND_SETTINGS) -> DataFrame:
+    """The evidence of several band rules, each under the name of its ``setting``, from one scan of the ledger."""
+    in_any_band = monitored(payments).where(reduce(or_, (rule.band.holds() for rule in settings.values())))
+    in_any_band = materialize(in_any_band.select("txn_id", "step", "type", "amount", "nameorig"), "in-band")
+    evidence = (rule.evidence(in_any_band).select(F.lit(name).alias("setting"), "*") for name, rule in settings.items())
+    return reduce(DataFrame.unionByName, evidence)
 
 
 def _with_window(payments: DataFrame, hours: int) -> DataFrame:
@@ -199,10 +226,3 @@ def _with_steps(hits: DataFrame, candidates: DataFrame) -> DataFrame:
         F.flatten(F.sort_array(F.collect_list(F.struct("run", "steps")))["steps"]).alias("steps")
     )
     return hits.join(steps, SENDER_WINDOW).withColumn("rule", F.lit(STRUCTURING))
-
-
-# The band rule's usual settings: repeats within the hour, and a wider band over three days.
-BAND_SETTINGS = {
-    "narrow": BandStructuringRule(NARROW_BAND, window_hours=1),
-    "wide": BandStructuringRule(WIDE_BAND, window_hours=72),
-}
