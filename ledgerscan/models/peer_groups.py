@@ -35,13 +35,12 @@ class PeerGroups:
     def fit(cls, senders: DataFrame, groups: int = 8, attempts: int = 2) -> "PeerGroups":
         """Run k-means on a stored ``peer_measures`` table and keep the tightest of ``attempts`` starts."""
         logs = [log_scale(name) for name in MEASURES]
-        sender_count, means, deviations = senders.agg(
-            F.count("*"),
+        means, deviations = senders.agg(
             F.array([F.zeroifnull(F.avg(value)) for value in logs]),
             F.array([F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in logs]),
         ).first()
         one_group = cls(means, deviations, centres=[[0.0] * len(MEASURES)])
-        if sender_count == 0:
+        if not any(deviations):
             return one_group
         points = senders.select(array_to_vector(F.array(one_group._point())).alias("features"))
         fits = (partial(KMeans(k=groups, seed=seed, tol=0.01).fit, points) for seed in range(attempts))

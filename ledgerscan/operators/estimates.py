@@ -9,6 +9,7 @@ from ledgerscan.functions.hours import day_of
 from ledgerscan.functions.money import Number, exact
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_totals
+from ledgerscan.schemas import MONEY_GRAND_TOTAL
 from ledgerscan.session import shuffle_partitions
 
 # Quantile sketches are off by at most one rank in this many.
@@ -96,15 +97,17 @@ def hub_accounts(payments: DataFrame, min_share: Number = 0.001) -> DataFrame:
 def _estimate_percentiles(
     rows: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
+    shares = [pct / 100 for pct in percents]
     sketched = _few_partitions(rows).groupBy(*by)
     sketched = sketched.agg(
         F.count(column).alias("population"),
         F.min(column).alias("least"),
         F.max(column).alias("greatest"),
-        F.percentile_approx(column, [pct / 100 for pct in percents], _QUANTILE_ACCURACY).alias("estimates"),
+        F.percentile_approx(F.col(column).cast("double"), shares, _QUANTILE_ACCURACY).alias("estimates"),
     )
     # The sketch holds doubles, which can carry a very large amount just outside the observed range.
-    estimate = F.greatest("least", F.least("greatest", F.get("estimates", F.col("position"))))
+    estimate = F.get("estimates", F.col("position")).cast(MONEY_GRAND_TOTAL)
+    estimate = F.greatest("least", F.least("greatest", estimate)).cast(rows.schema[column].dataType)
     per_percent = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
     return per_percent.select(*by, "pct", "population", estimate)
 

@@ -38,8 +38,8 @@ def _histogram_sql(values: str, bins: int, count_name: str, bins_below: str = _E
             FROM xs HAVING count(*) > 0
         )
     )
-    SELECT bin_no, lo + (bin_no - 1) * (hi - lo)::DOUBLE / bins AS bin_low,
-        lo + bin_no * (hi - lo)::DOUBLE / bins AS bin_high, count(x) AS {count_name}
+    SELECT bin_no, (lo * bins + (bin_no - 1) * (hi - lo))::DOUBLE / bins AS bin_low,
+        (lo * bins + bin_no * (hi - lo))::DOUBLE / bins AS bin_high, count(x) AS {count_name}
     FROM grid LEFT JOIN xs ON bin_no = least({bins_below} + 1, bins) GROUP BY 1, 2, 3
 )"""
 

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from ledgerscan.operators.estimates import amount_quantiles
 from ledgerscan.queries import estimation
 from ledgerscan.queries.definitions import WITH_RULES
-from tests.support import rows_of, run_sql, shared_data
+from tests.support import ledger, money, rows_of, run_sql, shared_data
 
 RANK_ERROR = 0.001
 
@@ -45,6 +46,12 @@ def test_amount_quantiles(spark, data_dir):
         assert_near_rank(estimate, pct, amounts[payment_type])
 
 
+def test_the_largest_possible_amounts_stay_in_range(spark):
+    largest = "9999999999999999.99"
+    quantiles = amount_quantiles(ledger(spark, (1, largest, "A"), (1, f"-{largest}", "A")), percents=[1, 99])
+    assert rows_of(quantiles, "amount_estimate") == [(-money(largest),), (money(largest),)]
+
+
 def test_active_accounts(spark, data_dir):
     sql = f"""{WITH_RULES}, dated AS (SELECT *, floor(step / 24) AS day_no FROM monitored WHERE step NOTNULL)
     SELECT day_no, count(*), count(DISTINCT nameorig), count(DISTINCT namedest),

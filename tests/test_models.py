@@ -91,8 +91,9 @@ def test_peer_groups_are_tight_and_can_be_loaded_again(spark, tmp_path, scale):
     assert rows_of(PeerGroups.load(spark, model_path).assign(peer_measures(payments))) == rows_of(senders)
 
 
-def test_identical_senders_form_one_peer_group(spark, tmp_path):
-    payments = ledger(spark, *((1, 0.1, f"C{number}") for number in range(7)))
+@pytest.mark.parametrize("senders", [1, 7])
+def test_identical_senders_form_one_peer_group(spark, tmp_path, senders):
+    payments = ledger(spark, *((1, 0.1, f"C{number}") for number in range(senders)))
     assert set(rows_of(learn_peer_groups(payments, str(tmp_path / "groups.json")), "peer_group")) == {(0,)}
 
 
