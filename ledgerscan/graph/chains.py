@@ -25,9 +25,14 @@ MAX_STEP_GAP = 24
 MIN_FORWARDED_SHARE = 0.9
 
 FIRST_HOP, SECOND_HOP = 1, 2
-
 _OTHER_HOP = {FIRST_HOP: SECOND_HOP, SECOND_HOP: FIRST_HOP}
-_SENDER = {FIRST_HOP: "account_a", SECOND_HOP: "account_b"}
+
+# A payment's own columns, and what they are called in a chain.
+HOP_COLUMNS = ("txn_id", "step", "amount", "nameorig", "namedest")
+_NAMES_IN_CHAIN = {
+    FIRST_HOP: ("txn_id_1", "step_1", "amount_1", "account_a", "account_b"),
+    SECOND_HOP: ("txn_id_2", "step_2", "amount_2", "account_b", "account_c"),
+}
 
 # The account at the other end of each hop from the intermediary.
 _COUNTERPARTY = {FIRST_HOP: "account_a", SECOND_HOP: "account_c"}
@@ -48,8 +53,8 @@ class Chains:
         """Count the chains in which each payment is one of the given ``hops``.
 
         A row stands for ``chains`` chains with the same ``step_gap`` through ``account_b``, and has the
-        ``hop``, ``txn_id``, ``nameorig`` and ``amount`` of their shared payment. A payment can have many
-        rows, which callers add up.
+        ``hop`` and the ``HOP_COLUMNS`` of their shared payment. A payment can have many rows, which callers
+        add up.
         """
         listed = self._join.calm_pairs().withColumn("chains", F.lit(1).cast("long"))
         parts = [_describe_hops(listed, hops)]
@@ -136,16 +141,8 @@ class PassThroughChains:
         )
 
 
-def with_next_hours(hops: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFrame:
-    """Repeat each hop for every ``next_step``, 1 to ``max_step_gap`` hours on, in which its receiver pays."""
-    paying_hours = hops.select("nameorig", "step").distinct().toDF("namedest", "next_step")
-    return interval_lookup(hops, paying_hours, ["namedest"], Interval("step", "next_step", 1, max_step_gap))
-
-
 def _as_hops(payments: DataFrame, hop: int) -> DataFrame:
-    accounts = ("account_a", "account_b") if hop == FIRST_HOP else ("account_b", "account_c")
-    hops = monitored(payments).select("txn_id", "step", "amount", "nameorig", "namedest")
-    return hops.toDF(f"txn_id_{hop}", f"step_{hop}", f"amount_{hop}", *accounts)
+    return monitored(payments).select(*HOP_COLUMNS).toDF(*_NAMES_IN_CHAIN[hop])
 
 
 def _join_hops(first: DataFrame, second: DataFrame, keys: list[str], max_step_gap: int) -> IntervalJoin:
@@ -170,8 +167,8 @@ def _describe_pairs(pairs: DataFrame) -> DataFrame:
 
 def _describe_hops(chains: DataFrame, hops: Sequence[int]) -> DataFrame:
     def payment(hop: int) -> list[Column]:
-        own_columns = (F.col(f"{name}_{hop}").alias(name) for name in ("txn_id", "amount"))
-        return [F.lit(hop).alias("hop"), F.col(_SENDER[hop]).alias("nameorig"), *own_columns]
+        own_columns = (F.col(in_chain).alias(own) for in_chain, own in zip(_NAMES_IN_CHAIN[hop], HOP_COLUMNS))
+        return [F.lit(hop).alias("hop"), *own_columns]
 
     # A single hop is selected directly, which lets Spark prune the columns that the caller doesn't use.
     payments = payment(hops[0]) if len(hops) == 1 else [F.inline(F.array([F.struct(payment(h)) for h in hops]))]

@@ -10,7 +10,7 @@ a ring of six is found in a graph of any size.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.operators.filters import monitored
+from ledgerscan.operators.filters import between_two_accounts
 from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import LoopState, materialize
 
@@ -25,8 +25,7 @@ def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels:
     and more internal payments than members; an account without a close partner is alone. Groups merge at
     up to ``levels`` levels, each on a smaller graph than the one before. The result is deterministic.
     """
-    between_accounts = monitored(payments).where(F.col("nameorig") != F.col("namedest"))
-    pairs = between_accounts.select("txn_id", F.col("nameorig").alias("one"), F.col("namedest").alias("other"))
+    pairs = between_two_accounts(payments).select("txn_id", "nameorig", "namedest").toDF("txn_id", *_ENDS)
     ends = pairs.select(F.explode(F.array(*_ENDS)).alias("group"))
     traffic = materialize(ends.groupBy("group").agg(F.count("*").alias("traffic")), "traffic")
 

@@ -5,12 +5,13 @@ aren't compared. Both searches avoid listing the many short routes through a bus
 """
 
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import MAX_STEP_GAP, with_next_hours
-from ledgerscan.operators.filters import monitored
+from ledgerscan.graph.chains import FIRST_HOP, HOP_COLUMNS, MAX_STEP_GAP, SECOND_HOP, Chains
+from ledgerscan.operators.filters import between_two_accounts
 from ledgerscan.plans.interval_join import Interval, IntervalJoin
 from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import materialize
@@ -22,17 +23,18 @@ def layering_chains(
     """Every route of ``min_hops`` to ``max_hops`` payments whose accounts are all known and different.
 
     The parts of a long route are listed too if they are long enough. Until a route has ``min_hops``, it
-    is built only from payments whose receiver goes on to pay someone.
+    is built only from payments whose receiver goes on to pay a third account.
     """
     if not 2 <= min_hops <= max_hops:
         raise ValueError(f"Need 2 <= min_hops <= max_hops, got {min_hops} and {max_hops}")
     gaps = (1, max_step_gap)
-    hops = _hops(payments)
-    continued = materialize(with_next_hours(hops, max_step_gap).drop("next_step").distinct(), "continued-hops")
+    chained = Chains(between_two_accounts(payments), max_step_gap).counts(FIRST_HOP, SECOND_HOP)
+    chained = materialize(chained.select("hop", *HOP_COLUMNS).distinct(), "chained-payments")
+    leading_on, following = (_as_routes(chained.where(F.col("hop") == hop)) for hop in (FIRST_HOP, SECOND_HOP))
 
-    routes, long_enough = _as_routes(continued), []
+    routes, long_enough = leading_on, []
     for length in range(2, max_hops + 1):
-        routes = _extend(routes, _as_routes(continued if length < min_hops else hops), gaps, closing=False)
+        routes = _extend(routes, leading_on if length < min_hops else following, gaps, ending="elsewhere")
         routes = routes.where(~F.array_contains("legs.nameorig", F.col("end")))
         if length < max_hops:
             routes = materialize(routes, "routes")
@@ -58,13 +60,13 @@ def round_trips(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFr
     the cycle, so hops are joined backward in time as well and the order is checked at the end.
     """
     gaps = (-3 * max_step_gap, max_step_gap)
-    hops = materialize(_with_ranks(_hops(payments)), "ranked-hops")
+    hops = materialize(_with_ranks(between_two_accounts(payments).select(*HOP_COLUMNS)), "ranked-hops")
     routes = _as_routes(hops, start="sender", end="receiver")
     descends, ascends = F.col("start") > F.col("end"), F.col("start") < F.col("end")
 
     ways_out = materialize(_extend(routes.where(descends), routes, gaps).where(~ascends), "ways-out")
     ways_back = _extend(routes, routes.where(ascends), gaps).unionByName(routes).where(ascends)
-    longer = _extend(ways_out.where(descends), materialize(ways_back, "ways-back"), gaps, closing=True)
+    longer = _extend(ways_out.where(descends), materialize(ways_back, "ways-back"), gaps, ending="at_start")
     cycles = ways_out.where(F.col("start") == F.col("end")).unionByName(longer)
 
     steps, length = F.col("legs.step"), F.size("legs")
@@ -85,11 +87,6 @@ def round_trips(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFr
     )
 
 
-def _hops(payments: DataFrame) -> DataFrame:
-    between_two_accounts = monitored(payments).where(F.col("nameorig") != F.col("namedest"))
-    return between_two_accounts.dropna(subset=["step"]).select("txn_id", "step", "amount", "nameorig", "namedest")
-
-
 def _with_ranks(hops: DataFrame) -> DataFrame:
     """Keep hops between accounts that both pay and are paid; add them as structs that order by traffic."""
     ends = hops.unpivot([], ["nameorig", "namedest"], "side", "account")
@@ -114,16 +111,20 @@ def _as_routes(hops: DataFrame, start: str = "nameorig", end: str = "namedest")
     )
 
 
-def _extend(routes: DataFrame, onward: DataFrame, gaps: tuple[int, int], closing: bool | None = None) -> DataFrame:
-    """Append each onward route that starts where a route ends.
-
-    If ``closing`` is given, it says whether the longer route must or must not end where it starts.
-    """
+def _extend(
+    routes: DataFrame,
+    onward: DataFrame,
+    gaps: tuple[int, int],
+    ending: Literal["anywhere", "at_start", "elsewhere"] = "anywhere",
+) -> DataFrame:
+    """Append each onward route that starts where a route ends, if the longer route has the given ``ending``."""
     head = routes.select("start", F.col("end").alias("via"), "first_step", F.col("last_step").alias("arrival"), "legs")
     tail = onward.withColumnsRenamed({"start": "via", "first_step": "departure", "legs": "more_legs"})
-    keys, differing = ["via"], ("start", "end") if closing is False else None
-    if closing:
+    keys, differing = ["via"], None
+    if ending == "at_start":
         tail, keys = tail.withColumn("start", F.col("end")), ["via", "start"]
+    elif ending == "elsewhere":
+        differing = ("start", "end")
     joined = IntervalJoin(head, tail, keys, Interval("arrival", "departure", *gaps), differing).pairs()
     return joined.select("start", "end", "first_step", "last_step", F.concat("legs", "more_legs").alias("legs"))
 

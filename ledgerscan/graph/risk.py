@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.operators.filters import is_fraud, monitored
+from ledgerscan.operators.filters import between_two_accounts, is_fraud
 from ledgerscan.plans.skew import HotKeys
 from ledgerscan.sources.scratch import LoopState, materialize
 
@@ -18,7 +18,7 @@ def propagate_risk(payments: DataFrame, iterations: int = 10, damping: float = 0
     gets ``1 - damping`` of its starting score plus ``damping`` of what its payers pass on, and a payer
     divides its score in proportion to the money it sent. Scores aren't rescaled.
     """
-    usable = monitored(payments).where((F.col("amount") > 0) & (F.col("nameorig") != F.col("namedest")))
+    usable = between_two_accounts(payments).where(F.col("amount") > 0)
     flows = usable.groupBy(F.col("nameorig").alias("account_id"), F.col("namedest").alias("payee")).agg(
         F.sum("amount").alias("amount"), F.max(is_fraud()).alias("has_fraud")
     )
@@ -28,7 +28,8 @@ def propagate_risk(payments: DataFrame, iterations: int = 10, damping: float = 0
     shares = busy_payers.join(flows, sent).select(
         "account_id", "payee", (F.col("amount") / F.col("sent")).alias("share")
     )
-    shares = materialize(shares, "shares")
+    # Spark would infer this filter in some iterations only, and then not reuse their shuffle in the others.
+    shares = materialize(shares, "shares").where(F.col("account_id").isNotNull() & F.col("payee").isNotNull())
     seeds = materialize(flows.where("has_fraud").select(F.col("payee").alias("account_id")).distinct(), "seeds")
 
     # Only accounts that risk has reached are carried from one iteration to the next.

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import MAX_STEP_GAP, with_next_hours
+from ledgerscan.graph.chains import MAX_STEP_GAP
 from ledgerscan.operators.filters import is_fraud, monitored
+from ledgerscan.plans.interval_join import Interval, interval_lookup
 from ledgerscan.plans.skew import lookup
 from ledgerscan.sources.scratch import LoopState, materialize
 
@@ -23,14 +24,20 @@ def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) ->
     sources = payments.where(is_fraud()).select(
         "txn_id", F.lit(0).alias("hop_count"), F.col("txn_id").alias("source_txn_id"), *own_columns
     )
-    hops = payments.select("txn_id", "nameorig", "step", "namedest", "isfraud")
-    links = with_next_hours(hops, max_step_gap).groupBy(*_SENDER_HOUR, "namedest", "next_step")
-    links = links.agg(F.min(F.when(is_fraud(), F.col("txn_id"))).alias("fraud_txn_id"))
-    reached = _breadth_first(materialize(links, "onward-links"))
+    reached = _breadth_first(materialize(_links(payments, max_step_gap), "onward-links"))
     followers = lookup(payments.where(~is_fraud()).select("txn_id", *own_columns), reached, _SENDER_HOUR)
     return sources.unionByName(followers)
 
 
+def _links(payments: DataFrame, max_step_gap: int) -> DataFrame:
+    """From each sender-hour to the hours in which its receivers pay next: at most ``max_step_gap`` per payment."""
+    hops = payments.select("txn_id", *_SENDER_HOUR, "namedest", "isfraud")
+    paying_hours = payments.select(_SENDER_HOUR).distinct().toDF("namedest", "next_step")
+    onward = interval_lookup(hops, paying_hours, ["namedest"], Interval("step", "next_step", 1, max_step_gap))
+    first_fraud = F.min(F.when(is_fraud(), F.col("txn_id"))).alias("fraud_txn_id")
+    return onward.groupBy(*_SENDER_HOUR, "namedest", "next_step").agg(first_fraud)
+
+
 def _breadth_first(links: DataFrame) -> DataFrame:
     """The sender-hours that fraud leads to. Links run forward in time, so the search always ends."""
     state = LoopState("reached")

@@ -29,6 +29,11 @@ def monitored(payments: DataFrame) -> DataFrame:
     return payments.where(is_monitored())
 
 
+def between_two_accounts(payments: DataFrame) -> DataFrame:
+    """Monitored payments whose sender and receiver are both known and differ: the edges of the payment graph."""
+    return monitored(payments).where(F.col("nameorig") != F.col("namedest"))
+
+
 def below_limit(payments: DataFrame, limit: Number = REPORTING_LIMIT) -> DataFrame:
     """Monitored payments strictly under ``limit``, zero and negative amounts included."""
     return monitored(payments).where(F.col("amount") < exact(limit))

@@ -56,6 +56,13 @@ def test_routes_that_end_behind_a_hub_are_not_explored(relay_hub):
     assert round_trips(relay_hub).isEmpty()
 
 
+def test_routes_that_only_lead_back_into_a_hub_are_not_explored(relay_hub):
+    paid_back = relay_hub.where("nameorig = 'HUB'").withColumns(
+        {"txn_id": -F.col("txn_id"), "step": F.col("step") + 1, "nameorig": F.col("namedest"), "namedest": F.lit("HUB")}
+    )
+    assert layering_chains(relay_hub.union(paid_back)).isEmpty()
+
+
 @pytest.mark.parametrize(("counterparty", "out_step"), [("string(id)", 1), ("'PARTNER'", 2)])
 def test_a_busy_account_without_chains_costs_no_more_than_its_payments(spark, counterparty, out_step):
     assert Chains(busy_hub(spark, counterparty, counterparty, out_step)).pairs().isEmpty()
