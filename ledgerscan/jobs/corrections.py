@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscan.operators.casework import alert_changes
+from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.updates import is_void, latest_updates
-from ledgerscan.rules.screening import RuleSet, Screening, tally_alerts
+from ledgerscan.rules.screening import RULE_INPUT_COLUMNS, RuleSet, Screening, tally_alerts
 from ledgerscan.schemas import PAYMENT_SCHEMA, PAYMENT_VALUES, UPDATE_SCHEMA, conform
 from ledgerscan.sources.scratch import materialize, scratch_scope
 from ledgerscan.sources.versioned import VersionedTable
@@ -53,7 +54,8 @@ class StoredLedger:
     def screen(self, rules: RuleSet = RuleSet()) -> None:
         """Replace the stored alerts with a full run of ``rules`` over the stored payments."""
         with scratch_scope():
-            self.alerts.replace(Screening(self.payments.read(), rules).alerts())
+            payments = self.payments.read_for_reuse(lambda rows: monitored(rows).select(*RULE_INPUT_COLUMNS))
+            self.alerts.replace(Screening(payments, rules).alerts())
 
     def refresh_alerts(self, updates: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
         """Merge ``updates``, screen again and report the alerts that were raised, withdrawn or changed.

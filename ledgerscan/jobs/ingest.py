@@ -8,16 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from ledgerscan.operators.filters import monitored
-from ledgerscan.operators.parsing import (
-    OPTIONAL_HEADERS,
-    load_measures,
-    loaded_payments,
-    parse_lines,
-    rejected_lines,
-)
+from ledgerscan.operators.parsing import OPTIONAL_HEADERS, load_measures, loaded_payments, rejected_lines, stage_lines
 from ledgerscan.session import run_together
 from ledgerscan.sources.extracts import read_extract_lines
-from ledgerscan.sources.scratch import materialize, scratch_scope
+from ledgerscan.sources.scratch import scratch_scope
 from ledgerscan.sources.tables import check_outputs, replace_table
 
 logger = logging.getLogger(__name__)
@@ -48,7 +42,7 @@ def run_ingest(
     check_outputs(spark, [table, quarantine], inputs=[source])
     with scratch_scope():
         lines = read_extract_lines(spark, source, source_format)
-        parsed = materialize(parse_lines(lines, optional_headers), "parsed-lines")
+        parsed = stage_lines(lines, optional_headers)
         counts, stored_rows, _ = run_together(
             spark,
             lambda: parsed.agg(*load_measures()).first(),

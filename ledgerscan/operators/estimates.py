@@ -38,7 +38,7 @@ def amount_quantiles(payments: DataFrame, percents: Sequence[int] = (1, 25, 50,
 def active_accounts(payments: DataFrame) -> DataFrame:
     """Per day: monitored payments, estimated distinct senders and receivers, and senders of the last three.
 
-    The three-day figure merges the daily sketches, so the ledger is read once.
+    The three-day figure merges the daily sketches, one row per day, so the ledger is read once.
     """
 
     def sketch(account: str) -> Column:

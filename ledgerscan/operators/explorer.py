@@ -85,4 +85,5 @@ def _check_pattern(spark: SparkSession, pattern: str) -> None:
     try:
         spark.sql("SELECT '' RLIKE :pattern", {"pattern": _SEARCH_FLAGS + pattern}).first()
     except SparkRuntimeException as error:
-        raise ValueError(f"The account search {pattern!r} is not a valid regular expression") from error
+        advice = r"Put text between \Q and \E to match it literally."
+        raise ValueError(f"The account search {pattern!r} is not a valid regular expression. {advice}") from error

@@ -29,6 +29,7 @@ MISSING_COLUMN = "missing_column"
 BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
 
+_REJECT_COLUMNS = ("line_id", "file_name", "reason", "line_text")
 _NUMBER_FIELDS = [field for field in PAYMENT_SCHEMA[1:] if isinstance(field.dataType, NumericType)]
 
 
@@ -68,6 +69,13 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEA
     )
 
 
+def stage_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEADERS) -> DataFrame:
+    """``parse_lines``, stored for several outputs. Unmonitored payments are only counted, so they are left blank."""
+    parsed = parse_lines(lines, optional_headers)
+    values = parsed.drop(*_REJECT_COLUMNS).columns
+    return materialize(parsed.withColumns({name: F.when(is_monitored(), parsed[name]) for name in values}), "parsed")
+
+
 def loaded_payments(parsed: DataFrame) -> DataFrame:
     """The payments on the accepted lines, of every type, with the line's id as ``txn_id``."""
     accepted = parsed.where(_is_loaded()).drop("file_name", "line_text", "reason")
@@ -76,7 +84,7 @@ def loaded_payments(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines as they were sent, so that they can be repaired and sent again."""
-    return parsed.where(~_is_loaded()).select("line_id", "file_name", "reason", "line_text")
+    return parsed.where(~_is_loaded()).select(*_REJECT_COLUMNS)
 
 
 def load_measures() -> list[Column]:

@@ -1,11 +1,12 @@
 """The common alert format. Alerts have no key: identical rows can occur and each one counts."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscan.functions.money import money_text
+from ledgerscan.functions.text import fill_template
 from ledgerscan.schemas import ALERT_SCHEMA, SchemaError
 
 STRUCTURING = "STRUCTURING"
@@ -14,18 +15,30 @@ DORMANT_ACTIVITY = "DORMANT_ACTIVITY"
 RAPID_MOVEMENT = "RAPID_MOVEMENT"
 RULE_CODES = (STRUCTURING, VELOCITY_SPIKE, DORMANT_ACTIVITY, RAPID_MOVEMENT)
 
+# The sentence that explains each rule's alerts to an analyst.
+EXPLANATIONS = {
+    STRUCTURING: (
+        "Sender made {count} sub-threshold transactions totaling ${amount} across {receivers} destinations"
+        " within a {length} window"
+    ),
+    VELOCITY_SPIKE: "Sender exceeds {ordinal} percentile threshold across {count} transactions",
+    DORMANT_ACTIVITY: "Account dormant for {hours} hours then reactivated with ${amount}",
+    RAPID_MOVEMENT: "Funds moved through intermediary {intermediary} to {receiver} within {hours} hours",
+}
+
 # In reports with a row per rule, the row that covers the alerts of every rule.
 ALL_RULES = "ALL"
 
 
 def as_alerts(
-    hits: DataFrame, rule: str, *, account: str, amount: str, count: Column, details: Iterable[str | Column]
+    hits: DataFrame, rule: str, *, account: str, amount: str, count: Column, **details: Column | str
 ) -> DataFrame:
     """Narrow a rule's hits to the alert columns.
 
-    ``details`` are the words and values of the explanation, which is null if one of the values is.
+    The amount, the count and ``details`` fill the blanks of the rule's explanation, which is null if a value
+    that it uses is.
     """
-    explanation = F.concat(*(F.lit(part).cast("string") for part in details))
+    explanation = fill_template(EXPLANATIONS[rule], amount=money_text(F.col(amount)), count=count, **details)
     values = (F.col(account), F.lit(rule), F.col(amount), explanation, count)
     return hits.select([value.cast(f.dataType).alias(f.name) for value, f in zip(values, ALERT_SCHEMA)])
 

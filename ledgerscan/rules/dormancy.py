@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.hours import HOURS_PER_DAY
-from ledgerscan.functions.money import Number, exact, money_text
+from ledgerscan.functions.money import Number, exact
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import by_sender, sender_history
 from ledgerscan.plans.skew import lookup
@@ -47,12 +47,7 @@ class DormancyRule:
             account="nameorig",
             amount="first_transaction_amount",
             count=F.col("transaction_count"),
-            details=(
-                "Account dormant for ",
-                F.col("step_gap"),
-                " hours then reactivated with $",
-                money_text(F.col("first_transaction_amount")),
-            ),
+            hours=F.col("step_gap"),
         )
 
     def alerts(self, payments: DataFrame) -> DataFrame:

@@ -41,15 +41,9 @@ class RapidMovementRule:
             account="account_a",
             amount="amount_1",
             count=F.lit(2),
-            details=(
-                "Funds moved through intermediary ",
-                F.col("account_b"),
-                " to ",
-                F.col("account_c"),
-                " within ",
-                F.col("step_gap"),
-                " hours",
-            ),
+            intermediary=F.col("account_b"),
+            receiver=F.col("account_c"),
+            hours=F.col("step_gap"),
         )
 
     def pass_through_chains(self, payments: DataFrame, min_share: Number = MIN_FORWARDED_SHARE) -> DataFrame:

@@ -45,6 +45,7 @@ class Screening:
 
     Creating it does the work that they share: it stores ``senders``, the ``sender_history`` behind both the
     velocity and the dormancy rule, and measures the accounts that ``chains`` has to treat as busy.
+    ``payments`` is read several times, so it should be a stored table and not a costly query.
     """
 
     def __init__(self, payments: DataFrame, rules: RuleSet = RuleSet()):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.hours import HOURS_PER_DAY, period_of
-from ledgerscan.functions.money import Number, exact, money_text
+from ledgerscan.functions.money import Number, exact
 from ledgerscan.operators.filters import (
     NARROW_BAND,
     REPORTING_LIMIT,
@@ -79,22 +79,14 @@ class StructuringRule:
     def explain(self, hits: DataFrame) -> DataFrame:
         """One alert for each of ``hits``."""
         days, odd_hours = divmod(self.window_hours, HOURS_PER_DAY)
-        length = f"{self.window_hours} hour" if odd_hours else f"{days} day"
         return as_alerts(
             hits,
             STRUCTURING,
             account="nameorig",
             amount="total_amount",
             count=F.col("transaction_count"),
-            details=(
-                "Sender made ",
-                F.col("transaction_count"),
-                " sub-threshold transactions totaling $",
-                money_text(F.col("total_amount")),
-                " across ",
-                F.col("unique_destinations"),
-                f" destinations within a {length} window",
-            ),
+            receivers=F.col("unique_destinations"),
+            length=f"{self.window_hours} hour" if odd_hours else f"{days} day",
         )
 
     def alerts(self, payments: DataFrame) -> DataFrame:

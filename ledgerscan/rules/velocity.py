@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscan.functions.hours import day_of
 from ledgerscan.functions.money import Number, exact
+from ledgerscan.functions.text import ordinal
 from ledgerscan.operators.senders import by_sender, sender_totals, volume_measures, with_segment
 from ledgerscan.plans.percentiles import exact_percentiles
 from ledgerscan.plans.skew import lookup
@@ -51,11 +52,7 @@ class VelocityRule:
             account="nameorig",
             amount="total_amount",
             count=F.col("transaction_count"),
-            details=(
-                f"Sender exceeds {_ordinal(self.percentile)} percentile threshold across ",
-                F.col("transaction_count"),
-                " transactions",
-            ),
+            ordinal=ordinal(self.percentile),
         )
 
     def alerts(self, payments: DataFrame) -> DataFrame:
@@ -120,10 +117,3 @@ def personal_spikes(payments: DataFrame, factor: Number = 3, min_history_days: i
 
 def _stored_totals(payments: DataFrame) -> DataFrame:
     return materialize(sender_totals(payments), "sender-totals")
-
-
-def _ordinal(number: Number) -> str:
-    text = f"{float(number):.8g}"
-    if "." in text or text.endswith(("11", "12", "13")):
-        return f"{text}th"
-    return text + {"1": "st", "2": "nd", "3": "rd"}.get(text[-1], "th")

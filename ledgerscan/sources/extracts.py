@@ -50,6 +50,7 @@ def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
     lines = materialize(located.withColumn("read_order", F.monotonically_increasing_id()), "lines")
     block = ["file_name", "block_start"]
     blocks = lines.groupBy(block).agg(F.min("read_order").alias("first_read"), F.count("*").alias("lines"))
+    # This window has no more rows than the list of file blocks that Spark planned the scan from.
     lines_before = F.sum("lines").over(Window.orderBy(*block)) - F.col("lines")
     shifts = blocks.select(*block, (lines_before + first_id - F.col("first_read")).alias("shift"))
     return lookup(lines, materialize(shifts, "blocks"), block).select(

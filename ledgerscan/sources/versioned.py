@@ -6,6 +6,7 @@ A stopped write therefore leaves the previous version intact. There is one write
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ledgerscan.schemas import SchemaError
 from ledgerscan.sources.locations import Location, NewFolder
+from ledgerscan.sources.scratch import materialize
 
 MANIFEST_FOLDER = "_versions"
 
@@ -70,6 +72,11 @@ class VersionedTable:
         untouched = base.join(changes, manifest.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED)).select(schema.names)
 
+    def read_for_reuse(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """``narrow`` of the rows as a plain scan, so that pending upserts aren't merged again on every use."""
+        rows = narrow(self.read())
+        return materialize(rows, "merged") if self._current().upserts else rows
+
     def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the table's whole content."""
         current = self._current()

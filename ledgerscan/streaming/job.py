@@ -69,7 +69,9 @@ class StreamJob(ABC):
 def holds_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` already includes the batch."""
     latest = table.progress()
-    return latest is not None and latest >= batch_id
+    if latest is not None and latest > batch_id:
+        raise RuntimeError(f"The table holds batch {latest}, but the stream's checkpoint is back at {batch_id}")
+    return latest == batch_id
 
 
 def discard(batch: DataFrame) -> None:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from ledgerscan.operators.filters import monitored
-from ledgerscan.operators.parsing import loaded_payments, parse_lines, rejected_lines
+from ledgerscan.operators.parsing import loaded_payments, rejected_lines, stage_lines
 from ledgerscan.operators.updates import latest_updates
 from ledgerscan.sources.extracts import number_lines
-from ledgerscan.sources.scratch import materialize
 from ledgerscan.sources.versioned import VersionedTable
 from ledgerscan.streaming.job import StreamJob, first_seen, holds_batch
 
@@ -23,7 +22,7 @@ class IngestStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * IDS_PER_BATCH + 1)
-        parsed = materialize(parse_lines(lines), "parsed-lines")
+        parsed = stage_lines(lines)
         if not holds_batch(self.quarantine, batch_id):
             self.quarantine.append(rejected_lines(parsed), progress=batch_id)
         self.table.append(monitored(loaded_payments(parsed)), progress=batch_id)

@@ -11,7 +11,6 @@ from ledgerscan.rules.dormancy import dormancy_measures
 from ledgerscan.rules.screening import RULE_INPUT_COLUMNS
 from ledgerscan.rules.structuring import SENDER_WINDOW
 from ledgerscan.schemas import MONEY_TOTAL
-from ledgerscan.sources.scratch import materialize
 from ledgerscan.sources.versioned import VersionedTable
 from ledgerscan.streaming.job import StreamJob, discard, first_seen, holds_batch
 
@@ -63,7 +62,7 @@ class VelocityStream(StreamJob):
             discard(batch)
         else:
             self.totals.upsert(batch, ["nameorig"], progress=batch_id)
-        hits = self._rule.hits(materialize(self.totals.read(), "sender-totals"))
+        hits = self._rule.hits(self.totals.read_for_reuse())
         alerts = hits.withColumnsRenamed({"nameorig": "account_id", "total_amount": "alert_amount"})
         self.table.replace(alerts, progress=batch_id)
 

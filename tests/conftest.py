@@ -6,9 +6,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from ledgerscan.plans import skew
 from tests import awkward_data
-from tests.support import session_settings
+from tests.support import large_input_plans
 
 # Every example runs Spark jobs, so there are few of them and they are the same in every run.
 settings.register_profile(
@@ -48,10 +47,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small input take the paths of a huge one: nothing is broadcast, and keys are hot or crowded."""
-    monkeypatch.setattr(skew, "PROBE_RATE", 1.0)
-    monkeypatch.setattr(skew, "ROWS_PER_SPLIT", 2)
-    monkeypatch.setattr(skew, "CROWDED_PAIRS", 30)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Run the test under ``large_input_plans``."""
+    with large_input_plans(spark):
         yield

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerscan.plans import skew
 from ledgerscan.queries import inputs
 from ledgerscan.schemas import PAYMENT_SCHEMA
 
@@ -38,6 +40,16 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def large_input_plans(spark: SparkSession) -> Iterator[None]:
+    """Make small input take the paths of a huge one: nothing is broadcast, and keys are hot or crowded."""
+    with (
+        patch.multiple(skew, PROBE_RATE=1.0, ROWS_PER_SPLIT=2, CROWDED_PAIRS=30),
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 def money(value: float | str | None) -> Decimal | None:
     """``value`` as an amount with cents."""
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.01"))

@@ -1,12 +1,13 @@
 """Graph analyses on shapes that are known by construction, including very busy accounts."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import Chains
+from ledgerscan.graph.chains import Chains, PassThroughChains
 from ledgerscan.graph.communities import account_communities
 from ledgerscan.graph.networks import laundering_networks
 from ledgerscan.graph.paths import layering_chains, round_trips
@@ -15,7 +16,7 @@ from ledgerscan.graph.tracing import trace_fraud_funds
 from ledgerscan.operators.casework import intermediary_summary
 from ledgerscan.operators.filters import monitored
 from ledgerscan.queries import inputs
-from tests.support import Payment, ledger, rows_of
+from tests.support import Payment, assert_same_rows, ledger, money, rows_of
 
 # With this many payments each way, pairing a hub's payments would take 2.5 billion comparisons.
 EACH_WAY = 50_000
@@ -68,6 +69,27 @@ def test_a_busy_account_without_chains_costs_no_more_than_its_payments(spark, co
     assert Chains(busy_hub(spark, counterparty, counterparty, out_step)).pairs().isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("seed", range(2))
+def test_links_through_a_crowded_account_are_those_of_its_chains(spark, seed):
+    dice = random.Random(seed)
+
+    def through(hub: str) -> tuple:
+        accounts = dice.sample([hub, dice.choice(["A", "A", "B", "C", None])], 2)
+        return (dice.choice([1, 2, 2, 26]), dice.choice([89.99, 90, 91, 95, 99.99, 100, 100.01, 111.12]), *accounts)
+
+    payments = [through(f"HUB{hub}") for hub in range(60) for _ in range(16)]
+    expected = {
+        (b, counterparty)
+        for step, amount, a, b in payments
+        for later, onward, sender, c in payments
+        if b is not None and b == sender and 1 <= later - step <= 24 and (a is None or a != c)
+        if 9 * money(amount) <= 10 * money(onward) <= 10 * money(amount)
+        for counterparty in (a, c)
+    }
+    assert_same_rows(PassThroughChains(ledger(spark, *payments)).links().collect(), expected)
+
+
 def test_a_round_trip_is_reported_from_its_start_wherever_its_busiest_account_lies(spark):
     cycle = [(1, 100, "A", "B"), (25, 99, "B", "C"), (49, 98, "C", "D"), (73, 97, "D", "A")]
     for busiest in "AC":

@@ -91,6 +91,19 @@ def test_peer_groups_are_tight_and_can_be_loaded_again(spark, tmp_path, scale):
     assert rows_of(PeerGroups.load(spark, model_path).assign(peer_measures(payments))) == rows_of(senders)
 
 
+def test_each_sender_of_an_awkward_ledger_gets_its_nearest_centre(spark, awkward_dir, tmp_path):
+    model_path = str(tmp_path / "groups.json")
+    senders = rows_of(learn_peer_groups(inputs.payments(spark, awkward_dir), model_path))
+    sql = f"""{WITH_RULES} SELECT nameorig, count(amount), coalesce(sum(amount), 0), count(DISTINCT namedest)
+    FROM monitored WHERE nameorig NOTNULL GROUP BY 1"""
+    assert_same_rows([row[:4] for row in senders], run_sql(sql, awkward_dir))
+
+    logs = np.log1p(np.array([row[1:4] for row in senders], dtype=float).clip(min=0))
+    points, centres = (logs - logs.mean(axis=0)) / logs.std(axis=0), PeerGroups.load(spark, model_path).centres
+    nearest = np.linalg.norm(points[:, None] - np.array(centres), axis=2).argmin(axis=1)
+    assert [row[4] for row in senders] == nearest.tolist()
+
+
 @pytest.mark.parametrize("senders", [1, 7])
 def test_identical_senders_form_one_peer_group(spark, tmp_path, senders):
     payments = ledger(spark, *((1, 0.1, f"C{number}") for number in range(senders)))
@@ -105,6 +118,28 @@ def test_the_only_sender_to_pay_at_night_stands_out_for_that_reason(spark):
     )
 
 
+def test_anomaly_scores_equal_a_comparison_with_every_peer(spark, awkward_dir):
+    sql = f"""{WITH_RULES},
+    measures AS (
+        SELECT nameorig, coalesce(any_value(segment), 'unknown') AS segment, [
+            count(amount), sum(amount), max(amount), count(DISTINCT namedest),
+            least(
+                coalesce(sum(amount), 0), (SELECT coalesce(sum(amount), 0) FROM monitored WHERE namedest = m.nameorig)
+            ),
+            avg(((step % 24 + 24) % 24 NOT BETWEEN 6 AND 21)::INT), avg((amount > 0 AND amount = oldbalanceorg)::INT),
+            avg((amount BETWEEN 8000 AND 10000)::INT)
+        ] AS xs
+        FROM monitored m LEFT JOIN accounts ON account_id = nameorig WHERE nameorig NOTNULL GROUP BY nameorig
+    ),
+    bins AS (SELECT *, unnest(range(8)) AS measure, floor(32 * ln(1 + greatest(unnest(xs), 0))) AS bin FROM measures)
+    SELECT nameorig, sum(surprise) FROM (
+        SELECT own.nameorig, -ln(avg((peer.bin >= own.bin)::INT)) AS surprise
+        FROM bins own JOIN bins peer USING (segment, measure) GROUP BY own.nameorig, measure
+    ) GROUP BY nameorig"""
+    scores = estimation.sender_anomaly_scores(spark, awkward_dir)
+    assert_same_rows(rows_of(scores, "nameorig", "anomaly_score"), run_sql(sql, awkward_dir))
+
+
 def test_anomaly_scores_point_to_fraud_without_having_seen_labels(spark):
     data_dir = shared_data("sf0.01")
     scores = estimation.sender_anomaly_scores(spark, data_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerscan.queries.index import ready_made_queries
-from tests.support import assert_matches_sql, physical_plan, shared_data
+from tests.support import assert_matches_sql, large_input_plans, physical_plan, shared_data
 
 STATED_QUERIES = {
     name: (query, sql)
@@ -32,6 +32,7 @@ SIZE_DEPENDENT = [
     "repeat_sender_transactions",
     "risk_propagation",
     "round_trip_cycles",
+    "sender_velocity_summary",
     "structuring_evidence",
     "trace_fraud_funds",
     "velocity_threshold_drift",
@@ -50,13 +51,16 @@ def check(spark: SparkSession, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward_dir, empty_dir) -> dict[tuple[str, str], Future]:
     """Runs the selected comparisons side by side, since one small query alone leaves most cores idle."""
-    folders = {"shared": shared_data("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
-            for case in selected
-        }
+
+    def run(**folders: str) -> dict[tuple[str, str], Future]:
+        cases = [(case["name"], case["data"]) for case in selected if case["data"] in folders]
+        with ThreadPoolExecutor(6) as pool:
+            return {(name, data): pool.submit(check, spark, name, folders[data]) for name, data in cases}
+
+    finished = run(shared=shared_data("sf0.001"), awkward=awkward_dir, empty=empty_dir)
+    with large_input_plans(spark):
+        return finished | run(as_if_large=awkward_dir)
 
 
 @pytest.mark.parametrize("data", ["shared", "awkward", "empty"])
@@ -65,7 +69,7 @@ def test_query_matches_its_sql(outcomes, name, data):
     outcomes[name, data].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("data", ["as_if_large"])
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_input_give_the_same_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_plans_for_large_input_give_the_same_rows(outcomes, name, data):
+    outcomes[name, data].result()

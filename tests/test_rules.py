@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerscan.functions.text import ordinal
 from ledgerscan.rules import (
     BandStructuringRule,
     DormancyRule,
@@ -88,6 +89,10 @@ def test_velocity_flags_a_total_equal_to_the_threshold_but_no_single_payment(spa
     assert rows_of(alerts, "account_id", "alert_details") == [("V3", details), ("V5", details)]
 
 
+def test_percentiles_are_named_with_the_right_ordinal():
+    assert [ordinal(number) for number in (91, 92, 93, 12, 95.0, 99.1)] == "91st 92nd 93rd 12th 95th 99.1th".split()
+
+
 def test_velocity_tells_apart_totals_that_a_double_cannot(spark):
     payments = ledger(spark, (1, "9000000000000000.01", "LOWER"), (1, "9000000000000000.02", "HIGHER"))
     assert rows_of(VelocityRule(min_count=1).alerts(payments), "account_id") == [("HIGHER",)]

@@ -76,6 +76,13 @@ def test_a_late_payment_withdraws_a_stored_alert(spark, tmp_path, job_class, sus
     assert deliver("late.parquet", payment_rows([clearing], first_id=3)) == []
 
 
+def test_a_table_that_is_ahead_of_the_checkpoint_stops_the_stream(spark, awkward_dir, tmp_path):
+    job = HourlyVolumeStream(stream_table(spark, inputs.path(awkward_dir, "payments"), PAYMENT_SCHEMA), str(tmp_path))
+    job.table.replace(spark.range(1), progress=5)
+    with pytest.raises(StreamingQueryException, match="holds batch 5"):
+        job.drain()
+
+
 @pytest.mark.usefixtures("crash_in_second_batch")
 def test_csv_files_are_ingested_exactly_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
