@@ -196,7 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
+    purposes = {name: inspect.getdoc(function) for name, function in sorted(ready_made_queries().items())}
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=purposes, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result here as Parquet")
     return parser

@@ -4,6 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+
+
+def step_of(timestamp: Column, origin: Column) -> Column:
+    """For a source that has timestamps: the whole hours from ``origin``, rounded down."""
+    return period_of(F.timestamp_diff("MICROSECOND", origin, timestamp), _MICROSECONDS_PER_HOUR)
 
 
 def period_of(step: Column, hours: Column | int) -> Column:

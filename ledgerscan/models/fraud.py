@@ -4,13 +4,12 @@ import logging
 import math
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.hours import HOURS_PER_DAY
 from ledgerscan.models.features import log_scale, payment_traits
-from ledgerscan.models.scoring import area_under_roc, train, with_score
+from ledgerscan.models.scoring import LogisticModel, area_under_roc
 from ledgerscan.operators.filters import monitored
 from ledgerscan.plans.skew import lookup
 from ledgerscan.rules.dormancy import NEW_ACCOUNT_HOURS
@@ -33,13 +32,13 @@ def train_fraud_model(
 ) -> FraudScores:
     """Learn from monitored payments up to ``last_training_step``, save the model and score the later ones.
 
-    ``model_path`` must be new, so that the model behind earlier scores stays available for audit.
+    ``model_path`` must be a new file, so that the model behind earlier scores stays available for audit.
     """
     examples = materialize(_features(payments, accounts), "payment-features")
     earlier = F.col("step") <= last_training_step
     features = [name for name in examples.columns if name not in _NOT_FEATURES]
-    model = train(examples.where(earlier & F.col("isfraud").isin(0, 1)), features, "isfraud")
-    model.save(model_path)
+    model = LogisticModel.fit(examples.where(earlier & F.col("isfraud").isin(0, 1)), features, "isfraud")
+    model.save(payments.sparkSession, model_path)
     scores = _score(examples.where(~earlier), model)
     quality = area_under_roc(scores, "fraud_score", "isfraud")
     logger.info("Saved the fraud model to %s; area under ROC on the later period: %s", model_path, quality)
@@ -48,11 +47,11 @@ def train_fraud_model(
 
 def score_payments(payments: DataFrame, accounts: DataFrame, model_path: str) -> DataFrame:
     """Apply a saved model: ``txn_id``, ``isfraud`` and ``fraud_score`` for each dated, monitored payment."""
-    return _score(_features(payments, accounts), PipelineModel.load(model_path))
+    return _score(_features(payments, accounts), LogisticModel.load(payments.sparkSession, model_path))
 
 
-def _score(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    return with_score(examples, model, "fraud_score").select("txn_id", "isfraud", "fraud_score")
+def _score(examples: DataFrame, model: LogisticModel) -> DataFrame:
+    return examples.select("txn_id", "isfraud", model.score().alias("fraud_score"))
 
 
 def _features(payments: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ledgerscan.operators.senders import by_sender, volume_measures
 from ledgerscan.session import run_together
 from ledgerscan.sources.locations import Location
 from ledgerscan.sources.scratch import materialize
+from ledgerscan.sources.tables import require_input
 
 MEASURES = ("transaction_count", "total_amount", "unique_destinations")
 
@@ -50,7 +51,7 @@ class PeerGroups:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PeerGroups":
         """Read groups that were saved, to assign new senders to them."""
-        return cls(**json.loads(Location(spark, path).read_text()))
+        return cls(**json.loads(require_input(spark, path, "peer groups").read_text()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaling and the centres to a new JSON file."""

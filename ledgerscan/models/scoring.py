@@ -1,39 +1,81 @@
 """Training, applying and measuring a logistic model on named feature columns.
 
-A linear model keeps scores explainable to an auditor and trains in a few passes that shuffle only
-gradients. Features are hashed, so nulls and categories that were never seen need no special handling.
+A linear model trains in a few passes that shuffle only gradients. It is kept as a list of named weights, so
+an auditor can read it and scoring is a plain column expression.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_HASHED_FEATURES = 4096
-_MAX_PASSES = 25
+from ledgerscan.sources.locations import Location
+from ledgerscan.sources.tables import require_input
+
+_MAX_PASSES = 15
 _REGULARIZATION = 1e-3
+
+# The commonest values of the text features get a weight each. Rarer and unseen ones share the baseline.
+_MAX_CATEGORIES = 64
+
+# Later digits depend on the order in which tasks finish. Without them a rerun gives the same model.
+_WEIGHT_DECIMALS = 5
+
 _SCORE_BINS = 10_000
 
 
-def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Fit a model of the 0/1 ``label``. Unless both outcomes occur, it scores every row 0.5."""
-    examples = examples.select(*features, F.col(label).cast("double").alias("_label"))
-    least, greatest = examples.agg(F.min("_label"), F.max("_label")).first()
-    if least == greatest:
-        featureless = examples.sparkSession.range(2).select(F.col("id").cast("double").alias("_label"))
-        examples = examples.where(F.lit(False)).unionByName(featureless, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(labelCol="_label", maxIter=_MAX_PASSES, regParam=_REGULARIZATION)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+@dataclass(frozen=True)
+class Term:
+    """The weight of a numeric or boolean ``feature``, or of one ``category`` of a text feature."""
+
+    feature: str
+    category: str | None = None
+    weight: float = 0.0
+
+    def value(self) -> Column:
+        """What the weight is multiplied by; 0 where the feature is null."""
+        value = F.col(self.feature) if self.category is None else F.col(self.feature) == self.category
+        return F.zeroifnull(value.cast("double"))
+
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """The log-odds of label 1 are the intercept plus the weighted terms."""
 
-def with_score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the column ``name``: the model's probability of label 1."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    intercept: float
+    terms: list[Term]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> "LogisticModel":
+        """Learn the 0/1 ``label`` from stored ``examples``. Unless both outcomes occur, every score is 0.5."""
+        outcome = F.col(label).cast("double").alias("label")
+        least, greatest = examples.agg(F.min(outcome), F.max(outcome)).first()
+        if least == greatest:
+            return cls(intercept=0.0, terms=[])
+        terms = _terms(examples.select(*features))
+        vectors = examples.select(array_to_vector(F.array([term.value() for term in terms])).alias("features"), outcome)
+        fitted = LogisticRegression(maxIter=_MAX_PASSES, regParam=_REGULARIZATION).fit(vectors)
+        intercept, *weights = (round(float(w), _WEIGHT_DECIMALS) for w in [fitted.intercept, *fitted.coefficients])
+        return cls(intercept, [replace(term, weight=weight) for term, weight in zip(terms, weights)])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
+        """Read a model that was saved."""
+        saved = json.loads(require_input(spark, path, "model").read_text())
+        return cls(saved["intercept"], [Term(**term) for term in saved["terms"]])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        Location(spark, path).publish_text(json.dumps(asdict(self), indent=2))
+
+    def score(self) -> Column:
+        """The probability of label 1 for a row that has the features; never null."""
+        log_odds = sum((term.weight * term.value() for term in self.terms), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
@@ -48,3 +90,13 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
         concordant += positive * (negatives + negative / 2)
         negatives, positives = negatives + negative, positives + positive
     return concordant / (negatives * positives) if negatives and positives else None
+
+
+def _terms(features: DataFrame) -> list[Term]:
+    texts = [name for name, kind in features.dtypes if kind == "string"]
+    terms = [Term(name) for name in features.columns if name not in texts]
+    if texts:
+        counts = features.unpivot([], texts, "feature", "category").dropna().groupBy("feature", "category").count()
+        commonest = counts.orderBy(F.desc("count"), "feature", "category").take(_MAX_CATEGORIES)
+        terms += [Term(row.feature, row.category) for row in sorted(commonest)]
+    return terms

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.models.features import log_scale, payment_traits, sender_behaviour
-from ledgerscan.models.scoring import area_under_roc, train, with_score
+from ledgerscan.models.scoring import LogisticModel, area_under_roc
 from ledgerscan.operators.casework import RULE_SHORT_NAMES, flagged_accounts
 from ledgerscan.operators.senders import fraud_senders
 from ledgerscan.rules.dormancy import NEW_ACCOUNT_HOURS
@@ -40,8 +40,8 @@ def triage_alerts(screening: Screening, accounts: DataFrame, folds: int = 4) ->
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.pmod(F.xxhash64("account_id"), folds) == fold
-        model = train(examples.where(~held_out), features, "sent_fraud")
-        return with_score(examples.where(held_out), model, "triage_score").select(*_NOT_FEATURES, "triage_score")
+        model = LogisticModel.fit(examples.where(~held_out), features, "sent_fraud")
+        return examples.where(held_out).select(*_NOT_FEATURES, model.score().alias("triage_score"))
 
     scored_folds = run_together(examples.sparkSession, *(partial(score_fold, fold) for fold in range(folds)))
     scores = materialize(reduce(DataFrame.unionByName, scored_folds), "triage-scores")

@@ -34,7 +34,8 @@ def approx_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud scores for the monitored payments after hour 500, from a model of the labelled earlier ones."""
     payments, accounts = inputs.payments(spark, data_dir), inputs.accounts(spark, data_dir)
-    return train_fraud_model(payments, accounts, scratch_folder(spark, "fraud-model").uri).scores
+    model_file = scratch_folder(spark, "fraud-model") / "model.json"
+    return train_fraud_model(payments, accounts, model_file.uri).scores
 
 
 def alert_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,13 +46,15 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
+        if self._files.exists(self._path):
+            raise FileExistsError(f"{self.uri} already exists")
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+        if not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer has already created {self.uri}")
 
 

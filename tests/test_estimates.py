@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerscan.operators.estimates import amount_quantiles
+from ledgerscan.operators.estimates import active_accounts, amount_quantiles
 from ledgerscan.queries import estimation
 from ledgerscan.queries.definitions import WITH_RULES
 from tests.support import ledger, money, rows_of, run_sql, shared_data
@@ -63,6 +63,11 @@ def test_active_accounts(spark, data_dir):
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.05)
 
 
+def test_unknown_accounts_are_not_counted_but_an_empty_id_is(spark):
+    days = active_accounts(ledger(spark, (1, 5, "", None), (48, 5, None, None), (72, 5, None, "B")))
+    assert rows_of(days) == [(0, 1, 1, 0, 1), (2, 1, 0, 0, 1), (3, 1, 0, 1, 0)]
+
+
 def test_hub_accounts(spark, data_dir):
     expected = []
     for side, column in (("receiver", "namedest"), ("sender", "nameorig")):

@@ -45,7 +45,7 @@ def test_fraud_scores_ignore_later_labels_and_later_payments(spark, awkward_dir,
     )
     assert_same_rows(zip(original), run_sql(f"{WITH_RULES} SELECT txn_id FROM monitored WHERE step > 100", awkward_dir))
     assert all(0 <= score <= 1 for score in original.values())
-    assert changed == pytest.approx({txn_id: original[txn_id] for txn_id in changed})
+    assert changed == {txn_id: original[txn_id] for txn_id in changed}
 
 
 def test_with_one_outcome_all_scores_are_equal(spark, awkward_dir, tmp_path):
@@ -75,7 +75,7 @@ def test_an_accounts_own_label_does_not_move_its_triage_score(spark, awkward_dir
         scores = triage_alerts(Screening(relabelled), accounts, folds=2).scores
         return scores.where("account_id = 'HUB'").first().triage_score
 
-    assert score_of_hub(0) == pytest.approx(score_of_hub(1))
+    assert score_of_hub(0) == score_of_hub(1)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

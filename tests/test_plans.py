@@ -10,7 +10,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerscan.functions.hours import period_of
+from ledgerscan.functions.hours import period_of, step_of
 from ledgerscan.plans import skew
 from ledgerscan.plans.components import connected_components
 from ledgerscan.plans.histogram import histogram
@@ -55,6 +55,12 @@ def test_periods_round_down_over_the_whole_range(spark, steps, hours):
     assert_same_rows(periods.collect(), [(step, step // hours) for step in steps])
 
 
+def test_timestamps_become_whole_hours_from_the_origin(spark):
+    steps = {"2023-12-31 23:59:59.5": -1, "2024-01-01 00:59:59": 0, "2024-01-02 01:00:00": 25}
+    step = step_of(F.to_timestamp_ntz("at"), F.to_timestamp_ntz(F.lit("2024-01-01")))
+    assert dict(frame(spark, zip(steps), "at string").select("at", step).collect()) == steps
+
+
 @pytest.mark.usefixtures("as_if_large")
 @given(TIMED_ROWS, TIMED_ROWS, st.sampled_from([(1, 3), (-2, 2), (0, 0)]), st.booleans())
 def test_interval_join_equals_nested_loops(spark, left, right, gaps, differing):

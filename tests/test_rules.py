@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.text import ordinal
+from ledgerscan.queries import inputs
 from ledgerscan.rules import (
     BandStructuringRule,
     DormancyRule,
@@ -17,7 +18,7 @@ from ledgerscan.rules import (
 from ledgerscan.rules.screening import tally_alerts
 from ledgerscan.rules.velocity import personal_spikes
 from ledgerscan.schemas import SchemaError
-from tests.support import ledger, money, rows_of
+from tests.support import ledger, money, physical_plan, rows_of, session_settings
 
 SPLIT_PAYMENTS = [
     (1, 6000, "EXACT", "D1"),
@@ -162,6 +163,13 @@ def test_own_rules_can_be_combined_if_they_keep_the_alert_columns(spark):
         combine_alerts(alerts, own.drop("alert_details"))
 
 
+def test_a_rule_pushes_its_filters_into_the_scan_and_reads_only_its_columns(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(StructuringRule().alerts(inputs.payments(spark, awkward_dir)))
+    assert "In(type, [CASH_OUT,TRANSFER])" in plan and "LessThan(amount,10000.00)" in plan
+    assert "ReadSchema: struct<step:bigint,type:string,amount:decimal(18,2),nameorig:string,namedest:string>" in plan
+
+
 def test_screening_names_the_missing_columns(spark):
     with pytest.raises(SchemaError, match="step, namedest"):
         Screening(ledger(spark).drop("step", "namedest"))
