@@ -24,7 +24,7 @@ from ledgerscan.sources.scratch import materialize
 MAX_STEP_GAP = 24
 MIN_FORWARDED_SHARE = 0.9
 
-FIRST_HOP, SECOND_HOP = 1, 2
+FIRST_HOP, SECOND_HOP = BOTH_HOPS = (1, 2)
 _OTHER_HOP = {FIRST_HOP: SECOND_HOP, SECOND_HOP: FIRST_HOP}
 
 # A payment's own columns, and what they are called in a chain.
@@ -101,23 +101,28 @@ class PassThroughChains:
 
     def pairs(self) -> DataFrame:
         """One row per chain, with both payments and all three accounts."""
-        return _describe_pairs(self._join.pairs().where(self._is_passed_on))
+        chains = self._join.calm_pairs()
+        if self._join.crowded is not None:
+            first, second = (materialize(self._crowded_in_chains(hop).distinct(), "in-chains") for hop in BOTH_HOPS)
+            chains = chains.unionByName(self._join.crowded_pairs(first, second))
+        return _describe_pairs(chains.where(self._is_passed_on))
 
     def links(self) -> DataFrame:
         """The distinct ``account_b`` and ``counterparty``, which may be null, of the payments in any chain."""
         counterparties = F.explode(F.array(*_COUNTERPARTY.values())).alias("counterparty")
         parts = [self._join.calm_pairs().where(self._is_passed_on).select("account_b", counterparties)]
         if self._join.crowded is not None:
-            parts += [self._crowded_links(hop) for hop in (FIRST_HOP, SECOND_HOP)]
+            parts += [self._crowded_in_chains(hop).select("account_b", _COUNTERPARTY[hop]) for hop in BOTH_HOPS]
         return reduce(DataFrame.union, parts).distinct()
 
-    def _crowded_links(self, hop: int) -> DataFrame:
+    def _crowded_in_chains(self, hop: int) -> DataFrame:
+        """The busy accounts' payments that are the given ``hop`` of any chain, some of them repeatedly."""
         own, partners, interval = _crowded_as_seen_from(hop, self._join)
         witnesses = materialize(self._witnesses(partners, _OTHER_HOP[hop]), "witnesses")
         if hop == SECOND_HOP:
             witnesses = witnesses.withColumn("least_onward", self._least_onward)
         chains = interval_lookup(own, witnesses, self._KEYS, interval, dense=True)
-        return chains.where(self._is_passed_on & self._join.differ()).select("account_b", _COUNTERPARTY[hop])
+        return chains.where(self._is_passed_on & self._join.differ()).select(own.columns)
 
     def _size_class(self, amount: str, tolerances: float = 4) -> Column:
         return F.floor(F.log(amount) / (tolerances * self._log_tolerance))

@@ -48,7 +48,8 @@ def select_alerts(
 
 def largest_first(selected: DataFrame) -> DataFrame:
     """Selected alerts in the order in which analysts work through them."""
-    return selected.orderBy(F.desc("alert_amount"), "account_id", "alert_details")
+    # Alerts have no key. Without the last term a flood of identical ones would be sorted by a single task.
+    return selected.orderBy(F.desc("alert_amount"), "account_id", F.spark_partition_id())
 
 
 def match_count(selected: DataFrame) -> DataFrame:

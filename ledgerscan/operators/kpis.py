@@ -64,8 +64,8 @@ def top_accounts(alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG, lim
         .limit(limit)
         .withColumn("account_rank", F.row_number().over(Window.orderBy(ranking)))
     )
-    # Rule codes are gathered for the leaders only, which keeps the large aggregation to sums.
-    described = alerts.select("account_id", "rule").join(leaders, "account_id").groupBy(leaders.columns)
+    # Rule codes are gathered for the few leaders only, which keeps the large aggregation to sums.
+    described = alerts.select("account_id", "rule").join(F.broadcast(leaders), "account_id").groupBy(leaders.columns)
     triggered = F.array_join(catalog.in_running_order(F.col("codes")), ", ")
     return (
         described.agg(F.collect_set("rule").alias("codes"))

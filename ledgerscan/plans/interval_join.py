@@ -106,7 +106,7 @@ class IntervalJoin:
         """All matching pairs, at a cost in proportion to the input and the result."""
         if self.crowded is None:
             return self.calm_pairs()
-        return self.calm_pairs().unionByName(self._crowded_pairs(*self.crowded))
+        return self.calm_pairs().unionByName(self.crowded_pairs(*self.crowded))
 
     def differ(self) -> Column:
         """Whether a joined row passes the ``differing`` test. A null differs from everything."""
@@ -115,8 +115,8 @@ class IntervalJoin:
         left_value, right_value = map(F.col, self._differing)
         return F.coalesce(left_value != right_value, F.lit(True))
 
-    def _crowded_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Match left rows to hours first, and only then to the rows of exactly those hours."""
+    def crowded_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pair some or all ``crowded`` rows: left rows meet hours first, and then only the rows of those hours."""
         hour = [*self._keys, self.interval.right_step]
         if self._differing is None:
             timed = interval_lookup(left, right.select(hour).distinct(), self._keys, self.interval, dense=True)

@@ -69,6 +69,11 @@ def test_a_busy_account_without_chains_costs_no_more_than_its_payments(spark, co
     assert Chains(busy_hub(spark, counterparty, counterparty, out_step)).pairs().isEmpty()
 
 
+def test_a_hub_that_keeps_a_cent_too_much_is_cleared_without_pairing_its_payments(relay_hub):
+    forwarded = F.when(F.col("nameorig") == "HUB", F.lit(money(89.99))).otherwise(F.col("amount"))
+    assert PassThroughChains(relay_hub.withColumn("amount", forwarded)).pairs().isEmpty()
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("seed", range(2))
 def test_links_through_a_crowded_account_are_those_of_its_chains(spark, seed):
