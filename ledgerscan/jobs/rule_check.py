@@ -1,6 +1,6 @@
 """The rule-development run: try the packaged rules and the band prototypes on one ledger."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from ledgerscan.rules.alerts import (
 )
 from ledgerscan.rules.screening import RuleSet, Screening
 from ledgerscan.rules.structuring import BAND_SETTINGS
-from ledgerscan.session import run_together
 from ledgerscan.sources.scratch import materialize
 
 ALL_RULES_TRIAL = "ALL_RULES"
@@ -43,21 +42,26 @@ def run_rule_check(payments: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame
         DORMANT_ACTIVITY: screening.dormancy_hits,
         RAPID_MOVEMENT: screening.chains.pairs(),
     }
-    trials, *evidence_rows = run_together(
-        payments.sparkSession, partial(_count_hits, payments, alerts), *(rows.count for rows in evidence.values())
-    )
-    hit_counts = {row.trial: row.hit_count for row in trials.collect()}
-    for code, rows in zip(evidence, evidence_rows):
-        if hit_counts[code] != rows:
-            raise RuleCheckError(f"{code} raised {hit_counts[code]} alerts from {rows} evidence rows")
-    return trials
+    band_hits = {f"BAND_{name.upper()}": rule.hits(payments) for name, rule in BAND_SETTINGS.items()}
+    trials = materialize(_count_rows(alerts, evidence, band_hits), "trials")
+    for row in trials.collect():
+        if row.trial in evidence and row.hit_count != row.evidence_rows:
+            raise RuleCheckError(f"{row.trial} raised {row.hit_count} alerts from {row.evidence_rows} evidence rows")
+    return trials.drop("evidence_rows")
 
 
-def _count_hits(payments: DataFrame, alerts: dict[str, DataFrame]) -> DataFrame:
-    band_trials = {f"BAND_{name.upper()}": rule for name, rule in BAND_SETTINGS.items()}
+def _count_rows(
+    alerts: dict[str, DataFrame], evidence: dict[str, DataFrame], band_hits: dict[str, DataFrame]
+) -> DataFrame:
+    """Count everything in one query, in which a rule's alerts and its evidence share their shuffles."""
     own_and_overall = F.explode(F.array("rule", F.lit(ALL_RULES_TRIAL)))
-    hits = [combine_alerts(*alerts.values()).select(own_and_overall, "account_id")]
-    hits += [rule.hits(payments).select(F.lit(name), "nameorig") for name, rule in band_trials.items()]
-    by_trial = reduce(DataFrame.union, hits).toDF("trial", "account_id").groupBy("trial")
-    counts = by_trial.agg(F.count("*").alias("hit_count"), F.count_distinct("account_id").alias("account_count"))
-    return materialize(fill_settings(counts, trial=[*alerts, ALL_RULES_TRIAL, *band_trials]), "trials")
+    parts = [combine_alerts(*alerts.values()).select(own_and_overall, "account_id", F.lit(True))]
+    parts += [rows.select(F.lit(trial), "nameorig", F.lit(True)) for trial, rows in band_hits.items()]
+    parts += [rows.select(F.lit(trial), F.lit(None), F.lit(False)) for trial, rows in evidence.items()]
+    by_trial = reduce(DataFrame.union, parts).toDF("trial", "account_id", "is_hit").groupBy("trial")
+    counts = by_trial.agg(
+        F.count_if("is_hit").alias("hit_count"),
+        F.count_distinct("account_id").alias("account_count"),
+        F.count_if(~F.col("is_hit")).alias("evidence_rows"),
+    )
+    return fill_settings(counts, trial=[*alerts, ALL_RULES_TRIAL, *band_hits])
