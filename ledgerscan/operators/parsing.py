@@ -61,9 +61,12 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEA
     numbers = {field.name: parse_number(F.col(field.name), field.dataType) for field in _NUMBER_FIELDS}
     was_given = {f"has_{name}": F.col(name).isNotNull() for name in numbers}
     lost_a_number = reduce(or_, (F.col(f"has_{name}") & F.col(name).isNull() for name in numbers))
+    # Spark pushes a filter on a computed column down by repeating its expression, which for the reason would
+    # split each line some forty times. It leaves a filter on the output of a generator where it is.
+    reason = F.explode(F.array(F.coalesce("reason", F.when(lost_a_number, BAD_NUMBER))))
     return (
         texts.withColumns(was_given | numbers)
-        .withColumn("reason", F.coalesce("reason", F.when(lost_a_number, BAD_NUMBER)))
+        .withColumn("reason", reason)
         .withColumn("line_text", F.when(~_is_loaded(), F.col("line_text")))
         .drop(*was_given)
     )

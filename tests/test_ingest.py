@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerscan.functions.csv_text import parse_number, split_fields
 from ledgerscan.jobs.ingest import IngestReport, run_ingest
+from ledgerscan.operators.parsing import loaded_payments, parse_lines
 from ledgerscan.schemas import MONEY
 from ledgerscan.sources.extracts import read_extract_lines
 from tests.awkward_data import HEADER
-from tests.support import frame, money, rows_of, session_settings
+from tests.support import frame, money, physical_plan, rows_of, session_settings
 
 
 @pytest.fixture
@@ -57,6 +58,11 @@ def test_line_ids_follow_file_order_when_files_are_split_over_tasks(spark, tmp_p
     assert lines == [(number, str(number)) for number in range(1, 2000)]
 
 
+def test_filtering_parsed_lines_does_not_split_them_again(spark, extracts):
+    payments = loaded_payments(parse_lines(read_extract_lines(spark, str(extracts))))
+    assert physical_plan(payments).count("split(") == 1
+
+
 def test_fields_are_split_strictly_however_long_the_line(spark):
     cases = {
         'a,"b,c","""",,""': ["a", "b,c", '"', "", ""],
