@@ -33,12 +33,12 @@ def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels:
     members = traffic.select(F.col("group").alias("account_id"), "group")
     moves = traffic.withColumn("host", F.col("group"))
     edges = pairs.withColumns({"payments": F.lit(1), "one_traffic": F.lit(0), "other_traffic": F.lit(0)})
-    edges = edge_state.save(_contract(edges, moves))
+    edges = edge_state.save(_collapse(edges, moves))
     for _ in range(levels):
         moves = materialize(_merges(edges, min_affinity), "merges")
         if moves.isEmpty():
             break
-        edges = edge_state.save(_contract(edges, moves))
+        edges = edge_state.save(_collapse(edges, moves))
         moved = lookup(members, moves, ["group"], "left")
         members = member_state.save(moved.select("account_id", F.coalesce("host", "group").alias("group")))
     return _describe(members, edges)
@@ -76,7 +76,7 @@ def _merges(edges: DataFrame, min_affinity: float) -> DataFrame:
     return guests.unionByName(hosts.withColumn("group", F.col("host")))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply ``moves`` to both ends of each edge and add up the edges that fall together."""
     moved = edges
     for end in _ENDS:

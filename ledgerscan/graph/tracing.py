@@ -11,6 +11,10 @@ from ledgerscan.sources.scratch import LoopState, materialize
 
 # All payments of one sender in one hour follow the same payments, so the search treats them as one node.
 _SENDER_HOUR = ["nameorig", "step"]
+_NEXT_HOUR = ["namedest", "next_step"]
+
+# Most trails end within this many hops. A search that goes on gains shortcuts of doubling length.
+ITERATIONS_BEFORE_SHORTCUTS = 12
 
 
 def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFrame:
@@ -24,7 +28,7 @@ def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) ->
     sources = payments.where(is_fraud()).select(
         "txn_id", F.lit(0).alias("hop_count"), F.col("txn_id").alias("source_txn_id"), *own_columns
     )
-    reached = _breadth_first(materialize(_links(payments, max_step_gap), "onward-links"))
+    reached = _search(materialize(_links(payments, max_step_gap), "onward-links"))
     followers = lookup(payments.where(~is_fraud()).select("txn_id", *own_columns), reached, _SENDER_HOUR)
     return sources.unionByName(followers)
 
@@ -32,34 +36,46 @@ def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) ->
 def _links(payments: DataFrame, max_step_gap: int) -> DataFrame:
     """From each sender-hour to the hours in which its receivers pay next: at most ``max_step_gap`` per payment."""
     hops = payments.select("txn_id", *_SENDER_HOUR, "namedest", "isfraud")
-    paying_hours = payments.select(_SENDER_HOUR).distinct().toDF("namedest", "next_step")
+    paying_hours = payments.select(_SENDER_HOUR).distinct().toDF(*_NEXT_HOUR)
     onward = interval_lookup(hops, paying_hours, ["namedest"], Interval("step", "next_step", 1, max_step_gap))
-    first_fraud = F.min(F.when(is_fraud(), F.col("txn_id"))).alias("fraud_txn_id")
-    return onward.groupBy(*_SENDER_HOUR, "namedest", "next_step").agg(first_fraud)
+    first_fraud = F.min(F.when(is_fraud(), F.col("txn_id"))).alias("source_txn_id")
+    return onward.groupBy(*_SENDER_HOUR, *_NEXT_HOUR).agg(first_fraud).withColumn("length", F.lit(1))
+
 
+def _search(links: DataFrame) -> DataFrame:
+    """The sender-hours that fraud leads to, each with its nearest source.
 
-def _breadth_first(links: DataFrame) -> DataFrame:
-    """The sender-hours that fraud leads to. Links run forward in time, so the search always ends."""
+    Every iteration follows the links of the nodes that were just reached or got a better source. Links run
+    forward in time, so this ends. Shortcuts are real routes, so they change only how soon.
+    """
     state = LoopState("reached")
-    fraud = links.dropna(subset=["fraud_txn_id"])
-    fraud = fraud.withColumns({"hop_count": F.lit(0), "source_txn_id": F.col("fraud_txn_id")})
-    reached = state.save(_nearest(_one_hop_on(fraud)))
+    from_fraud = links.dropna(subset=["source_txn_id"]).withColumn("hop_count", F.lit(0))
+    reached = state.save(_nearest(_arrivals(from_fraud)))
+    links = shortcuts = links.drop("source_txn_id")
+    iterations = 0
     while not (frontier := reached.where("is_new")).isEmpty():
-        arrivals = _one_hop_on(lookup(links, frontier, _SENDER_HOUR))
+        iterations += 1
+        if iterations > ITERATIONS_BEFORE_SHORTCUTS and not shortcuts.isEmpty():
+            shortcuts = materialize(_twice_as_long(shortcuts), "shortcuts")
+            links = links.unionByName(shortcuts)
+        arrivals = _arrivals(lookup(links, frontier, _SENDER_HOUR))
         reached = state.save(_nearest(reached.withColumn("is_new", F.lit(False)).unionByName(arrivals)))
     return reached.drop("is_new")
 
 
-def _one_hop_on(followed_links: DataFrame) -> DataFrame:
-    return followed_links.select(
-        F.col("namedest").alias("nameorig"),
-        F.col("next_step").alias("step"),
-        (F.col("hop_count") + 1).alias("hop_count"),
-        "source_txn_id",
-        F.lit(True).alias("is_new"),
-    )
+def _arrivals(followed_links: DataFrame) -> DataFrame:
+    hop_count = F.col("hop_count") + F.col("length")
+    arrivals = followed_links.select(*_NEXT_HOUR, hop_count, "source_txn_id", F.lit(True))
+    return arrivals.toDF(*_SENDER_HOUR, "hop_count", "source_txn_id", "is_new")
 
 
 def _nearest(arrivals: DataFrame) -> DataFrame:
     best = F.min(F.struct("hop_count", "source_txn_id", "is_new")).alias("best")
     return arrivals.groupBy(_SENDER_HOUR).agg(best).select(*_SENDER_HOUR, "best.*")
+
+
+def _twice_as_long(links: DataFrame) -> DataFrame:
+    """Extend equally long links by one further link each, so that their number never grows."""
+    further = links.groupBy(_SENDER_HOUR).agg(F.max(F.struct("next_step", "namedest"))).toDF(*_NEXT_HOUR, "further")
+    extended = lookup(links, further, _NEXT_HOUR)
+    return extended.select(*_SENDER_HOUR, "further.*", (2 * F.col("length")).alias("length"))

@@ -61,7 +61,8 @@ class StoredLedger:
         """Merge ``updates``, screen again and report the alerts that were raised, withdrawn or changed.
 
         All accounts are screened, not only the corrected ones: any change moves the velocity threshold,
-        and a corrected second hop changes the alerts of whoever sent the first.
+        and a corrected second hop changes the alerts of whoever sent the first. The report reads the
+        previous version of the alerts, so use it before the next refresh.
         """
         if not self.alerts.exists():
             self.screen(rules)

@@ -83,7 +83,7 @@ class VersionedTable:
         self._publish(current, _Manifest(schema=rows.schema.jsonValue(), base=[self._write(rows)]), progress)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to a table that has no keys."""
         current = self._current()
         if current.schema is not None:
             self._check_columns(rows, current)

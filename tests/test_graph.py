@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscan.graph import tracing
 from ledgerscan.graph.chains import Chains, PassThroughChains
 from ledgerscan.graph.communities import account_communities
 from ledgerscan.graph.networks import laundering_networks
@@ -16,7 +17,8 @@ from ledgerscan.graph.tracing import trace_fraud_funds
 from ledgerscan.operators.casework import intermediary_summary
 from ledgerscan.operators.filters import monitored
 from ledgerscan.queries import inputs
-from tests.support import Payment, assert_same_rows, ledger, money, rows_of
+from ledgerscan.queries.investigation import TRACE_FRAUD_FUNDS_SQL
+from tests.support import Payment, assert_matches_sql, assert_same_rows, ledger, money, rows_of
 
 # With this many payments each way, pairing a hub's payments would take 2.5 billion comparisons.
 EACH_WAY = 50_000
@@ -102,6 +104,18 @@ def test_a_round_trip_is_reported_from_its_start_wherever_its_busiest_account_li
         assert rows_of(round_trips(payments), "txn_path", "account_id", "elapsed_hours") == [("1>2>3>4", "A", 72)]
 
 
+def test_a_trail_of_hundreds_of_hops_is_followed_to_its_end(spark, monkeypatch):
+    monkeypatch.setattr(tracing, "ITERATIONS_BEFORE_SHORTCUTS", 0)
+    trail = [Payment(hop, 5, f"M{hop}", f"M{hop + 1}", fraud=int(hop in (0, 100))) for hop in range(300)]
+    expected = [(hop + 1, hop, 1) for hop in range(100)] + [(hop + 101, hop, 101) for hop in range(200)]
+    assert rows_of(trace_fraud_funds(ledger(spark, *trail)), "txn_id", "hop_count", "source_txn_id") == expected
+
+
+def test_shortcuts_change_no_distance_or_source(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tracing, "ITERATIONS_BEFORE_SHORTCUTS", 0)
+    assert_matches_sql(trace_fraud_funds(inputs.payments(spark, awkward_dir)), TRACE_FRAUD_FUNDS_SQL, awkward_dir)
+
+
 def test_risk_is_divided_by_the_money_sent(spark):
     payments = ledger(spark, Payment(1, 5, "VICTIM", "MULE", fraud=1), (2, 30, "MULE", "X"), (2, 10, "MULE", "Y"))
     scores = dict(rows_of(propagate_risk(payments, iterations=2, damping=0.5), "account_id", "risk_score"))
