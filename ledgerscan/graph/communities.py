@@ -1,10 +1,12 @@
 """Tight communities in the payment graph, so that mule rings stand out.
 
-Shared cash agents and bulk payers connect nearly all accounts into one component. Here groups of accounts
-merge only where their affinity is high: the payments between two groups, over the geometric mean of all
-the payments that each takes part in. A hub's traffic makes its affinity with any one customer tiny, so it
-glues nothing together. Unlike modularity, the measure doesn't change as unrelated accounts are added, so
-a ring of six is found in a graph of any size.
+Shared cash agents and bulk payers connect nearly all accounts into one component. Two things keep them from
+gluing groups together here. The weight of a link is its share of the busier account's payments, so a link
+to an agent counts for little. And groups merge only where their affinity is high: the weight between them,
+over the geometric mean of their strengths, a group's strength being the weight of all its members' links.
+
+Unlike modularity, affinity doesn't change as unrelated accounts are added, so a ring of six is found in a
+graph of any size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,9 @@ from ledgerscan.sources.scratch import LoopState, materialize
 
 _ENDS = ("one", "other")
 
+# Weights are whole millionths, so their sums, and with them the communities, don't depend on partitioning.
+_FULL_WEIGHT = 1_000_000
+
 
 def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels: int = 6) -> DataFrame:
     """One row per account that has a monitored payment with another known account.
@@ -23,82 +28,105 @@ def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels:
     ``community_id`` is the community's least account. ``internal_payments`` counts the payments among its
     members, and ``cohesion`` is the share of their traffic that stays inside. Rings have a high cohesion
     and more internal payments than members; an account without a close partner is alone. Groups merge at
-    up to ``levels`` levels, each on a smaller graph than the one before. The result is deterministic.
+    up to ``levels`` levels, each on a smaller graph than the one before.
     """
-    pairs = between_two_accounts(payments).select("txn_id", "nameorig", "namedest").toDF("txn_id", *_ENDS)
-    ends = pairs.select(F.explode(F.array(*_ENDS)).alias("group"))
-    traffic = materialize(ends.groupBy("group").agg(F.count("*").alias("traffic")), "traffic")
-
-    edge_state, member_state = LoopState("group-edges"), LoopState("members")
-    members = traffic.select(F.col("group").alias("account_id"), "group")
-    moves = traffic.withColumn("host", F.col("group"))
-    edges = pairs.withColumns({"payments": F.lit(1), "one_traffic": F.lit(0), "other_traffic": F.lit(0)})
-    edges = edge_state.save(_collapse(edges, moves))
+    by_pair = between_two_accounts(payments).groupBy(
+        F.least("nameorig", "namedest").alias("one"), F.greatest("nameorig", "namedest").alias("other")
+    )
+    edge_state, member_state = LoopState("edges"), LoopState("members")
+    edges = edge_state.save(by_pair.agg(F.count("*").alias("payments")))
+    traffic = _sum_per_account(edges, "payments", "traffic")
+    weight = F.ceil(F.col("payments") / F.greatest("one_traffic", "other_traffic") * _FULL_WEIGHT)
+    edges = edge_state.save(_at_both_ends(edges, traffic).select(*_ENDS, "payments", weight.alias("weight")))
+    edges = edge_state.save(_at_both_ends(edges, _sum_per_account(edges, "weight", "strength")))
+
+    members = traffic.withColumn("account_id", F.col("group"))
     for _ in range(levels):
-        moves = materialize(_merges(edges, min_affinity), "merges")
-        if moves.isEmpty():
+        merges = materialize(_merges(edges, min_affinity), "merges")
+        if merges.isEmpty():
             break
-        edges = edge_state.save(_collapse(edges, moves))
-        moved = lookup(members, moves, ["group"], "left")
-        members = member_state.save(moved.select("account_id", F.coalesce("host", "group").alias("group")))
+        edges = edge_state.save(_collapse(edges, merges))
+        moved = lookup(members, merges, ["group"], "left").withColumn("group", F.coalesce("host", "group"))
+        members = member_state.save(moved.select(members.columns))
     return _describe(members, edges)
 
 
+def _sum_per_account(edges: DataFrame, column: str, name: str) -> DataFrame:
+    ends = edges.select(F.explode(F.array(*_ENDS)).alias("group"), column)
+    return materialize(ends.groupBy("group").agg(F.sum(column).alias(name)), name)
+
+
+def _at_both_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each other column of ``groups`` to the edges twice, as ``one_<name>`` and ``other_<name>``."""
+    joined = edges
+    for end in _ENDS:
+        at_end = groups.toDF(*(end if name == "group" else f"{end}_{name}" for name in groups.columns))
+        joined = lookup(joined, at_end, [end], "left", measure_on=edges)
+    return joined
+
+
 def _merges(edges: DataFrame, min_affinity: float) -> DataFrame:
-    """For each group in a merge: ``group``, the ``host`` that it becomes part of and their joint ``traffic``.
+    """For each group in a merge: ``group``, the ``host`` that it becomes part of and their ``joint_strength``.
 
-    A group joins its closest partner if that partner is the larger of the two and isn't moving itself.
+    A group joins its closest partner if that partner is the stronger of the two and isn't moving itself.
     """
 
     def standing(end: str) -> Column:
         # Hashing breaks ties, so that a run of equal groups with ascending ids merges everywhere at once.
         return F.struct(
-            F.col(f"{end}_traffic").alias("traffic"), F.xxhash64(end).alias("lot"), F.col(end).alias("group")
+            F.col(f"{end}_strength").alias("strength"), F.xxhash64(end).alias("lot"), F.col(end).alias("group")
         )
 
     def seen_from(own: str, partner: str) -> Column:
         return F.struct(standing(own).alias("own"), standing(partner).alias("partner"))
 
-    affinity = F.col("payments") / (F.sqrt("one_traffic") * F.sqrt("other_traffic"))
+    affinity = F.col("weight") / (F.sqrt("one_strength") * F.sqrt("other_strength"))
     wishes = (
         edges.where((F.col("one") != F.col("other")) & (affinity >= min_affinity))
         .select(affinity.alias("affinity"), F.inline(F.array(seen_from("one", "other"), seen_from("other", "one"))))
-        .groupBy("own.group", "own.traffic", "own.lot")
+        .groupBy("own.group", "own.strength", "own.lot")
         .agg(F.max(F.struct("affinity", "partner"))["partner"].alias("partner"))
-        .where(F.col("partner") > F.struct("traffic", "lot", "group"))
-        .select("group", "traffic", "partner.group", "partner.traffic")
-        .toDF("group", "traffic", "host", "host_traffic")
+        .where(F.col("partner") > F.struct("strength", "lot", "group"))
+        .select("group", "strength", "partner.group", "partner.strength")
+        .toDF("group", "strength", "host", "host_strength")
     )
     wishes = materialize(wishes, "wishes")
     granted = lookup(wishes, wishes.select(F.col("group").alias("host")), ["host"], "left_anti")
-    hosts = granted.groupBy("host").agg((F.max("host_traffic") + F.sum("traffic")).alias("traffic"))
+    hosts = granted.groupBy("host").agg((F.max("host_strength") + F.sum("strength")).alias("joint_strength"))
     guests = lookup(wishes.select("group", "host"), hosts, ["host"])
     return guests.unionByName(hosts.withColumn("group", F.col("host")))
 
 
-def _collapse(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    """Apply ``moves`` to both ends of each edge and add up the edges that fall together."""
-    moved = edges
-    for end in _ENDS:
-        moved = lookup(moved, moves.withColumnRenamed("group", end), [end], "left", measure_on=edges)
-        renamed = {end: F.coalesce("host", end), f"{end}_traffic": F.coalesce("traffic", f"{end}_traffic")}
-        moved = moved.withColumns(renamed).drop("host", "traffic")
-    in_order = F.col("one") <= F.col("other")
-    ordered_ends = [
-        F.when(in_order, F.col(end + part)).otherwise(F.col(opposite + part)).alias(end + part)
-        for end, opposite in (_ENDS, _ENDS[::-1])
-        for part in ("", "_traffic")
+def _collapse(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """Apply ``merges`` to both ends of each edge and add up the edges that fall together."""
+    merged_ends = [
+        F.struct(
+            F.coalesce(f"{end}_host", end).alias("group"),
+            F.coalesce(f"{end}_joint_strength", f"{end}_strength").alias("strength"),
+        )
+        for end in _ENDS
     ]
-    return moved.groupBy(ordered_ends).agg(F.sum("payments").alias("payments"))
+    one, other = F.least(*merged_ends), F.greatest(*merged_ends)
+    by_pair = _at_both_ends(edges, merges).groupBy(
+        one["group"].alias("one"),
+        other["group"].alias("other"),
+        one["strength"].alias("one_strength"),
+        other["strength"].alias("other_strength"),
+    )
+    return by_pair.agg(F.sum("payments").alias("payments"), F.sum("weight").alias("weight"))
 
 
 def _describe(members: DataFrame, edges: DataFrame) -> DataFrame:
-    inside = edges.where(F.col("one") == F.col("other")).select(
-        F.col("one").alias("group"),
-        F.col("payments").alias("internal_payments"),
-        (2 * F.col("payments") / F.col("one_traffic")).alias("cohesion"),
-    )
+    inside = edges.where(F.col("one") == F.col("other")).select(F.col("one").alias("group"), "payments")
     groups = members.groupBy("group").agg(
-        F.min("account_id").alias("community_id"), F.count("*").alias("community_size")
+        F.min("account_id").alias("community_id"),
+        F.count("*").alias("community_size"),
+        F.sum("traffic").alias("group_traffic"),
+    )
+    return lookup(members, groups.join(inside, "group", "left").fillna(0), ["group"]).select(
+        "account_id",
+        "community_id",
+        "community_size",
+        F.col("payments").alias("internal_payments"),
+        (2 * F.col("payments") / F.col("group_traffic")).alias("cohesion"),
     )
-    return lookup(members, groups.join(inside, "group", "left").fillna(0), ["group"]).drop("group")

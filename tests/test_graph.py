@@ -131,6 +131,15 @@ def test_rings_that_share_a_cash_agent_are_separate_communities(spark):
     assert rows_of(found.agg(F.sort_array(F.collect_list("account_id")))) == [(ring[0], ring) for ring in rings]
 
 
+def test_rings_are_not_swallowed_by_the_customers_of_a_small_agent(spark):
+    rings = [[f"RING{ring}-{member}" for member in range(6)] for ring in range(2)]
+    customers = [f"CUSTOMER{number}" for number in range(50)]
+    among_members = [(1, 5, ring[at - 1], ring[at]) for ring in rings for at in range(6)]
+    cash_outs = [(2, 5, account, "AGENT") for account in [*rings[0], *rings[1], *customers]]
+    found = account_communities(ledger(spark, *among_members, *cash_outs)).select("community_id", "community_size")
+    assert rows_of(found.distinct()) == [("AGENT", 51), ("RING0-0", 6), ("RING1-0", 6)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_community_figures_agree_with_a_recount(spark, awkward_dir):
     payments = inputs.payments(spark, awkward_dir)
