@@ -30,6 +30,9 @@ PROBE_RATE = 1 / 128
 # is joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# A table of keys and counts with up to this many rows takes some tens of megabytes as a hash table.
+BROADCAST_ROWS = 500_000
+
 _SALT = "_salt"
 
 
@@ -112,6 +115,11 @@ def lookup(
     return HotKeys(keys, measured).join(rows, table, how)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows and mark it for broadcast if it has at most ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _is_small(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

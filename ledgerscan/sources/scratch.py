@@ -5,9 +5,10 @@ the optimizer true sizes and lets later steps read only the columns they need.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,14 @@ _scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. Only a local session without one uses its machine's temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerscan-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
@@ -63,6 +63,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the tables that it wrote on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _write_and_scan(compute(), folder)
+
+
 class LoopState:
     """The state of an iterative computation: each save frees the one before it."""
 

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerscan.plans import skew
-from ledgerscan.queries import inputs
 from ledgerscan.schemas import PAYMENT_SCHEMA
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>"}
@@ -25,6 +24,8 @@ _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<b
 
 def shared_data(scale: str) -> str:
     """The folder of the shared tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -44,7 +45,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def large_input_plans(spark: SparkSession) -> Iterator[None]:
     """Make small input take the paths of a huge one: nothing is broadcast, and keys are hot or crowded."""
     with (
-        patch.multiple(skew, PROBE_RATE=1.0, ROWS_PER_SPLIT=2, CROWDED_PAIRS=30),
+        patch.multiple(skew, PROBE_RATE=1.0, ROWS_PER_SPLIT=2, CROWDED_PAIRS=30, BROADCAST_ROWS=0),
         session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):
         yield
@@ -119,8 +120,8 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in inputs.TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{inputs.path(data_dir, table)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.execute(sql).fetchall()
 
 
