@@ -65,9 +65,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``compute`` returns, and free the tables that it wrote on the way."""
-    folder = scratch_folder(spark, label)
-    with scratch_scope():
-        return _write_and_scan(compute(), folder)
+    return LoopState(label).save_result(spark, compute)
 
 
 class LoopState:
@@ -79,8 +77,13 @@ class LoopState:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state. DataFrames built on the previous one can no longer be read."""
-        folder = scratch_folder(rows.sparkSession, self._label)
-        saved = _write_and_scan(rows, folder)
+        return self.save_result(rows.sparkSession, lambda: rows)
+
+    def save_result(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Save what ``compute`` returns, and free the tables that it wrote on the way."""
+        folder = scratch_folder(spark, self._label)
+        with scratch_scope():
+            saved = _write_and_scan(compute(), folder)
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder
