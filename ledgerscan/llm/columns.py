@@ -39,6 +39,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add an integer that stands for the unique ``key``. Sorting makes a retried task give the same numbers."""
+    return rows.sortWithinPartitions(key).withColumn(name, F.monotonically_increasing_id())
+
+
 def packed_row() -> Column:
     """All columns as the one struct ``row``, where an operator's working columns can't clash with them."""
     return F.struct("*").alias("row")

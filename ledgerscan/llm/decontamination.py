@@ -11,7 +11,7 @@ rows with a null or repeated id. An empty benchmark leaves all documents clean.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscan.llm.columns import document_key, packed_row, unpack
+from ledgerscan.llm.columns import document_key, numbered, packed_row, unpack
 from ledgerscan.llm.inverted_index import PositionalIndex, terms
 from ledgerscan.plans.skew import broadcast_if_few
 from ledgerscan.sources.scratch import materialize
@@ -31,8 +31,7 @@ class Contamination:
         firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
         windows = F.transform(firsts, lambda first: F.slice("words", first, window_words))
         self._windows = materialize(items.select("item_id", F.explode(windows).alias("words")), "item-windows")
-        phrases = self._windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
-        self._phrases = materialize(phrases, "phrases")
+        self._phrases = materialize(numbered(self._windows.select("words").distinct(), "words", "phrase_id"), "phrases")
         self._index = PositionalIndex.build(docs, items.select(F.explode("words").alias("term")))
         self._matches = self._index.find(self._phrases, slop).withColumn("document", F.struct("doc_id", "doc_key"))
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.llm.batches import ranges, text_function
-from ledgerscan.llm.columns import byte_count, packed_row, text_digest, unpack
+from ledgerscan.llm.columns import byte_count, numbered, packed_row, text_digest, unpack
 from ledgerscan.llm.prob_minhash import Shingles, band_keys
 from ledgerscan.plans.components import connected_components
 from ledgerscan.plans.skew import broadcast_if_few
@@ -88,7 +88,7 @@ class NearDuplicates:
         distinct = self._sketches.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.max("bytes").alias("bytes")
         )
-        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        nodes = materialize(numbered(distinct, "digest", "node"), "nodes")
         links = materialize_result(nodes.sparkSession, lambda: self._find_links(nodes), "links")
         members = (
             nodes.join(connected_components(links, "node", "root"), "node", "left")
