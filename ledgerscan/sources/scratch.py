@@ -12,10 +12,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscan.session import shuffle_partitions
 from ledgerscan.sources.locations import Location, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COALESCING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_INPUT_BYTES_PER_FILE = 32 << 20
+
 _application_folders: dict[tuple[str, str], NewFolder] = {}
 _scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -91,5 +95,19 @@ class LoopState:
 
 
 def _write_and_scan(rows: DataFrame, folder: NewFolder) -> DataFrame:
-    rows.write.parquet(folder.uri)
+    _in_few_files(rows).write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark doesn't merge small shuffle partitions itself, keep a small table from getting a file for each."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in _COALESCING_SETTINGS):
+        return rows
+    planned = rows._jdf.queryExecution()
+    inputs = planned.optimizedPlan().collectLeaves()
+    input_bytes = sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_FILE)
+    if files < shuffle_partitions(spark) and "hashpartitioning" in planned.executedPlan().toString():
+        return rows.repartition(files)
+    return rows
