@@ -9,6 +9,8 @@ Unlike modularity, affinity doesn't change as unrelated accounts are added, so a
 graph of any size.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +24,18 @@ _ENDS = ("one", "other")
 _FULL_WEIGHT = 1_000_000
 
 
-def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels: int = 6) -> DataFrame:
+def account_communities(payments: DataFrame, min_affinity: float = 0.05) -> DataFrame:
     """One row per account that has a monitored payment with another known account.
 
     ``community_id`` is the community's least account. ``internal_payments`` counts the payments among its
     members, and ``cohesion`` is the share of their traffic that stays inside. Rings have a high cohesion
-    and more internal payments than members; an account without a close partner is alone. Groups merge at
-    up to ``levels`` levels, each on a smaller graph than the one before.
+    and more internal payments than members; an account without a close partner is alone. Groups merge
+    level by level, each on a smaller graph than the one before, until no merge is left.
     """
     by_pair = between_two_accounts(payments).groupBy(
         F.least("nameorig", "namedest").alias("one"), F.greatest("nameorig", "namedest").alias("other")
     )
-    edge_state, member_state = LoopState("edges"), LoopState("members")
+    edge_state, member_state, merge_state = LoopState("edges"), LoopState("members"), LoopState("merges")
     edges = edge_state.save(by_pair.agg(F.count("*").alias("payments")))
     traffic = _sum_per_account(edges, "payments", "traffic")
     weight = F.ceil(F.col("payments") / F.greatest("one_traffic", "other_traffic") * _FULL_WEIGHT)
@@ -41,10 +43,7 @@ def account_communities(payments: DataFrame, min_affinity: float = 0.05, levels:
     edges = edge_state.save(_at_both_ends(edges, _sum_per_account(edges, "weight", "strength")))
 
     members = traffic.withColumn("account_id", F.col("group"))
-    for _ in range(levels):
-        merges = materialize(_merges(edges, min_affinity), "merges")
-        if merges.isEmpty():
-            break
+    while not (merges := merge_state.save_result(edges.sparkSession, partial(_merges, edges, min_affinity))).isEmpty():
         edges = edge_state.save(_collapse(edges, merges))
         moved = lookup(members, merges, ["group"], "left").withColumn("group", F.coalesce("host", "group"))
         members = member_state.save(moved.select(members.columns))

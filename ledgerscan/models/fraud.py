@@ -21,7 +21,7 @@ _NOT_FEATURES = ("txn_id", "step", "isfraud")
 
 
 class FraudScores(NamedTuple):
-    """Scores for the later period, and their area under the ROC curve if it has both labels."""
+    """Scores for the later period, and their estimated area under the ROC curve if it has both labels."""
 
     scores: DataFrame
     area_under_roc: float | None
@@ -41,7 +41,7 @@ def train_fraud_model(
     model.save(payments.sparkSession, model_path)
     scores = _score(examples.where(~earlier), model)
     quality = area_under_roc(scores, "fraud_score", "isfraud")
-    logger.info("Saved the fraud model to %s; area under ROC on the later period: %s", model_path, quality)
+    logger.info("Saved the fraud model to %s; estimated area under ROC on the later period: %s", model_path, quality)
     return FraudScores(scores, quality)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from ledgerscan.sources.locations import Location
 from ledgerscan.sources.tables import require_input
 
-_MAX_PASSES = 15
 _REGULARIZATION = 1e-3
 
-# The commonest values of the text features get a weight each. Rarer and unseen ones share the baseline.
-_MAX_CATEGORIES = 64
+# A fit stops when the loss improves by less than the tolerance. One that hasn't after so many passes fails.
+_TOLERANCE = 1e-6
+PASS_LIMIT = 1000
+
+# Every value of a text feature is hashed to one of this many slots, and each slot in use gets a weight.
+_CATEGORY_SLOTS = 1 << 16
 
 # Later digits depend on the order in which tasks finish. Without them a rerun gives the same model.
 _WEIGHT_DECIMALS = 5
@@ -28,19 +32,19 @@ _WEIGHT_DECIMALS = 5
 _SCORE_BINS = 10_000
 
 
+class ConvergenceError(RuntimeError):
+    """A fit didn't reach its tolerance."""
+
+
 @dataclass(frozen=True)
 class Term:
-    """The weight of a numeric or boolean ``feature``, or of one ``category`` of a text feature."""
+    """The weight of a numeric or boolean ``feature``, or of the ``slot`` of a text feature that holds ``category``."""
 
     feature: str
     category: str | None = None
+    slot: int | None = None
     weight: float = 0.0
 
-    def value(self) -> Column:
-        """What the weight is multiplied by; 0 where the feature is null."""
-        value = F.col(self.feature) if self.category is None else F.col(self.feature) == self.category
-        return F.zeroifnull(value.cast("double"))
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -57,8 +61,10 @@ class LogisticModel:
         if least == greatest:
             return cls(intercept=0.0, terms=[])
         terms = _terms(examples.select(*features))
-        vectors = examples.select(array_to_vector(F.array([term.value() for term in terms])).alias("features"), outcome)
-        fitted = LogisticRegression(maxIter=_MAX_PASSES, regParam=_REGULARIZATION).fit(vectors)
+        regression = LogisticRegression(maxIter=PASS_LIMIT, tol=_TOLERANCE, regParam=_REGULARIZATION)
+        fitted = regression.fit(_vectors(examples, terms, outcome))
+        if fitted.summary.totalIterations >= PASS_LIMIT:
+            raise ConvergenceError(f"The model of {label} didn't converge in {PASS_LIMIT} passes")
         intercept, *weights = (round(float(w), _WEIGHT_DECIMALS) for w in [fitted.intercept, *fitted.coefficients])
         return cls(intercept, [replace(term, weight=weight) for term, weight in zip(terms, weights)])
 
@@ -74,14 +80,19 @@ class LogisticModel:
 
     def score(self) -> Column:
         """The probability of label 1 for a row that has the features; never null."""
-        log_odds = sum((term.weight * term.value() for term in self.terms), F.lit(self.intercept))
+        log_odds = sum((t.weight * _number(t.feature) for t in self.terms if t.slot is None), F.lit(self.intercept))
+        for feature in _text_features(self.terms):
+            known = {term.slot: term.weight for term in self.terms if term.feature == feature}
+            weights = json.dumps([known.get(slot, 0) for slot in range(_CATEGORY_SLOTS)], separators=(",", ":"))
+            log_odds += F.coalesce(F.get(F.from_json(F.lit(weights), "array<double>"), _slot(feature)), F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
 
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
-    """The area under the ROC curve over the rows labelled 0 or 1; ``None`` unless both occur.
+    """An estimate of the area under the ROC curve over the rows labelled 0 or 1; ``None`` unless both occur.
 
-    Scores, which lie from 0 to 1, are counted in a fixed number of bins instead of being sorted.
+    Scores, which lie from 0 to 1, are counted in bins of width 0.0001 instead of being sorted. Rows in one bin
+    count as tied, so the estimate is off by at most half the share of opposite pairs that share a bin.
     """
     outcome = F.col(label).cast("int")
     by_bin = scored.groupBy(F.floor(F.col(score) * _SCORE_BINS))
@@ -92,11 +103,37 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     return concordant / (negatives * positives) if negatives and positives else None
 
 
+def _number(feature: str) -> Column:
+    return F.zeroifnull(F.col(feature).cast("double"))
+
+
+def _slot(feature: str) -> Column:
+    return F.when(F.col(feature).isNotNull(), F.pmod(F.hash(feature), F.lit(_CATEGORY_SLOTS)))
+
+
+def _text_features(terms: Sequence[Term]) -> list[str]:
+    return sorted({term.feature for term in terms if term.slot is not None})
+
+
 def _terms(features: DataFrame) -> list[Term]:
     texts = [name for name, kind in features.dtypes if kind == "string"]
     terms = [Term(name) for name in features.columns if name not in texts]
     if texts:
-        counts = features.unpivot([], texts, "feature", "category").dropna().groupBy("feature", "category").count()
-        commonest = counts.orderBy(F.desc("count"), "feature", "category").take(_MAX_CATEGORIES)
-        terms += [Term(row.feature, row.category) for row in sorted(commonest)]
+        values = features.unpivot([], texts, "feature", "category").dropna()
+        slots = values.groupBy("feature", _slot("category").alias("slot")).agg(F.min("category").alias("category"))
+        terms += [Term(*row) for row in sorted(slots.select("feature", "category", "slot").collect())]
     return terms
+
+
+def _vectors(examples: DataFrame, terms: Sequence[Term], outcome: Column) -> DataFrame:
+    """``label`` and ``features``, a vector with one entry per term that is sparse where there are many slots."""
+    numbers = [_number(term.feature) for term in terms if term.slot is None]
+    dense = array_to_vector(F.array(numbers).cast("array<double>"))
+    slots = [f"{term.feature}={term.slot}" for term in terms if term.slot is not None]
+    if not slots:
+        return examples.select(outcome, dense.alias("features"))
+    filled = F.array([F.concat_ws("=", F.lit(feature), _slot(feature)) for feature in _text_features(terms)])
+    rows = examples.select(outcome, dense.alias("numbers"), filled.alias("slots"))
+    rows = CountVectorizerModel.from_vocabulary(slots, "slots", "categories").transform(rows)
+    parts = ["numbers", "categories"] if numbers else ["categories"]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)

@@ -22,7 +22,7 @@ _NOT_FEATURES = ("account_id", "alert_count", "sent_fraud")
 
 
 class TriageScores(NamedTuple):
-    """Held-out scores, and their area under the ROC curve if both outcomes occur."""
+    """Held-out scores, and their estimated area under the ROC curve if both outcomes occur."""
 
     scores: DataFrame
     area_under_roc: float | None
@@ -46,7 +46,7 @@ def triage_alerts(screening: Screening, accounts: DataFrame, folds: int = 4) ->
     scored_folds = run_together(examples.sparkSession, *(partial(score_fold, fold) for fold in range(folds)))
     scores = materialize(reduce(DataFrame.unionByName, scored_folds), "triage-scores")
     quality = area_under_roc(scores, "triage_score", "sent_fraud")
-    logger.info("Area under ROC of the held-out triage scores: %s", quality)
+    logger.info("Estimated area under ROC of the held-out triage scores: %s", quality)
     return TriageScores(scores, quality)
 
 
