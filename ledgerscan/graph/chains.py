@@ -100,11 +100,20 @@ class PassThroughChains:
         self._join = _join_hops(first, second, self._KEYS, max_step_gap)
 
     def pairs(self) -> DataFrame:
-        """One row per chain, with both payments and all three accounts."""
+        """One row per chain, with both payments and all three accounts.
+
+        At a busy account, the amounts that may follow a payment are cut into aligned ranges of 1, 2, 4, ...
+        cents, and each onward payment joins the ranges that it lies in. Payments then meet only if they match.
+        """
         chains = self._join.calm_pairs()
         if self._join.crowded is not None:
-            first, second = (materialize(self._crowded_in_chains(hop).distinct(), "in-chains") for hop in BOTH_HOPS)
-            chains = chains.unionByName(self._join.crowded_pairs(first, second))
+            first, second = self._join.crowded
+            first = first.withColumn("cents", F.explode(_ranges_covering(_cents("least_onward"), _cents("amount_1"))))
+            # The amounts that can follow one payment span no more than this, with a margin for rounding.
+            widest = _cents("amount_2") * (1.001 * math.expm1(self._log_tolerance)) + 2
+            second = second.withColumn("cents", F.explode(_ranges_holding(_cents("amount_2"), widest)))
+            matching = _join_hops(first, second, [*self._KEYS, "cents"], self._join.interval.max_gap)
+            chains = chains.unionByName(matching.pairs().drop("cents"))
         return _describe_pairs(chains.where(self._is_passed_on))
 
     def links(self) -> DataFrame:
@@ -146,6 +155,41 @@ class PassThroughChains:
         )
 
 
+def _cents(amount: str) -> Column:
+    return (F.col(amount) * 100).cast("long")
+
+
+def _levels(widest: Column) -> Column:
+    return F.sequence(F.lit(0), F.least(F.ceil(F.log2(widest)), F.lit(60)).cast("int"))
+
+
+def _shifted(cents: Column, level: Column) -> Column:
+    return F.call_function("shiftright", cents, level)
+
+
+def _range_id(level: Column, number: Column) -> Column:
+    """One integer for the ``number``-th range of 2^``level`` cents: twice its middle."""
+    return F.call_function("shiftleft", 2 * number + 1, level)
+
+
+def _ranges_covering(least: Column, greatest: Column) -> Column:
+    """The fewest aligned ranges that hold exactly the cents from ``least`` to ``greatest``."""
+
+    def at_both_ends(level: Column) -> Column:
+        first, after_last = -_shifted(-least, level), _shifted(greatest + 1, level)
+        return F.array(
+            F.when((first < after_last) & (first % 2 == 1), _range_id(level, first)),
+            F.when((first < after_last) & (after_last % 2 == 1), _range_id(level, after_last - 1)),
+        )
+
+    return F.array_compact(F.flatten(F.transform(_levels(greatest - least + 1), at_both_ends)))
+
+
+def _ranges_holding(cents: Column, widest: Column) -> Column:
+    """The aligned range of each width up to ``widest`` that holds ``cents``."""
+    return F.transform(_levels(widest), lambda level: _range_id(level, _shifted(cents, level)))
+
+
 def _as_hops(payments: DataFrame, hop: int) -> DataFrame:
     return monitored(payments).select(*HOP_COLUMNS).toDF(*_NAMES_IN_CHAIN[hop])
 

@@ -1,20 +1,25 @@
 """Longer routes of money: layering through several intermediaries, and round trips.
 
 On a route each payment's receiver sends the next payment 1 to ``max_step_gap`` hours later. Amounts
-aren't compared. Both searches avoid listing the many short routes through a busy account that lead nowhere.
+aren't compared, so all payments between two accounts in one hour are one hop to the searches. Only a route
+that was found is spelled out for each choice of payments.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.graph.chains import FIRST_HOP, HOP_COLUMNS, MAX_STEP_GAP, SECOND_HOP, Chains
-from ledgerscan.operators.filters import between_two_accounts
+from ledgerscan.operators.filters import MONITORED_TYPES, between_two_accounts
 from ledgerscan.plans.interval_join import Interval, IntervalJoin
-from ledgerscan.plans.skew import lookup
-from ledgerscan.sources.scratch import materialize
+from ledgerscan.plans.skew import lookup, salted_join
+from ledgerscan.sources.scratch import LoopState, materialize, materialize_result
+
+_HOP = ["step", "nameorig", "namedest"]
+_LONGEST_ROUND_TRIP = 4
 
 
 def layering_chains(
@@ -23,25 +28,13 @@ def layering_chains(
     """Every route of ``min_hops`` to ``max_hops`` payments whose accounts are all known and different.
 
     The parts of a long route are listed too if they are long enough. Until a route has ``min_hops``, it
-    is built only from payments whose receiver goes on to pay a third account.
+    is built only from hops whose receiver goes on to pay a third account.
     """
     if not 2 <= min_hops <= max_hops:
         raise ValueError(f"Need 2 <= min_hops <= max_hops, got {min_hops} and {max_hops}")
-    gaps = (1, max_step_gap)
-    chained = Chains(between_two_accounts(payments), max_step_gap).counts(FIRST_HOP, SECOND_HOP)
-    chained = materialize(chained.select("hop", *HOP_COLUMNS).distinct(), "chained-payments")
-    leading_on, following = (_as_routes(chained.where(F.col("hop") == hop)) for hop in (FIRST_HOP, SECOND_HOP))
-
-    routes, long_enough = leading_on, []
-    for length in range(2, max_hops + 1):
-        routes = _extend(routes, leading_on if length < min_hops else following, gaps, ending="elsewhere")
-        routes = routes.where(~F.array_contains("legs.nameorig", F.col("end")))
-        if length < max_hops:
-            routes = materialize(routes, "routes")
-        if length >= min_hops:
-            long_enough.append(routes)
+    search = partial(_open_routes, max_step_gap=max_step_gap, min_hops=min_hops, max_hops=max_hops)
     first, last = _leg(1), _leg(-1)
-    return reduce(DataFrame.unionByName, long_enough).select(
+    return _find_routes(payments, search, max_hops).select(
         *_route_name(),
         F.col("start").alias("origin_account"),
         F.col("end").alias("final_account"),
@@ -55,13 +48,72 @@ def round_trips(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFr
     """Every route of two to four payments that returns to its first sender through different accounts.
 
     Each cycle is found from its busiest account, as a way out and a way back of at most two hops each
-    (Chiba and Nishizeki, 1985). The account in the middle of two hops is then always a quieter one, so a
-    hub's incoming and outgoing payments are never paired. The money may have started at any account on
-    the cycle, so hops are joined backward in time as well and the order is checked at the end.
+    (Chiba and Nishizeki, 1985). Two hops are then paired only through an account that is quieter than one
+    of its two neighbours, which for m hops lists at most about m^1.5 ways, and for a lone hub none through it.
     """
-    gaps = (-3 * max_step_gap, max_step_gap)
-    hops = materialize(_with_ranks(between_two_accounts(payments).select(*HOP_COLUMNS)), "ranked-hops")
-    routes = _as_routes(hops, start="sender", end="receiver")
+    search = partial(_closed_routes, max_step_gap=max_step_gap)
+    first, last = _leg(1), _leg(-1)
+    return _find_routes(payments, search, _LONGEST_ROUND_TRIP).select(
+        *_route_name(),
+        first["nameorig"].alias("account_id"),
+        first["amount"].alias("sent_amount"),
+        last["amount"].alias("returned_amount"),
+        (last["step"] - first["step"]).alias("elapsed_hours"),
+    )
+
+
+def _find_routes(payments: DataFrame, search: Callable[[DataFrame], DataFrame], max_hops: int) -> DataFrame:
+    """Search among the hops, each standing as its first payment, and then put in their other payments too."""
+    payments = between_two_accounts(payments)
+    by_hop = payments.groupBy(_HOP).agg(
+        F.min("txn_id").alias("txn_id"), F.min_by("amount", "txn_id").alias("amount"), F.count("*").alias("payments")
+    )
+    hops = materialize(by_hop, "hops").withColumn("type", F.lit(MONITORED_TYPES[0]))
+    state = LoopState("routes")
+    routes = state.save_result(payments.sparkSession, lambda: search(hops).select("start", "end", "legs"))
+
+    travelled = routes.select(F.explode("legs.txn_id").alias("hop_id")).distinct()
+    repeated = hops.where(F.col("payments") > 1).select(*_HOP, F.col("txn_id").alias("hop_id"))
+    repeated = materialize(repeated.join(travelled, "hop_id"), "repeated-hops")
+    if repeated.isEmpty():
+        return routes
+    choices = materialize(lookup(payments, repeated, _HOP).select("hop_id", _as_leg().alias("choice")), "choices")
+    for position in range(max_hops):
+        routes = state.save(_vary_leg(routes, position, repeated, choices))
+    return routes
+
+
+def _vary_leg(routes: DataFrame, position: int, repeated: DataFrame, choices: DataFrame) -> DataFrame:
+    """Repeat each route for every payment of its hop at ``position``."""
+    keyed = routes.withColumn("hop_id", F.get("legs", position)["txn_id"])
+    chosen = F.transform("legs", lambda leg, place: F.when(place == position, F.col("choice")).otherwise(leg))
+    varied = salted_join(keyed.dropna(subset=["hop_id"]), choices, ["hop_id"]).withColumn("legs", chosen)
+    unvaried = lookup(keyed, repeated.select("hop_id"), ["hop_id"], "left_anti")
+    return unvaried.select(routes.columns).unionByName(varied.select(routes.columns))
+
+
+def _open_routes(hops: DataFrame, max_step_gap: int, min_hops: int, max_hops: int) -> DataFrame:
+    def in_chains() -> DataFrame:
+        return Chains(hops, max_step_gap).counts(FIRST_HOP, SECOND_HOP).select("hop", *HOP_COLUMNS).distinct()
+
+    chained = materialize_result(hops.sparkSession, in_chains, "chained-hops")
+    leading_on, following = (_as_routes(chained.where(F.col("hop") == hop)) for hop in (FIRST_HOP, SECOND_HOP))
+    routes, long_enough = leading_on, []
+    for length in range(2, max_hops + 1):
+        routes = _extend(routes, leading_on if length < min_hops else following, (1, max_step_gap), ending="elsewhere")
+        routes = routes.where(~F.array_contains("legs.nameorig", F.col("end")))
+        if length < max_hops:
+            routes = materialize(routes, "routes")
+        if length >= min_hops:
+            long_enough.append(routes)
+    return reduce(DataFrame.unionByName, long_enough)
+
+
+def _closed_routes(hops: DataFrame, max_step_gap: int) -> DataFrame:
+    """The money may have started at any account on a cycle, so hops are joined backward in time as well."""
+    gaps = ((1 - _LONGEST_ROUND_TRIP) * max_step_gap, max_step_gap)
+    ranked = materialize(_with_ranks(hops.select(*HOP_COLUMNS)), "ranked-hops")
+    routes = _as_routes(ranked, start="sender", end="receiver")
     descends, ascends = F.col("start") > F.col("end"), F.col("start") < F.col("end")
 
     ways_out = materialize(_extend(routes.where(descends), routes, gaps).where(~ascends), "ways-out")
@@ -73,18 +125,7 @@ def round_trips(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) -> DataFr
     waits = F.transform(steps, lambda step, position: F.get(steps, (position + 1) % length) - step)
     runs_forward = F.size(F.filter(waits, lambda wait: wait.between(1, max_step_gap))) == length - 1
     senders_differ = F.size(F.array_distinct("legs.nameorig")) == length
-    first, last = _leg(1), _leg(-1)
-    return (
-        cycles.where(runs_forward & senders_differ)
-        .withColumn("legs", F.sort_array("legs"))
-        .select(
-            *_route_name(),
-            first["nameorig"].alias("account_id"),
-            first["amount"].alias("sent_amount"),
-            last["amount"].alias("returned_amount"),
-            (last["step"] - first["step"]).alias("elapsed_hours"),
-        )
-    )
+    return cycles.where(runs_forward & senders_differ).withColumn("legs", F.sort_array("legs"))
 
 
 def _with_ranks(hops: DataFrame) -> DataFrame:
@@ -107,7 +148,7 @@ def _as_routes(hops: DataFrame, start: str = "nameorig", end: str = "namedest")
         F.col(end).alias("end"),
         F.col("step").alias("first_step"),
         F.col("step").alias("last_step"),
-        F.array(F.struct("step", "txn_id", "amount", "nameorig")).alias("legs"),
+        F.array(_as_leg()).alias("legs"),
     )
 
 
@@ -129,6 +170,10 @@ def _extend(
     return joined.select("start", "end", "first_step", "last_step", F.concat("legs", "more_legs").alias("legs"))
 
 
+def _as_leg() -> Column:
+    return F.struct("step", "txn_id", "amount", "nameorig")
+
+
 def _leg(position: int) -> Column:
     return F.element_at("legs", position)
 

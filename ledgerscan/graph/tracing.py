@@ -7,7 +7,7 @@ from ledgerscan.graph.chains import MAX_STEP_GAP
 from ledgerscan.operators.filters import is_fraud, monitored
 from ledgerscan.plans.interval_join import Interval, interval_lookup
 from ledgerscan.plans.skew import lookup
-from ledgerscan.sources.scratch import LoopState, materialize
+from ledgerscan.sources.scratch import LoopState, materialize, materialize_result
 
 # All payments of one sender in one hour follow the same payments, so the search treats them as one node.
 _SENDER_HOUR = ["nameorig", "step"]
@@ -28,7 +28,7 @@ def trace_fraud_funds(payments: DataFrame, max_step_gap: int = MAX_STEP_GAP) ->
     sources = payments.where(is_fraud()).select(
         "txn_id", F.lit(0).alias("hop_count"), F.col("txn_id").alias("source_txn_id"), *own_columns
     )
-    reached = _search(materialize(_links(payments, max_step_gap), "onward-links"))
+    reached = materialize_result(payments.sparkSession, lambda: _search(_links(payments, max_step_gap)), "reached")
     followers = lookup(payments.where(~is_fraud()).select("txn_id", *own_columns), reached, _SENDER_HOUR)
     return sources.unionByName(followers)
 
@@ -48,7 +48,7 @@ def _search(links: DataFrame) -> DataFrame:
     Every iteration follows the links of the nodes that were just reached or got a better source. Links run
     forward in time, so this ends. Shortcuts are real routes, so they change only how soon.
     """
-    state = LoopState("reached")
+    links, state = materialize(links, "onward-links"), LoopState("reached")
     from_fraud = links.dropna(subset=["source_txn_id"]).withColumn("hop_count", F.lit(0))
     reached = state.save(_nearest(_arrivals(from_fraud)))
     links = shortcuts = links.drop("source_txn_id")

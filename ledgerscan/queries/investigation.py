@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscan.graph import chains, communities, networks, paths, risk, tracing
+from ledgerscan.graph import chains, communities, funding, networks, paths, risk, tracing
 from ledgerscan.operators import casework
 from ledgerscan.queries import inputs
 from ledgerscan.queries.definitions import WITH_RULES
@@ -215,3 +215,28 @@ FROM scores JOIN bases USING (account_id) WHERE iteration = 10
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's tight community, with the figures that make mule rings stand out."""
     return communities.account_communities(inputs.payments(spark, data_dir))
+
+
+def source_of_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which receipts paid for each outgoing payment, oldest money first, and how long it was held."""
+    return funding.source_of_funds(inputs.payments(spark, data_dir))
+
+
+SOURCE_OF_FUNDS_SQL = f"""{WITH_RULES},
+moved AS (FROM monitored WHERE amount > 0 AND step IS NOT NULL AND nameorig <> namedest),
+receipts AS (SELECT *, sum(amount) OVER (PARTITION BY namedest ORDER BY step, txn_id) AS high FROM moved),
+outgoing AS (
+    SELECT *, sum(amount) OVER (PARTITION BY nameorig ORDER BY step, txn_id) AS paid,
+        (SELECT coalesce(sum(amount), 0) FROM moved r WHERE r.namedest = o.nameorig AND r.step < o.step) AS received
+    FROM moved o
+),
+covered AS (
+    SELECT *, paid - greatest(max(paid - received) OVER (PARTITION BY nameorig ORDER BY step, txn_id), 0) AS high
+    FROM outgoing
+),
+drawn AS (SELECT *, lag(high, 1, 0) OVER (PARTITION BY nameorig ORDER BY step, txn_id) AS low FROM covered)
+SELECT o.txn_id, r.txn_id AS source_txn_id, o.nameorig AS account_id, r.nameorig AS source_account,
+    (least(o.high, r.high) - greatest(o.low, r.high - r.amount))::DECIMAL(18,2) AS matched_amount,
+    o.step - r.step AS held_hours
+FROM drawn o JOIN receipts r ON r.namedest = o.nameorig AND least(o.high, r.high) > greatest(o.low, r.high - r.amount)
+"""

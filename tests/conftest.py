@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from ledgerscan.sources import scratch
 from tests import awkward_data
 from tests.support import large_input_plans
 
@@ -15,6 +16,12 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Generated code runs on a few rows and is thrown away, so compiling it quickly beats compiling it well.
+_JAVA_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _JAVA_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -51,3 +59,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Run the test under ``large_input_plans``."""
     with large_input_plans(spark):
         yield
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, int]]:
+    """The label and the number of rows of each intermediate table that the test writes."""
+    write, written = scratch._write_and_scan, []
+
+    def write_and_count(rows, folder):
+        stored = write(rows, folder)
+        written.append((folder.name.rpartition("-")[0], stored.count()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_scan", write_and_count)
+    return written

@@ -1,13 +1,13 @@
 """Graph analyses on shapes that are known by construction, including very busy accounts."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscan.graph import tracing
+from ledgerscan.graph import funding, tracing
 from ledgerscan.graph.chains import Chains, PassThroughChains
 from ledgerscan.graph.communities import account_communities
 from ledgerscan.graph.networks import laundering_networks
@@ -18,7 +18,7 @@ from ledgerscan.operators.casework import intermediary_summary
 from ledgerscan.operators.filters import monitored
 from ledgerscan.queries import inputs
 from ledgerscan.queries.investigation import TRACE_FRAUD_FUNDS_SQL
-from tests.support import Payment, assert_matches_sql, assert_same_rows, ledger, money, rows_of
+from tests.support import Payment, assert_matches_sql, assert_same_rows, ledger, money, rows_of, shared_data
 
 # With this many payments each way, pairing a hub's payments would take 2.5 billion comparisons.
 EACH_WAY = 50_000
@@ -157,3 +157,67 @@ def test_community_figures_agree_with_a_recount(spark, awkward_dir):
         assert (community, row.community_size) == (min(members[community]), len(members[community]))
         assert row.internal_payments == internal[community]
         assert row.cohesion == pytest.approx(2 * internal[community] / traffic[community])
+
+
+def in_bulk(spark: SparkSession, *kinds: tuple[int, float, str, str]) -> DataFrame:
+    """``EACH_WAY`` payments of each kind: step, amount, and SQL over ``id`` for the sender and the receiver."""
+    values = ", ".join(
+        f"{EACH_WAY} * {number} + id + 10, {step}L, CAST({amount} AS decimal(18,2)), {sender}, {receiver}"
+        for number, (step, amount, sender, receiver) in enumerate(kinds)
+    )
+    stacked = f"stack({len(kinds)}, {values}) AS (txn_id, step, amount, nameorig, namedest)"
+    return spark.range(EACH_WAY).selectExpr(stacked, "'TRANSFER' AS type")
+
+
+def test_a_busy_pair_that_never_closes_a_round_trip_is_three_hops(spark, scratch_rows):
+    payments = in_bulk(spark, (60, 5, "'A'", "'B'"), (10, 5, "'B'", "'A'"), (110, 5, "'B'", "'A'"))
+    assert round_trips(payments).isEmpty()
+    assert max(rows for _, rows in scratch_rows) == 3
+
+
+def test_a_fan_out_that_returns_to_its_origin_costs_no_more_than_its_payments(spark, scratch_rows):
+    mule = "concat('M', id)"
+    payments = in_bulk(spark, (1, 5, "'A'", "'HUB'"), (2, 5, "'HUB'", mule), (3, 5, mule, "'A'"))
+    assert layering_chains(payments).isEmpty()
+    assert max(rows for _, rows in scratch_rows) <= 3 * EACH_WAY + 2
+
+
+def test_amounts_that_nearly_match_at_a_hub_are_never_paired(spark, scratch_rows):
+    bulk = in_bulk(spark, (1, 100, "concat('IN', id)", "'HUB'"), (2, 85, "'HUB'", "concat('OUT', id)"))
+    payments = bulk.unionByName(ledger(spark, (1, 86, "X", "HUB"), (2, 99, "HUB", "Y")).select(bulk.columns))
+    found = PassThroughChains(payments).pairs().groupBy("amount_1", "amount_2").count()
+    assert rows_of(found) == [(money(86), money(85), EACH_WAY), (money(100), money(99), EACH_WAY)]
+    assert max(rows for _, rows in scratch_rows) <= 3 * EACH_WAY
+
+
+def test_four_hops_are_listed_with_their_parts_for_each_repeated_payment(spark):
+    route = [(1, 100, "A", "B"), (25, 90, "B", "C"), (26, 80, "C", "D"), (50, 70, "D", "E"), (50, 60, "D", "E")]
+    too_late_or_back = [(51, 5, "D", "F"), (27, 5, "D", "B")]
+    assert rows_of(layering_chains(ledger(spark, *route, *too_late_or_back))) == [
+        ("1>2>3", 3, "A", "D", money(100), money(80), 25),
+        ("1>2>3>4", 4, "A", "E", money(100), money(70), 49),
+        ("1>2>3>5", 4, "A", "E", money(100), money(60), 49),
+        ("2>3>4", 3, "B", "E", money(90), money(70), 25),
+        ("2>3>5", 3, "B", "E", money(90), money(60), 25),
+    ]
+
+
+def test_communities_merge_for_as_many_levels_as_it_takes(spark, scratch_rows):
+    account_communities(inputs.payments(spark, shared_data("sf0.1")))
+    merges = [rows for label, rows in scratch_rows if label == "merges"]
+    assert len(merges) > 7 and all(merges[:-1]) and merges[-1] == 0
+
+
+def test_sources_of_funds_equal_spending_a_queue_of_receipts(spark, monkeypatch):
+    monkeypatch.setattr(funding, "RUN_BITS", 6)
+    dice = random.Random(3)
+    payments = [(dice.randint(1, 6), dice.choice([1, 2, 3, 40]), *dice.sample("ABC", 2)) for _ in range(300)]
+    queues, expected = defaultdict(deque), []
+    for txn_id, (step, amount, sender, receiver) in sorted(enumerate(payments, start=1), key=lambda p: p[1][0]):
+        queues[receiver].extend([(txn_id, step, sender)] * amount)
+        for _ in range(amount):
+            if queues[sender] and queues[sender][0][1] < step:
+                source_id, source_step, source = queues[sender].popleft()
+                expected.append((txn_id, source_id, sender, source, step - source_step))
+    expected = [(*match[:4], money(units), match[4]) for match, units in Counter(expected).items()]
+    assert_same_rows(funding.source_of_funds(ledger(spark, *payments)).collect(), expected)
