@@ -5,18 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscan.graph.chains import FIRST_HOP
 from ledgerscan.plans.grid import fill_settings
 from ledgerscan.rules.alerts import (
     DORMANT_ACTIVITY,
     RAPID_MOVEMENT,
+    RULE_CODES,
     STRUCTURING,
     VELOCITY_SPIKE,
     check_alert_columns,
     combine_alerts,
 )
 from ledgerscan.rules.screening import RuleSet, Screening
-from ledgerscan.rules.structuring import BAND_SETTINGS
-from ledgerscan.sources.scratch import materialize
+from ledgerscan.rules.structuring import BAND_TRIALS
+from ledgerscan.session import run_together
+from ledgerscan.sources.scratch import materialize, scratch_scope
 
 ALL_RULES_TRIAL = "ALL_RULES"
 
@@ -31,37 +34,47 @@ def run_rule_check(payments: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame
     Raises ``SchemaError`` if a packaged rule doesn't return exactly the five alert columns, and
     ``RuleCheckError`` if it doesn't have as many alerts as evidence rows.
     """
-    screening = Screening(payments, rules)
-    alerts = screening.alerts_by_rule()
-    for code, rule_alerts in alerts.items():
-        check_alert_columns(rule_alerts, code)
+    with scratch_scope():
+        trials = _run_trials(payments, rules).toArrow()
+    for row in trials.to_pylist():
+        if row["trial"] in RULE_CODES and row["hit_count"] != row["evidence_rows"]:
+            raise RuleCheckError("{trial} raised {hit_count} alerts from {evidence_rows} evidence rows".format(**row))
+    return payments.sparkSession.createDataFrame(trials.drop_columns("evidence_rows"))
+
 
-    evidence = {
-        STRUCTURING: rules.structuring.evidence(payments),
-        VELOCITY_SPIKE: screening.velocity_hits,
-        DORMANT_ACTIVITY: screening.dormancy_hits,
-        RAPID_MOVEMENT: screening.chains.pairs(),
+def _run_trials(payments: DataFrame, rules: RuleSet) -> DataFrame:
+    screening, structuring_hits = run_together(
+        payments.sparkSession,
+        lambda: Screening(payments, rules),
+        lambda: materialize(rules.structuring.hits(payments), "structuring-hits"),
+    )
+    sender_rules = {
+        STRUCTURING: (rules.structuring, structuring_hits),
+        VELOCITY_SPIKE: (rules.velocity, screening.velocity_hits),
+        DORMANT_ACTIVITY: (rules.dormancy, screening.dormancy_hits),
     }
-    band_hits = {f"BAND_{name.upper()}": rule.hits(payments) for name, rule in BAND_SETTINGS.items()}
-    trials = materialize(_count_rows(alerts, evidence, band_hits), "trials")
-    for row in trials.collect():
-        if row.trial in evidence and row.hit_count != row.evidence_rows:
-            raise RuleCheckError(f"{row.trial} raised {row.hit_count} alerts from {row.evidence_rows} evidence rows")
-    return trials.drop("evidence_rows")
+    alerts = {code: rule.explain(hits) for code, (rule, hits) in sender_rules.items()}
+    evidence = {code: rule.evidence(payments, hits).select(F.lit(1)) for code, (rule, hits) in sender_rules.items()}
+    # Chains are listed once, as the evidence behind their alerts, and the other side of the check only counts them.
+    alerts[RAPID_MOVEMENT] = rules.rapid_movement.explain(rules.rapid_movement.evidence(payments, screening.chains))
+    evidence[RAPID_MOVEMENT] = screening.chains.counts(FIRST_HOP).select("chains")
+    for code, rule_alerts in alerts.items():
+        check_alert_columns(rule_alerts, code)
+    return _count_rows(alerts, evidence, {trial: rule.hits(payments) for trial, rule in BAND_TRIALS.items()})
 
 
 def _count_rows(
     alerts: dict[str, DataFrame], evidence: dict[str, DataFrame], band_hits: dict[str, DataFrame]
 ) -> DataFrame:
-    """Count everything in one query, in which a rule's alerts and its evidence share their shuffles."""
+    """Count everything in one query. Each table of ``evidence`` has one column, with numbers of rows."""
     own_and_overall = F.explode(F.array("rule", F.lit(ALL_RULES_TRIAL)))
-    parts = [combine_alerts(*alerts.values()).select(own_and_overall, "account_id", F.lit(True))]
-    parts += [rows.select(F.lit(trial), "nameorig", F.lit(True)) for trial, rows in band_hits.items()]
-    parts += [rows.select(F.lit(trial), F.lit(None), F.lit(False)) for trial, rows in evidence.items()]
-    by_trial = reduce(DataFrame.union, parts).toDF("trial", "account_id", "is_hit").groupBy("trial")
+    parts = [combine_alerts(*alerts.values()).select(own_and_overall, "account_id", F.lit(None))]
+    parts += [rows.select(F.lit(trial), "nameorig", F.lit(None)) for trial, rows in band_hits.items()]
+    parts += [rows.select(F.lit(trial), F.lit(None), "*") for trial, rows in evidence.items()]
+    by_trial = reduce(DataFrame.union, parts).toDF("trial", "account_id", "evidence").groupBy("trial")
     counts = by_trial.agg(
-        F.count_if("is_hit").alias("hit_count"),
+        F.count_if(F.col("evidence").isNull()).alias("hit_count"),
         F.count_distinct("account_id").alias("account_count"),
-        F.count_if(~F.col("is_hit")).alias("evidence_rows"),
+        F.zeroifnull(F.sum("evidence")).alias("evidence_rows"),
     )
     return fill_settings(counts, trial=[*alerts, ALL_RULES_TRIAL, *band_hits])

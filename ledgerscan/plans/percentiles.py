@@ -26,7 +26,7 @@ def exact_percentiles(
     Columns are ``by``, ``pct``, ``population`` (the number of values), ``percentile`` (a double,
     interpolated linearly at zero-based rank ``(population - 1) * pct / 100``) and ``cutoff``, the least
     value that reaches the percentile. Testing ``value >= cutoff`` is free of floating-point error.
-    ``rows`` is read twice.
+    ``unrounded`` is the percentile as a decimal if the values are. ``rows`` is read twice.
     """
     values = rows.select(*by, F.col(column).alias("value"), bucket_of(F.col(column)).alias("bucket"))
     values = values.where(F.col("value").isNotNull())
@@ -76,4 +76,6 @@ def resolve_percentiles(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     fraction = (F.col("rank") % 1).cast("decimal(8,8)")
     percentile = F.col("below") + (F.col("cutoff") - F.col("below")) * fraction
-    return neighbours.select(*by, "pct", "population", percentile.cast("double").alias("percentile"), "cutoff")
+    return neighbours.select(
+        *by, "pct", "population", percentile.cast("double").alias("percentile"), "cutoff", percentile.alias("unrounded")
+    )

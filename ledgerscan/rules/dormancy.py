@@ -54,9 +54,9 @@ class DormancyRule:
         """One alert per flagged sender."""
         return self.explain(self.evidence(payments))
 
-    def evidence(self, payments: DataFrame) -> DataFrame:
-        """Each flagged sender's first and last hour, the gap between them and the earliest amount."""
-        hits = self.hits(sender_history(payments))
+    def evidence(self, payments: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+        """Each flagged sender's first and last hour, the gap and the earliest amount; from ``hits`` if known."""
+        hits = self.hits(sender_history(payments)) if hits is None else hits
         return hits.drop("first_txn_id").withColumn("rule", F.lit(DORMANT_ACTIVITY))
 
     def reactivations(self, payments: DataFrame) -> DataFrame:

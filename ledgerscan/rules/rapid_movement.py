@@ -25,9 +25,9 @@ class RapidMovementRule:
         if self.max_step_gap < 1:
             raise ValueError(f"max_step_gap must be at least 1, got {self.max_step_gap}")
 
-    def evidence(self, payments: DataFrame) -> DataFrame:
-        """Both payments and all three accounts of each chain."""
-        return Chains(payments, self.max_step_gap).pairs().withColumn("rule", F.lit(RAPID_MOVEMENT))
+    def evidence(self, payments: DataFrame, chains: Chains | None = None) -> DataFrame:
+        """Both payments and all three accounts of each chain; from the payments' ``chains`` if they are known."""
+        return (chains or Chains(payments, self.max_step_gap)).pairs().withColumn("rule", F.lit(RAPID_MOVEMENT))
 
     def alerts(self, payments: DataFrame) -> DataFrame:
         """One alert per chain, for the amount of its first payment."""

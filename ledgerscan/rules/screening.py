@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ class Screening:
     """One run of a ``RuleSet`` over ``payments``, from which alerts and all views behind them are derived.
 
     Creating it does the work that they share: it stores ``senders``, the ``sender_history`` behind both the
-    velocity and the dormancy rule, and measures the accounts that ``chains`` has to treat as busy.
+    velocity and the dormancy rule, finds the exact ``velocity_threshold`` (``None`` without senders), and
+    measures the accounts that ``chains`` has to treat as busy.
     ``payments`` is read several times, so it should be a stored table and not a costly query.
     """
 
@@ -52,13 +55,18 @@ class Screening:
         require_columns(payments, RULE_INPUT_COLUMNS, "the payments")
         self.payments = monitored(payments)
         self.rules = rules
-        self.senders, self.chains = run_together(
-            payments.sparkSession,
-            lambda: materialize(sender_history(payments), "sender-history"),
-            lambda: Chains(payments, rules.rapid_movement.max_step_gap),
+        spark = payments.sparkSession
+
+        def measure_senders() -> tuple[DataFrame, pa.Table]:
+            senders = materialize(sender_history(payments), "sender-history")
+            return senders, rules.velocity.measure(senders).toArrow()
+
+        (self.senders, measured), self.chains = run_together(
+            spark, measure_senders, lambda: Chains(payments, rules.rapid_movement.max_step_gap)
         )
+        self.velocity_threshold: Decimal | None = next(iter(measured["unrounded"].to_pylist()), None)
         self.structuring_hits = rules.structuring.hits(payments)
-        self.velocity_hits = rules.velocity.hits(self.senders)
+        self.velocity_hits = rules.velocity.hits(self.senders, spark.createDataFrame(measured))
         self.dormancy_hits = rules.dormancy.hits(self.senders)
 
     def alerts_by_rule(self) -> dict[str, DataFrame]:

@@ -93,9 +93,10 @@ class StructuringRule:
         """One alert per flagged sender and window."""
         return self.explain(self.hits(payments))
 
-    def evidence(self, payments: DataFrame) -> DataFrame:
-        """The hits with ``steps``, the hours of their payments in arrival order."""
-        return _with_steps(self.hits(payments), self.candidates(payments))
+    def evidence(self, payments: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+        """The hits with ``steps``, the hours of their payments in arrival order; from stored ``hits`` if known."""
+        hits = materialize(self.hits(payments), "structuring-hits") if hits is None else hits
+        return _with_steps(hits, self.candidates(payments))
 
     def funnel_hits(self, payments: DataFrame) -> DataFrame:
         """The same test from the receiving end: small payments from several senders that add up in one account.
@@ -167,7 +168,7 @@ class BandStructuringRule:
 
     def evidence(self, payments: DataFrame) -> DataFrame:
         """The hits with ``steps``, the hours of their payments in arrival order."""
-        return _with_steps(self.hits(payments), self.candidates(payments))
+        return _with_steps(materialize(self.hits(payments), "band-hits"), self.candidates(payments))
 
     def rolling_hits(self, payments: DataFrame) -> DataFrame:
         """The same test on the trailing window that ends at each hour in which a sender pays in the band."""
@@ -188,6 +189,7 @@ BAND_SETTINGS = {
     "narrow": BandStructuringRule(NARROW_BAND, window_hours=1),
     "wide": BandStructuringRule(WIDE_BAND, window_hours=72),
 }
+BAND_TRIALS = {f"BAND_{name.upper()}": rule for name, rule in BAND_SETTINGS.items()}
 
 
 def band_evidence(payments: DataFrame, settings: Mapping[str, BandStructuringRule] = BAND_SETTINGS) -> DataFrame:
@@ -198,6 +200,20 @@ def band_evidence(payments: DataFrame, settings: Mapping[str, BandStructuringRul
     return reduce(DataFrame.unionByName, evidence)
 
 
+def hourly_evidence(payments: DataFrame, trials: Mapping[str, StructuringRule | BandStructuringRule]) -> DataFrame:
+    """``hour_count`` and ``hour_amount`` for each ``trial``, flagged sender and window, and hour with a payment.
+
+    Unlike a list of steps, these rows stay small however many payments a window holds.
+    """
+
+    def hours_of(trial: str, rule: StructuringRule | BandStructuringRule) -> DataFrame:
+        hours = rule.candidates(payments).groupBy(*SENDER_WINDOW, "step").agg(*volume_measures())
+        return hours.join(rule.hits(payments), SENDER_WINDOW, "left_semi").select(F.lit(trial).alias("trial"), "*")
+
+    evidence = reduce(DataFrame.unionByName, (hours_of(trial, rule) for trial, rule in trials.items()))
+    return evidence.withColumnsRenamed({"transaction_count": "hour_count", "total_amount": "hour_amount"})
+
+
 def _with_window(payments: DataFrame, hours: int) -> DataFrame:
     dated = payments.dropna(subset=["nameorig", "step"])
     return dated.withColumn("window_id", period_of(F.col("step"), hours))
@@ -209,7 +225,6 @@ def _with_steps(hits: DataFrame, candidates: DataFrame) -> DataFrame:
     A list is as long as its window has payments, so lists are built for hits only. Bounded runs are
     ordered in parallel, and the task that owns a window just strings its runs together.
     """
-    hits = materialize(hits, "structuring-hits")
     payments = lookup(candidates.select(*SENDER_WINDOW, "txn_id", "step"), hits, SENDER_WINDOW, "left_semi")
     runs = payments.groupBy(*SENDER_WINDOW, F.shiftright("txn_id", _RUN_BITS).alias("run")).agg(
         F.sort_array(F.collect_list(F.struct("txn_id", "step")))["step"].alias("steps")

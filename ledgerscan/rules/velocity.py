@@ -32,16 +32,22 @@ class VelocityRule:
 
     def threshold(self, payments: DataFrame) -> DataFrame:
         """One row: ``sender_count`` and the exact ``threshold``, which is null without senders."""
-        found = exact_percentiles(_stored_totals(payments), "total_amount", [self.percentile])
-        return found.agg(
+        return self.measure(_stored_totals(payments)).agg(
             F.zeroifnull(F.max("population")).alias("sender_count"), F.max("percentile").alias("threshold")
         )
 
-    def hits(self, senders: DataFrame) -> DataFrame:
-        """The flagged rows of ``senders``, a stored table of sender totals, with the ``threshold``."""
-        percentile = exact_percentiles(senders, "total_amount", [self.percentile])
-        found = percentile.select(F.struct("cutoff", "percentile")).scalar()
-        flagged = senders.where(self._reaches(found["cutoff"]))
+    def measure(self, senders: DataFrame) -> DataFrame:
+        """The rule's row of ``exact_percentiles`` over a stored table of sender totals; none without senders."""
+        return exact_percentiles(senders, "total_amount", [self.percentile])
+
+    def hits(self, senders: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+        """The flagged rows of ``senders``, a stored table of sender totals, with the ``threshold``.
+
+        If the population was ``measured`` already, ``senders`` need hold only those who may reach the threshold.
+        """
+        measured = self.measure(senders) if measured is None else measured
+        found = measured.select(F.struct("cutoff", "percentile")).scalar()
+        flagged = senders.where(self.reaches(found["cutoff"]))
         return flagged.select("nameorig", "total_amount", "transaction_count", found["percentile"].alias("threshold"))
 
     def explain(self, hits: DataFrame) -> DataFrame:
@@ -59,16 +65,17 @@ class VelocityRule:
         """One alert per flagged sender."""
         return self.explain(self.evidence(payments))
 
-    def evidence(self, payments: DataFrame) -> DataFrame:
-        """Each flagged sender's total, its count and the threshold that it reached."""
-        return self.hits(_stored_totals(payments)).withColumn("rule", F.lit(VELOCITY_SPIKE))
+    def evidence(self, payments: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+        """Each flagged sender's total, its count and the threshold that it reached; from ``hits`` if they are known."""
+        hits = self.hits(_stored_totals(payments)) if hits is None else hits
+        return hits.withColumn("rule", F.lit(VELOCITY_SPIKE))
 
     def peer_group_hits(self, payments: DataFrame, accounts: DataFrame) -> DataFrame:
         """The same test with a threshold per customer segment, so a shop isn't compared with a student."""
         senders = materialize(with_segment(sender_totals(payments), accounts), "peer-totals")
         thresholds = exact_percentiles(senders, "total_amount", [self.percentile], by=["segment"])
         measured = lookup(senders, materialize(thresholds, "peer-thresholds"), ["segment"])
-        return measured.where(self._reaches(F.col("cutoff"))).select(
+        return measured.where(self.reaches(F.col("cutoff"))).select(
             "nameorig",
             "segment",
             "total_amount",
@@ -77,7 +84,8 @@ class VelocityRule:
             F.col("percentile").alias("threshold"),
         )
 
-    def _reaches(self, cutoff: Column) -> Column:
+    def reaches(self, cutoff: Column) -> Column:
+        """The rule's test on a row of sender totals, given the least total that reaches the percentile."""
         return (F.col("total_amount") >= cutoff) & (F.col("transaction_count") >= self.min_count)
 
 
