@@ -24,6 +24,10 @@ MANIFEST_FOLDER = "_versions"
 # Reads merge pending upserts into the base rows; once there are this many they are folded in for good.
 MAX_PENDING_UPSERTS = 8
 
+# This many appended folders become one, as do this many of those, and so on. A row is thus rewritten, and the
+# number of folders grows, only with the logarithm of the number of appends.
+MERGE_WIDTH = 8
+
 _REMOVED = "_removed"
 
 
@@ -35,6 +39,7 @@ class _Manifest:
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     progress: Any = None
+    appends: int = 0
 
 
 class VersionedTable:
@@ -82,13 +87,21 @@ class VersionedTable:
         current = self._current()
         self._publish(current, _Manifest(schema=rows.schema.jsonValue(), base=[self._write(rows)]), progress)
 
-    def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add ``rows`` to a table that has no keys."""
+    def append(
+        self, rows: DataFrame, progress: Any = None, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add ``rows`` to a table that has no keys. ``arrange`` may sort or combine the rows of each new folder."""
         current = self._current()
         if current.schema is not None:
             self._check_columns(rows, current)
-        base = [*current.base, self._write(rows)]
-        self._publish(current, replace(current, schema=rows.schema.jsonValue(), base=base), progress)
+        kept, carry = len(current.base), current.appends + 1
+        while carry % MERGE_WIDTH == 0:
+            kept, carry = kept - (MERGE_WIDTH - 1), carry // MERGE_WIDTH
+        if absorbed := current.base[kept:]:
+            rows = rows.unionByName(self._scan(absorbed, rows.schema))
+        base = [*current.base[:kept], self._write(arrange(rows))]
+        content = replace(current, schema=rows.schema.jsonValue(), base=base, appends=current.appends + 1)
+        self._publish(current, content, progress)
 
     def upsert(
         self, rows: DataFrame, keys: list[str], keep_flag: str | None = None, progress: Any = None

@@ -1,19 +1,26 @@
 """The four detection rules over a stream of payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.graph.chains import Chains
+from ledgerscan.functions.hours import period_of
+from ledgerscan.graph.chains import FIRST_HOP, SECOND_HOP, Chains
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_history, sender_totals, volume_measures
+from ledgerscan.plans.percentiles import bucket_of, locate_percentiles, resolve_percentiles
+from ledgerscan.plans.skew import lookup
 from ledgerscan.rules import DormancyRule, RapidMovementRule, StructuringRule, VelocityRule
 from ledgerscan.rules.dormancy import dormancy_measures
 from ledgerscan.rules.screening import RULE_INPUT_COLUMNS
 from ledgerscan.rules.structuring import SENDER_WINDOW
 from ledgerscan.schemas import MONEY_TOTAL
+from ledgerscan.sources.scratch import materialize
 from ledgerscan.sources.versioned import VersionedTable
 from ledgerscan.streaming.job import StreamJob, discard, first_seen, holds_batch
 
+# Up to this many periods are named in the filter on history. A batch that touches more reads all of it.
+_LISTED_PERIODS = 500
+
 
 class StructuringStream(StreamJob):
     """One alert per sender and window, revised as the window fills and withdrawn if a refund undoes it."""
@@ -45,27 +52,53 @@ class StructuringStream(StreamJob):
 class VelocityStream(StreamJob):
     """Velocity alerts under the current population threshold, which every batch moves.
 
-    The threshold depends on all senders, so their running totals are mirrored in the table ``totals`` and
-    the alerts are taken from it anew after each batch.
+    ``total_changes`` is a log, sorted by the percentile's buckets, in which a sender's new total enters (+1)
+    and its old one leaves (-1). ``buckets`` keeps the number of senders in each bucket. A batch looks up and
+    writes only its own senders, finds the threshold's bucket from the counts, and reads the totals from there up.
     """
 
+    _TOTAL = ["bucket", "nameorig", "total_amount", "transaction_count"]
+
     def __init__(self, payments: DataFrame, folder: str, rule: VelocityRule = VelocityRule()):
         super().__init__(payments, folder)
         self._rule = rule
-        self.totals = VersionedTable(self.spark, f"{folder}/totals")
+        self.total_changes = VersionedTable(self.spark, f"{folder}/total_changes")
+        self.buckets = VersionedTable(self.spark, f"{folder}/buckets")
 
     def changes(self) -> DataFrame:
-        return sender_totals(self.stream)
+        return sender_totals(self.stream).withColumn("bucket", bucket_of(F.col("total_amount")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(self.totals, batch_id):
+        if holds_batch(self.total_changes, batch_id):
             discard(batch)
         else:
-            self.totals.upsert(batch, ["nameorig"], progress=batch_id)
-        hits = self._rule.hits(self.totals.read_for_reuse())
+            self._log_changes(batch, batch_id)
+        # There are at most two decisive buckets.
+        decisive = locate_percentiles(self.buckets.read(), [self._rule.percentile], by=[]).toArrow()
+        lowest = min(decisive["bucket"].to_pylist(), default=0)
+        leaders = materialize(self._net(self.total_changes.read().where(F.col("bucket") >= lowest)), "top-totals")
+        values = leaders.select("bucket", F.col("total_amount").alias("value"))
+        measured = resolve_percentiles(values.join(F.broadcast(self.spark.createDataFrame(decisive)), "bucket"), by=[])
+        hits = self._rule.hits(leaders, measured)
         alerts = hits.withColumnsRenamed({"nameorig": "account_id", "total_amount": "alert_amount"})
         self.table.replace(alerts, progress=batch_id)
 
+    def _log_changes(self, batch: DataFrame, batch_id: int) -> None:
+        """The log is written last, so a batch that is repeated after a stop still finds the old totals in it."""
+        moves = materialize(batch.select(*self._TOTAL, F.lit(1).cast("long").alias("sign")), "new-totals")
+        if batch_id > 0:
+            old = self._net(self.total_changes.read().join(moves, "nameorig", "left_semi"))
+            moves = moves.unionByName(materialize(old.withColumn("sign", -F.col("sign")), "old-totals"))
+        if not holds_batch(self.buckets, batch_id):
+            counted = moves.select("bucket", "sign")
+            counted = counted.union(self.buckets.read()) if batch_id > 0 else counted
+            sizes = counted.groupBy("bucket").agg(F.sum("sign").alias("bucket_size"))
+            self.buckets.replace(sizes.where(F.col("bucket_size") > 0), progress=batch_id)
+        self.total_changes.append(moves, batch_id, arrange=lambda log: self._net(log).orderBy("bucket", "nameorig"))
+
+    def _net(self, log: DataFrame) -> DataFrame:
+        return log.groupBy(self._TOTAL).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
 
 class DormancyStream(StreamJob):
     """One alert per sender. A late payment with an earlier step can raise or withdraw it."""
@@ -94,7 +127,8 @@ class RapidMovementStream(StreamJob):
 
     Either payment may be late, so none can ever be forgotten. They are kept in the Parquet table
     ``history`` rather than in a stream-stream join's state, where a busy account would fill one partition.
-    A batch is joined only with the hours of history that it can reach.
+    History is sorted by period, so a batch reads only the periods next to its own, and it is joined only with
+    the payments of its own accounts in those.
     """
 
     def __init__(self, payments: DataFrame, folder: str, rule: RapidMovementRule = RapidMovementRule()):
@@ -103,19 +137,21 @@ class RapidMovementStream(StreamJob):
         self.history = VersionedTable(self.spark, f"{folder}/history")
 
     def changes(self) -> DataFrame:
-        return monitored(self.stream).dropna(subset=["step"]).select(*RULE_INPUT_COLUMNS)
+        period = period_of(F.col("step"), self._max_step_gap).alias("period")
+        return monitored(self.stream).dropna(subset=["step"]).select(*RULE_INPUT_COLUMNS, period)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), "arrived")
         if not holds_batch(self.history, batch_id):
-            self.history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), progress=batch_id)
-        history, gap = self.history.read(), self._max_step_gap
-        arrived = history.where(F.col("batch_id") == batch_id)
-        chains = Chains(arrived, gap).pairs()
-        if batch_id > 0:
-            earliest, latest = arrived.agg(F.min("step") - gap, F.max("step") + gap).first()
-            earlier = history.where((F.col("batch_id") < batch_id) & F.col("step").between(earliest, latest))
-            chains = chains.unionByName(Chains(arrived, gap, second_hops=earlier).pairs())
-            chains = chains.unionByName(Chains(earlier, gap, second_hops=arrived).pairs())
+            self.history.append(arrived, batch_id, arrange=lambda rows: rows.orderBy("period", "txn_id"))
+        gap = self._max_step_gap
+        if batch_id == 0:
+            chains = Chains(arrived, gap).pairs()
+        else:
+            related = self._related_history(arrived, batch_id)
+            leading, following = (related.where(F.col("hop") == hop).drop("hop") for hop in (FIRST_HOP, SECOND_HOP))
+            chains = Chains(arrived, gap, second_hops=arrived.unionByName(following)).pairs()
+            chains = chains.unionByName(Chains(leading, gap, second_hops=arrived).pairs())
         alerts = chains.select(
             "txn_id_1",
             "txn_id_2",
@@ -126,3 +162,20 @@ class RapidMovementStream(StreamJob):
             "step_gap",
         )
         self.table.append(alerts, progress=batch_id)
+
+    def _related_history(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier payments that could be the given ``hop`` of a chain with one that has just arrived."""
+
+        def role(hop: int, intermediary: str, shift: int = 0) -> Column:
+            period = F.try_add("period", F.lit(shift))
+            return F.struct(F.lit(hop).alias("hop"), F.col(intermediary).alias("via"), period.alias("near"))
+
+        partners = [role(FIRST_HOP, "nameorig", shift) for shift in (-1, 0)]
+        partners += [role(SECOND_HOP, "namedest", shift) for shift in (0, 1)]
+        wanted = materialize(arrived.select(F.inline(F.array(partners))).dropna().distinct(), "wanted-history")
+        earlier = self.history.read().where(F.col("batch_id") < batch_id)
+        periods = [row.near for row in wanted.select("near").distinct().take(_LISTED_PERIODS + 1)]
+        if len(periods) <= _LISTED_PERIODS:
+            earlier = earlier.where(F.col("period").isin(periods))
+        in_roles = earlier.select("*", F.inline(F.array(role(FIRST_HOP, "namedest"), role(SECOND_HOP, "nameorig"))))
+        return materialize(lookup(in_roles, wanted, wanted.columns, "left_semi").drop("via", "near"), "related-history")

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerscan.queries import inputs, streams
 from ledgerscan.schemas import ALERT_SCHEMA, PAYMENT_SCHEMA, UPDATE_SCHEMA
+from ledgerscan.sources import versioned
 from ledgerscan.sources.versioned import VersionedTable
 from ledgerscan.streaming.figures import AlertKpiStream, HourlyVolumeStream
 from ledgerscan.streaming.ledger import IngestStream, LedgerUpdateStream
@@ -103,3 +104,34 @@ def test_csv_files_are_ingested_exactly_once_as_they_land(spark, tmp_path):
     job = restart()
     assert rows_of(job.table.read(), "txn_id", "nameorig") == [(2, "A"), (10**12 + 2, "A")]
     assert rows_of(job.quarantine.read(), "line_text") == [("cut off",)] * 2
+
+
+@pytest.mark.parametrize(
+    ("job_class", "state", "last_batch_rows"),
+    [
+        (RapidMovementStream, "history", {"arrived": 1, "related-history": 0}),
+        (VelocityStream, "total_changes", {"new-totals": 1, "old-totals": 0}),
+    ],
+)
+def test_many_late_batches_keep_few_folders_and_a_small_batch_touches_little(
+    spark, awkward_dir, tmp_path, monkeypatch, scratch_rows, job_class, state, last_batch_rows
+):
+    monkeypatch.setattr(versioned, "MERGE_WIDTH", 2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def restart():
+        job = job_class(stream_table(spark, str(landing), PAYMENT_SCHEMA, files_per_batch=1), str(tmp_path / "job"))
+        return job.drain(), {Path(file).parent for file in getattr(job, state).read().inputFiles()}
+
+    rows = pq.read_table(inputs.path(awkward_dir, "payments"))
+    for parts in (range(3), range(3, 6)):
+        for part in parts:
+            pq.write_table(rows[part::6], landing / f"{part}.parquet")
+        alerts, folders = restart()
+    assert_matches_sql(alerts, INPUTS_AND_RESULTS[job_class][2], awkward_dir)
+    assert len(folders) == 2
+
+    write_parquet(landing / "small.parquet", payment_rows([(30, 1, "NEW", "OTHER")], first_id=10**15), PAYMENT_SCHEMA)
+    assert folders < restart()[1]
+    assert last_batch_rows.items() <= dict(scratch_rows).items()
