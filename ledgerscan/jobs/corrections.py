@@ -1,5 +1,7 @@
 """Keeping a stored ledger and its alerts current as late postings, corrections and cancellations arrive."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +15,24 @@ from ledgerscan.sources.versioned import VersionedTable
 
 
 class StoredLedger:
-    """Versioned tables under ``folder``: ``payments``, ``alerts`` and the ids of the updates applied.
+    """Versioned tables under ``folder``: ``payments``, ``alerts``, their latest ``changes`` and the updates applied.
 
-    Every write is atomic, so a stopped job leaves all three usable and can simply be run again.
+    Every write is atomic, so a stopped job leaves all of them usable and can simply be run again. The alerts
+    record which load, merges and feed they came from.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.payments = VersionedTable(spark, f"{folder}/payments")
         self.alerts = VersionedTable(spark, f"{folder}/alerts")
+        self.changes = VersionedTable(spark, f"{folder}/alert_changes")
         self._applied = VersionedTable(spark, f"{folder}/applied_updates")
 
     def load(self, payments: DataFrame) -> None:
-        """Start over from ``payments``, with no updates applied. Stored alerts stay until the next screening."""
+        """Start over from ``payments``, with no updates applied. Alerts of earlier loads no longer count."""
         payments = conform(payments, PAYMENT_SCHEMA, "the payments")
         if self._applied.exists():
             self._applied.replace(self._applied.read().where(F.lit(False)))
-        self.payments.replace(payments)
+        self.payments.replace(payments, progress={"load": uuid.uuid4().hex, "merges": 0})
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each payment's latest update: a VOID removes it, any other kind inserts or replaces it.
@@ -48,25 +52,37 @@ class StoredLedger:
         with scratch_scope():
             changes = materialize(changes, "ledger-changes")
             # Payments first: after a stop between the two writes, the same changes are applied once more.
-            self.payments.upsert(changes.select(*stored.columns, (~is_void()).alias("stays")), ["txn_id"], "stays")
+            rows, version = changes.select(*stored.columns, (~is_void()).alias("stays")), self.payments.progress()
+            self.payments.upsert(rows, ["txn_id"], "stays", progress=version | {"merges": version["merges"] + 1})
             self._applied.upsert(changes.select("txn_id", "update_id"), ["txn_id"])
 
     def screen(self, rules: RuleSet = RuleSet()) -> None:
         """Replace the stored alerts with a full run of ``rules`` over the stored payments."""
         with scratch_scope():
-            payments = self.payments.read_for_reuse(lambda rows: monitored(rows).select(*RULE_INPUT_COLUMNS))
-            self.alerts.replace(Screening(payments, rules).alerts())
+            self.alerts.replace(self._raise_alerts(rules), progress=self.payments.progress())
 
     def refresh_alerts(self, updates: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
         """Merge ``updates``, screen again and report the alerts that were raised, withdrawn or changed.
 
         All accounts are screened, not only the corrected ones: any change moves the velocity threshold,
-        and a corrected second hop changes the alerts of whoever sent the first. The report reads the
-        previous version of the alerts, so use it before the next refresh.
+        and a corrected second hop changes the alerts of whoever sent the first. The report is stored as
+        ``changes`` before the new alerts take effect, and repeating the last refresh returns it again.
         """
-        if not self.alerts.exists():
+        if not self.alerts.exists() or self.alerts.progress()["load"] != self.payments.progress()["load"]:
             self.screen(rules)
-        before = self.alerts.read()
-        self.merge(updates)
-        self.screen(rules)
-        return alert_changes(tally_alerts(before), tally_alerts(self.alerts.read()))
+        cause = {"feed": _fingerprint(conform(updates, UPDATE_SCHEMA, "the updates")), "rules": repr(rules)}
+        if self.alerts.progress() != self.payments.progress() | cause:
+            self.merge(updates)
+            with scratch_scope():
+                after = materialize(self._raise_alerts(rules), "refreshed-alerts")
+                self.changes.replace(alert_changes(tally_alerts(self.alerts.read()), tally_alerts(after)))
+                self.alerts.replace(after, progress=self.payments.progress() | cause)
+        return self.changes.read()
+
+    def _raise_alerts(self, rules: RuleSet) -> DataFrame:
+        payments = self.payments.read_for_reuse(lambda rows: monitored(rows).select(*RULE_INPUT_COLUMNS))
+        return Screening(payments, rules).alerts()
+
+
+def _fingerprint(updates: DataFrame) -> str:
+    return str(updates.agg(F.sum(F.xxhash64(*UPDATE_SCHEMA.names).cast("decimal(28,0)"))).first()[0])
