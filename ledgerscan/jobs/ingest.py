@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from ledgerscan.operators.filters import monitored
-from ledgerscan.operators.parsing import OPTIONAL_HEADERS, load_measures, loaded_payments, rejected_lines, stage_lines
+from ledgerscan.operators.parsing import OPTIONAL_HEADERS, loaded_payments, rejected_lines, stage_lines
 from ledgerscan.session import run_together
 from ledgerscan.sources.extracts import read_extract_lines
 from ledgerscan.sources.scratch import scratch_scope
@@ -32,25 +32,26 @@ def run_ingest(
     table: str,
     quarantine: str,
     source_format: str = "csv",
-    optional_headers: Sequence[str] = OPTIONAL_HEADERS,
+    optional_headers: Sequence[str] | None = OPTIONAL_HEADERS,
 ) -> IngestReport:
     """Load the extracts at ``source`` and replace the payment ``table`` and the ``quarantine`` table.
 
     Lines are parsed once, and before either output is touched, so unreadable input leaves the earlier
-    tables in place. Extra columns are carried along as text.
+    tables in place. The ``optional_headers``, or with ``ALL_HEADERS`` every further column, are stored as text
+    columns under their own names, and any others in the map ``other_fields``.
     """
     check_outputs(spark, [table, quarantine], inputs=[source])
     with scratch_scope():
-        lines = read_extract_lines(spark, source, source_format)
-        parsed = stage_lines(lines, optional_headers)
-        counts, stored_rows, _ = run_together(
+        observed = Observation()
+        parsed = stage_lines(read_extract_lines(spark, source, source_format), optional_headers, observed)
+        stored_rows, _ = run_together(
             spark,
-            lambda: parsed.agg(*load_measures()).first(),
             lambda: replace_table(monitored(loaded_payments(parsed)), table).count(),
             lambda: replace_table(rejected_lines(parsed), quarantine),
         )
-    if stored_rows != counts.kept_rows:
-        raise RuntimeError(f"{table} holds {stored_rows} rows after {counts.kept_rows} were written")
-    report = IngestReport(counts.rejected_lines, counts.loaded_rows, stored_rows, counts.kept_pct)
+    counts = observed.get
+    if stored_rows != counts["kept_rows"]:
+        raise RuntimeError(f"{table} holds {stored_rows} rows after {counts['kept_rows']} were written")
+    report = IngestReport(counts["rejected_lines"], counts["loaded_rows"], stored_rows, counts["kept_pct"])
     logger.info("Ingested %s into %s: %s", source, table, report)
     return report

@@ -1,7 +1,7 @@
 """The whole monitoring run: raw extracts, stored table, alert export, dashboard figures."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerscan.jobs.alerting import run_alerts
 from ledgerscan.jobs.ingest import run_ingest
 from ledgerscan.operators.kpis import rule_totals
+from ledgerscan.operators.parsing import OPTIONAL_HEADERS
 from ledgerscan.rules.screening import RuleSet
 from ledgerscan.sources.alert_csv import read_alerts_csv
 from ledgerscan.sources.locations import Location
@@ -28,11 +29,17 @@ class MonitoringRun:
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, folder: str, source_format: str = "csv", rules: RuleSet = RuleSet()
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        source_format: str = "csv",
+        rules: RuleSet = RuleSet(),
+        optional_headers: Sequence[str] | None = OPTIONAL_HEADERS,
     ):
         self._spark = spark
         self._source = source
-        self._source_format = source_format
+        self._reading = (source_format, None if optional_headers is None else tuple(optional_headers))
         self._rules = rules
         self.table = f"{folder}/payments"
         self.quarantine = f"{folder}/quarantine"
@@ -52,8 +59,8 @@ class MonitoringRun:
         return self._stage(
             self._source,
             self.table,
-            self._source_format,
-            lambda: run_ingest(self._spark, self._source, self.table, self.quarantine, self._source_format),
+            repr(self._reading),
+            lambda: run_ingest(self._spark, self._source, self.table, self.quarantine, *self._reading),
         )
 
     def raise_alerts(self) -> bool:

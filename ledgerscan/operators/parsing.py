@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,7 +16,7 @@ from ledgerscan.functions.csv_text import parse_number, split_fields
 from ledgerscan.functions.money import percentage
 from ledgerscan.operators.filters import is_monitored
 from ledgerscan.plans.skew import lookup
-from ledgerscan.schemas import PAYMENT_SCHEMA
+from ledgerscan.schemas import PAYMENT_SCHEMA, PAYMENT_VALUES
 from ledgerscan.sources.scratch import materialize
 
 # The columns that every extract must have, spelled as in its header. They are stored in lower case.
@@ -25,24 +25,37 @@ REQUIRED_HEADERS = ("step", "type", "amount", "nameOrig", "nameDest", "oldbalanc
 # Optional columns that are stored as text columns of their own. Any others are kept in ``other_fields``.
 OPTIONAL_HEADERS = ("memo",)
 
+# In place of a list of optional columns: every further column that any header names.
+ALL_HEADERS = None
+
 MISSING_COLUMN = "missing_column"
 BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
 
+_OTHER_FIELDS = "other_fields"
 _REJECT_COLUMNS = ("line_id", "file_name", "reason", "line_text")
 _NUMBER_FIELDS = [field for field in PAYMENT_SCHEMA[1:] if isinstance(field.dataType, NumericType)]
 
 
-def parse_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEADERS) -> DataFrame:
+def parse_lines(lines: DataFrame, optional_headers: Sequence[str] | None = OPTIONAL_HEADERS) -> DataFrame:
     """One row per data line, with the payment it holds or the ``reason`` that it is rejected.
 
     The reasons, in the order tried: the header lacks a required column; the line's quoting is broken or
     its field count differs from the header's; a number is malformed or too large. ``line_text`` is kept
-    for rejected lines only.
+    for rejected lines only. An optional column whose name is empty or, case aside, already taken stays in
+    ``other_fields``.
     """
-    columns = {header: header.lower() for header in REQUIRED_HEADERS} | {h: h for h in optional_headers}
     lines = lines.select("line_id", "file_name", "line_text").where(F.col("line_text") != "")
-    layouts = materialize(_file_layouts(lines, list(columns)), "layouts")
+    headers = _file_headers(lines)
+    if optional_headers is ALL_HEADERS:
+        headers = materialize(headers, "headers")
+        named = headers.where("is_complete").select(F.explode("names")).distinct()
+        optional_headers = sorted(name for (name,) in named.collect())
+    extras = _storable(optional_headers)
+    known = [*REQUIRED_HEADERS, *extras]
+    layouts = materialize(_file_layouts(headers, known), "layouts")
+    field = {header: _field_at(F.col("positions")[index]) for index, header in enumerate(known)}
+    others = F.transform_values("other_positions", lambda _, position: _field_at(position)).alias(_OTHER_FIELDS)
     split = (
         lookup(lines, layouts, ["file_name"])
         .where(F.col("line_id") != F.col("header_id"))
@@ -55,10 +68,10 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEA
         F.when(~F.col("is_complete"), MISSING_COLUMN)
         .when(~F.array_size("fields").eqNullSafe(F.col("field_count")), BAD_SHAPE)
         .alias("reason"),
-        *(_field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(columns.values())),
-        F.transform_values("other_positions", lambda _, position: _field_at(position)).alias("other_fields"),
+        *(field[header].alias(header.lower()) for header in REQUIRED_HEADERS),
+        F.struct(*(field[header].alias(header) for header in extras), others).alias("extras"),
     )
-    numbers = {field.name: parse_number(F.col(field.name), field.dataType) for field in _NUMBER_FIELDS}
+    numbers = {number.name: parse_number(F.col(number.name), number.dataType) for number in _NUMBER_FIELDS}
     was_given = {f"has_{name}": F.col(name).isNotNull() for name in numbers}
     lost_a_number = reduce(or_, (F.col(f"has_{name}") & F.col(name).isNull() for name in numbers))
     # Spark pushes a filter on a computed column down by repeating its expression, which for the reason would
@@ -72,17 +85,24 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEA
     )
 
 
-def stage_lines(lines: DataFrame, optional_headers: Sequence[str] = OPTIONAL_HEADERS) -> DataFrame:
-    """``parse_lines``, stored for several outputs. Unmonitored payments are only counted, so they are left blank."""
+def stage_lines(
+    lines: DataFrame, optional_headers: Sequence[str] | None = OPTIONAL_HEADERS, counts: Observation | None = None
+) -> DataFrame:
+    """``parse_lines``, stored for several outputs, with the values of unmonitored payments left blank.
+
+    ``counts`` receives the ``load_measures`` on the way.
+    """
     parsed = parse_lines(lines, optional_headers)
+    if counts is not None:
+        parsed = parsed.observe(counts, *load_measures())
     values = parsed.drop(*_REJECT_COLUMNS).columns
     return materialize(parsed.withColumns({name: F.when(is_monitored(), parsed[name]) for name in values}), "parsed")
 
 
 def loaded_payments(parsed: DataFrame) -> DataFrame:
     """The payments on the accepted lines, of every type, with the line's id as ``txn_id``."""
-    accepted = parsed.where(_is_loaded()).drop("file_name", "line_text", "reason")
-    return accepted.withColumnRenamed("line_id", "txn_id")
+    accepted = parsed.where(_is_loaded())
+    return accepted.select(F.col("line_id").alias("txn_id"), *PAYMENT_VALUES, "extras.*")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -117,12 +137,27 @@ def _field_at(position: Column) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
-def _file_layouts(lines: DataFrame, known_headers: list[str]) -> DataFrame:
-    """One row per file: its header line, and the position of each known and each other column."""
-    header = F.min(F.struct("line_id", "line_text"))
-    headers = lines.groupBy("file_name").agg(
-        header["line_id"].alias("header_id"), header["line_text"].alias("header_text")
+def _storable(headers: Sequence[str]) -> list[str]:
+    taken, storable = {"", _OTHER_FIELDS, *PAYMENT_SCHEMA.names}, []
+    for header in headers:
+        if header.lower() not in taken:
+            taken.add(header.lower())
+            storable.append(header)
+    return storable
+
+
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its header line, the ``names`` in it and whether all required ones are among them."""
+    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_id", "line_text")).alias("header"))
+    names = split_fields(F.col("header.line_text")).alias("names")
+    missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), "names")
+    return headers.select("file_name", F.col("header.line_id").alias("header_id"), names).withColumn(
+        "is_complete", F.array_size(missing).eqNullSafe(0)
     )
+
+
+def _file_layouts(headers: DataFrame, known_headers: list[str]) -> DataFrame:
+    """For each file of ``headers``, the position of each known and each other column."""
     names = F.col("names")
 
     def first_position(name: Column | str) -> Column:
@@ -135,12 +170,11 @@ def _file_layouts(lines: DataFrame, known_headers: list[str]) -> DataFrame:
         return F.when(is_repeat | ~name.isin(known_headers), F.struct(F.coalesce(label, name), position))
 
     others = F.array_compact(F.transform(names, other_entry))
-    missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), names)
-    return headers.withColumn("names", split_fields(F.col("header_text"))).select(
+    return headers.select(
         "file_name",
         "header_id",
         F.array_size(names).alias("field_count"),
-        F.array_size(missing).eqNullSafe(0).alias("is_complete"),
+        "is_complete",
         F.array(*map(first_position, known_headers)).alias("positions"),
         F.when(F.array_size(others) > 0, F.map_from_entries(others)).alias("other_positions"),
     )

@@ -1,9 +1,11 @@
 """Streams that feed the stored ledger: new extracts, and later changes to payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerscan.operators.filters import monitored
-from ledgerscan.operators.parsing import loaded_payments, rejected_lines, stage_lines
+from ledgerscan.operators.parsing import OPTIONAL_HEADERS, loaded_payments, rejected_lines, stage_lines
 from ledgerscan.operators.updates import latest_updates
 from ledgerscan.sources.extracts import number_lines
 from ledgerscan.sources.versioned import VersionedTable
@@ -16,13 +18,14 @@ IDS_PER_BATCH = 10**12
 class IngestStream(StreamJob):
     """Appends the monitored payments of ``stream_extracts`` to ``table`` and bad lines to ``quarantine``."""
 
-    def __init__(self, lines: DataFrame, folder: str):
+    def __init__(self, lines: DataFrame, folder: str, optional_headers: Sequence[str] = OPTIONAL_HEADERS):
         super().__init__(lines, folder)
+        self._optional_headers = optional_headers
         self.quarantine = VersionedTable(self.spark, f"{folder}/quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * IDS_PER_BATCH + 1)
-        parsed = stage_lines(lines)
+        parsed = stage_lines(lines, self._optional_headers)
         if not holds_batch(self.quarantine, batch_id):
             self.quarantine.append(rejected_lines(parsed), progress=batch_id)
         self.table.append(monitored(loaded_payments(parsed)), progress=batch_id)
