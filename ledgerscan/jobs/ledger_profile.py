@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerscan.operators import profiling
 from ledgerscan.operators.filters import below_limit, monitored
-from ledgerscan.operators.senders import activity_profile, velocity_profile
+from ledgerscan.operators.senders import hourly_activity, sender_profile
 from ledgerscan.rules.dormancy import rarely_used
 from ledgerscan.session import run_together
 from ledgerscan.sources.scratch import materialize, scratch_scope
@@ -29,36 +29,36 @@ def run_ledger_profile(spark: SparkSession, ledger: str, report_folder: str, tab
     def write_report(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return replace_table(build(), f"{report_folder}/{name}")
 
-    # Most reports cover monitored payments only, so they read the smaller stored table.
-    stored = replace_table(monitored(payments), table)
     with scratch_scope():
-        stored_rows, velocity, activity = run_together(
+        # Only these two steps read the whole ledger. Other reports read the smaller stored table or its sums.
+        stored, by_type = run_together(
             spark,
-            stored.count,
-            lambda: materialize(velocity_profile(stored), "velocity-profile"),
-            lambda: materialize(activity_profile(stored), "activity-profile"),
+            lambda: replace_table(monitored(payments), table),
+            lambda: materialize(profiling.type_counts(payments), "type-counts"),
         )
+        stored_rows, hours = run_together(spark, stored.count, lambda: materialize(hourly_activity(stored), "hours"))
         logger.info("Stored %d monitored payments in %s", stored_rows, table)
+        senders = materialize(sender_profile(hours), "sender-profile")
         reports = {
-            "velocity_summary": lambda: profiling.velocity_summary(velocity),
-            "velocity_histograms": lambda: profiling.velocity_histograms(velocity),
-            "dormancy_histograms": lambda: profiling.dormancy_histograms(activity),
+            "velocity_summary": lambda: profiling.velocity_summary(senders),
+            "velocity_histograms": lambda: profiling.velocity_histograms(senders),
+            "dormancy_histograms": lambda: profiling.dormancy_histograms(senders),
+            "findings": lambda: _findings(profiling.ledger_totals(payments, by_type), senders, hours),
             "amount_histogram": lambda: profiling.amount_histogram(stored),
             "below_limit_histogram": lambda: profiling.amount_histogram(below_limit(stored)),
-            "sender_hour_distribution": lambda: profiling.sender_hour_distribution(stored),
-            "hourly_volume": lambda: profiling.hourly_volume(stored),
-            "payment_types": lambda: profiling.type_fraud_counts(payments),
-            "columns": lambda: profiling.column_profile(payments),
+            "sender_hour_distribution": lambda: profiling.sender_hour_distribution(stored, activity=hours),
+            "hourly_volume": lambda: profiling.hourly_volume(stored, hours),
+            "payment_types": lambda: profiling.type_fraud_counts(payments, by_type),
+            "columns": lambda: profiling.column_profile(payments, by_type),
         }
         written = run_together(spark, *(partial(write_report, name, build) for name, build in reports.items()))
-        sender_hours = dict(zip(reports, written))["sender_hour_distribution"]
-        return write_report("findings", lambda: _findings(payments, activity, sender_hours))
+    return dict(zip(reports, written))["findings"]
 
 
-def _findings(payments: DataFrame, activity: DataFrame, sender_hours: DataFrame) -> DataFrame:
-    return profiling.ledger_totals(payments).select(
+def _findings(totals: DataFrame, senders: DataFrame, hours: DataFrame) -> DataFrame:
+    return totals.select(
         "*",
-        activity.agg(F.count("*")).scalar().alias("sender_count"),
-        sender_hours.agg(F.max("peak_tx_count")).scalar().alias("peak_tx_count"),
-        rarely_used(activity).agg(F.count("*")).scalar().alias("dormant_candidates"),
+        senders.agg(F.count("*")).scalar().alias("sender_count"),
+        hours.dropna(subset=["nameorig", "step"]).agg(F.max("payments")).scalar().alias("peak_tx_count"),
+        rarely_used(senders).agg(F.count("*")).scalar().alias("dormant_candidates"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 from ledgerscan.functions.hours import HOURS_PER_DAY
 from ledgerscan.functions.money import percentage
 from ledgerscan.operators.filters import WATCH_BAND, is_fraud, is_monitored, monitored
-from ledgerscan.operators.senders import sender_hour_counts
+from ledgerscan.operators.senders import hourly_activity
 from ledgerscan.plans.grid import fill_settings
 from ledgerscan.plans.histogram import histogram
 from ledgerscan.plans.percentiles import exact_percentiles
@@ -19,39 +19,50 @@ from ledgerscan.rules.dormancy import rarely_used
 _QUARTILES = (25, 50, 75)
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """One row per column of any table: position, type, the table's ``row_count`` and the ``null_count``."""
+def column_profile(table: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """One row per column of any table: position, type, the table's ``row_count`` and the ``null_count``.
+
+    Given the table's ``type_counts`` as ``counts``, this and the next two reports don't read the table.
+    """
 
     def describe_column(number: int, field: StructField) -> Column:
-        values = F.col("`" + field.name.replace("`", "``") + "`")
-        is_float = isinstance(field.dataType, (DoubleType, FloatType))
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(values.isNull() | values.isNaN() if is_float else values.isNull()).alias("null_count"),
+            _sum("tx_count").alias("row_count"),
+            _sum(F.element_at("null_counts", number)).alias("null_count"),
         )
 
+    counts = table.agg(*_shape_measures(table)) if counts is None else counts
     columns = [describe_column(number, field) for number, field in enumerate(table.schema, start=1)]
-    return table.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+    return counts.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
 
 
-def type_fraud_counts(payments: DataFrame) -> DataFrame:
+def type_fraud_counts(payments: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Payments and labelled fraud per type, busiest first. This shows which types need monitoring."""
-    by_type = payments.dropna(subset=["type"]).groupBy("type")
-    counts = by_type.agg(F.count("*").alias("tx_count"), F.zeroifnull(F.sum("isfraud")).alias("fraud_count"))
-    return counts.orderBy(F.desc("tx_count"), "type")
+    counts = type_counts(payments) if counts is None else counts
+    return counts.dropna(subset=["type"]).select("type", "tx_count", "fraud_count").orderBy(F.desc("tx_count"), "type")
 
 
-def ledger_totals(payments: DataFrame) -> DataFrame:
+def ledger_totals(payments: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row: all and monitored payments, the monitored percentage, fraud cases and watch-band payments."""
-    return payments.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(is_monitored()).alias("monitored_rows"),
-        percentage(F.count_if(is_monitored()), F.count("*")).alias("monitored_pct"),
-        F.zeroifnull(F.sum("isfraud")).alias("fraud_cases"),
-        F.count_if(is_monitored() & WATCH_BAND.holds()).alias("watch_band_rows"),
+    monitored_rows = _sum(F.when(is_monitored(), F.col("tx_count")))
+    return (type_counts(payments) if counts is None else counts).agg(
+        _sum("tx_count").alias("total_rows"),
+        monitored_rows.alias("monitored_rows"),
+        percentage(monitored_rows, _sum("tx_count")).alias("monitored_pct"),
+        _sum("fraud_count").alias("fraud_cases"),
+        _sum(F.when(is_monitored(), F.col("in_watch_band"))).alias("watch_band_rows"),
+    )
+
+
+def type_counts(payments: DataFrame) -> DataFrame:
+    """Per type, null included: payments, nulls in each column, labelled fraud and amounts in the watch band."""
+    return payments.groupBy("type").agg(
+        *_shape_measures(payments),
+        _sum("isfraud").alias("fraud_count"),
+        F.count_if(WATCH_BAND.holds()).alias("in_watch_band"),
     )
 
 
@@ -65,8 +76,11 @@ def amount_histogram(payments: DataFrame, bins: int = 100) -> DataFrame:
     return histogram(monitored(payments), "amount", bins, "tx_count")
 
 
-def hourly_volume(payments: DataFrame) -> DataFrame:
-    """Monitored payments and labelled fraud for each hour that has any payment."""
+def hourly_volume(payments: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """Monitored payments and labelled fraud for each hour that has any; from their ``hourly_activity`` if known."""
+    if activity is not None:
+        by_hour = activity.dropna(subset=["step"]).groupBy("step")
+        return by_hour.agg(F.sum("payments").alias("tx_count"), _sum("frauds").alias("fraud_count"))
     by_hour = monitored(payments).dropna(subset=["step"]).groupBy("step")
     return by_hour.agg(F.count("*").alias("tx_count"), F.count_if(is_fraud()).alias("fraud_count"))
 
@@ -78,9 +92,10 @@ def daily_rhythm(payments: DataFrame) -> DataFrame:
     return counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("tx_count"))
 
 
-def sender_hour_distribution(payments: DataFrame, limit: int = 10) -> DataFrame:
+def sender_hour_distribution(payments: DataFrame, limit: int = 10, activity: DataFrame | None = None) -> DataFrame:
     """How many sender-hours have each of the ``limit`` smallest payment counts, and the peak count of all."""
-    frequencies = sender_hour_counts(payments).groupBy("tx_count").agg(F.count("*").alias("sender_hours"))
+    hours = (hourly_activity(payments) if activity is None else activity).dropna(subset=["nameorig", "step"])
+    frequencies = hours.groupBy(F.col("payments").alias("tx_count")).agg(F.count("*").alias("sender_hours"))
     # Reading whole rows keeps the two uses of the frequencies identical, so Spark computes them once.
     peak = frequencies.agg(F.max(F.struct("tx_count", "sender_hours"))["tx_count"]).scalar()
     return frequencies.orderBy("tx_count").limit(limit).withColumn("peak_tx_count", peak)
@@ -127,6 +142,20 @@ def dormancy_histograms(activity: DataFrame, bins: int = 50) -> DataFrame:
     return _sender_histograms({"step_span": activity, "first_amount": rarely_used(activity)}, bins)
 
 
+def _sum(values: Column | str) -> Column:
+    return F.zeroifnull(F.sum(values))
+
+
+def _shape_measures(table: DataFrame) -> list[Column]:
+    def is_missing(field: StructField) -> Column:
+        values = F.col("`" + field.name.replace("`", "``") + "`")
+        is_float = isinstance(field.dataType, (DoubleType, FloatType))
+        return values.isNull() | values.isNaN() if is_float else values.isNull()
+
+    null_counts = F.array([F.count_if(is_missing(field)) for field in table.schema])
+    return [F.count("*").alias("tx_count"), null_counts.alias("null_counts")]
+
+
 def _sender_histograms(senders_by_measure: Mapping[str, DataFrame], bins: int) -> DataFrame:
     histograms = (
         histogram(senders, measure, bins, "sender_count").select(F.lit(measure).alias("measure"), "*")

@@ -29,14 +29,14 @@ def sender_totals(payments: DataFrame) -> DataFrame:
     return by_sender(payments).agg(*volume_measures())
 
 
-def sender_history(payments: DataFrame) -> DataFrame:
+def sender_history(payments: DataFrame, *more_keys: str) -> DataFrame:
     """Everything the velocity and dormancy rules know of a sender, from a single aggregation.
 
     Besides the totals there are ``first_step``, ``last_step`` and ``earliest``, a struct with the
     ``txn_id`` and ``amount`` of the first payment that has an amount, by step (nulls last) and then id.
     """
     in_time_order = F.struct(F.col("step").isNull().alias("undated"), "step", "txn_id", "amount")
-    return by_sender(payments).agg(
+    return by_sender(payments, *more_keys).agg(
         *volume_measures(),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
@@ -55,27 +55,49 @@ def merge_histories(histories: DataFrame) -> DataFrame:
     )
 
 
-def velocity_profile(payments: DataFrame) -> DataFrame:
-    """Per sender: payments with an amount, money moved, active hours and payments per active hour."""
-    profile = by_sender(payments).agg(
-        F.count("amount").alias("total_tx"),
-        total("amount").alias("total_amount"),
-        F.count_distinct("step").alias("steps_active"),
+def hourly_activity(payments: DataFrame) -> DataFrame:
+    """Sums per sender and hour, null ones included, from which all profiles of senders and of hours follow."""
+    by_hour = _activity(payments).groupBy("nameorig", "step")
+    return by_hour.agg(
+        *(F.sum(name).alias(name) for name in ("payments", "frauds", "amounts", "amount", "balances", "balance")),
+        F.min("first_id").alias("first_id"),
+        F.min_by("first_amount", "first_id").alias("first_amount"),
     )
-    return profile.withColumn("avg_tx_per_step", F.try_divide("total_tx", "steps_active"))
 
 
-def activity_profile(payments: DataFrame) -> DataFrame:
-    """Per sender: first and last hour, the first amount to arrive and the average prior balance."""
-    profile = by_sender(payments).agg(
+def sender_profile(activity: DataFrame) -> DataFrame:
+    """From ``hourly_activity``, the columns of both ``velocity_profile`` and ``activity_profile``."""
+    senders = activity.dropna(subset=["nameorig"]).groupBy("nameorig")
+    profile = senders.agg(
+        F.sum("amounts").alias("tx_count"),
+        total("amount").alias("total_amount"),
+        F.count("step").alias("steps_active"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
-        F.count("amount").alias("tx_count"),
-        F.min_by("amount", F.when(F.col("amount").isNotNull(), F.col("txn_id"))).alias("first_amount"),
+        F.min_by("first_amount", "first_id").alias("first_amount"),
         # ``avg`` of a decimal would keep only six places.
-        F.try_divide(F.sum("oldbalanceorg").cast("double"), F.count("oldbalanceorg")).alias("avg_balance"),
+        F.try_divide(F.sum("balance").cast("double"), F.sum("balances")).alias("avg_balance"),
+    )
+    return profile.withColumns(
+        {
+            "total_tx": F.col("tx_count"),
+            "avg_tx_per_step": F.try_divide("tx_count", "steps_active"),
+            "step_span": F.col("last_step") - F.col("first_step"),
+        }
     )
-    return profile.withColumn("step_span", F.col("last_step") - F.col("first_step"))
+
+
+def velocity_profile(payments: DataFrame) -> DataFrame:
+    """Per sender: payments with an amount, money moved, active hours and payments per active hour."""
+    profile = sender_profile(hourly_activity(payments))
+    return profile.select("nameorig", "total_tx", "total_amount", "steps_active", "avg_tx_per_step")
+
+
+def activity_profile(payments: DataFrame) -> DataFrame:
+    """Per sender: first and last hour, the first amount to arrive and the average prior balance."""
+    # None of these columns counts hours, so single payments serve as well as hourly sums.
+    profile = sender_profile(_activity(payments))
+    return profile.select("nameorig", "first_step", "last_step", "tx_count", "first_amount", "avg_balance", "step_span")
 
 
 def sender_hour_counts(payments: DataFrame) -> DataFrame:
@@ -93,3 +115,20 @@ def with_segment(senders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the customer ``segment`` to a table with one row per sender; 'unknown' where there is none."""
     segments = accounts.select(F.col("account_id").alias("nameorig"), "segment")
     return senders.join(segments, "nameorig", "left").fillna({"segment": UNKNOWN_SEGMENT})
+
+
+def _activity(payments: DataFrame) -> DataFrame:
+    """The columns of ``hourly_activity`` for each monitored payment."""
+    has_amount = F.col("amount").isNotNull()
+    return monitored(payments).select(
+        "nameorig",
+        "step",
+        F.lit(1).alias("payments"),
+        is_fraud().cast("int").alias("frauds"),
+        has_amount.cast("int").alias("amounts"),
+        "amount",
+        F.col("oldbalanceorg").isNotNull().cast("int").alias("balances"),
+        F.col("oldbalanceorg").alias("balance"),
+        F.when(has_amount, F.col("txn_id")).alias("first_id"),
+        F.col("amount").alias("first_amount"),
+    )
