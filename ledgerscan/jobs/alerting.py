@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscan.rules.screening import RuleSet, Screening
-from ledgerscan.sources.alert_csv import read_alerts_csv, write_alerts_csv
+from ledgerscan.sources.alert_csv import write_alerts_csv, write_threshold
 from ledgerscan.sources.scratch import scratch_scope
 from ledgerscan.sources.tables import check_outputs, read_payments
 
@@ -13,10 +14,13 @@ logger = logging.getLogger(__name__)
 
 
 def run_alerts(spark: SparkSession, table: str, export: str, rules: RuleSet = RuleSet()) -> int:
-    """Screen the payment ``table``, replace the CSV ``export`` and return the number of alerts in it."""
+    """Screen the payment ``table``, replace the CSV ``export`` and its velocity threshold, and count the alerts."""
     check_outputs(spark, [export], inputs=[table])
+    exported = Observation()
     with scratch_scope():
-        write_alerts_csv(Screening(read_payments(spark, table), rules).alerts(), export)
-    written = read_alerts_csv(spark, export).count()
+        screening = Screening(read_payments(spark, table), rules)
+        write_alerts_csv(screening.alerts().observe(exported, F.count("*").alias("alerts")), export)
+    write_threshold(spark, export, screening.velocity_threshold)
+    written = exported.get["alerts"]
     logger.info("Exported %d alerts to %s", written, export)
     return written

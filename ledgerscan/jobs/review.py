@@ -4,18 +4,26 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerscan.functions.money import with_thousands
 from ledgerscan.operators.catalog import STANDARD_CATALOG, RuleCatalog
 from ledgerscan.operators.explorer import Selection, largest_first, select_alerts
 from ledgerscan.operators.kpis import AlertSummary, summarize
-from ledgerscan.schemas import ALERT_SCHEMA
-from ledgerscan.sources.alert_csv import read_alerts_csv
+from ledgerscan.rules.alerts import VELOCITY_SPIKE
+from ledgerscan.schemas import ALERT_SCHEMA, MONEY_GRAND_TOTAL
+from ledgerscan.sources.alert_csv import read_alerts_csv, read_threshold, write_alerts_csv
 from ledgerscan.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 EXPORT_FORMATS = ("csv", "parquet")
 
+DRILL_DOWN_SCHEMA = StructType(
+    [ALERT_SCHEMA[name] for name in ("account_id", "rule", "alert_amount", "transaction_count", "alert_details")]
+)
+
 
 class Exploration(NamedTuple):
     """The alerts that match a selection, largest first, and their number."""
@@ -40,6 +48,22 @@ def overview(
     return summarize(read_export(spark, export, export_format), catalog)
 
 
+def velocity_threshold(spark: SparkSession, export: str) -> DataFrame:
+    """One row: the ``threshold`` that raised the export's velocity alerts, in cents and for ``display``, or nulls."""
+    threshold = F.bround(F.lit(read_threshold(spark, export)), 2).cast(MONEY_GRAND_TOTAL)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(VELOCITY_SPIKE).alias("rule"),
+        threshold.alias("threshold"),
+        F.concat(F.lit("$"), with_thousands(threshold, decimals=2)).alias("display"),
+    )
+
+
+def write_drill_down(alerts: DataFrame, path: str) -> DataFrame:
+    """Write the explorer's alerts whole and in their order as CSV, in place of earlier ones, and read them back."""
+    write_alerts_csv(alerts, path, DRILL_DOWN_SCHEMA)
+    return read_alerts_csv(alerts.sparkSession, path, keep_empty_text=True, schema=DRILL_DOWN_SCHEMA)
+
+
 def explore(
     spark: SparkSession,
     export: str,

@@ -1,11 +1,12 @@
 """The dashboard's figures, computed from exported alerts so that reviewing never runs the rules again.
 
-Identical alerts each count, and money that is flagged twice counts twice.
+Identical alerts each count, and money that is flagged twice counts twice. Where a function takes ``copies``,
+that may name a column which says how many alerts each row has added up already.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.functions.money import total, with_thousands
@@ -13,11 +14,12 @@ from ledgerscan.operators.catalog import STANDARD_CATALOG, RuleCatalog
 from ledgerscan.plans.grid import fill_settings
 from ledgerscan.rules.alerts import ALL_RULES, RULE_CODES, under_rule_and_all
 from ledgerscan.schemas import MONEY_GRAND_TOTAL
+from ledgerscan.sources.scratch import materialize
 
 
-def headline(alerts: DataFrame) -> DataFrame:
+def headline(alerts: DataFrame, copies: str | None = None) -> DataFrame:
     """One row: ``total_alerts``, ``total_flagged_amount`` and ``active_rules``, the codes with an alert."""
-    per_rule = alerts.groupBy("rule").agg(F.count("*").alias("alerts"), F.sum("alert_amount").alias("amount"))
+    per_rule = alerts.groupBy("rule").agg(F.sum(_weight(copies)).alias("alerts"), F.sum("alert_amount").alias("amount"))
     return per_rule.agg(
         F.zeroifnull(F.sum("alerts")).alias("total_alerts"),
         total("amount", MONEY_GRAND_TOTAL).alias("total_flagged_amount"),
@@ -25,17 +27,18 @@ def headline(alerts: DataFrame) -> DataFrame:
     )
 
 
-def alerts_by_rule(alerts: DataFrame) -> DataFrame:
+def alerts_by_rule(alerts: DataFrame, copies: str | None = None) -> DataFrame:
     """For each rule that has alerts, those that name an account; largest first."""
-    counts = alerts.dropna(subset=["rule"]).groupBy("rule").agg(F.count("account_id").alias("alert_count"))
+    named = F.sum(F.when(F.col("account_id").isNotNull(), _weight(copies)).otherwise(0))
+    counts = alerts.dropna(subset=["rule"]).groupBy("rule").agg(named.alias("alert_count"))
     return counts.orderBy(F.desc("alert_count"), "rule")
 
 
-def rule_scorecard(alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG) -> DataFrame:
+def rule_scorecard(alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG, copies: str | None = None) -> DataFrame:
     """``alerts_by_rule`` with labels, and with a zero for each catalogued rule that raised nothing."""
     codes = F.lit(catalog.codes).cast("array<string>")
     catalogued = alerts.sparkSession.range(1, numPartitions=1).select(F.explode(codes).alias("rule"))
-    counts = alerts_by_rule(alerts.unionByName(catalogued, allowMissingColumns=True))
+    counts = alerts_by_rule(alerts.unionByName(catalogued, allowMissingColumns=True), copies)
     return counts.select("rule", catalog.label(F.col("rule")).alias("rule_label"), "alert_count")
 
 
@@ -50,7 +53,9 @@ def rule_totals(alerts: DataFrame) -> DataFrame:
     return fill_settings(totals, rule=[*RULE_CODES, ALL_RULES])
 
 
-def top_accounts(alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG, limit: int = 10) -> DataFrame:
+def top_accounts(
+    alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG, limit: int = 10, copies: str | None = None
+) -> DataFrame:
     """The ``limit`` accounts with the most flagged money, ranked, with the rules that each one triggered."""
     ranking = [F.desc("total_alert_amount"), F.asc("account_id")]
     leaders = (
@@ -58,7 +63,7 @@ def top_accounts(alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG, lim
         .groupBy("account_id")
         .agg(
             total("alert_amount", MONEY_GRAND_TOTAL).alias("total_alert_amount"),
-            F.count("*").alias("alert_count"),
+            F.sum(_weight(copies)).alias("alert_count"),
         )
         .orderBy(ranking)
         .limit(limit)
@@ -94,21 +99,33 @@ class AlertSummary(NamedTuple):
         currency = F.when(F.col("item") == "total_flagged_amount", "$").otherwise("")
         figures = figures.withColumn("display", F.concat(currency, with_thousands(F.col("figure"))))
         return (
-            _section("headline", figures, "item", "figure", "display")
-            .union(_section("rule", self.rules, "rule", "alert_count", "rule_label"))
-            .union(_section("account", self.top_accounts, "account_id", "total_alert_amount", "rules_labelled"))
+            report_section("headline", figures, "item", "figure", "display")
+            .union(report_section("rule", self.rules, "rule", "alert_count", "rule_label"))
+            .union(report_section("account", self.top_accounts, "account_id", "total_alert_amount", "rules_labelled"))
         )
 
 
 def summarize(alerts: DataFrame, catalog: RuleCatalog = STANDARD_CATALOG, limit: int = 10) -> AlertSummary:
-    """The overview: headline figures, alerts per rule and the ``limit`` most flagged accounts."""
-    return AlertSummary(headline(alerts), rule_scorecard(alerts, catalog), top_accounts(alerts, catalog, limit))
+    """The overview: headline figures, alerts per rule and the ``limit`` most flagged accounts.
+
+    The alerts are read once, at the call, into a stored table of their sums per account and rule.
+    """
+    copies, amount = "copies", F.sum("alert_amount").alias("alert_amount")
+    sums = materialize(alerts.groupBy("account_id", "rule").agg(F.count("*").alias(copies), amount), "alert-sums")
+    return AlertSummary(
+        headline(sums, copies), rule_scorecard(sums, catalog, copies), top_accounts(sums, catalog, limit, copies)
+    )
 
 
-def _section(name: str, rows: DataFrame, item: str, figure: str, display: str) -> DataFrame:
+def report_section(name: str, rows: DataFrame, item: str, figure: str, display: str) -> DataFrame:
+    """Three columns of ``rows`` as one section of a report."""
     return rows.select(
         F.lit(name).alias("section"),
         F.col(item).alias("item"),
         F.col(figure).cast(MONEY_GRAND_TOTAL).alias("figure"),
         F.col(display).alias("display"),
     )
+
+
+def _weight(copies: str | None) -> Column:
+    return F.lit(1) if copies is None else F.col(copies)

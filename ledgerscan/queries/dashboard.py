@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscan.jobs import review
+from ledgerscan.jobs.publishing import publish_dashboard
 from ledgerscan.operators import explorer, kpis
 from ledgerscan.operators.explorer import Selection
 from ledgerscan.queries import inputs
+from ledgerscan.queries.definitions import WITH_RULES
 from ledgerscan.sources.alert_csv import read_alerts_csv, write_alerts_csv
 from ledgerscan.sources.scratch import scratch_folder
 
@@ -108,6 +110,28 @@ UNION ALL SELECT 'account', account_id, total_alert_amount, rules_labelled FROM
 """
 
 
+def dashboard_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current alerts and return their overview, velocity threshold and drill-down counts."""
+    folder, catalog = scratch_folder(spark, "dashboard").uri, inputs.rule_catalog(spark, data_dir)
+    return publish_dashboard(spark, inputs.path(data_dir, "payments"), folder, catalog=catalog)
+
+
+DASHBOARD_PUBLISH_JOB_SQL = f"""{WITH_RULES},
+past_alerts AS (FROM alerts),
+ranked AS (SELECT list(total_amount ORDER BY total_amount) AS totals, (count(*) - 1) * 95 AS place FROM senders),
+exact AS (
+    SELECT totals[place // 100 + 1] AS below,
+        (below * 10000 + (totals[(place + 99) // 100 + 1] - below) * 100 * (place % 100))::HUGEINT AS hundredths,
+        (sign(hundredths) * ((abs(hundredths) + 49 + abs(hundredths) // 100 % 2) // 100))::DECIMAL(30) * 0.01 AS figure
+    FROM ranked
+)
+FROM ({OVERVIEW_REPORT_SQL})
+UNION ALL SELECT 'threshold', 'VELOCITY_SPIKE', figure, '$' || format('{{:,.2f}}', figure::DOUBLE) FROM exact
+UNION ALL SELECT 'drill_down', coalesce(rule_label, rule), count(*), format('{{:,}}', count(*))
+FROM alerts LEFT JOIN rule_catalog USING (rule) GROUP BY 2
+"""
+
+
 def labelled_alerts(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The alerts that pass ``selection``, by default all, with display labels in place of rule codes."""
     alerts, catalog = inputs.past_alerts(spark, data_dir), inputs.rule_catalog(spark, data_dir)

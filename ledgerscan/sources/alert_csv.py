@@ -1,10 +1,14 @@
 """The CSV export through which alerts are handed to analysts and their tools."""
 
+import json
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerscan.schemas import ALERT_SCHEMA, conform
+from ledgerscan.sources.locations import Location
 from ledgerscan.sources.tables import replaceable, require_input
 
 # Alert text can hold line breaks, so a reader can't split a file. Bounded files keep reading parallel.
@@ -14,12 +18,15 @@ ALERTS_PER_FILE = 1_000_000
 # treat backslashes and NULs as escapes and rewrite carriage returns inside text.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
+# Readers of the export skip a file with a leading underscore, and replacing the export removes it.
+_THRESHOLD_FILE = "_velocity_threshold.json"
 
-def write_alerts_csv(alerts: DataFrame, path: str) -> None:
+
+def write_alerts_csv(alerts: DataFrame, path: str, schema: StructType = ALERT_SCHEMA) -> None:
     """Export the five alert columns as a folder of CSV files with headers, replacing an earlier export."""
     (
-        conform(alerts, ALERT_SCHEMA, "the alerts")
-        .select(ALERT_SCHEMA.names)
+        conform(alerts, schema, "the alerts")
+        .select(schema.names)
         .write.mode("overwrite")
         .options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .option("maxRecordsPerFile", ALERTS_PER_FILE)
@@ -27,7 +34,9 @@ def write_alerts_csv(alerts: DataFrame, path: str) -> None:
     )
 
 
-def read_alerts_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+def read_alerts_csv(
+    spark: SparkSession, path: str, keep_empty_text: bool = False, schema: StructType = ALERT_SCHEMA
+) -> DataFrame:
     """Read an export back. A wrong header or a damaged row fails the read.
 
     Empty text becomes null, as it does in a spreadsheet, unless ``keep_empty_text`` is set.
@@ -36,7 +45,20 @@ def read_alerts_csv(spark: SparkSession, path: str, keep_empty_text: bool = Fals
     # A field with nothing in it is always null. A marker that no text equals lets a quoted "" through.
     null_marker = uuid.uuid4().hex if keep_empty_text else ""
     return (
-        spark.read.schema(ALERT_SCHEMA)
+        spark.read.schema(schema)
         .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=null_marker)
         .csv(location.uri)
     )
+
+
+def write_threshold(spark: SparkSession, export: str, threshold: Decimal | None) -> None:
+    """Keep the velocity threshold that raised a newly written export beside its files."""
+    content = {"velocity_threshold": None if threshold is None else f"{threshold:f}"}
+    (Location(spark, export) / _THRESHOLD_FILE).publish_text(json.dumps(content))
+
+
+def read_threshold(spark: SparkSession, export: str) -> Decimal | None:
+    """The velocity threshold beside an export; ``None`` if its run had no senders or left no record."""
+    record = Location(spark, export) / _THRESHOLD_FILE
+    text = json.loads(record.read_text())["velocity_threshold"] if record.is_file() else None
+    return None if text is None else Decimal(text)
