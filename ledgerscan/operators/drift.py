@@ -21,9 +21,7 @@ def threshold_drift(payments: DataFrame, rule: VelocityRule = VelocityRule()) ->
     """
     spans = materialize(_running_totals(payments, rule.min_count), "running-totals")
     buckets = materialize(_daily_bucket_sizes(spans), "daily-buckets")
-    decisive = locate_percentiles(buckets.drop("repeaters"), [rule.percentile], by=["day_no"])
-    candidates = lookup(spans, materialize(decisive, "decisive-buckets"), ["bucket"])
-    candidates = candidates.where(_holds_on(F.col("day_no")))
+    candidates = _near_thresholds(spans, buckets, rule)
     thresholds = materialize(resolve_percentiles(candidates, by=["day_no"]), "daily-thresholds")
 
     cutoffs = thresholds.select("day_no", "cutoff", bucket_of(F.col("cutoff")).alias("cutoff_bucket"))
@@ -41,6 +39,25 @@ def threshold_drift(payments: DataFrame, rule: VelocityRule = VelocityRule()) ->
     )
 
 
+def daily_cutoffs(totals: DataFrame, rule: VelocityRule) -> DataFrame:
+    """``day_no`` and the least flagged total, ``cutoff``, from stored running ``total_amount``s with their days."""
+    value = F.col("total_amount")
+    spans = totals.select("from_day", "until_day", value.alias("value"), bucket_of(value).alias("bucket"))
+    buckets = _daily_bucket_sizes(spans.withColumn("repeaters", F.lit(0)))
+    return resolve_percentiles(_near_thresholds(spans, buckets, rule), by=["day_no"]).select("day_no", "cutoff")
+
+
+def holds_on(day: Column) -> Column:
+    """Whether a row that is valid from ``from_day`` to just before ``until_day``, or for good, holds on ``day``."""
+    return (F.col("from_day") <= day) & F.coalesce(day < F.col("until_day"), F.lit(True))
+
+
+def _near_thresholds(spans: DataFrame, buckets: DataFrame, rule: VelocityRule) -> DataFrame:
+    """The totals that lie in a day's decisive buckets on that day."""
+    decisive = locate_percentiles(buckets.drop("repeaters"), [rule.percentile], by=["day_no"])
+    return lookup(spans, materialize(decisive, "decisive-buckets"), ["bucket"]).where(holds_on(F.col("day_no")))
+
+
 def _running_totals(payments: DataFrame, min_count: int) -> DataFrame:
     """Each sender's total so far as ``value``, valid from ``from_day`` to just before ``until_day``."""
     daily = by_sender(payments.withColumn("from_day", day_of(F.col("step"))), "from_day").agg(*volume_measures())
@@ -81,9 +98,5 @@ def _daily_bucket_sizes(spans: DataFrame) -> DataFrame:
     return (
         sizes.where(F.col("bucket_size") > 0)
         .withColumn("days", days)
-        .select(F.explode(F.filter("days", _holds_on)).alias("day_no"), "bucket", "bucket_size", "repeaters")
+        .select(F.explode(F.filter("days", holds_on)).alias("day_no"), "bucket", "bucket_size", "repeaters")
     )
-
-
-def _holds_on(day: Column) -> Column:
-    return (F.col("from_day") <= day) & F.coalesce(day < F.col("until_day"), F.lit(True))

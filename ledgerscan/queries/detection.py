@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerscan.jobs.alert_register import update_register
 from ledgerscan.jobs.alerting import run_alerts
 from ledgerscan.jobs.rule_check import run_rule_check
 from ledgerscan.operators import senders
@@ -9,7 +10,8 @@ from ledgerscan.operators.filters import WATCH_BAND
 from ledgerscan.queries import inputs
 from ledgerscan.queries.definitions import WITH_RULES, percentile_sql
 from ledgerscan.rules import BandStructuringRule, DormancyRule, RapidMovementRule, StructuringRule, VelocityRule
-from ledgerscan.rules.structuring import band_evidence
+from ledgerscan.rules.alerts import STRUCTURING
+from ledgerscan.rules.structuring import BAND_TRIALS, band_evidence, hourly_evidence
 from ledgerscan.rules.velocity import personal_spikes
 from ledgerscan.sources.alert_csv import read_alerts_csv
 from ledgerscan.sources.scratch import scratch_folder
@@ -142,6 +144,56 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
 
 
+def structuring_hourly_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the payments behind each hit of the structuring rule and of its two band prototypes."""
+    return hourly_evidence(inputs.payments(spark, data_dir), {STRUCTURING: StructuringRule(), **BAND_TRIALS})
+
+
+STRUCTURING_HOURLY_EVIDENCE_SQL = f"""{WITH_RULES},
+behind_hits AS (
+    SELECT 'STRUCTURING' AS trial, nameorig, window_id, step, amount
+    FROM small JOIN structuring USING (nameorig, window_id)
+    UNION ALL
+    SELECT trial, nameorig, floor(step / hours)::BIGINT, step, amount FROM monitored
+    JOIN (VALUES ('BAND_NARROW', 9000, 1), ('BAND_WIDE', 8000, 72)) s(trial, low, hours) ON amount BETWEEN low AND 10000
+    WHERE nameorig IS NOT NULL AND step IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY trial, nameorig, floor(step / hours)) >= 2
+)
+SELECT trial, nameorig, window_id, step, count(*) AS hour_count, sum(amount)::DECIMAL(28,2) AS hour_amount
+FROM behind_hits GROUP BY ALL
+"""
+
+
+def daily_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the ledger as of each day's end and return the register of when each rule flagged each account."""
+    return update_register(spark, inputs.path(data_dir, "payments"), scratch_folder(spark, "register").uri)
+
+
+DAILY_MONITORING_JOB_SQL = f"""{WITH_RULES},
+days AS (SELECT DISTINCT floor(step / 24)::BIGINT AS day_no FROM monitored WHERE step IS NOT NULL),
+known AS (FROM days JOIN monitored ON floor(step / 24) <= day_no WHERE nameorig IS NOT NULL),
+so_far AS (
+    SELECT day_no, nameorig, coalesce(sum(amount), 0) AS total, count(amount) AS payments, max(step) - min(step) AS gap,
+        first(amount ORDER BY step, txn_id) FILTER (amount IS NOT NULL) AS earliest
+    FROM known GROUP BY ALL
+),
+limits AS (SELECT day_no, {percentile_sql("total", "95")} FROM so_far GROUP BY day_no),
+daily AS (
+    SELECT day_no, nameorig AS account_id, 'STRUCTURING' AS rule, sum(amount) AS alert_amount
+    FROM known WHERE amount < 10000 GROUP BY day_no, nameorig, floor(step / 72)
+    HAVING count(*) >= 2 AND sum(amount) >= 10000 AND count(DISTINCT namedest) >= 2
+    UNION ALL SELECT day_no, nameorig, 'VELOCITY_SPIKE', total
+    FROM so_far JOIN limits USING (day_no) WHERE total >= cutoff AND payments >= 2
+    UNION ALL SELECT day_no, nameorig, 'DORMANT_ACTIVITY', earliest FROM so_far WHERE gap >= 30 AND earliest >= 50000
+    UNION ALL SELECT day_no, account_a, 'RAPID_MOVEMENT', amount_1 FROM days JOIN chains ON floor(step_2 / 24) <= day_no
+)
+SELECT account_id, rule, min(day_no) AS first_day, max(day_no) AS last_day, count(DISTINCT day_no) AS days_flagged,
+    count(*) FILTER (is_open) AS open_alerts, coalesce(sum(alert_amount) FILTER (is_open), 0) AS open_amount
+FROM (SELECT *, day_no = (SELECT max(day_no) FROM days) AS is_open FROM daily)
+WHERE account_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def rule_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and flagged accounts of each packaged rule and band prototype, after checking their output."""
     return run_rule_check(inputs.payments(spark, data_dir))
