@@ -11,15 +11,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscan.jobs import review
+from ledgerscan.jobs.alert_register import update_register
 from ledgerscan.jobs.alerting import run_alerts
 from ledgerscan.jobs.corrections import StoredLedger
 from ledgerscan.jobs.ingest import run_ingest
 from ledgerscan.jobs.ledger_profile import run_ledger_profile
 from ledgerscan.jobs.monitoring import MonitoringRun
+from ledgerscan.jobs.publishing import publish_dashboard
 from ledgerscan.jobs.rule_check import run_rule_check
 from ledgerscan.jobs.sender_profiles import SenderProfiles
 from ledgerscan.models.fraud import score_payments, train_fraud_model
 from ledgerscan.operators.explorer import ANY_LABEL, Selection
+from ledgerscan.operators.parsing import ALL_HEADERS, OPTIONAL_HEADERS
 from ledgerscan.queries.index import ready_made_queries
 from ledgerscan.rules import RuleSet
 from ledgerscan.schemas import ACCOUNT_SCHEMA, ALERT_SCHEMA, PAYMENT_SCHEMA, UPDATE_SCHEMA
@@ -31,7 +34,8 @@ from ledgerscan.streaming.ledger import IngestStream, LedgerUpdateStream
 from ledgerscan.streaming.rules import DormancyStream, RapidMovementStream, StructuringStream, VelocityStream
 from ledgerscan.streaming.sources import stream_extracts, stream_table
 
-_SHOWN_ROWS = 20
+# The terminal gets a preview. Commands with a longer result store it or take --output.
+_SHOWN_ROWS = 30
 
 # For each stream over Parquet input: its job, the schema of its input and the rule that configures it.
 _TABLE_STREAMS = {
@@ -60,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV extracts into the stored payment table."""
-    run_ingest(spark, args.source, args.table, args.quarantine, args.format)
+    run_ingest(spark, args.source, args.table, args.quarantine, args.format, args.columns)
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,19 +74,33 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, alert and summarize in one resumable run."""
-    _show(MonitoringRun(spark, args.source, args.folder, args.format, args.rules).run())
+    _show(MonitoringRun(spark, args.source, args.folder, args.format, args.rules, args.columns).run())
 
 
 def _overview(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the headline figures, alerts per rule and top accounts of an export."""
-    for table in review.overview(spark, args.export, args.format):
+    """Show the headline figures, alerts per rule, top accounts and velocity threshold of an export."""
+    for table in (*review.overview(spark, args.export, args.format), review.velocity_threshold(spark, args.export)):
         _show(table)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Filter an export by rule label, amount and account."""
-    selection = Selection(args.label, args.min_amount, args.max_amount, args.account)
-    _show(review.explore(spark, args.export, selection, args.format).alerts)
+    check_outputs(spark, [args.output] if args.output else [], inputs=[args.export])
+    alerts = review.explore(spark, args.export, _selection(args), args.format).alerts
+    if args.output:
+        review.write_drill_down(alerts, args.output)
+    else:
+        _show(alerts)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the alerts, and write their overview and whole drill-down for analysts."""
+    _show(publish_dashboard(spark, args.table, args.folder, _selection(args), args.rules))
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the days not yet covered to the register of flagged accounts."""
+    _show(update_register(spark, args.table, args.register, args.last_day, args.rules))
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,10 +115,12 @@ def _check_rules(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a feed of changes into the ledger kept in a folder and refresh its alerts."""
+    check_outputs(spark, [args.output] if args.output else [], inputs=[args.updates, args.start_from or args.updates])
     ledger = StoredLedger(spark, args.folder)
     if args.start_from:
         ledger.load(read_payments(spark, args.start_from))
-    _show(ledger.refresh_alerts(read_table(spark, args.updates, UPDATE_SCHEMA, "update feed"), args.rules))
+    changes = ledger.refresh_alerts(read_table(spark, args.updates, UPDATE_SCHEMA, "update feed"), args.rules)
+    _show(replace_table(changes, args.output) if args.output else changes)
 
 
 def _add_loads(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +144,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     if args.job == "ingest":
-        job = IngestStream(stream_extracts(spark, args.source, files_per_batch=args.files_per_batch), args.folder)
+        lines = stream_extracts(spark, args.source, files_per_batch=args.files_per_batch)
+        job = IngestStream(lines, args.folder, args.columns)
     else:
         job_class, schema, rule = _TABLE_STREAMS[args.job]
         rows = stream_table(spark, args.source, schema, args.files_per_batch)
@@ -143,6 +164,10 @@ def _show(table: DataFrame) -> None:
     table.show(_SHOWN_ROWS, truncate=100)
 
 
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(args.label, args.min_amount, args.max_amount, args.account)
+
+
 def _rule_set(text: str) -> RuleSet:
     try:
         return RuleSet.from_settings(json.loads(text, parse_float=Decimal))
@@ -174,15 +199,19 @@ def _parser() -> argparse.ArgumentParser:
     overview, explore = command("overview", _overview, "export"), command("explore", _explore, "export")
     for reads_alerts in (overview, explore):
         reads_alerts.add_argument("--format", choices=review.EXPORT_FORMATS, default="csv")
-    explore.add_argument("--label", default=ANY_LABEL)
-    explore.add_argument("--min-amount", type=float)
-    explore.add_argument("--max-amount", type=float)
-    explore.add_argument("--account", default="", help="a regular expression")
-
+    explore.add_argument("--output", help="write all matching alerts here as CSV, largest first")
+    for selects_alerts in (explore, command("publish", _publish, "table", "folder", rules=True)):
+        selects_alerts.add_argument("--label", default=ANY_LABEL)
+        selects_alerts.add_argument("--min-amount", type=float)
+        selects_alerts.add_argument("--max-amount", type=float)
+        selects_alerts.add_argument("--account", default="", help="a regular expression")
+
+    command("daily", _daily, "table", "register", rules=True).add_argument("--last-day", type=int)
     command("profile", _profile, "ledger", "reports", "table")
     command("check-rules", _check_rules, "table", rules=True)
     correct = command("correct", _correct, "updates", "folder", rules=True)
     correct.add_argument("--start-from", metavar="TABLE", help="load this payment table into the folder first")
+    correct.add_argument("--output", help="write all alert changes here as Parquet")
     command("add-loads", _add_loads, "profiles").add_argument("loads", nargs="+")
     train = command("train", _train, "table", "accounts", "model")
     train.add_argument("--last-training-step", type=int, required=True)
@@ -194,6 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    for loads in (ingest, monitor, stream):
+        loads.add_argument("--columns", nargs="*", default=OPTIONAL_HEADERS, help="further columns to store by name")
+    for loads in (ingest, monitor):
+        loads.add_argument("--all-columns", dest="columns", action="store_const", const=ALL_HEADERS, help="store all")
 
     query = command("query", _query)
     purposes = {name: inspect.getdoc(function) for name, function in sorted(ready_made_queries().items())}

@@ -4,8 +4,10 @@ import pytest
 
 from ledgerscan.cli import main
 from ledgerscan.queries import inputs
+from ledgerscan.queries.ingestion import ALERT_REFRESH_SQL
 from ledgerscan.sources.versioned import VersionedTable
 from tests.awkward_data import HEADER
+from tests.support import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,6 +19,34 @@ def test_from_extract_to_explorer(tmp_path, capsys):
     assert main(["alerts", table, export, "--rules", '{"rapid_movement": {"max_step_gap": 30}}']) == 0
     assert main(["explore", export, "--label", "Rapid Movement", "--min-amount", "100"]) == 0
     assert "Funds moved through intermediary B to C within 30 hours" in capsys.readouterr().out
+    assert main(["explore", export, "--output", str(tmp_path / "found")]) == 0
+    assert "A,Rapid Movement,100.00,2," in next(tmp_path.glob("found/*.csv")).read_text()
+    assert main(["overview", export]) == 0
+    assert "$99.75" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("options", "stored"),
+    [
+        (["--columns", "reason", "absent"], {"reason": "r", "absent": None}),
+        (["--all-columns"], {"Reason": "R", "a.`b` c": "x"}),
+    ],
+)
+def test_further_columns_are_stored_under_any_name(spark, tmp_path, options, stored):
+    extras = {"reason": "r", "a.`b` c": "x", "txn_id": "7", "Reason": "R"}
+    extract, table = tmp_path / "extract.csv", str(tmp_path / "table")
+    extract.write_text(f"{HEADER},{','.join(extras)}\n1,TRANSFER,100,A,0,B,0,{','.join(extras.values())}\n")
+    assert main(["ingest", str(extract), table, str(tmp_path / "quarantine"), *options]) == 0
+    row = spark.read.parquet(table).first().asDict()
+    assert stored.items() <= row.items()
+    assert row["other_fields"] == {name: value for name, value in extras.items() if name not in stored}
+
+
+def test_corrections_write_their_whole_report(spark, awkward_dir, tmp_path):
+    updates, payments = (inputs.path(awkward_dir, table) for table in ("payment_updates", "payments"))
+    report = str(tmp_path / "report")
+    assert main(["correct", updates, str(tmp_path / "ledger"), "--start-from", payments, "--output", report]) == 0
+    assert_matches_sql(spark.read.parquet(report), ALERT_REFRESH_SQL, awkward_dir)
 
 
 def test_a_stream_and_a_query_write_their_results(spark, awkward_dir, tmp_path):

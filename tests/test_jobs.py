@@ -1,20 +1,25 @@
 """What the batch jobs write, and how they behave when they are repeated or stopped."""
 
-from pathlib import Path
+import csv
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 
 from ledgerscan.jobs import monitoring
+from ledgerscan.jobs.alert_register import update_register
 from ledgerscan.jobs.alerting import run_alerts
 from ledgerscan.jobs.corrections import StoredLedger
 from ledgerscan.jobs.ledger_profile import run_ledger_profile
 from ledgerscan.jobs.monitoring import MonitoringRun
+from ledgerscan.jobs.publishing import publish_dashboard
 from ledgerscan.jobs.rule_check import RuleCheckError, run_rule_check
 from ledgerscan.jobs.sender_profiles import SenderProfiles
+from ledgerscan.operators.explorer import Selection
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.senders import sender_history
-from ledgerscan.queries import inputs
+from ledgerscan.queries import exploration, inputs
+from ledgerscan.queries.detection import DAILY_MONITORING_JOB_SQL
 from ledgerscan.queries.ingestion import LEDGER_UPSERT_SQL
 from ledgerscan.rules import RapidMovementRule, RuleSet, Screening
 from ledgerscan.schemas import PAYMENT_SCHEMA, UPDATE_SCHEMA, SchemaError
@@ -63,10 +68,21 @@ def test_monitoring_resumes_after_a_stop_and_notices_new_input(spark, tmp_path,
 
 def test_profile_job_writes_every_report_and_the_monitored_table(spark, awkward_dir, tmp_path):
     run_ledger_profile(spark, inputs.path(awkward_dir, "payments"), str(tmp_path / "reports"), str(tmp_path / "table"))
-    assert {Path(marker).parent.name for marker in tmp_path.glob("reports/*/_SUCCESS")} == {
-        *("columns", "payment_types", "amount_histogram", "below_limit_histogram", "hourly_volume"),
-        *("sender_hour_distribution", "velocity_summary", "velocity_histograms", "dormancy_histograms", "findings"),
+    reports = {
+        "columns": exploration.PROFILE_COLUMNS_SQL,
+        "payment_types": exploration.TYPE_FRAUD_COUNTS_SQL,
+        "amount_histogram": exploration.AMOUNT_HISTOGRAM_SQL,
+        "below_limit_histogram": exploration.BELOW_THRESHOLD_HISTOGRAM_SQL,
+        "hourly_volume": exploration.HOURLY_VOLUME_SQL,
+        "sender_hour_distribution": exploration.SENDER_HOUR_DISTRIBUTION_SQL,
+        "velocity_summary": exploration.SENDER_VELOCITY_SUMMARY_SQL,
+        "velocity_histograms": exploration.VELOCITY_HISTOGRAMS_SQL,
+        "dormancy_histograms": exploration.DORMANCY_HISTOGRAMS_SQL,
+        "findings": exploration.LEDGER_PROFILE_JOB_SQL,
     }
+    assert {marker.parent.name for marker in tmp_path.glob("reports/*/_SUCCESS")} == set(reports)
+    for name, sql in reports.items():
+        assert_matches_sql(spark.read.parquet(str(tmp_path / "reports" / name)), sql, awkward_dir)
     stored = spark.read.parquet(str(tmp_path / "table"))
     assert rows_of(stored) == rows_of(monitored(inputs.payments(spark, awkward_dir)))
 
@@ -120,3 +136,67 @@ def test_profiles_built_load_by_load_equal_one_pass(spark, awkward_dir, tmp_path
     assert profiles.add_loads(loads) == ["middle", "late"]
     assert not profiles.add_load("early", loads["early"])
     assert rows_of(profiles.history()) == rows_of(sender_history(payments))
+
+
+@pytest.mark.parametrize("name", vars(RuleSet()))
+def test_rule_check_catches_broken_evidence_of_each_rule(spark, name):
+    class Forgetful(type(getattr(RuleSet(), name))):
+        def evidence(self, *arguments):
+            return super().evidence(*arguments).limit(0)
+
+    payments = ledger(spark, *CHAIN, (1, 60_000, "S", "X"), (40, 6_000, "S", "X"), (41, 6_000, "S", "Y"))
+    with pytest.raises(RuleCheckError, match=name.upper()[:5]):
+        run_rule_check(payments, replace(RuleSet(), **{name: Forgetful()}))
+
+
+def test_a_reloaded_ledger_is_not_compared_with_the_alerts_of_the_old_one(spark, tmp_path):
+    stored = StoredLedger(spark, str(tmp_path))
+    stored.load(ledger(spark, *CHAIN))
+    stored.screen()
+    stored.load(ledger(spark, (1, 5, "X", "Y"), (2, 5, "Y", "Z")))
+    assert stored.refresh_alerts(frame(spark, [], UPDATE_SCHEMA)).isEmpty()
+    assert rows_of(stored.alerts.read(), "account_id") == [("X",)]
+
+
+def test_a_stop_after_each_write_of_a_refresh_still_yields_the_whole_report(spark, tmp_path, monkeypatch):
+    StoredLedger(spark, str(tmp_path)).load(ledger(spark, *CHAIN, (40, 5, "X", "B")))
+    updates = frame(spark, [correction(1, 2, (41, 95, "B", "C"))], UPDATE_SCHEMA)
+    publish, stops = VersionedTable._publish, ["alerts", "payments", "applied_updates", "alert_changes", "alerts"]
+
+    def publish_then_stop(table, *arguments):
+        publish(table, *arguments)
+        if table._root.uri.endswith(f"/{stops[0]}"):
+            raise ConnectionError(stops.pop(0))
+
+    monkeypatch.setattr(VersionedTable, "_publish", publish_then_stop)
+    while stops:
+        with pytest.raises(ConnectionError):
+            StoredLedger(spark, str(tmp_path)).refresh_alerts(updates)
+    changes = StoredLedger(spark, str(tmp_path)).refresh_alerts(updates)
+    assert rows_of(changes, "account_id", "status") == [("A", "withdrawn"), ("X", "raised")]
+
+
+def test_a_register_built_in_several_runs_equals_one_run(spark, awkward_dir, tmp_path, monkeypatch):
+    table, register = inputs.path(awkward_dir, "payments"), str(tmp_path / "register")
+    early = rows_of(update_register(spark, table, register, last_day=1))
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "_write", Mock(side_effect=ConnectionError))
+        with pytest.raises(ConnectionError):
+            update_register(spark, table, register)
+        assert early and rows_of(update_register(spark, table, register, last_day=1)) == early
+    assert_matches_sql(update_register(spark, table, register), DAILY_MONITORING_JOB_SQL, awkward_dir)
+
+
+def test_publishing_writes_the_whole_drill_down_and_leaves_nothing_of_an_earlier_run(spark, awkward_dir, tmp_path):
+    publish_dashboard(spark, inputs.path(awkward_dir, "payments"), str(tmp_path / "site"))
+    fan_in = [(1, amount, f"A{amount}", "B") for amount in range(1001, 1050)] + [(1, 1047.01, "Z", "B")]
+    table = write_parquet(tmp_path / "payments.parquet", payment_rows([*fan_in, (2, 5, "B", "C")]), PAYMENT_SCHEMA)
+    report = publish_dashboard(spark, table, str(tmp_path / "site"), Selection(account_pattern="^a"))
+    # The threshold lies halfway from 1,047.00 to 1,047.01 and is rounded to the even cent.
+    assert rows_of(report.where("section IN ('threshold', 'drill_down')")) == [
+        ("drill_down", "Rapid Movement", money(49), "49"),
+        ("threshold", "VELOCITY_SPIKE", money(1047), "$1,047.00"),
+    ]
+    files = sorted(tmp_path.glob("site/drill_down/*.csv"))
+    amounts = [row["alert_amount"] for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert amounts == [f"{amount}.00" for amount in range(1049, 1000, -1)]
