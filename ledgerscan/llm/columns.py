@@ -1,8 +1,10 @@
 """Column expressions that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscan.session import shuffle_partitions
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 LEAST_LONG = -(2**63)
@@ -39,6 +41,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def hash_range(spark: SparkSession, hashed: Column) -> Column:
+    """One of about as many ranges of hashes as there are shuffle partitions. Ranges keep the hashes' order."""
+    return F.shiftright(hashed, 64 - shuffle_partitions(spark).bit_length())
+
+
 def numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add an integer that stands for the unique ``key``. Sorting makes a retried task give the same numbers."""
     return rows.sortWithinPartitions(key).withColumn(name, F.monotonically_increasing_id())

@@ -85,7 +85,8 @@ class PositionalIndex:
 
     def _rank_terms(self, phrases: DataFrame) -> DataFrame:
         """``phrase_id, length, rank, offset, term``, rarest first, for the phrases whose words all occur."""
-        words = phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
+        each_word = F.posexplode("words").alias("offset", "term")
+        words = phrases.select("phrase_id", F.size("words").alias("length"), each_word)
         frequencies = _restrict(self.postings, words, "term").groupBy("term").agg(F.count("*").alias("frequency"))
         return (
             words.join(broadcast_if_few(materialize(frequencies, "term-frequencies")), "term")

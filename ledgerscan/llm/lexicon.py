@@ -12,7 +12,7 @@ from ledgerscan.llm.fuzzy_trie import FuzzyTrie
 
 # A quotation that closes on its own line, and the private-use characters that mark its ends as tokens.
 _QUOTATION = '["“„«]([^"“”„«»\\n]*)["“”»]'
-_OPEN, _CLOSE = "", ""
+_OPEN, _CLOSE = "\ue000", "\ue001"
 
 # Characters that part words, and characters that are dropped from a word's ends.
 _SEPARATORS = '.,;:?/|\\()[]{}<>="_-'

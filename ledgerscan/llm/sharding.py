@@ -14,11 +14,10 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscan.llm.columns import byte_count, document_key, packed_row, quotient, text_digest, unpack
-from ledgerscan.session import shuffle_partitions
+from ledgerscan.llm.columns import byte_count, document_key, hash_range, packed_row, quotient, text_digest, unpack
 from ledgerscan.sources.scratch import materialize, materialize_result
 from ledgerscan.sources.tables import replaceable
 
@@ -58,7 +57,7 @@ def assign_shards(
         F.struct((text_digest() if group is None else group).alias("value")).alias("group"),
         F.greatest(record_bytes() if size is None else size.cast("long"), F.lit(1)).alias("size"),
         F.xxhash64(document_key() if key is None else key).alias("order"),
-    ).withColumn("cell", _hash_range(spark, F.col("order")))
+    ).withColumn("cell", hash_range(spark, F.col("order")))
     cells = materialize_result(spark, lambda: _place_cells(rows, shards), "shard-places")
     within_cell = F.row_number().over(Window.partitionBy("group", "cell").orderBy("order")) - 1
     placed = rows.join(cells, ["group", "cell"]).withColumn("slot", F.col("offset") + within_cell)
@@ -138,14 +137,9 @@ def _with_offset(rows: DataFrame, within: str, weight: Column, then_by: tuple[st
     Each range of hashes is summed on its own, so no task gets all rows of a common value.
     """
     hashed = F.xxhash64("group")
-    rows = rows.withColumn("range", _hash_range(rows.sparkSession, hashed))
+    rows = rows.withColumn("range", hash_range(rows.sparkSession, hashed))
     totals = rows.groupBy(within, "range").agg(F.sum(weight).alias("total"))
     earlier_ranges = F.sum("total").over(Window.partitionBy(within).orderBy("range")) - F.col("total")
     in_range = F.sum(weight).over(Window.partitionBy(within, "range").orderBy(hashed, "group", *then_by)) - weight
     carried = rows.join(totals.select(within, "range", earlier_ranges.alias("offset")), [within, "range"])
     return carried.withColumn("offset", F.col("offset") + in_range).drop("range")
-
-
-def _hash_range(spark: SparkSession, hashed: Column) -> Column:
-    """About one range of hashes per shuffle partition. Ranges keep the hashes' order, so their number is moot."""
-    return F.shiftright(hashed, 64 - shuffle_partitions(spark).bit_length())

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType
 
 from ledgerscan.llm.ball_tree import BallTree
 from ledgerscan.sources.scratch import LoopState, materialize
@@ -103,7 +104,8 @@ class VectorIndex:
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    if dict(rows.select("vector").dtypes)["vector"] not in {f"array<{size}int>" for size in ("tiny", "small", "", "big")}:
+    vector_type = rows.schema["vector"].dataType
+    if not (isinstance(vector_type, ArrayType) and isinstance(vector_type.elementType, IntegralType)):
         raise TypeError("Vectors must be arrays of integers; quantise() makes them from floats")
     typed = rows.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
     return typed.where(F.col(id_column).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))

@@ -61,13 +61,11 @@ def test_the_template_marks_turns_and_masks_only_assistant_text(spark):
 def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     pieces = ["", "<", "|", "&", "amp;", "lt;", "#10;", "\n", "<|im_start|>", "<|im_end|>", "\\E$1", "\U0001f600"]
     texts = ["".join(choice) for choice in product(pieces, repeat=3)] + [None, "long " * 200_000]
-    rows = [(7, turn, "assistant" if turn % 2 else texts[turn // 2], texts[turn // 2]) for turn in range(2 * len(texts))]
+    rows = [(7, n, "assistant" if n % 2 else texts[n // 2], texts[n // 2]) for n in range(2 * len(texts))]
     said = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows)
     trained = "".join(text or "" for text in texts)
     digests = chat_digests(frame(spark, rows[::-1], TURNS))
-    assert rows_of(digests.drop("formatted_chars")) == [
-        (7, len(rows), sha256(said), len(trained), sha256(trained))
-    ]
+    assert rows_of(digests.drop("formatted_chars")) == [(7, len(rows), sha256(said), len(trained), sha256(trained))]
 
 
 def test_an_empty_log_gives_no_rows(spark):

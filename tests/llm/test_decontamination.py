@@ -64,7 +64,7 @@ def test_the_report_equals_brute_force_and_clean_rows_stay(spark):
     assert expected[:4] == [(1, 32, 30, [1, 10]), (2, 9, 0, []), (3, 10, 10, [1, 10]), (4, 12, 4, [2])]
     assert rows_of(found.matches().where("doc_id = 4")) == [(4, 2, 1, 3), (4, 2, 5, 7)]
     clean = found.clean_documents()
-    assert_same_rows(rows_of(clean, "doc_id", "text"), [row[:2] for row, result in zip(ROWS, expected) if not result[2]])
+    assert_same_rows(rows_of(clean, "doc_id", "text"), [row[:2] for row, hits in zip(ROWS, expected) if not hits[2]])
     assert_extras_kept(clean)
     assert_native(found.report())
 

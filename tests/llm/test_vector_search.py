@@ -1,7 +1,6 @@
 """Ball-tree search against scoring every pair."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerscan.llm import ball_tree
