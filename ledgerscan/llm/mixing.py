@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscan.llm.columns import WORD, document_key, packed_row, quotient, unpack, word_count
+from ledgerscan.llm.columns import WORD, document_key, hash_range, packed_row, quotient, unpack, word_count
 from ledgerscan.llm.hypergeometric import split_quotas
 from ledgerscan.plans.skew import broadcast_if_few
 from ledgerscan.session import shuffle_partitions
@@ -29,9 +29,6 @@ from ledgerscan.sources.scratch import materialize
 
 _PLACE_BITS = 62
 
-# The end of a source's last epoch is first located among 2^14 ranges of places, then within one of them.
-_RANGE_SHIFT = _PLACE_BITS - 14
-
 # A prime above every quota: multiplying by it permutes the block numbers modulo the quota.
 _STRIDE = 2**61 - 1
 
@@ -76,12 +73,12 @@ class Mix:
     def documents(self, labelled: bool = False) -> DataFrame:
         """A document's row for each time that it is taken; if ``labelled``, with ``epoch`` and ``shard`` added.
 
-        The rows of a shard lie together in one partition, in shuffled order.
+        Each shard is one partition, with its rows in shuffled order.
         """
         rows = self._docs.where(F.col("text").rlike(WORD))
         drawn = self._draw(rows.select(packed_row(), _source_key(), document_key().alias("key")))
         local_order = F.xxhash64("shard", "epoch", "key", F.lit(self._settings.seed))
-        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", local_order)
+        shuffled = drawn.repartitionById(self.shards, "shard").sortWithinPartitions(local_order)
         return unpack(shuffled, "epoch", "shard") if labelled else unpack(shuffled)
 
     def usage(self) -> DataFrame:
@@ -108,34 +105,22 @@ class Mix:
         return F.shiftrightunsigned(F.xxhash64(F.lit(self._settings.seed), epoch, "key"), 64 - _PLACE_BITS)
 
     def _last_epoch_ends(self, targets: DataFrame) -> DataFrame:
-        """``source_no, end``: the first place that an unfinished last epoch leaves out."""
+        """``source_no, end``: the first place that an unfinished last epoch leaves out.
+
+        It is located among ranges of places first, and only that range's documents are then put in order.
+        """
         unfinished = targets.where(F.col("rest") > 0).select("source_key", "source_no", "epochs", "rest")
         placed = (
             self._sized.where(F.col("size") > 0)
             .join(broadcast_if_few(unfinished), "source_key")
             .select("source_no", "rest", "size", self._place("epochs").alias("place"))
-            .withColumn("range", F.shiftright("place", _RANGE_SHIFT))
+            .withColumn("range", hash_range(targets.sparkSession, F.col("place") * 2))
         )
-        words, rest = F.col("words"), F.col("rest")
-
-        def words_before(order: str) -> Column:
-            return F.sum(words).over(Window.partitionBy("source_no").orderBy(order)) - words
-
-        decisive = (
-            placed.groupBy("source_no", "rest", "range")
-            .agg(F.sum("size").alias("words"))
-            .withColumn("before", words_before("range"))
-            .where((F.col("before") < rest) & (rest <= F.col("before") + words))
-            .select("source_no", "range", "before")
-        )
-        candidates = (
-            placed.join(broadcast_if_few(materialize(decisive, "mix-ranges")), ["source_no", "range"])
-            .groupBy("source_no", "rest", "range", "before", "place")
-            .agg(F.sum("size").alias("words"))
-            .withColumn("fits", F.col("before") + words_before("place") + words / 2 <= rest)
-        )
-        end = F.when(F.col("fits"), F.col("place") + 1).otherwise(F.shiftleft("range", _RANGE_SHIFT))
-        return candidates.groupBy("source_no").agg(F.max(end).alias("end"))
+        ranges = _where_rest_runs_out(placed.withColumn("before", F.lit(0)), "range")
+        ranges = broadcast_if_few(materialize(ranges.select("source_no", "range", "before"), "mix-ranges"))
+        last = _where_rest_runs_out(placed.join(ranges, ["source_no", "range"]), "place")
+        mostly_fits = F.col("before") + F.col("words") / 2 <= F.col("rest")
+        return last.select("source_no", (F.col("place") + mostly_fits.cast("long")).alias("end"))
 
     def _deal_blocks(self, sources: DataFrame) -> DataFrame:
         """``source_no, block, shard`` for every block of every quota."""
@@ -193,6 +178,17 @@ def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     )
 
 
+def _where_rest_runs_out(placed: DataFrame, order: str) -> DataFrame:
+    """For each source, the value of ``order`` at which its ``rest`` is used up, its ``words`` and those ``before``."""
+    words, before, rest = F.col("words"), F.col("before"), F.col("rest")
+    return (
+        placed.groupBy("source_no", "rest", "before", order)
+        .agg(F.sum("size").alias("words"))
+        .withColumn("before", before + F.sum(words).over(Window.partitionBy("source_no").orderBy(order)) - words)
+        .where((before < rest) & (rest <= before + words))
+    )
+
+
 def _with_quotas(targets: DataFrame, ends: DataFrame, settings: MixSettings) -> DataFrame:
     def rounded_up(dividend: Column, divisor: Column) -> Column:
         return quotient(dividend - 1 + divisor, divisor)
