@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one longer text, whatever the size of Spark's batches.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 512
 
@@ -55,6 +55,8 @@ def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callabl
     """A column function that applies ``compute`` slice by slice. Its first argument holds the texts."""
 
     def over_slices(*columns: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow would hold on to the memory that earlier tasks needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
 
     return F.arrow_udf(over_slices, return_type)

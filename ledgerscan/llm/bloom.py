@@ -5,8 +5,6 @@ is read back by probing levels 1, 2, ... until one is absent. The answer is neve
 many takes another false positive. All bits of one insertion lie in one 64-bit word, so a probe is one read.
 """
 
-from itertools import count
-
 import numpy as np
 
 from ledgerscan.llm.batches import scramble
@@ -30,13 +28,15 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def probe_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key; 0 if it is absent."""
     levels = np.zeros(len(keys), np.int64)
-    present = np.arange(len(keys))
-    for level in count(1):
-        places, masks = _bits(keys[present], level, len(words))
-        present = present[words[places] & masks == masks]
-        if not len(present):
-            return levels
-        levels[present] = level
+    present, probed = np.arange(len(keys)), 0
+    while len(present):
+        # Few keys reach the high levels, so these are probed several at a time.
+        steps = np.arange(probed + 1, max(1, 2 * probed) + 1)
+        places, masks = _bits(keys[present], steps[:, None], len(words))
+        unbroken = np.logical_and.accumulate(words[places] & masks == masks)
+        levels[present] += unbroken.sum(axis=0)
+        present, probed = present[unbroken[-1]], steps[-1]
+    return levels
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
@@ -44,9 +44,9 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0.0)
 
 
-def _bits(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _bits(keys: np.ndarray, level: int | np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashed = scramble(keys, level)
-    masks = np.zeros(len(keys), np.uint64)
+    masks = np.zeros_like(hashed)
     for bit in range(_BITS_SET):
         masks |= np.uint64(1) << (hashed >> 6 * bit & 63)
     return ((hashed >> 32) * size >> 32).astype(np.int64), masks

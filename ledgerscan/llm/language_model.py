@@ -29,7 +29,8 @@ from ledgerscan.sources.scratch import materialize
 # There is one shard for this many bytes of training text and each order of n-grams.
 SHARD_TEXT_BYTES = 16 << 20
 
-_COUNTED_SLICE_BYTES = 8 << 20
+# Counting takes larger slices than scoring, since more n-grams then repeat within one and less is shuffled.
+_COUNTED_SLICE_BYTES = 4 << 20
 
 # Added to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5

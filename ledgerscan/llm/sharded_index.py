@@ -69,7 +69,7 @@ class ShardedIndex:
     def _probe_in_place(self, docs: DataFrame, inputs: Sequence[str], reader: Reader, result_type: str) -> DataFrame:
         shards, look_up, width = self.shards, self.look_up, self.width
         stored = docs.sparkSession.sparkContext.broadcast(
-            {arrays["shard"]: arrays for arrays in self.table.toArrow().to_pylist()}
+            {row.shard: row.asDict() for row in self.table.toLocalIterator(prefetchPartitions=True)}
         )
 
         def probe(*columns: pa.Array) -> pa.Array:
