@@ -8,14 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one longer text, whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 20
 
+# Counting takes larger slices, since more words then repeat within one and less is shuffled.
+COUNTED_SLICE_BYTES = 4 << 20
+
 _ROW_OVERHEAD_BYTES = 512
 
+# A batch is held several times over on its way to Python, and Spark's own limit lets one of texts grow large.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -59,9 +65,33 @@ def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callabl
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, return_type)
 
 
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """All that ``compute`` yields for each slice of ``rows``, which have a ``text``."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], slice_bytes):
+                yield from compute(batch[part])
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(over_slices, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes of an Arrow batch, unless the session has chosen a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The words of several texts as one array of codes. Each text closes with an end token, the empty word."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.llm import bloom
-from ledgerscan.llm.batches import Tokens, run_starts, slices
+from ledgerscan.llm.batches import COUNTED_SLICE_BYTES, Tokens, map_slices, run_starts
 from ledgerscan.llm.columns import byte_count
 from ledgerscan.llm.sharded_index import ShardedIndex, shard_slices
 from ledgerscan.sources.scratch import materialize
@@ -29,9 +29,6 @@ from ledgerscan.sources.scratch import materialize
 # There is one shard for this many bytes of training text and each order of n-grams.
 SHARD_TEXT_BYTES = 16 << 20
 
-# Counting takes larger slices than scoring, since more n-grams then repeat within one and less is shuffled.
-_COUNTED_SLICE_BYTES = 4 << 20
-
 # Added to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5
 
@@ -53,9 +50,9 @@ class BloomLanguageModel:
             raise ValueError("The order must be at least 1")
         text_bytes = docs.agg(F.sum(byte_count("text"))).first()[0] or 1
         shards = math.ceil(text_bytes * order / SHARD_TEXT_BYTES)
-        partial_counts = docs.select("text").mapInArrow(
-            partial(_count_slices, order=order, shards=shards), "shard long, n long, keys binary, counts binary"
-        )
+        count = partial(_count_ngrams, order=order, shards=shards)
+        packed = "shard long, n long, keys binary, counts binary"
+        partial_counts = map_slices(docs.select("text"), count, packed, COUNTED_SLICE_BYTES)
         built = partial_counts.groupBy("shard").applyInArrow(
             _build_shard, "shard long, bits binary, words binary, word_counts binary, tokens long, types long"
         )
@@ -90,18 +87,16 @@ def _tokens(texts: pa.Array) -> Tokens:
     return Tokens.of(pc.ascii_lower(texts))
 
 
-def _count_slices(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"], _COUNTED_SLICE_BYTES):
-            for n, ngrams in enumerate(_tokens(batch["text"][rows]).ngram_keys(order), start=1):
-                keys, counts = np.unique(ngrams, return_counts=True)
-                counts = counts.astype(np.uint32)
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"shard": shard, "n": n, "keys": keys[part].tobytes(), "counts": counts[part].tobytes()}
-                        for shard, part in shard_slices(keys, shards)
-                    ]
-                )
+def _count_ngrams(rows: pa.RecordBatch, order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for n, ngrams in enumerate(_tokens(rows["text"]).ngram_keys(order), start=1):
+        keys, counts = np.unique(ngrams, return_counts=True)
+        counts = counts.astype(np.uint32)
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"shard": shard, "n": n, "keys": keys[part].tobytes(), "counts": counts[part].tobytes()}
+                for shard, part in shard_slices(keys, shards)
+            ]
+        )
 
 
 def _merge_counts(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.llm.batches import slices
+from ledgerscan.llm.batches import map_slices
 from ledgerscan.llm.columns import LEAST_LONG
 from ledgerscan.llm.perfect_hash import PerfectHash
 from ledgerscan.llm.sharded_index import ShardedIndex, shard_of
@@ -45,9 +45,8 @@ class LineIndex:
     @classmethod
     def build(cls, docs: DataFrame, min_length: int = 20) -> "LineIndex":
         """Count the lines of all documents."""
-        hashed = docs.select("text", "doc_id").mapInArrow(
-            partial(_hash_lines, min_length=min_length), "key long, fingerprint long, doc_id long"
-        )
+        hash_lines = partial(_hash_lines, min_length=min_length)
+        hashed = map_slices(docs.select("text", "doc_id"), hash_lines, "key long, fingerprint long, doc_id long")
         counted = hashed.groupBy("key", "fingerprint").agg(
             F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("owner")
         )
@@ -99,11 +98,9 @@ class _Lines:
         return cls(by_text, places, halves[:, 0], halves[:, 1], ids[rows])
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            lines = _Lines.of(batch["text"][rows], batch["doc_id"][rows], min_length)
-            yield pa.record_batch({"key": lines.keys, "fingerprint": lines.fingerprints, "doc_id": lines.doc_ids})
+def _hash_lines(rows: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
+    lines = _Lines.of(rows["text"], rows["doc_id"], min_length)
+    yield pa.record_batch({"key": lines.keys, "fingerprint": lines.fingerprints, "doc_id": lines.doc_ids})
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscan.llm.batches import run_starts, slices, text_function
+from ledgerscan.llm.batches import COUNTED_SLICE_BYTES, map_slices, run_starts, text_function
 from ledgerscan.llm.fuzzy_trie import MAX_EDITS, FuzzyTrie
 from ledgerscan.llm.lexicon import ContextRules, Lexicon, plain_words
 from ledgerscan.llm.training import MAX_EXAMPLES, Isotonic, labelled_examples
@@ -91,15 +91,13 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _word_counts(examples: DataFrame) -> DataFrame:
     """``word, toxic, clean``: the numbers of examples that hold each word."""
 
-    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                vocabulary, rows, codes = _distinct_words(batch["text"][part])
-                cells = 2 * codes + batch["label"][part].to_numpy()[rows]
-                clean, toxic = np.bincount(cells, minlength=2 * len(vocabulary)).reshape(-1, 2).T
-                yield pa.record_batch({"word": vocabulary, "toxic": toxic, "clean": clean})
+    def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vocabulary, rows, codes = _distinct_words(part["text"])
+        cells = 2 * codes + part["label"].to_numpy()[rows]
+        clean, toxic = np.bincount(cells, minlength=2 * len(vocabulary)).reshape(-1, 2).T
+        yield pa.record_batch({"word": vocabulary, "toxic": toxic, "clean": clean})
 
-    counted = examples.mapInArrow(count_slices, "word string, toxic long, clean long")
+    counted = map_slices(examples, count, "word string, toxic long, clean long", COUNTED_SLICE_BYTES)
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
