@@ -57,13 +57,16 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` slice by slice. Its first argument holds the texts."""
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         # Workers are reused, and Arrow would hold on to the memory that earlier tasks needed.
         pa.default_memory_pool().release_unused()
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
+        parts = slices(columns[0], slice_bytes)
+        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, return_type)

@@ -42,6 +42,9 @@ _MAX_ORDINARY_WORDS = 50_000
 _EDIT_DISCOUNT = 0.8
 _HALFWAY_EVIDENCE = 10.0
 
+# Automata run once for each distinct word of a slice, so large slices save most of that work.
+_SCORED_SLICE_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -52,7 +55,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the whole text is toxic."""
-        return text_function(self._score_texts, "double")(text)
+        return text_function(self._score_texts, "double", _SCORED_SLICE_BYTES)(text)
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.calibration(_raw_scores(self.lexicon, texts)))
@@ -70,7 +73,7 @@ def fit_toxicity_model(
         lexicon = _weigh_terms(_choose_terms(examples, words), words, ((toxic or 0) + 1) / (total + 2), context)
         if not toxic:
             return ToxicityModel(lexicon, Isotonic.constant(0.0))
-        raw = text_function(lambda texts: pa.array(_raw_scores(lexicon, texts)), "double")("text")
+        raw = text_function(lambda texts: pa.array(_raw_scores(lexicon, texts)), "double", _SCORED_SLICE_BYTES)("text")
         return ToxicityModel(lexicon, Isotonic.fit(examples.select("label", raw.alias("raw"))))
 
 
