@@ -144,7 +144,7 @@ def test_rings_are_not_swallowed_by_the_customers_of_a_small_agent(spark):
 def test_community_figures_agree_with_a_recount(spark, awkward_dir):
     payments = inputs.payments(spark, awkward_dir)
     links = rows_of(monitored(payments).where("nameorig <> namedest"), "nameorig", "namedest")
-    rows = account_communities(payments, levels=2).collect()
+    rows = account_communities(payments).collect()
     community_of, members = {row.account_id: row.community_id for row in rows}, defaultdict(list)
     for account, community in community_of.items():
         members[community].append(account)
