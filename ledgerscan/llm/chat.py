@@ -38,7 +38,10 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
 
 
 def reconstruct(events: DataFrame, part_turns: int = 1024) -> DataFrame:
-    """``conv_id, part, messages``: the final roles and texts of every ``part_turns`` turn numbers, in order."""
+    """``conv_id, part, parts, messages``: the final roles and texts of every ``part_turns`` turn numbers, in order.
+
+    ``parts`` is the number of rows that the conversation has.
+    """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(GREATEST_LONG))
     log = events.select(
         "conv_id",
@@ -50,13 +53,14 @@ def reconstruct(events: DataFrame, part_turns: int = 1024) -> DataFrame:
         or_empty("text").alias("text"),
     ).where(F.col("kind") > 0)
     history = F.array_sort(F.collect_list(F.struct("seq", "kind", "role", "text")))
-    turns = _without_abandoned(log).groupBy("conv_id", "part", "turn").agg(_fold(history).alias("messages"))
+    part = ["conv_id", "part", "parts"]
+    turns = _live_events(log).groupBy(*part, "turn").agg(_fold(history).alias("messages"))
     in_order = F.flatten(F.array_sort(F.collect_list(F.struct("turn", "messages")))["messages"])
-    return turns.groupBy("conv_id", "part").agg(in_order.alias("messages"))
+    return turns.groupBy(part).agg(in_order.alias("messages"))
 
 
 def render(conversations: DataFrame, trained_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
-    """``conv_id, part, text, loss_spans`` from the result of ``reconstruct``.
+    """``conv_id, part, parts, text, loss_spans`` from the result of ``reconstruct``.
 
     A span has the ``start`` (from 0) and ``length``, in code points, of one trained role's text.
     """
@@ -74,9 +78,10 @@ def render(conversations: DataFrame, trained_roles: tuple[str, ...] = ("assistan
 
     nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
     marked = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
-    return conversations.select("conv_id", "part", F.transform("messages", lay_out).alias("turns")).select(
+    return conversations.withColumn("turns", F.transform("messages", lay_out)).select(
         "conv_id",
         "part",
+        "parts",
         F.array_join(marked, "").alias("text"),
         F.aggregate("turns", nothing, mask, lambda state: state["spans"]).alias("loss_spans"),
     )
@@ -112,23 +117,26 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _without_abandoned(log: DataFrame) -> DataFrame:
-    """Drop the events that precede the regeneration of an earlier turn.
+def _live_events(log: DataFrame) -> DataFrame:
+    """The events that no regeneration of an earlier turn has abandoned, with their conversation's ``parts``.
 
-    A part learns of the regenerations in earlier parts from one extra row, which has no turn and sorts first.
+    A part learns of the other parts and their regenerations from one extra row, which has no turn and sorts first.
     """
     regenerated = F.when(F.col("kind") == _REGENERATE, F.col("seq"))
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    conversation = Window.partitionBy("conv_id")
+    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         log.groupBy("conv_id", "part")
         .agg(F.max(regenerated).alias("seq"))
         .withColumns({"seq": F.max("seq").over(earlier_parts), "kind": F.lit(_REGENERATE)})
-        .where(F.col("seq").isNotNull())
+        .withColumn("parts", F.count("*").over(conversation))
+        .where(F.col("parts") > 1)
     )
-    by_turn = Window.partitionBy("conv_id", "part").orderBy("turn", "seq")
     # Within a turn only events that are no later precede a row, so only an earlier turn can abandon it.
-    latest = F.max(regenerated).over(by_turn.rowsBetween(Window.unboundedPreceding, -1))
-    marked = log.unionByName(carried, allowMissingColumns=True).withColumn("latest", latest)
+    preceding = Window.partitionBy("conv_id", "part").orderBy("turn", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    marked = log.unionByName(carried, allowMissingColumns=True).withColumns(
+        {"latest": F.max(regenerated).over(preceding), "parts": F.coalesce(F.max("parts").over(preceding), F.lit(1))}
+    )
     return marked.where(F.col("turn").isNotNull() & (F.col("latest").isNull() | (F.col("seq") >= F.col("latest"))))
 
 

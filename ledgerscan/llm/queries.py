@@ -75,30 +75,27 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations (``conv_id, turn, role, text``), read them back and digest their turns and loss text.
 
     Comparing the digests with the source shows that formatting lost nothing. A digest needs its text in one
-    piece, so this step, unlike the formatting, brings the parts of a long conversation together.
+    piece, so the parts of a long conversation, and only those, are shuffled once more and joined.
     """
+    is_split = F.col("parts") > 1
 
-    def whole(field: str) -> Column:
-        return F.array_join(F.col("parts")[field], "")
+    def digest(text: str) -> Column:
+        pieces = F.array_sort(F.collect_list(F.when(is_split, F.struct("part", text))))[text]
+        return F.coalesce(F.max(F.when(~is_split, F.sha2(text, 256))), F.sha2(F.array_join(pieces, ""), 256))
 
-    rendered = chat.render(chat.reconstruct(chat.events_from_turns(turns)))
-    read_back = rendered.withColumn("messages", chat.read_messages(F.col("text")))
     lines = F.transform("messages", lambda message: F.concat_ws("\n", message["role"], message["text"], F.lit("")))
-    part = F.struct(
-        "part", F.array_join(lines, "").alias("turns"), chat.loss_text(F.col("text"), F.col("loss_spans")).alias("loss")
-    )
-    gathered = read_back.groupBy("conv_id").agg(
-        F.sum(F.size("messages")).alias("n_turns"),
-        F.array_sort(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    return gathered.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(whole("turns"), 256).alias("turns_sha256"),
-        F.length(whole("loss")).cast("long").alias("loss_chars"),
-        F.sha2(whole("loss"), 256).alias("loss_sha256"),
-        "formatted_chars",
+    return (
+        chat.render(chat.reconstruct(chat.events_from_turns(turns)))
+        .withColumn("messages", chat.read_messages(F.col("text")))
+        .withColumns({"said": F.array_join(lines, ""), "loss": chat.loss_text(F.col("text"), F.col("loss_spans"))})
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("messages")).alias("n_turns"),
+            digest("said").alias("turns_sha256"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            digest("loss").alias("loss_sha256"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+        )
     )
 
 

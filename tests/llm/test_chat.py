@@ -41,7 +41,7 @@ EVENTS = [
 def test_deltas_edits_and_regenerations_fold_into_final_messages(spark, part_turns):
     log = frame(spark, EVENTS[::-1], LOG).withColumns({"part": F.lit("x"), "messages": F.lit("x")})
     found = {}
-    for conv_id, _, messages in chat.reconstruct(log, part_turns).orderBy("part").collect():
+    for conv_id, _, _, messages in chat.reconstruct(log, part_turns).orderBy("part").collect():
         found.setdefault(conv_id, []).extend(map(tuple, messages))
     assert found == {
         1: [("user", "Hello"), ("assistant", "Good day"), ("user", "Thanks")],
