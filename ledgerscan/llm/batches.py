@@ -1,5 +1,6 @@
 """Working on Arrow batches of texts inside tasks: slicing, splitting into words and hashing."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -50,6 +51,24 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def pack_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for the rows of ``values`` between each two neighbouring ``offsets``."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * row_bytes), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def unpack_runs(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all binary values as one array, which shares their memory, and the offsets of the values."""
+    if not len(packed):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[packed.offset : packed.offset + len(packed) + 1]
+    values = np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut the rows into consecutive slices of about ``slice_bytes``. No text is split."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES

@@ -2,7 +2,7 @@
 
 Training counts every n-gram of every text. Tasks count their own slices first and send packed arrays to the
 shard that owns the hashes, so a frequent n-gram costs one entry per slice. Shards grow in number with the
-corpus, never in size, and each builds its own part of the filter.
+corpus, never in size. Each adds up its entries as they stream in and builds its own part of the filter.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. A null or
 blank text is just the end token. Repeated rows each count and are each scored; ids play no part. A model
@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscan.llm import bloom
-from ledgerscan.llm.batches import COUNTED_SLICE_BYTES, Tokens, map_slices, run_starts
+from ledgerscan.llm.batches import COUNTED_SLICE_BYTES, Tokens, map_slices, pack_runs, run_starts, unpack_runs
 from ledgerscan.llm.columns import byte_count
-from ledgerscan.llm.sharded_index import ShardedIndex, shard_slices
+from ledgerscan.llm.sharded_index import ShardedIndex, shard_runs
 from ledgerscan.sources.scratch import materialize
 
 # There is one shard for this many bytes of training text and each order of n-grams.
 SHARD_TEXT_BYTES = 16 << 20
 
+# A shard lets this many entries wait, or as many as it has distinct keys, before it adds them up.
+WAITING_ENTRIES = 1 << 19
+
 # Added to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5
 
@@ -90,35 +93,50 @@ def _tokens(texts: pa.Array) -> Tokens:
 def _count_ngrams(rows: pa.RecordBatch, order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for n, ngrams in enumerate(_tokens(rows["text"]).ngram_keys(order), start=1):
         keys, counts = np.unique(ngrams, return_counts=True)
-        counts = counts.astype(np.uint32)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "n": n, "keys": keys[part].tobytes(), "counts": counts[part].tobytes()}
-                for shard, part in shard_slices(keys, shards)
-            ]
-        )
-
-
-def _merge_counts(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(parts["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)
-    by_key = np.argsort(keys)
-    keys = keys[by_key]
-    firsts = run_starts(keys)
-    return keys[firsts], np.add.reduceat(counts[by_key], firsts, dtype=np.int64)
-
-
-def _build_shard(parts: pa.Table) -> pa.Table:
-    words, word_counts = _merge_counts(parts.filter(pc.equal(parts["n"], 1)))
+        owners, offsets = shard_runs(keys, shards)
+        packed = {"keys": pack_runs(keys, offsets), "counts": pack_runs(counts.astype(np.uint32), offsets)}
+        yield pa.record_batch({"shard": owners, "n": np.full(len(owners), n), **packed})
+
+
+class _Tally:
+    """Counts by key, in memory that follows the distinct keys and not how often they are added."""
+
+    def __init__(self) -> None:
+        self._keys, self._counts, self._waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+
+    def add(self, parts: pa.RecordBatch) -> None:
+        """Take in rows of packed ``keys`` and ``counts``."""
+        self._keys.append(unpack_runs(parts["keys"], np.uint64)[0])
+        self._counts.append(unpack_runs(parts["counts"], np.uint32)[0])
+        self._waiting += len(self._keys[-1])
+        if self._waiting > max(WAITING_ENTRIES, len(self._keys[0])):
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """Add up the waiting entries, and return the sorted distinct keys with their counts."""
+        keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
+        by_key = np.argsort(keys)
+        keys = keys[by_key]
+        firsts = run_starts(keys)
+        self._keys, self._counts, self._waiting = [keys[firsts]], [np.add.reduceat(counts[by_key], firsts)], 0
+        return self._keys[0], self._counts[0]
+
+
+def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unigrams, ngrams = _Tally(), _Tally()
+    for parts in batches:
+        unigrams.add(parts.filter(pc.equal(parts["n"], 1)))
+        ngrams.add(parts)
+    words, word_counts = unigrams.merge()
     shard = {
-        "shard": parts["shard"][0].as_py(),
-        "bits": bloom.build_filter(*_merge_counts(parts)).tobytes(),
+        "shard": key[0].as_py(),
+        "bits": bloom.build_filter(*ngrams.merge()).tobytes(),
         "words": words.tobytes(),
-        "word_counts": word_counts.tobytes(),
+        "word_counts": word_counts.astype(np.min_scalar_type(word_counts.max(initial=0))).tobytes(),
         "tokens": int(word_counts.sum()),
         "types": len(words),
     }
-    return pa.Table.from_pylist([shard])
+    yield pa.RecordBatch.from_pylist([shard])
 
 
 def _probe_filter(arrays: Mapping[str, bytes], keys: np.ndarray) -> np.ndarray:
@@ -126,9 +144,11 @@ def _probe_filter(arrays: Mapping[str, bytes], keys: np.ndarray) -> np.ndarray:
 
 
 def _find_word_counts(arrays: Mapping[str, bytes], keys: np.ndarray) -> np.ndarray:
-    words, counts = np.frombuffer(arrays["words"], np.uint64), np.frombuffer(arrays["word_counts"], np.int64)
+    words = np.frombuffer(arrays["words"], np.uint64)
     if not len(words):
         return np.zeros((len(keys), 1), np.int64)
+    # A shard's counts have the narrowest unsigned type that holds them.
+    counts = np.frombuffer(arrays["word_counts"], f"u{len(arrays['word_counts']) // len(words)}")
     places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
     return np.where(words[places] == keys, counts[places], 0)[:, None]
 

@@ -6,7 +6,7 @@ send their distinct keys to the shards, packed, and get the answers back. Both w
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscan.llm.batches import run_starts, text_function
+from ledgerscan.llm.batches import pack_runs, run_starts, slices, text_function, unpack_runs
 from ledgerscan.llm.columns import byte_count, document_key, packed_row, unpack
 
 # The largest index that is broadcast.
@@ -36,11 +36,11 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(key, 32) * shards, 32)
 
 
-def shard_slices(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that has some of the sorted unsigned keys, with their place in the array."""
+def shard_runs(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that have some of the sorted unsigned keys, and the offsets between which their keys lie."""
     owners = (sorted_keys >> 32) * shards >> 32
-    firsts = run_starts(owners).tolist()
-    return zip(owners[firsts].tolist(), map(slice, firsts, [*firsts[1:], len(owners)]))
+    firsts = run_starts(owners)
+    return owners[firsts].astype(np.int64), np.append(firsts, len(owners))
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,10 @@ class ShardedIndex:
             keys, finish = reader(*columns)
             distinct, inverse = np.unique(keys, return_inverse=True)
             answers = np.zeros((len(distinct), width), np.int64)
-            for shard, part in shard_slices(distinct, shards):
+            owners, offsets = shard_runs(distinct, shards)
+            for shard, start, stop in zip(owners.tolist(), offsets, offsets[1:]):
                 if shard in stored.value:
-                    answers[part] = look_up(stored.value[shard], distinct[part])
+                    answers[start:stop] = look_up(stored.value[shard], distinct[start:stop])
             return finish(answers[inverse])
 
         return docs.select(packed_row(), text_function(probe, result_type)(*inputs).alias("result"))
@@ -94,28 +95,28 @@ class ShardedIndex:
 
         def ask(block: pa.Table) -> pa.Table:
             keys = np.sort(read(block)[0])
-            distinct, number = keys[run_starts(keys)], block["block"][0].as_py()
-            questions = [
-                {"block": number, "shard": shard, "payload": distinct[part].tobytes()}
-                for shard, part in shard_slices(distinct, shards)
-            ]
-            return pa.Table.from_pylist(questions, message)
+            distinct = keys[run_starts(keys)]
+            owners, offsets = shard_runs(distinct, shards)
+            sender = np.full(len(owners), block["block"][0].as_py())
+            return pa.table([sender, owners, pack_runs(distinct, offsets)], schema=message)
 
         def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
             if not stored.num_rows:
                 return message.empty_table()
             (arrays,) = stored.to_pylist()
-            asked = (np.frombuffer(payload.as_py(), np.uint64) for payload in questions["payload"])
-            answers = [look_up(arrays, keys).astype(np.int64).tobytes() for keys in asked]
-            return pa.table([questions["block"], questions["shard"], answers], schema=message)
+            payloads = questions["payload"].combine_chunks()
+            asked = (unpack_runs(payloads[part], np.uint64) for part in slices(payloads))
+            answers = [pack_runs(look_up(arrays, keys).astype(np.int64), offsets) for keys, offsets in asked]
+            return pa.table([questions["block"], questions["shard"], pa.chunked_array(answers)], schema=message)
 
         def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
             keys, finish = read(block)
             distinct, inverse = np.unique(keys, return_inverse=True)
-            parts = dict(shard_slices(distinct, shards))
+            owners, offsets = shard_runs(distinct, shards)
+            answered = np.repeat(np.isin(owners, replies["shard"].to_numpy()), np.diff(offsets))
+            values, _ = unpack_runs(replies.sort_by("shard")["payload"].combine_chunks(), np.int64)
             answers = np.zeros((len(distinct), width), np.int64)
-            for reply in replies.to_pylist():
-                answers[parts[reply["shard"]]] = np.frombuffer(reply["payload"], np.int64).reshape(-1, width)
+            answers[answered] = values.reshape(-1, width)
             return pa.table({"row": block["row"], "result": finish(answers[inverse])})
 
         volume = docs.agg(F.sum(byte_count("text") + 64)).first()[0] or 1

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerscan.llm import bloom, language_model, sharded_index
+from ledgerscan.llm.batches import pack_runs, unpack_runs
 from ledgerscan.llm.language_model import BloomLanguageModel
 from tests.llm.corpus import ODD_ROWS, ascii_lower, assert_extras_kept, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of
@@ -40,6 +41,23 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     assert bloom.expected_counts(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
 
 
+def test_packed_runs_unpack_whole_and_in_slices():
+    values, offsets = np.arange(12).reshape(6, 2), np.array([0, 1, 1, 4, 6])
+    packed = pack_runs(values, offsets)
+    assert [part.tolist() for part in unpack_runs(packed, np.int64)] == [list(range(12)), [0, 2, 2, 8, 12]]
+    assert [part.tolist() for part in unpack_runs(packed[1:3], np.int64)] == [list(range(2, 8)), [0, 0, 6]]
+    assert [part.tolist() for part in unpack_runs(packed[:0], np.int64)] == [[], [0]]
+
+
+def test_adding_up_as_entries_arrive_builds_the_same_shards(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 200_000)
+    monkeypatch.setattr(language_model, "WAITING_ENTRIES", 0)
+    row_by_row = spark.newSession()
+    row_by_row.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    streamed = BloomLanguageModel.train(documents(row_by_row, TRAINING).repartition(5), order=3)
+    assert sorted(streamed.table.collect()) == sorted(model.table.collect())
+
+
 def test_the_baseline_equals_exact_counting(spark, model):
     counts = Counter(token for row in TRAINING for token in tokens_of(row[1]))
     mass = counts.total() + 0.5 * (len(counts) + 1)
