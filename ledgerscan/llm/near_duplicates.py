@@ -8,10 +8,14 @@ is what links connect. No bucket is capped and no pairs are listed:
    neighbourhood. A text travels once per neighbourhood, which is mostly once, and not once per band or partner.
 3. A neighbourhood is cut into chunks of bounded size. A task connects one chunk and the pivot, skipping pairs
    that are connected already, and returns a spanning forest.
-4. Only nodes that this left apart from the pivot meet the neighbourhood's other chunks, tile by tile.
+4. Only nodes that this left apart from the pivot, the strays, meet the neighbourhood's other chunks, tile by tile.
+5. Where strays abound, as among different texts with the same boilerplate, tiles would be quadratic. These
+   neighbourhoods are formed anew from their rarest shingles (``prefix_filter``), which loses no link, and go
+   through steps 3 and 4 again.
 
-So a family of close copies costs linear work however large it is. Work is quadratic only among texts that
-share bands without being copies, and it is then spread over tiles.
+So a family of close copies costs linear work however large it is, and so does a passage that many texts share.
+Work is quadratic only among texts that share even their rarest shingles widely without being copies, and it is
+then spread over tiles.
 
 A null text is empty, and all texts without words are one class. Each input row gets a result, also repeated
 rows and rows with a null or repeated id. A class is named by its least id, which is null only if all its ids
@@ -29,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerscan.llm.batches import ranges, text_function
 from ledgerscan.llm.columns import byte_count, numbered, packed_row, text_digest, unpack
+from ledgerscan.llm.prefix_filter import deciding_shingles
 from ledgerscan.llm.prob_minhash import Shingles, band_keys
 from ledgerscan.plans.components import connected_components
 from ledgerscan.plans.skew import broadcast_if_few
@@ -38,6 +43,9 @@ from ledgerscan.sources.scratch import materialize, materialize_result
 CHUNK_BYTES = 4 << 20
 _NODE_BYTES = 8 << 10
 
+# Tiles copy a neighbourhood once per chunk of its strays. Beyond this many, regrouping it is cheaper.
+TILED_STRAY_CHUNKS = 8
+
 # A similarity that is exactly the threshold may be computed this much too low.
 _ROUNDING = 1e-9
 
@@ -111,11 +119,13 @@ class NearDuplicates:
         """``node, root``: edges that connect the same nodes as all links do."""
         banded = _one_per(self._sketches.select("digest", "bands"), "digest").join(nodes, "digest")
         banded = materialize(banded.select("node", "digest", "bytes", "bands"), "banded-nodes")
-        members = materialize_result(nodes.sparkSession, lambda: _neighbourhoods(banded), "neighbourhoods")
+        load = (F.col("bytes") + _NODE_BYTES).alias("load")
+        entries = banded.select("node", load, F.explode("bands").alias("bucket"))
+        members = materialize_result(nodes.sparkSession, lambda: _neighbourhoods(entries), "neighbourhoods")
         wanted = _stored(banded.select("node", "digest").join(members, "node", "left_semi"), "wanted-texts")
         texts = self._docs.select(text_digest().alias("digest"), "text").join(wanted, "digest").drop("digest")
         texts = materialize(_one_per(texts, "node").join(banded.select("node", "bands"), "node"), "candidate-texts")
-        return _verify(members, texts, self._similarity)
+        return _verify(members, texts, self._similarity, may_regroup=True)
 
 
 def _stored(rows: DataFrame, label: str) -> DataFrame:
@@ -135,17 +145,27 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, similarity.bands, dtype=np.int32), keys.ravel())
 
 
-def _neighbourhoods(banded: DataFrame) -> DataFrame:
-    """``pivot, node, load``: any two nodes that share a bucket also share a pivot, which is its own member."""
-    entries = banded.select("node", (F.col("bytes") + _NODE_BYTES).alias("load"), F.explode("bands").alias("bucket"))
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """``pivot, node, load`` from ``node, load, bucket``.
+
+    Any two nodes that share a bucket also share a pivot, which is its own member.
+    """
     crowded = entries.groupBy("bucket").agg((F.count("*") - 1).alias("mates")).where(F.col("mates") > 0)
     entries = materialize(entries.join(_stored(crowded, "buckets"), "bucket"), "bucket-entries")
-    # A node has one entry per band, so this window is small.
+    # A node has one entry per band or shingle, so this window is no larger than one text.
     central = entries.withColumn("centrality", F.sum("mates").over(Window.partitionBy("node")))
     pivots = central.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
     return entries.join(_stored(pivots, "pivots"), "bucket").select("pivot", "node", "load").distinct()
 
 
+def _regrouped(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New neighbourhoods in which any two similar ``members`` meet. Those that can't have a link are in none."""
+    nodes = _stored(members.select("node", "load").distinct(), "regrouped-nodes")
+    own_texts = texts.join(nodes, "node", "left_semi")
+    shingles = deciding_shingles(own_texts, similarity.shingle_words, similarity.threshold - _ROUNDING)
+    return _neighbourhoods(shingles.withColumnRenamed("shingle", "bucket").join(nodes, "node"))
+
+
 def _chunks(load: Column) -> Column:
     return F.ceil(F.sum(load) / CHUNK_BYTES)
 
@@ -158,7 +178,9 @@ def _every(chunks: str) -> Column:
     return F.sequence(F.lit(0), F.col(chunks) - 1)
 
 
-def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity, may_regroup: bool) -> DataFrame:
+    """``node, root``: edges that connect all that the links inside the neighbourhoods connect."""
+
     def connect(tiles: DataFrame) -> DataFrame:
         return (
             tiles.select("pivot", "tile", "node", "load", "root", "asks", "answers")
@@ -167,29 +189,49 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             .applyInArrow(lambda tile: _connect_tile(tile, similarity), "pivot long, node long, load long, root long")
         )
 
-    is_pivot, yes, no = F.col("node") == F.col("pivot"), F.lit(True), F.lit(False)
+    def edges(forest: DataFrame) -> DataFrame:
+        return forest.where(F.col("node") != F.col("root")).select("node", "root")
+
     sizes = members.groupBy("pivot").agg(_chunks(F.col("load")).alias("chunks"))
     large = _stored(sizes.where(F.col("chunks") > 1), "large-neighbourhoods")
-    chunked = (
-        members.join(large, "pivot", "left")
-        .fillna({"chunks": 1})
-        .withColumn("tile", F.explode(F.when(is_pivot, _every("chunks")).otherwise(F.array(_own("chunks")))))
-        .withColumns({"root": F.col("node"), "asks": yes, "answers": yes})
-    )
-    forest = materialize(connect(chunked), "chunk-forests")
+    forest = materialize(connect(_chunk_tiles(members.join(large, "pivot", "left"))), "chunk-forests")
+    links = edges(forest)
 
-    is_stray = F.col("root") != F.col("pivot")
-    strays = forest.where(is_stray).join(large, "pivot").groupBy("pivot", "chunks")
+    strays = forest.where(_is_stray()).join(large, "pivot").groupBy("pivot", "chunks")
     unsettled = materialize(strays.agg(_chunks(F.col("load")).alias("stray_chunks")), "unsettled-neighbourhoods")
-    if not unsettled.isEmpty():
-        rest = forest.where(~is_pivot).join(broadcast_if_few(unsettled), "pivot")
-        asking = rest.where(is_stray).withColumns({"across": _own("stray_chunks"), "asks": yes, "answers": no})
-        asking = asking.withColumn("down", F.explode(F.array_remove(_every("chunks"), _own("chunks"))))
-        answering = rest.withColumns({"down": _own("chunks"), "asks": no, "answers": yes})
-        answering = answering.withColumn("across", F.explode(_every("stray_chunks")))
-        tiles = asking.unionByName(answering).withColumn("tile", F.col("across") * F.col("chunks") + F.col("down"))
-        forest = forest.unionByName(connect(tiles))
-    return forest.where(F.col("node") != F.col("root")).select("node", "root")
+    is_diverse = F.lit(may_regroup) & (F.col("stray_chunks") > TILED_STRAY_CHUNKS)
+    tiled, diverse = unsettled.where(~is_diverse), unsettled.where(is_diverse)
+    if not tiled.isEmpty():
+        links = links.union(edges(connect(_stray_tiles(forest.join(broadcast_if_few(tiled), "pivot")))))
+    if not diverse.isEmpty():
+        regroup = partial(_regrouped, members.join(broadcast_if_few(diverse), "pivot"), texts, similarity)
+        regrouped = materialize_result(members.sparkSession, regroup, "regrouped-neighbourhoods")
+        links = links.union(_verify(regrouped, texts, similarity, may_regroup=False))
+    return links
+
+
+def _is_stray() -> Column:
+    return F.col("root") != F.col("pivot")
+
+
+def _chunk_tiles(members: DataFrame) -> DataFrame:
+    """One tile for each chunk, with the pivot in all of them."""
+    tiles = F.when(F.col("node") == F.col("pivot"), _every("chunks")).otherwise(F.array(_own("chunks")))
+    return (
+        members.fillna({"chunks": 1})
+        .withColumn("tile", F.explode(tiles))
+        .withColumns({"root": F.col("node"), "asks": F.lit(True), "answers": F.lit(True)})
+    )
+
+
+def _stray_tiles(forest: DataFrame) -> DataFrame:
+    """One tile for each chunk of strays, which ask, and each chunk of members, which answer."""
+    rest, yes, no = forest.where(F.col("node") != F.col("pivot")), F.lit(True), F.lit(False)
+    asking = rest.where(_is_stray()).withColumns({"across": _own("stray_chunks"), "asks": yes, "answers": no})
+    asking = asking.withColumn("down", F.explode(F.array_remove(_every("chunks"), _own("chunks"))))
+    answering = rest.withColumns({"down": _own("chunks"), "asks": no, "answers": yes})
+    answering = answering.withColumn("across", F.explode(_every("stray_chunks")))
+    return asking.unionByName(answering).withColumn("tile", F.col("across") * F.col("chunks") + F.col("down"))
 
 
 def _connect_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

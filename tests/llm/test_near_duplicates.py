@@ -10,9 +10,10 @@ import pytest
 
 from ledgerscan.llm import near_duplicates
 from ledgerscan.llm.near_duplicates import NearDuplicates
+from ledgerscan.llm.prefix_filter import deciding_shingles
 from ledgerscan.llm.prob_minhash import Shingles
 from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose, words_of
-from tests.support import assert_same_rows, large_input_plans, rows_of
+from tests.support import assert_same_rows, frame, large_input_plans, rows_of
 
 
 def weighted_shingles(text):
@@ -46,6 +47,7 @@ def brute_force(rows):
         yield doc_id, min(set(ids) - {None}, default=None), len(ids)
 
 
+NODES = "node long, text string"
 CHAIN = prose(2, 400).split()
 ROWS = [
     *((n, edited(prose(1, 150), n, n % 6)) for n in range(60)),
@@ -91,12 +93,34 @@ def test_classes_equal_brute_force_and_one_row_of_each_stays(spark, expected):
     assert_extras_kept(kept)
 
 
-def test_chunks_and_tiles_lose_no_link(spark, expected, monkeypatch):
+@pytest.mark.parametrize("tiled_stray_chunks", [1000, 2], ids=["only tiles", "tiles and regrouping"])
+def test_split_neighbourhoods_lose_no_link(spark, expected, monkeypatch, tiled_stray_chunks):
     monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 40_000)
+    monkeypatch.setattr(near_duplicates, "TILED_STRAY_CHUNKS", tiled_stray_chunks)
     with large_input_plans(spark):
         assert_same_rows(NearDuplicates(documents(spark, ROWS)).classes().collect(), expected)
 
 
+def test_the_prefix_filter_keeps_every_similar_pair_together(spark):
+    # Texts over two words repeat their shingles, so that the weights differ.
+    texts = [*dict.fromkeys(row[1] for row in ROWS), *(prose(seed, 60 + seed, vocabulary=2) for seed in range(160))]
+    listed = {node: set() for node in range(len(texts))}
+    for node, shingle in deciding_shingles(frame(spark, list(enumerate(texts)), NODES), 5, 0.8 - 1e-9).collect():
+        listed[node].add(shingle)
+    shingles = Shingles.of(pa.array(texts), words=5)
+    similar = [pair for pair in combinations(listed, 2) if shingles.similarity(*pair) >= 0.8 - 1e-12]
+    assert len(similar) > 500 and all(listed[one] & listed[other] for one, other in similar)
+
+
+def test_texts_that_share_only_boilerplate_are_not_compared_across_chunks(spark, scratch_rows):
+    boilerplate, count = prose(7, 80), 20_000
+    rows = [(n, f"{boilerplate} own{n} {prose(1000 + n, 15)}") for n in range(count)]
+    copies = [(count + n, f"{text} appended") for n, text in rows[:50]]
+    classes = NearDuplicates(documents(spark, rows + copies)).classes().where("class_size > 1")
+    assert_same_rows(classes.collect(), [(doc_id, n, 2) for n in range(50) for doc_id in (n, count + n)])
+    assert dict(scratch_rows)["regrouped-neighbourhoods"] == 100
+
+
 def test_no_rows_give_no_rows(spark):
     found = NearDuplicates(documents(spark, []))
     assert found.classes().isEmpty() and found.representatives().isEmpty()
