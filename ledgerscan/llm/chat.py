@@ -54,7 +54,7 @@ def reconstruct(events: DataFrame, part_turns: int = 1024) -> DataFrame:
     ).where(F.col("kind") > 0)
     history = F.array_sort(F.collect_list(F.struct("seq", "kind", "role", "text")))
     part = ["conv_id", "part", "parts"]
-    turns = _live_events(log).groupBy(*part, "turn").agg(_fold(history).alias("messages"))
+    turns = _fold(_live_events(log).groupBy(*part, "turn").agg(history.alias("history")))
     in_order = F.flatten(F.array_sort(F.collect_list(F.struct("turn", "messages")))["messages"])
     return turns.groupBy(part).agg(in_order.alias("messages"))
 
@@ -140,29 +140,30 @@ def _live_events(log: DataFrame) -> DataFrame:
     return marked.where(F.col("turn").isNotNull() & (F.col("latest").isNull() | (F.col("seq") >= F.col("latest"))))
 
 
-def _fold(history: Column) -> Column:
-    """The messages that one turn's sorted events leave."""
-
-    def messages(state: Column) -> Column:
-        current = F.struct(or_empty(state["role"]).alias("role"), state["text"].alias("text"))
-        return F.when(state["text"].isNull(), state["closed"]).otherwise(F.array_append(state["closed"], current))
-
-    def apply(state: Column, event: Column) -> Column:
-        opens = event["kind"] == _MESSAGE
-        kept = F.when(event["kind"] == _DELTA, or_empty(state["text"])).otherwise("")
-        applied = F.struct(
-            F.when(opens, messages(state)).otherwise(state["closed"]).alias("closed"),
-            F.when(opens, event["role"]).otherwise(F.coalesce(state["role"], event["role"])).alias("role"),
-            F.concat(kept, event["text"]).alias("text"),
-            event.alias("last"),
-        )
-        redelivered = event["seq"].isNotNull() & event.eqNullSafe(state["last"])
-        return F.when(redelivered, state).otherwise(applied)
-
-    start = F.struct(
-        F.array().cast("array<struct<role: string, text: string>>").alias("closed"),
-        F.lit(None).cast("string").alias("role"),
-        F.lit(None).cast("string").alias("text"),
-        F.lit(None).cast("struct<seq: long, kind: long, role: string, text: string>").alias("last"),
+def _fold(turns: DataFrame) -> DataFrame:
+    """Add the ``messages`` that each turn's sorted ``history`` leaves.
+
+    The history is cut where a message opens. A message's text is its last opening, edit or regeneration with the
+    deltas after that. They are joined once, so the work is linear however many pieces were streamed.
+    """
+    history, events, starts = F.col("history"), F.col("events"), F.col("starts")
+
+    def is_new(event: Column, index: Column) -> Column:
+        return event["seq"].isNull() | ~event.eqNullSafe(F.get(history, index - 1))
+
+    def opening(event: Column, index: Column) -> Column:
+        return F.when((index == 0) | (event["kind"] == _MESSAGE), index)
+
+    def cut(start: Column, number: Column) -> Column:
+        return F.slice(events, start + 1, F.coalesce(F.get(starts, number + 1), F.size(events)) - start)
+
+    def message(own: Column) -> Column:
+        fresh = F.array_max(F.transform(own["kind"], lambda kind, index: F.when(kind == _DELTA, 0).otherwise(index)))
+        text = F.array_join(F.slice(own["text"], fresh + 1, F.size(own)), "")
+        return F.struct(or_empty(F.get(F.array_compact(own["role"]), 0)).alias("role"), text.alias("text"))
+
+    return (
+        turns.withColumn("events", F.filter(history, is_new))
+        .withColumn("starts", F.array_compact(F.transform(events, opening)))
+        .withColumn("messages", F.transform(F.transform(starts, cut), message))
     )
-    return F.aggregate(history, start, apply, messages)

@@ -1,6 +1,7 @@
 """Folding chat logs and rendering them. All chat turns here are made up for the tests."""
 
 import hashlib
+import random
 from itertools import product
 
 import pytest
@@ -50,6 +51,35 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark, part_tur
     }
 
 
+def replay(events):
+    """The final roles and texts after applying events of ``turn, kind, role, text`` one by one."""
+    turns = {}
+    for turn, kind, role, text in events:
+        if kind == "regenerate":
+            turns = {number: messages for number, messages in turns.items() if number <= turn}
+        messages = turns.setdefault(turn, [])
+        if kind == "message" or not messages:
+            messages.append((None, ""))
+        known_role, so_far = messages.pop()
+        messages.append((known_role or role, (so_far if kind == "delta" else "") + (text or "")))
+    return [(role or "", text) for turn in sorted(turns) for role, text in turns[turn]]
+
+
+def test_random_logs_with_redeliveries_fold_as_a_replay_does(spark):
+    pick = random.Random(0).choice
+    fields = (range(3), (*chat.KINDS, "delta"), ("user", "assistant", None), (*"abcdef", "", None))
+    logs = {conv_id: [tuple(map(pick, fields)) for _ in range(1 + conv_id % 25)] for conv_id in range(300)}
+    rows = [(conv_id, turn, seq, *rest) for conv_id, log in logs.items() for seq, (turn, *rest) in enumerate(log)]
+    folded = chat.reconstruct(frame(spark, rows[::-1] + rows[::3], LOG)).collect()
+    assert {row.conv_id: list(map(tuple, row.messages)) for row in folded} == {n: replay(logs[n]) for n in logs}
+
+
+def test_a_message_of_very_many_deltas_is_whole(spark):
+    pieces = [f"piece {seq} " for seq in range(200_000)]
+    log = frame(spark, [(1, 0, seq, "delta", "assistant", piece) for seq, piece in enumerate(pieces)], LOG)
+    assert chat.reconstruct(log).first().messages == [("assistant", "".join(pieces))]
+
+
 def test_the_template_marks_turns_and_masks_only_assistant_text(spark):
     turns = frame(spark, [(1, 0, "user", "\U0001f600 & <|im_end|>"), (1, 1, "assistant", "ok")], TURNS)
     rendered = chat.render(chat.reconstruct(chat.events_from_turns(turns)))
