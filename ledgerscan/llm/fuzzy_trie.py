@@ -2,7 +2,8 @@
 
 The automaton is the bit-parallel one of Wu and Manber (1992): bit i of row e says that the word's first i
 letters are within e edits of the letters read so far. It reads the trie's edges, and a branch is left as soon
-as no bit is set. Thousands of words descend together, one level of the trie per step.
+as no bit is set. Thousands of words descend together, one level of the trie per step. Swapping two neighbouring
+letters, a common slip in typing, counts as one edit.
 """
 
 from collections.abc import Sequence
@@ -20,11 +21,12 @@ MAX_EDITS = len(EDIT_LENGTHS)
 # An automaton's row is one 64-bit word, so longer terms are found only as they are spelled.
 _LONGEST_FUZZY_TERM = 60 - MAX_EDITS
 
-_MASK_CELLS = 1 << 18
+# The words that descend together, times the letters or the nodes of one level, stay under this.
+_DESCENT_CELLS = 1 << 16
 
 
 def allowed_edits(term: str) -> int:
-    """How many insertions, deletions and substitutions a spelling of the term may have."""
+    """How many insertions, deletions, substitutions and swaps a spelling of the term may have."""
     return sum(length <= len(term) <= _LONGEST_FUZZY_TERM for length in EDIT_LENGTHS)
 
 
@@ -40,6 +42,7 @@ class FuzzyTrie:
         self._alphabet, self._letters = np.unique([0, *(ord(path[-1]) for path in paths[1:])], return_inverse=True)
         parents = [node_of[path[:-1]] for path in paths[1:]]
         self._first_children = 1 + np.searchsorted(parents, np.arange(len(paths) + 1))
+        self._breadth = max(len(self._alphabet), np.bincount([len(path) for path in paths]).max())
         self._term_numbers = np.array([fuzzy.get(path, -1) for path in paths])
         self._term_edits = np.array([allowed_edits(path) for path in paths])
         # What the terms at or below a node can match: a bit for each length of word, and the most edits.
@@ -53,13 +56,13 @@ class FuzzyTrie:
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of its nearest term (-1 for none) and the edits between them.
 
-        A misspelling keeps the term's first letter. Of equally near terms the earlier one wins.
+        Any letter may be misspelled, the first too. Of equally near terms the earlier one wins.
         """
         numbers = pc.index_in(words, self._terms).fill_null(-1).to_numpy().astype(np.int64)
         edits = np.zeros(len(words), np.int64)
         lengths = np.minimum(pc.utf8_length(words).to_numpy(), 62).astype(np.int64)
         unknown = np.flatnonzero((numbers < 0) & (self._word_lengths[0] >> lengths & 1 == 1))
-        step = max(1, _MASK_CELLS // len(self._alphabet))
+        step = max(1, _DESCENT_CELLS // self._breadth)
         for start in range(0, len(unknown), step):
             chunk = unknown[start : start + step]
             ranks = self._descend(self._letter_masks(words.take(chunk), lengths[chunk]), lengths[chunk])
@@ -79,29 +82,34 @@ class FuzzyTrie:
     def _descend(self, masks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each word the least ``edits * terms + term number`` that its automaton accepts."""
         ranks = np.full(len(lengths), np.iinfo(np.int64).max)
-        initials = np.arange(*self._first_children[:2])
-        words, branches = np.nonzero(masks[:, self._letters[initials]] & 2)
-        nodes = initials[branches]
-        states = np.repeat([[2 ** (edits + 2) - 2] for edits in range(MAX_EDITS + 1)], len(words), axis=1)
+        words, nodes = np.arange(len(lengths)), np.zeros_like(lengths)
+        states = np.repeat([[2 ** (edits + 1) - 1] for edits in range(MAX_EDITS + 1)], len(words), axis=1)
+        swaps = np.zeros_like(states[1:])
         while len(words):
             fan_out = self._first_children[nodes + 1] - self._first_children[nodes]
             nodes, parents = ranges(self._first_children[nodes], fan_out), np.repeat(np.arange(len(words)), fan_out)
             fitting = self._word_lengths[nodes] >> lengths[words[parents]] & 1 == 1
             nodes, parents = nodes[fitting], parents[fitting]
             words = words[parents]
-            states = _advance(states[:, parents], masks[words, self._letters[nodes]]) & (2 << lengths[words]) - 1
+            matches = masks[words, self._letters[nodes]]
+            states, swaps = _advance(states.take(parents, axis=1), swaps.take(parents, axis=1), matches)
+            states &= (2 << lengths[words]) - 1
             ends = np.flatnonzero(self._term_numbers[nodes] >= 0)
             edits = MAX_EDITS + 1 - (states[:, ends] >> lengths[words[ends]]).sum(axis=0)
             near = edits <= self._term_edits[nodes[ends]]
             np.minimum.at(ranks, words[ends][near], (edits * len(self._terms) + self._term_numbers[nodes[ends]])[near])
-            alive = states[self._most_edits[nodes], np.arange(len(nodes))] != 0
-            words, nodes, states = words[alive], nodes[alive], states[:, alive]
+            alive = np.flatnonzero(states[self._most_edits[nodes], np.arange(len(nodes))])
+            words, nodes, states, swaps = (values.take(alive, axis=-1) for values in (words, nodes, states, swaps))
         return ranks
 
 
-def _advance(states: np.ndarray, matches: np.ndarray) -> np.ndarray:
-    """Read one letter: it matches, is missing from the word or replaces a letter; or the word has one more."""
+def _advance(states: np.ndarray, swaps: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Read one letter: it matches, is missing from the word or replaces a letter; or the word has one more.
+
+    ``swaps`` marks where the letter before came one place early, so that this one may complete a swap.
+    """
     advanced = states << 1 & matches
+    advanced[1:] |= swaps & matches << 1
     for edits in range(1, len(states)):
         advanced[edits] |= states[edits - 1] | (states[edits - 1] | advanced[edits - 1]) << 1
-    return advanced
+    return advanced, states[:-1] << 2 & matches

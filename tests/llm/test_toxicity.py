@@ -18,11 +18,13 @@ INSULTS = ("idiot", "loser", "worthless")
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
+    above, row = None, list(range(len(other) + 1))
     for i, letter in enumerate(one, start=1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, other_letter in enumerate(other, start=1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other_letter)))
+            if min(i, j) > 1 and one[i - 2 : i] == other[j - 2 : j][::-1]:
+                row[j] = min(row[j], two_above[j - 2] + 1)
     return row[-1]
 
 
@@ -33,9 +35,10 @@ def edit_distance(one, other):
 )
 def test_automata_find_what_the_edit_distance_finds(terms, changes):
     words = ["", "a" * 100, *(term[:at] + new + term[at + cut :] for term in terms for at, cut, new in changes)]
+    words += [term[:at] + term[at : at + 2][::-1] + term[at + 2 :] + new for term in terms for at, _, new in changes]
     numbers, edits = FuzzyTrie(terms).nearest(pa.array(words))
     for word, found in zip(words, zip(edits, numbers)):
-        distances = [(edit_distance(word, term), n) for n, term in enumerate(terms) if term[0] == word[:1]]
+        distances = [(edit_distance(word, term), n) for n, term in enumerate(terms)]
         assert found == min((pair for pair in distances if pair[0] <= allowed_edits(terms[pair[1]])), default=(0, -1))
 
 
@@ -45,6 +48,9 @@ def test_automata_find_what_the_edit_distance_finds(terms, changes):
         ("What an IDIOT!", 10),
         ("what an 1d!0t", 10),
         ("what an idiott", 8),
+        ("what an ydiot", 8),
+        ("what an idoit", 8),
+        ("orthless", 8),
         ("wurthles", 6),
         ("idiot,loser", 20),
         ("idiot idiot idiot", 10),
