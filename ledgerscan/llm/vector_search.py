@@ -13,6 +13,7 @@ ignored.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,16 +43,18 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_rows: int = 16_384, leaf_size: int = 64) -> "VectorIndex":
-        """Index all rows of ``vec_id, vector``."""
+        """Index all rows of ``vec_id, vector``. They are dealt in turn, so a repeated id can't crowd a shard."""
 
-        def build_tree(shard: pa.Table) -> pa.Table:
-            tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), leaf_size)
-            return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
+        def build_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if received := list(batches):
+                shard = pa.Table.from_batches(received)
+                tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), leaf_size)
+                yield pa.record_batch({"shard": [shard["shard"][0].as_py()], "tree": [tree.to_bytes()]})
 
         rows = _usable(vectors, "vec_id")
         shards = max(1, math.ceil(vectors.count() / shard_rows))
-        dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-        trees = dealt.groupBy("shard").applyInArrow(build_tree, "shard long, tree binary")
+        dealt = rows.repartition(shards).withColumn("shard", F.spark_partition_id())
+        trees = dealt.mapInArrow(build_tree, "shard long, tree binary")
         return cls(materialize(trees, "ball-trees"), shards)
 
     def top_k(self, queries: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:

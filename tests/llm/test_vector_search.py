@@ -38,6 +38,16 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact_and_few_candidates_al
     assert_same_rows(search(spark, rows, rows, 5), brute_force(rows, rows, 5))
 
 
+def test_a_row_that_is_half_of_the_table_is_spread_over_the_shards(spark):
+    rows = [(n, [n % 17, n % 5]) for n in range(1, 1001)] + [(0, [20, 20])] * 1000
+    index = VectorIndex.build(frame(spark, rows, VECTORS), shard_rows=200)
+    sizes = [len(ball_tree.BallTree.from_bytes(row.tree).ids) for row in index.trees.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 300
+    queries = [rows[3], rows[-1]]
+    asking = frame(spark, queries, VECTORS).withColumnRenamed("vec_id", "query_id")
+    assert_same_rows(index.top_k(asking, 5).collect(), brute_force(rows, queries, 5))
+
+
 def test_no_candidates_or_no_queries_give_no_rows(spark):
     assert search(spark, [], [(1, [1])], 5) == [] and search(spark, [(1, [1])], [], 5) == []
 
