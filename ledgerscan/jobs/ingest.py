@@ -6,11 +6,12 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.parsing import OPTIONAL_HEADERS, loaded_payments, rejected_lines, stage_lines
 from ledgerscan.session import run_together
-from ledgerscan.sources.extracts import read_extract_lines
+from ledgerscan.sources.extracts import scan_extracts
 from ledgerscan.sources.scratch import scratch_scope
 from ledgerscan.sources.tables import check_outputs, replace_table
 
@@ -42,16 +43,17 @@ def run_ingest(
     """
     check_outputs(spark, [table, quarantine], inputs=[source])
     with scratch_scope():
-        observed = Observation()
-        parsed = stage_lines(read_extract_lines(spark, source, source_format), optional_headers, observed)
+        observed, quarantined = Observation(), Observation()
+        parsed = stage_lines(scan_extracts(spark, source, source_format), optional_headers, observed)
+        rejected = rejected_lines(parsed).observe(quarantined, F.count("*").alias("lines"))
         stored_rows, _ = run_together(
             spark,
             lambda: replace_table(monitored(loaded_payments(parsed)), table).count(),
-            lambda: replace_table(rejected_lines(parsed), quarantine),
+            lambda: replace_table(rejected, quarantine),
         )
     counts = observed.get
     if stored_rows != counts["kept_rows"]:
         raise RuntimeError(f"{table} holds {stored_rows} rows after {counts['kept_rows']} were written")
-    report = IngestReport(counts["rejected_lines"], counts["loaded_rows"], stored_rows, counts["kept_pct"])
+    report = IngestReport(quarantined.get["lines"], counts["loaded_rows"], stored_rows, counts["kept_pct"])
     logger.info("Ingested %s into %s: %s", source, table, report)
     return report

@@ -17,6 +17,7 @@ from ledgerscan.functions.money import percentage
 from ledgerscan.operators.filters import is_monitored
 from ledgerscan.plans.skew import lookup
 from ledgerscan.schemas import PAYMENT_SCHEMA, PAYMENT_VALUES
+from ledgerscan.sources.extracts import is_filled, is_numbered, number_lines, with_provisional_ids
 from ledgerscan.sources.scratch import materialize
 
 # The columns that every extract must have, spelled as in its header. They are stored in lower case.
@@ -46,7 +47,12 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] | None = OPTIO
     ``other_fields``.
     """
     lines = lines.select("line_id", "file_name", "line_text").where(F.col("line_text") != "")
-    headers = _file_headers(lines)
+    return _parse(lines, optional_headers, wanted=_follows_header())
+
+
+def _parse(lines: DataFrame, optional_headers: Sequence[str] | None, wanted: Column) -> DataFrame:
+    """Parse the ``wanted`` lines. A header or an empty line among them comes out as rejected."""
+    headers = _file_headers(lines.where(is_filled()))
     if optional_headers is ALL_HEADERS:
         headers = materialize(headers, "headers")
         named = headers.where("is_complete").select(F.explode("names")).distinct()
@@ -57,8 +63,8 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] | None = OPTIO
     field = {header: _field_at(F.col("positions")[index]) for index, header in enumerate(known)}
     others = F.transform_values("other_positions", lambda _, position: _field_at(position)).alias(_OTHER_FIELDS)
     split = (
-        lookup(lines, layouts, ["file_name"])
-        .where(F.col("line_id") != F.col("header_id"))
+        lookup(lines, layouts, ["file_name"], "left")
+        .where(wanted)
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     texts = split.select(
@@ -86,17 +92,27 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] | None = OPTIO
 
 
 def stage_lines(
-    lines: DataFrame, optional_headers: Sequence[str] | None = OPTIONAL_HEADERS, counts: Observation | None = None
+    lines: DataFrame,
+    optional_headers: Sequence[str] | None = OPTIONAL_HEADERS,
+    counts: Observation | None = None,
+    first_id: int = 1,
 ) -> DataFrame:
     """``parse_lines``, stored for several outputs, with the values of unmonitored payments left blank.
 
-    ``counts`` receives the ``load_measures`` on the way.
+    Lines that come straight from files are parsed first and then numbered from ``first_id``, so their text is
+    never copied. ``counts`` receives the ``payment_measures`` on the way.
     """
-    parsed = parse_lines(lines, optional_headers)
-    if counts is not None:
-        parsed = parsed.observe(counts, *load_measures())
-    values = parsed.drop(*_REJECT_COLUMNS).columns
-    return materialize(parsed.withColumns({name: F.when(is_monitored(), parsed[name]) for name in values}), "parsed")
+
+    def store(parsed: DataFrame) -> DataFrame:
+        if counts is not None:
+            parsed = parsed.observe(counts, *payment_measures())
+        blanked = {name: F.when(is_monitored(), parsed[name]) for name in parsed.drop(*_REJECT_COLUMNS).columns}
+        return materialize(parsed.withColumns(blanked), "parsed")
+
+    if is_numbered(lines):
+        return store(parse_lines(lines, optional_headers))
+    every_line = store(_parse(with_provisional_ids(lines), optional_headers, wanted=F.lit(True)))
+    return number_lines(every_line, first_id).where(is_filled() & _follows_header()).drop("header_id")
 
 
 def loaded_payments(parsed: DataFrame) -> DataFrame:
@@ -110,16 +126,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~_is_loaded()).select(*_REJECT_COLUMNS)
 
 
-def load_measures() -> list[Column]:
-    """Aggregates over parsed lines: how many were read, rejected, loaded and kept for monitoring."""
+def payment_measures() -> list[Column]:
+    """Aggregates over parsed lines: how many were loaded and kept for monitoring."""
     loaded, kept = F.count_if(_is_loaded()), F.count_if(_is_loaded() & is_monitored())
-    return [
-        F.count("*").alias("data_lines"),
-        F.count("reason").alias("rejected_lines"),
-        loaded.alias("loaded_rows"),
-        kept.alias("kept_rows"),
-        percentage(kept, loaded).alias("kept_pct"),
-    ]
+    return [loaded.alias("loaded_rows"), kept.alias("kept_rows"), percentage(kept, loaded).alias("kept_pct")]
+
+
+def load_measures() -> list[Column]:
+    """How many parsed lines were read and rejected, and the ``payment_measures``."""
+    return [F.count("*").alias("data_lines"), F.count("reason").alias("rejected_lines"), *payment_measures()]
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
@@ -129,6 +144,10 @@ def file_audit(lines: DataFrame) -> DataFrame:
     return audit.fillna(0, ["data_lines", "rejected_lines", "loaded_rows", "kept_rows"])
 
 
+def _follows_header() -> Column:
+    return F.col("line_id") != F.col("header_id")
+
+
 def _is_loaded() -> Column:
     return F.col("reason").isNull()
 

@@ -4,7 +4,7 @@ Extracts have no key, so a line's number becomes its payment's ``txn_id``. Lines
 and then position, which gives the same ids however the cluster happens to split the files.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.plans.skew import lookup
@@ -22,13 +22,25 @@ def check_format(source_format: str) -> None:
         raise ValueError(f"Unknown extract format {source_format!r}; use one of {EXTRACT_FORMATS}")
 
 
-def read_extract_lines(spark: SparkSession, path: str, source_format: str = "csv") -> DataFrame:
-    """The lines of the extracts at ``path``, which is a file, a folder or a glob."""
+def scan_extracts(spark: SparkSession, path: str, source_format: str = "csv") -> DataFrame:
+    """The extracts at ``path``, a file, folder or glob: a table's numbered lines, or files as ``locate_lines``."""
     check_format(source_format)
     if source_format == "lines":
         return read_table(spark, path, LINE_SCHEMA, "table of extract lines")
-    location = require_input(spark, path, "CSV extracts")
-    return number_lines(locate_lines(spark.read.text(location.uri)))
+    return locate_lines(spark.read.text(require_input(spark, path, "CSV extracts").uri))
+
+
+def read_extract_lines(spark: SparkSession, path: str, source_format: str = "csv") -> DataFrame:
+    """The numbered lines of the extracts at ``path``. Those of files are stored to be numbered."""
+    lines = scan_extracts(spark, path, source_format)
+    if is_numbered(lines):
+        return lines
+    return number_lines(materialize(with_provisional_ids(lines), "lines")).select("line_id", "file_name", "line_text")
+
+
+def is_numbered(lines: DataFrame) -> bool:
+    """Whether the lines came with their ids."""
+    return "line_id" in lines.columns
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -40,19 +52,36 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
-    """Give the lines from ``locate_lines`` consecutive ids, without sorting them.
+def with_provisional_ids(located: DataFrame) -> DataFrame:
+    """Give the lines from ``locate_lines`` a ``line_id`` that orders them within their file.
+
+    It depends on how blocks are packed into tasks, so it has to be stored before ``number_lines`` reads it.
+    """
+    place = F.struct("block_start", F.monotonically_increasing_id().alias("read_order"))
+    return located.select(place.alias("line_id"), "file_name", "line_text")
+
+
+def is_filled() -> Column:
+    """Whether a line isn't empty. That holds too for a parsed line whose text was let go."""
+    return ~F.col("line_text").eqNullSafe("")
+
+
+def number_lines(stored: DataFrame, first_id: int = 1) -> DataFrame:
+    """Replace provisional ids by consecutive ones, and add the ``header_id`` of each file's first non-empty line.
 
     A large file is read by many tasks. Each block's lines are counted, and the counts, one row per block,
-    are accumulated into the id at which each block starts.
+    are accumulated into the id at which each block starts, so the lines are never sorted.
     """
-    # Reading order depends on how blocks are packed into tasks, so it is written down once.
-    lines = materialize(located.withColumn("read_order", F.monotonically_increasing_id()), "lines")
-    block = ["file_name", "block_start"]
-    blocks = lines.groupBy(block).agg(F.min("read_order").alias("first_read"), F.count("*").alias("lines"))
-    # This window has no more rows than the list of file blocks that Spark planned the scan from.
-    lines_before = F.sum("lines").over(Window.orderBy(*block)) - F.col("lines")
-    shifts = blocks.select(*block, (lines_before + first_id - F.col("first_read")).alias("shift"))
-    return lookup(lines, materialize(shifts, "blocks"), block).select(
-        (F.col("read_order") + F.col("shift")).alias("line_id"), "file_name", "line_text"
+    lines = stored.select("*", "line_id.*")
+    block, read_order, shift = ["file_name", "block_start"], F.col("read_order"), F.col("shift")
+    blocks = lines.groupBy(block).agg(
+        F.min(read_order).alias("first_read"),
+        F.min(F.when(is_filled(), read_order)).alias("first_filled"),
+        F.count("*").alias("lines"),
     )
+    # These windows have no more rows than the list of file blocks that Spark planned the scan from.
+    lines_before = F.sum("lines").over(Window.orderBy(*block)) - F.col("lines")
+    header_id = F.min(F.col("first_filled") + shift).over(Window.partitionBy("file_name"))
+    shifts = blocks.withColumn("shift", lines_before + first_id - F.col("first_read"))
+    shifts = materialize(shifts.select(*block, shift, header_id.alias("header_id")), "blocks")
+    return lookup(lines, shifts, block).withColumn("line_id", read_order + shift).select(*stored.columns, "header_id")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from ledgerscan.operators.filters import monitored
 from ledgerscan.operators.parsing import OPTIONAL_HEADERS, loaded_payments, rejected_lines, stage_lines
 from ledgerscan.operators.updates import latest_updates
-from ledgerscan.sources.extracts import number_lines
 from ledgerscan.sources.versioned import VersionedTable
 from ledgerscan.streaming.job import StreamJob, first_seen, holds_batch
 
@@ -24,8 +23,7 @@ class IngestStream(StreamJob):
         self.quarantine = VersionedTable(self.spark, f"{folder}/quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * IDS_PER_BATCH + 1)
-        parsed = stage_lines(lines, self._optional_headers)
+        parsed = stage_lines(batch, self._optional_headers, first_id=batch_id * IDS_PER_BATCH + 1)
         if not holds_batch(self.quarantine, batch_id):
             self.quarantine.append(rejected_lines(parsed), progress=batch_id)
         self.table.append(monitored(loaded_payments(parsed)), progress=batch_id)

@@ -58,6 +58,30 @@ def test_line_ids_follow_file_order_when_files_are_split_over_tasks(spark, tmp_p
     assert lines == [(number, str(number)) for number in range(1, 2000)]
 
 
+def test_split_files_are_stored_once_and_keep_their_line_numbers(spark, tmp_path, scratch_rows, as_if_large):
+    payments = [f"{step},TRANSFER,5,A,0,B,0" for step in range(200)]
+    files = {"a.csv": [""] * 3, "b.csv": [*[""] * 1500, HEADER, *payments, "", HEADER, *payments], "c.csv": [HEADER]}
+    source, table, quarantine = (tmp_path / name for name in ("extracts", "table", "quarantine"))
+    source.mkdir()
+    for name, lines in files.items():
+        (source / name).write_text("".join(f"{line}\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        report = run_ingest(spark, str(source), str(table), str(quarantine))
+    numbered = list(enumerate((line for lines in files.values() for line in lines), start=1))
+    expected = [(number, int(line.split(",")[0])) for number, line in numbered if line in payments]
+    assert report == IngestReport(rejected_lines=1, loaded_rows=400, stored_rows=400, kept_pct=Decimal(100))
+    assert rows_of(spark.read.parquet(str(table)), "txn_id", "step") == expected
+    assert rows_of(spark.read.parquet(str(quarantine)), "line_id", "line_text") == [(1706, HEADER)]
+    assert [label for label, rows in scratch_rows if rows >= len(payments)] == ["parsed"]
+
+
+@pytest.mark.parametrize(("text", "stored"), [("", 0), (f"{HEADER}\n", 0), (f"{HEADER}\n1,TRANSFER,5,A,0,B,0\n", 1)])
+def test_an_extract_without_bad_lines_reports_none(spark, tmp_path, text, stored):
+    (tmp_path / "a.csv").write_text(text)
+    report = run_ingest(spark, *(str(tmp_path / name) for name in ("a.csv", "table", "quarantine")))
+    assert report[:3] == (0, stored, stored)
+
+
 def test_filtering_parsed_lines_does_not_split_them_again(spark, extracts):
     payments = loaded_payments(parse_lines(read_extract_lines(spark, str(extracts))))
     assert physical_plan(payments).count("split(") == 1
