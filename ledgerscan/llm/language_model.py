@@ -35,6 +35,8 @@ WAITING_ENTRIES = 1 << 19
 # Added to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5
 
+_BASELINE_FIELDS = {"n_tokens": "long", "n_known": "long", "base_score": "double"}
+
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
@@ -63,23 +65,26 @@ class BloomLanguageModel:
         tokens, types = table.agg(F.sum("tokens"), F.sum("types")).first()
         return cls(table, shards, order, tokens or 0, types or 0)
 
-    def score(self, docs: DataFrame, history_weight: float = 0.5, history_prior: float = 50.0) -> DataFrame:
+    def score(
+        self, docs: DataFrame, history_weight: float = 0.5, history_prior: float = 50.0, baseline: bool = False
+    ) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text.
 
         Each order is interpolated with the one below (Jelinek-Mercer smoothing). A history that was seen c
-        times has the weight ``history_weight * c / (c + history_prior)``.
+        times has the weight ``history_weight * c / (c + history_prior)``. With ``baseline`` the same pass adds
+        ``n_tokens``, ``n_known`` and ``base_score``, the log10 probability under the exact word counts.
         """
         if not (0 <= history_weight < 1 and history_prior > 0):
             raise ValueError("history_weight must be at least 0 and below 1, and history_prior above 0")
-        index = ShardedIndex(self.table.select("shard", "bits"), self.shards, _probe_filter)
+        fields = {"score": "double"}
+        if baseline:
+            fields |= _BASELINE_FIELDS
+            arrays = self.table.select("shard", "bits", "words", "word_counts")
+            index = ShardedIndex(arrays, self.shards, _probe_filter_and_counts, width=2, structures=2)
+        else:
+            index = ShardedIndex(self.table.select("shard", "bits"), self.shards, _probe_filter)
         reader = partial(_read_ngrams, order=self.order, mass=self._mass, weight=history_weight, prior=history_prior)
-        return index.annotate(docs, ["text"], reader, {"score": "double"})
-
-    def baseline(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, ``n_known`` and ``base_score``, the log10 probability under the exact word counts."""
-        index = ShardedIndex(self.table.select("shard", "words", "word_counts"), self.shards, _find_word_counts)
-        fields = {"n_tokens": "long", "n_known": "long", "base_score": "double"}
-        return index.annotate(docs, ["text"], partial(_read_words, mass=self._mass), fields)
+        return index.annotate(docs, ["text"], partial(reader, baseline=baseline), fields)
 
     @property
     def _mass(self) -> float:
@@ -153,33 +158,37 @@ def _find_word_counts(arrays: Mapping[str, bytes], keys: np.ndarray) -> np.ndarr
     return np.where(words[places] == keys, counts[places], 0)[:, None]
 
 
-def _read_words(texts: pa.Array, mass: float) -> tuple[np.ndarray, Callable]:
-    tokens = _tokens(texts)
-
-    def finish(answers: np.ndarray) -> pa.StructArray:
-        counts = answers[:, 0]
-        scores = tokens.total(np.log10((counts + _PSEUDO_COUNT) / mass))
-        return pa.StructArray.from_arrays(
-            [tokens.lengths, tokens.total(counts > 0), scores], ["n_tokens", "n_known", "base_score"]
-        )
-
-    return next(tokens.ngram_keys(1)), finish
+def _probe_filter_and_counts(arrays: Mapping[str, bytes], keys: np.ndarray) -> np.ndarray:
+    return np.hstack([_probe_filter(arrays, keys), _find_word_counts(arrays, keys).astype(np.int64)])
 
 
-def _read_ngrams(texts: pa.Array, order: int, mass: float, weight: float, prior: float) -> tuple[np.ndarray, Callable]:
+def _read_ngrams(
+    texts: pa.Array, order: int, mass: float, weight: float, prior: float, baseline: bool
+) -> tuple[np.ndarray, Callable]:
     tokens = _tokens(texts)
 
-    def finish(levels: np.ndarray) -> pa.StructArray:
-        counts, *longer_counts = bloom.expected_counts(levels.reshape(order, -1))
-        # The last token is an end token, which training met as often as the start of a text.
-        text_starts = counts[-1]
-        probabilities = np.minimum((counts + _PSEUDO_COUNT) / mass, 1.0)
-        for longer in longer_counts:
-            history = tokens.preceding(counts, text_starts)
-            # An n-gram is no more frequent than its parts, which corrects many false positives.
-            counts = np.minimum(longer, np.minimum(history, counts))
-            share = weight / (history + prior)
-            probabilities = share * counts + (1 - share * history) * probabilities
-        return pa.StructArray.from_arrays([tokens.total(np.log10(probabilities))], ["score"])
+    def finish(answers: np.ndarray) -> pa.StructArray:
+        by_order = answers.reshape(order, len(tokens.codes), -1)
+        results = {"score": _smoothed_scores(tokens, by_order[:, :, 0], mass, weight, prior)}
+        if baseline:
+            counts = by_order[0, :, 1]
+            base_scores = tokens.total(np.log10((counts + _PSEUDO_COUNT) / mass))
+            results.update(zip(_BASELINE_FIELDS, [tokens.lengths, tokens.total(counts > 0), base_scores]))
+        return pa.StructArray.from_arrays(list(results.values()), list(results))
 
     return np.concatenate(list(tokens.ngram_keys(order))), finish
+
+
+def _smoothed_scores(tokens: Tokens, levels: np.ndarray, mass: float, weight: float, prior: float) -> np.ndarray:
+    """Each text's log10 probability from the filter's ``levels``, by order and token."""
+    counts, *longer_counts = bloom.expected_counts(levels)
+    # The last token is an end token, which training met as often as the start of a text.
+    text_starts = counts[-1]
+    probabilities = np.minimum((counts + _PSEUDO_COUNT) / mass, 1.0)
+    for longer in longer_counts:
+        history = tokens.preceding(counts, text_starts)
+        # An n-gram is no more frequent than its parts, which corrects many false positives.
+        counts = np.minimum(longer, np.minimum(history, counts))
+        share = weight / (history + prior)
+        probabilities = share * counts + (1 - share * history) * probabilities
+    return tokens.total(np.log10(probabilities))

@@ -67,7 +67,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(1, of=5).alias("held_out"))
     model = BloomLanguageModel.train(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scored = model.score(model.baseline(docs))
+    scored = model.score(docs, baseline=True)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerscan.llm.batches import pack_runs, run_starts, slices, text_function, unpack_runs
 from ledgerscan.llm.columns import byte_count, document_key, packed_row, unpack
 
-# The largest index that is broadcast.
+# The largest lookup structure that is broadcast.
 BROADCAST_BYTES = 128 << 20
 
 # The text of one block of documents, and the text whose keys one task answers for one shard.
@@ -47,18 +47,21 @@ def shard_runs(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.nda
 class ShardedIndex:
     """A stored ``table`` of ``shard`` and binary columns, whose ``look_up`` gives ``width`` integers per key.
 
-    A shard without a row answers with zeros.
+    A shard without a row answers with zeros. Several ``structures`` over the same keys can share a table, and
+    their byte limits, so that documents probe them all in one pass.
     """
 
     table: DataFrame
     shards: int
     look_up: LookUp
     width: int = 1
+    structures: int = 1
 
     def annotate(self, docs: DataFrame, inputs: Sequence[str], reader: Reader, fields: Mapping[str, str]) -> DataFrame:
         """Add the ``fields`` (name to type) that ``reader`` derives from the columns ``inputs``, text first."""
         result_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
-        probe = self._probe_in_place if self.size_in_bytes() <= BROADCAST_BYTES else self._probe_by_shuffle
+        is_small = self.size_in_bytes() <= self.structures * BROADCAST_BYTES
+        probe = self._probe_in_place if is_small else self._probe_by_shuffle
         return unpack(probe(docs, inputs, reader, result_type).select("row", "result.*"), *fields)
 
     def size_in_bytes(self) -> int:

@@ -66,8 +66,10 @@ def test_the_baseline_equals_exact_counting(spark, model):
         (doc_id, len(seen), sum(count > 0 for count in seen), sum(math.log10((count + 0.5) / mass) for count in seen))
         for doc_id, seen in ((row[0], [counts[token] for token in tokens_of(row[1])]) for row in TRAINING + UNSEEN)
     ]
-    scored = model.baseline(documents(spark, TRAINING + UNSEEN))
+    docs = documents(spark, TRAINING + UNSEEN)
+    scored = model.score(docs, baseline=True)
     assert_same_rows(rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score"), expected)
+    assert_same_rows(rows_of(scored, "doc_id", "score"), rows_of(model.score(docs), "doc_id", "score"))
 
 
 def test_scores_follow_the_quantised_counts_and_prefer_seen_word_order(spark, model):
@@ -94,18 +96,20 @@ def test_scores_follow_the_quantised_counts_and_prefer_seen_word_order(spark, mo
     assert_extras_kept(scored)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, monkeypatch):
+@pytest.mark.parametrize("baseline", [False, True])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, monkeypatch, baseline):
     docs = documents(spark, TRAINING + UNSEEN)
-    broadcast = rows_of(model.score(docs), "doc_id", "score")
+    columns = ["doc_id", "score", *(["n_tokens", "n_known", "base_score"] if baseline else [])]
+    broadcast = rows_of(model.score(docs, baseline=baseline), *columns)
     for name, value in {"BROADCAST_BYTES": 0, "BLOCK_BYTES": 50_000, "LANE_BYTES": 30_000}.items():
         monkeypatch.setattr(sharded_index, name, value)
-    routed = model.score(docs)
-    assert_same_rows(rows_of(routed, "doc_id", "score"), broadcast)
+    routed = model.score(docs, baseline=baseline)
+    assert_same_rows(rows_of(routed, *columns), broadcast)
     assert_extras_kept(routed)
 
 
 def test_a_model_of_no_rows_gives_probability_one(spark):
     untrained = BloomLanguageModel.train(documents(spark, []))
-    scored = untrained.score(untrained.baseline(documents(spark, UNSEEN)))
+    scored = untrained.score(documents(spark, UNSEEN), baseline=True)
     assert set(rows_of(scored, "n_known", "base_score", "score")) == {(0, 0.0, 0.0)}
     assert untrained.score(documents(spark, [])).isEmpty()
