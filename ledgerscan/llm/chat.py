@@ -18,13 +18,14 @@ above, then role and text. Several messages at one turn all stay, and later even
 whose message was never opened opens it. An empty log gives no rows, and further columns are ignored.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerscan.llm.columns import GREATEST_LONG, or_empty, quotient
 
 KINDS = ("message", "delta", "edit", "regenerate")
 _MESSAGE, _DELTA, _EDIT, _REGENERATE = range(1, len(KINDS) + 1)
+_EVENT_ORDER = ("turn", "seq", "kind", "role", "text")
 
 # The ChatML markers around a turn's role, a line feed and its text.
 TURN_START = "<|im_start|>"
@@ -52,11 +53,10 @@ def reconstruct(events: DataFrame, part_turns: int = 1024) -> DataFrame:
         "role",
         or_empty("text").alias("text"),
     ).where(F.col("kind") > 0)
-    history = F.array_sort(F.collect_list(F.struct("seq", "kind", "role", "text")))
     part = ["conv_id", "part", "parts"]
-    turns = _fold(_live_events(log).groupBy(*part, "turn").agg(history.alias("history")))
-    in_order = F.flatten(F.array_sort(F.collect_list(F.struct("turn", "messages")))["messages"])
-    return turns.groupBy(part).agg(in_order.alias("messages"))
+    text = F.array_join(_collect_by("place", F.col("text")), "")
+    messages = _surviving_pieces(_live_events(log)).groupBy(*part, "message", "role").agg(text.alias("text"))
+    return messages.groupBy(part).agg(_collect_by("message", F.struct("role", "text")).alias("messages"))
 
 
 def render(conversations: DataFrame, trained_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -133,37 +133,41 @@ def _live_events(log: DataFrame) -> DataFrame:
         .where(F.col("parts") > 1)
     )
     # Within a turn only events that are no later precede a row, so only an earlier turn can abandon it.
-    preceding = Window.partitionBy("conv_id", "part").orderBy("turn", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    preceding = _in_part_order().rowsBetween(Window.unboundedPreceding, -1)
     marked = log.unionByName(carried, allowMissingColumns=True).withColumns(
         {"latest": F.max(regenerated).over(preceding), "parts": F.coalesce(F.max("parts").over(preceding), F.lit(1))}
     )
     return marked.where(F.col("turn").isNotNull() & (F.col("latest").isNull() | (F.col("seq") >= F.col("latest"))))
 
 
-def _fold(turns: DataFrame) -> DataFrame:
-    """Add the ``messages`` that each turn's sorted ``history`` leaves.
+def _surviving_pieces(events: DataFrame) -> DataFrame:
+    """The events whose text is final, with their ``place`` and the number and role of their ``message``.
 
-    The history is cut where a message opens. A message's text is its last opening, edit or regeneration with the
-    deltas after that. They are joined once, so the work is linear however many pieces were streamed.
+    A message's text is its last opening, edit or regeneration with the deltas after that. Redeliveries and
+    replaced text go here, in sorts that can spill, so that no row ever gathers more than the text that stays.
     """
-    history, events, starts = F.col("history"), F.col("events"), F.col("starts")
-
-    def is_new(event: Column, index: Column) -> Column:
-        return event["seq"].isNull() | ~event.eqNullSafe(F.get(history, index - 1))
+    event, kind, place = F.struct(*_EVENT_ORDER), F.col("kind"), F.col("place")
+    in_order, message = _in_part_order(), Window.partitionBy("conv_id", "part", "message")
+    marked = events.withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "is_new": F.col("seq").isNull() | ~event.eqNullSafe(F.lag(event).over(in_order)),
+            "opens": (kind == _MESSAGE) | ~F.col("turn").eqNullSafe(F.lag("turn").over(in_order)),
+        }
+    )
+    first_role = F.min_by("role", F.when(F.col("role").isNotNull(), place)).over(message)
+    last_start = F.max(F.when(kind == _DELTA, 0).otherwise(place)).over(message)
+    return (
+        marked.where("is_new")
+        .withColumn("message", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({"role": or_empty(first_role), "is_final": place >= last_start})
+        .where("is_final")
+    )
 
-    def opening(event: Column, index: Column) -> Column:
-        return F.when((index == 0) | (event["kind"] == _MESSAGE), index)
 
-    def cut(start: Column, number: Column) -> Column:
-        return F.slice(events, start + 1, F.coalesce(F.get(starts, number + 1), F.size(events)) - start)
+def _in_part_order() -> WindowSpec:
+    return Window.partitionBy("conv_id", "part").orderBy(*_EVENT_ORDER)
 
-    def message(own: Column) -> Column:
-        fresh = F.array_max(F.transform(own["kind"], lambda kind, index: F.when(kind == _DELTA, 0).otherwise(index)))
-        text = F.array_join(F.slice(own["text"], fresh + 1, F.size(own)), "")
-        return F.struct(or_empty(F.get(F.array_compact(own["role"]), 0)).alias("role"), text.alias("text"))
 
-    return (
-        turns.withColumn("events", F.filter(history, is_new))
-        .withColumn("starts", F.array_compact(F.transform(events, opening)))
-        .withColumn("messages", F.transform(F.transform(starts, cut), message))
-    )
+def _collect_by(order: str, value: Column) -> Column:
+    return F.array_sort(F.collect_list(F.struct(order, value.alias("value"))))["value"]

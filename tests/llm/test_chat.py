@@ -80,6 +80,20 @@ def test_a_message_of_very_many_deltas_is_whole(spark):
     assert chat.reconstruct(log).first().messages == [("assistant", "".join(pieces))]
 
 
+def test_redeliveries_and_replaced_text_are_dropped_before_a_message_is_gathered(spark, monkeypatch):
+    gathered, find_pieces = [], chat._surviving_pieces
+
+    def remember(events):
+        gathered.append(find_pieces(events))
+        return gathered[-1]
+
+    monkeypatch.setattr(chat, "_surviving_pieces", remember)
+    edits = [(1, 0, seq, "edit", None, f"draft {seq}") for seq in range(1, 20_001)]
+    log = [(1, 0, 0, "message", "user", "first"), *edits, *[(1, 0, 20_001, "delta", None, ", sent")] * 20_000]
+    assert chat.reconstruct(frame(spark, log, LOG)).first().messages == [("user", "draft 20000, sent")]
+    assert gathered[0].count() == 2
+
+
 def test_the_template_marks_turns_and_masks_only_assistant_text(spark):
     turns = frame(spark, [(1, 0, "user", "\U0001f600 & <|im_end|>"), (1, 1, "assistant", "ok")], TURNS)
     rendered = chat.render(chat.reconstruct(chat.events_from_turns(turns)))
