@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ledgerscan.llm.columns import byte_count, document_key, hash_range, packed_row, quotient, text_digest, unpack
 from ledgerscan.sources.scratch import materialize, materialize_result
-from ledgerscan.sources.tables import replaceable
 
 # A stored record is its text and a length field.
 RECORD_HEADER_BYTES = 8
@@ -65,9 +64,9 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as Parquet: a folder per shard, its files and rows in slot order."""
+    """Write the result of ``assign_shards`` to the new ``path``: a Parquet folder per shard, in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.mode("overwrite").partitionBy("shard").parquet(replaceable(assigned.sparkSession, path))
+    ordered.write.partitionBy("shard").parquet(path)
 
 
 class ShardLoads:
