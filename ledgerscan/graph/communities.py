@@ -7,6 +7,10 @@ over the geometric mean of their strengths, a group's strength being the weight
 
 Unlike modularity, affinity doesn't change as unrelated accounts are added, so a ring of six is found in a
 graph of any size.
+
+A larger graph takes more levels of merging, and most levels change little of it. So the stored graph is
+rewritten only once most of its groups have merged. Until then merges stay pending, and a level shuffles only
+the edges of the groups that it changed.
 """
 
 from functools import partial
@@ -23,6 +27,9 @@ _ENDS = ("one", "other")
 # Weights are whole millionths, so their sums, and with them the communities, don't depend on partitioning.
 _FULL_WEIGHT = 1_000_000
 
+# Bounds the broadcast bitmap of changed groups, in 64-bit words. It is prime, so runs of group numbers spread out.
+BITMAP_WORDS = 499_979
+
 
 def account_communities(payments: DataFrame, min_affinity: float = 0.05) -> DataFrame:
     """One row per account that has a monitored payment with another known account.
@@ -30,62 +37,101 @@ def account_communities(payments: DataFrame, min_affinity: float = 0.05) -> Data
     ``community_id`` is the community's least account. ``internal_payments`` counts the payments among its
     members, and ``cohesion`` is the share of their traffic that stays inside. Rings have a high cohesion
     and more internal payments than members; an account without a close partner is alone. Groups merge
-    level by level, each on a smaller graph than the one before, until no merge is left.
+    level by level, each on a smaller graph than the one before, until no merge is left. ``payments`` is read
+    more than once.
     """
-    by_pair = between_two_accounts(payments).groupBy(
+    spark = payments.sparkSession
+    edge_state, member_state, merge_state = LoopState("edges"), LoopState("members"), LoopState("merges")
+    pending_state, close_state = LoopState("pending"), LoopState("close")
+    links = between_two_accounts(payments).select(
         F.least("nameorig", "namedest").alias("one"), F.greatest("nameorig", "namedest").alias("other")
     )
-    edge_state, member_state, merge_state = LoopState("edges"), LoopState("members"), LoopState("merges")
-    edges = edge_state.save(by_pair.agg(F.count("*").alias("payments")))
-    traffic = _sum_per_account(edges, "payments", "traffic")
+    members = member_state.save(_numbered_accounts(links))
+    edges = edge_state.save(_weighted_edges(links, members))
+    edges = edge_state.save_result(spark, partial(_with_strengths, edges))
+
+    stored_groups, pending, close = members.count(), None, _close_edges(edges, min_affinity)
+    while not (merges := merge_state.save_result(spark, partial(_merges, close))).isEmpty():
+        pending = pending_state.save(_add_merges(pending, merges))
+        merged, guests = pending.agg(F.count("*"), F.count_if(F.col("group") != F.col("host"))).first()
+        if 2 * merged > stored_groups:
+            edges = edge_state.save(_collapse(_at_both_ends(edges, pending)))
+            members = member_state.save(_regroup(members, pending))
+            stored_groups, pending, close = stored_groups - guests, None, _close_edges(edges, min_affinity)
+        else:
+            renewed = _close_edges(_changed_edges(edges, pending), min_affinity)
+            close = close_state.save(_unchanged_edges(close, merges).unionByName(renewed))
+    if pending is not None:
+        members = member_state.save(_regroup(members, pending))
+    return _describe(members, _internal_payments(edges, pending))
+
+
+def _numbered_accounts(links: DataFrame) -> DataFrame:
+    """Each ``account_id`` with its ``traffic`` and the number of the ``group`` that it starts in, alone.
+
+    Numbers are cheaper to shuffle than names. They also break ties, and follow the names' hashes so that a run
+    of equal groups with ascending names merges everywhere at once.
+    """
+    ends = links.select(F.explode(F.array(*_ENDS)).alias("account_id"))
+    accounts = ends.groupBy("account_id").agg(F.count("*").alias("traffic"))
+    return accounts.orderBy(F.xxhash64("account_id"), "account_id").withColumn("group", F.monotonically_increasing_id())
+
+
+def _weighted_edges(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One edge per linked pair of accounts, between their numbers, with its ``payments`` and ``weight``."""
+    pairs = links.groupBy(*_ENDS).agg(F.count("*").alias("payments"))
     weight = F.ceil(F.col("payments") / F.greatest("one_traffic", "other_traffic") * _FULL_WEIGHT)
-    edges = edge_state.save(_at_both_ends(edges, traffic).select(*_ENDS, "payments", weight.alias("weight")))
-    edges = edge_state.save(_at_both_ends(edges, _sum_per_account(edges, "weight", "strength")))
+    return _at_both_ends(pairs, accounts, key="account_id", measure_on=links).select(
+        *(F.col(f"{end}_group").alias(end) for end in _ENDS), "payments", weight.alias("weight")
+    )
 
-    members = traffic.withColumn("account_id", F.col("group"))
-    while not (merges := merge_state.save_result(edges.sparkSession, partial(_merges, edges, min_affinity))).isEmpty():
-        edges = edge_state.save(_collapse(edges, merges))
-        moved = lookup(members, merges, ["group"], "left").withColumn("group", F.coalesce("host", "group"))
-        members = member_state.save(moved.select(members.columns))
-    return _describe(members, edges)
 
+def _with_strengths(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.explode(F.array(*_ENDS)).alias("group"), "weight")
+    return _at_both_ends(edges, materialize(ends.groupBy("group").agg(F.sum("weight").alias("strength")), "strength"))
 
-def _sum_per_account(edges: DataFrame, column: str, name: str) -> DataFrame:
-    ends = edges.select(F.explode(F.array(*_ENDS)).alias("group"), column)
-    return materialize(ends.groupBy("group").agg(F.sum(column).alias(name)), name)
 
+def _at_both_ends(
+    edges: DataFrame, groups: DataFrame, key: str = "group", measure_on: DataFrame | None = None
+) -> DataFrame:
+    """Add each other column of ``groups`` to the edges twice, as ``one_<name>`` and ``other_<name>``.
 
-def _at_both_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add each other column of ``groups`` to the edges twice, as ``one_<name>`` and ``other_<name>``."""
+    ``groups`` grows with the accounts, so it is joined by shuffle even while its files are small enough to broadcast.
+    """
     joined = edges
     for end in _ENDS:
-        at_end = groups.toDF(*(end if name == "group" else f"{end}_{name}" for name in groups.columns))
-        joined = lookup(joined, at_end, [end], "left", measure_on=edges)
+        at_end = groups.toDF(*(end if name == key else f"{end}_{name}" for name in groups.columns)).hint("merge")
+        joined = lookup(joined, at_end, [end], "left", measure_on=edges if measure_on is None else measure_on)
     return joined
 
 
-def _merges(edges: DataFrame, min_affinity: float) -> DataFrame:
+def _close_edges(edges: DataFrame, min_affinity: float) -> DataFrame:
+    """The edges along which two groups could merge."""
+    return edges.where((F.col("one") != F.col("other")) & (_affinity() >= min_affinity)).drop("payments")
+
+
+def _affinity() -> Column:
+    return F.col("weight") / (F.sqrt("one_strength") * F.sqrt("other_strength"))
+
+
+def _merges(close: DataFrame) -> DataFrame:
     """For each group in a merge: ``group``, the ``host`` that it becomes part of and their ``joint_strength``.
 
     A group joins its closest partner if that partner is the stronger of the two and isn't moving itself.
     """
 
     def standing(end: str) -> Column:
-        # Hashing breaks ties, so that a run of equal groups with ascending ids merges everywhere at once.
-        return F.struct(
-            F.col(f"{end}_strength").alias("strength"), F.xxhash64(end).alias("lot"), F.col(end).alias("group")
-        )
+        return F.struct(F.col(f"{end}_strength").alias("strength"), F.col(end).alias("group"))
 
     def seen_from(own: str, partner: str) -> Column:
         return F.struct(standing(own).alias("own"), standing(partner).alias("partner"))
 
-    affinity = F.col("weight") / (F.sqrt("one_strength") * F.sqrt("other_strength"))
+    both_ways = F.inline(F.array(seen_from("one", "other"), seen_from("other", "one")))
     wishes = (
-        edges.where((F.col("one") != F.col("other")) & (affinity >= min_affinity))
-        .select(affinity.alias("affinity"), F.inline(F.array(seen_from("one", "other"), seen_from("other", "one"))))
-        .groupBy("own.group", "own.strength", "own.lot")
+        close.select(_affinity().alias("affinity"), both_ways)
+        .groupBy("own.group", "own.strength")
         .agg(F.max(F.struct("affinity", "partner"))["partner"].alias("partner"))
-        .where(F.col("partner") > F.struct("strength", "lot", "group"))
+        .where(F.col("partner") > F.struct("strength", "group"))
         .select("group", "strength", "partner.group", "partner.strength")
         .toDF("group", "strength", "host", "host_strength")
     )
@@ -96,8 +142,56 @@ def _merges(edges: DataFrame, min_affinity: float) -> DataFrame:
     return guests.unionByName(hosts.withColumn("group", F.col("host")))
 
 
-def _collapse(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """Apply ``merges`` to both ends of each edge and add up the edges that fall together."""
+def _add_merges(pending: DataFrame | None, merges: DataFrame) -> DataFrame:
+    """The ``host`` and ``joint_strength`` of each stored group that has merged, and if ``merges`` ``changed`` them."""
+    latest = merges.withColumn("changed", F.lit(True))
+    if pending is None:
+        return latest
+    onward = merges.select("group", "host", "joint_strength").toDF("host", "next_host", "next_strength")
+    earlier = lookup(pending, onward, ["host"], "left").select(
+        "group",
+        F.coalesce("next_host", "host").alias("host"),
+        F.coalesce("next_strength", "joint_strength").alias("joint_strength"),
+        F.col("next_host").isNotNull().alias("changed"),
+    )
+    return earlier.unionByName(latest.join(pending.where(F.col("group") == F.col("host")), "group", "left_anti"))
+
+
+def _unchanged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    kept = edges
+    for end in _ENDS:
+        kept = lookup(kept, merges.select(F.col("group").alias(end)), [end], "left_anti", measure_on=edges)
+    return kept
+
+
+def _changed_edges(edges: DataFrame, pending: DataFrame) -> DataFrame:
+    """The present edges of the groups that the latest level changed, added up from the stored ``edges``."""
+    candidates = _mark_ends(edges, pending.where("changed")).where(F.col("one_marked") | F.col("other_marked"))
+    joined = _at_both_ends(candidates.select(edges.columns), pending, measure_on=edges)
+    return _collapse(joined.where(F.col("one_changed") | F.col("other_changed")))
+
+
+def _mark_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``one_marked`` and ``other_marked``, without shuffling the edges.
+
+    Every end in ``groups`` is marked. So is one that shares its bit with such an end, so an exact join must follow.
+    """
+
+    def word(number: str) -> Column:
+        return F.shiftright(number, 6) % BITMAP_WORDS
+
+    def bit(number: str) -> Column:
+        return F.expr(f"shiftleft(1L, int(`{number}` % 64))")
+
+    bitmap = groups.groupBy(word("group")).agg(F.bit_or(bit("group")))
+    for end in _ENDS:
+        probed = edges.withColumn("word", word(end)).join(F.broadcast(bitmap.toDF("word", "bits")), "word", "left")
+        edges = probed.withColumn(f"{end}_marked", F.col("bits").bitwiseAND(bit(end)) != 0).drop("word", "bits")
+    return edges
+
+
+def _collapse(joined: DataFrame) -> DataFrame:
+    """Apply the merges that are joined to both ends of each edge and add up the edges that fall together."""
     merged_ends = [
         F.struct(
             F.coalesce(f"{end}_host", end).alias("group"),
@@ -106,7 +200,7 @@ def _collapse(edges: DataFrame, merges: DataFrame) -> DataFrame:
         for end in _ENDS
     ]
     one, other = F.least(*merged_ends), F.greatest(*merged_ends)
-    by_pair = _at_both_ends(edges, merges).groupBy(
+    by_pair = joined.groupBy(
         one["group"].alias("one"),
         other["group"].alias("other"),
         one["strength"].alias("one_strength"),
@@ -115,8 +209,24 @@ def _collapse(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return by_pair.agg(F.sum("payments").alias("payments"), F.sum("weight").alias("weight"))
 
 
-def _describe(members: DataFrame, edges: DataFrame) -> DataFrame:
-    inside = edges.where(F.col("one") == F.col("other")).select(F.col("one").alias("group"), "payments")
+def _regroup(members: DataFrame, pending: DataFrame) -> DataFrame:
+    guests = pending.where(F.col("group") != F.col("host")).select("group", "host")
+    moved = lookup(members, guests, ["group"], "left").withColumn("group", F.coalesce("host", "group"))
+    return moved.select(members.columns)
+
+
+def _internal_payments(edges: DataFrame, pending: DataFrame | None) -> DataFrame:
+    """The ``payments`` inside each ``group`` that has any, once the pending merges are applied."""
+    counts = edges.select(*_ENDS, "payments")
+    is_inside = F.col("one") == F.col("other")
+    if pending is not None:
+        candidates = _mark_ends(counts, pending).where(is_inside | (F.col("one_marked") & F.col("other_marked")))
+        joined = _at_both_ends(candidates.select(counts.columns), pending.select("group", "host"), measure_on=edges)
+        counts = joined.withColumns({end: F.coalesce(f"{end}_host", end) for end in _ENDS})
+    return counts.where(is_inside).groupBy(F.col("one").alias("group")).agg(F.sum("payments").alias("payments"))
+
+
+def _describe(members: DataFrame, inside: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.min("account_id").alias("community_id"),
         F.count("*").alias("community_size"),

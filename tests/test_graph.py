@@ -1,5 +1,6 @@
 """Graph analyses on shapes that are known by construction, including very busy accounts."""
 
+import math
 import random
 from collections import Counter, defaultdict, deque
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscan.graph import funding, tracing
+from ledgerscan.graph import communities, funding, tracing
 from ledgerscan.graph.chains import Chains, PassThroughChains
 from ledgerscan.graph.communities import account_communities
 from ledgerscan.graph.networks import laundering_networks
@@ -208,6 +209,57 @@ def test_communities_merge_for_as_many_levels_as_it_takes(spark, scratch_rows):
     assert len(merges) > 7 and all(merges[:-1]) and merges[-1] == 0
 
 
+def test_levels_that_merge_few_groups_do_not_rewrite_the_graph(spark, scratch_rows):
+    ring = [(1, 5, f"RING{member}", f"RING{(member + 1) % 16}") for member in range(16)]
+    account_communities(ledger(spark, *ring, *((2, 5, f"CUSTOMER{number}", "AGENT") for number in range(3000))))
+    levels = [at for at, (label, _) in enumerate(scratch_rows) if label == "merges"]
+    assert len(levels) > 2
+    assert max(rows for _, rows in scratch_rows[levels[0] : levels[-1]]) <= len(ring)
+
+
+def merged_level_by_level(links: list[tuple[str, str]], lots: dict[str, int], min_affinity: float) -> list[tuple]:
+    """The rows of ``account_communities``, with every weight and strength added up anew at each level."""
+    pairs = Counter(tuple(sorted(link)) for link in links)
+    traffic = Counter(account for link in links for account in link)
+    group_of = {account: account for account in traffic}
+    while True:
+        weights, strength, offers = Counter(), Counter(), defaultdict(list)
+        for (a, b), count in pairs.items():
+            weight = math.ceil(count / max(traffic[a], traffic[b]) * 1_000_000)
+            for own, partner in ((group_of[a], group_of[b]), (group_of[b], group_of[a])):
+                weights[own, partner] += weight
+                strength[own] += weight
+        standing = {group: (total, lots[group], group) for group, total in strength.items()}
+        for (own, partner), weight in weights.items():
+            affinity = weight / (math.sqrt(strength[own]) * math.sqrt(strength[partner]))
+            if own != partner and affinity >= min_affinity:
+                offers[own].append((affinity, standing[partner]))
+        wishes = {own: max(found)[1][2] for own, found in offers.items() if max(found)[1] > standing[own]}
+        if not wishes:
+            break
+        hosts = {own: host for own, host in wishes.items() if host not in wishes}
+        group_of = {account: hosts.get(group, group) for account, group in group_of.items()}
+    inside = Counter(group_of[a] for a, b in links if group_of[a] == group_of[b])
+    rows = []
+    for group in set(group_of.values()):
+        members = [account for account in group_of if group_of[account] == group]
+        cohesion = 2 * inside[group] / sum(traffic[account] for account in members)
+        rows += [(account, min(members), len(members), inside[group], cohesion) for account in members]
+    return rows
+
+
+@pytest.mark.parametrize(("bystanders", "bitmap_words"), [(0, communities.BITMAP_WORDS), (280, 1)])
+def test_pending_merges_give_the_communities_of_merging_the_whole_graph(spark, monkeypatch, bystanders, bitmap_words):
+    monkeypatch.setattr(communities, "BITMAP_WORDS", bitmap_words)
+    dice = random.Random(5)
+    links = [tuple(f"A{number}" for number in dice.sample(range(300), 2)) for _ in range(600)]
+    links += links[:40] + [(f"CUSTOMER{number}", "AGENT") for number in range(bystanders)]
+    payments = ledger(spark, *((1, 5, *link) for link in links))
+    accounts = payments.selectExpr("explode(array(nameorig, namedest)) AS account")
+    lots = dict(accounts.select("account", F.xxhash64("account")).collect())
+    assert_same_rows(account_communities(payments, 0.08).collect(), merged_level_by_level(links, lots, 0.08))
+
+
 def test_sources_of_funds_equal_spending_a_queue_of_receipts(spark, monkeypatch):
     monkeypatch.setattr(funding, "RUN_BITS", 6)
     dice = random.Random(3)
