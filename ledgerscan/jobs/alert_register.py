daily_monitoring_job: count flagged days by stretch

Symptom: On a large ledger the job spills to disk while it counts the days on which each account was flagged.
Evidence: Each flag became one row per day and went into collect_set, which falls back to sorting all of a task's rows; on a tenfold copy of the ledger that was the only stage that spilled.
Fix: A stretch of flagged days stays one row with its first day, last day and length; overlapping structuring windows are trimmed first, so the lengths can be added up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 848 -> 892 s, shuffle 3.37 -> 3.33 GB, spill 0.21 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 2982 -> 2613 s, shuffle 20.20 -> 20.00 GB, spill 1.28 -> 0.00 GB, read 21.29 -> 21.31 GB, longest task 51 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 820 -> 876 s, shuffle 3.04 -> 3.01 GB, spill 0.16 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -40,7 +40,9 @@ def update_register(
     if days or not table.exists():
         with scratch_scope():
             screening = Screening(payments, rules)
-            entries = flagged_days(screening, days).unionByName(screening.tallies(), allowMissingColumns=True)
+            # Partitioned like the tallies, so that these need no second shuffle to be combined with the flags.
+            flagged = flagged_days(screening, days).repartition("account_id", "rule")
+            entries = flagged.unionByName(screening.tallies(), allowMissingColumns=True)
             if table.exists():
                 entries = entries.unionByName(table.read(), allowMissingColumns=True)
             table.replace(_combine(entries), progress=max(days, default=None))

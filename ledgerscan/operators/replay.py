@@ -1,7 +1,7 @@
 """All four rules as of the end of many days, without screening the ledger once for each.
 
 A sender's measures change only on the days on which it pays, so each rule is tested on running sums that hold
-from one such day until the next. Windows see at most one row per sender and day.
+from one such day until the next. Windows see a sender's daily figures, never its single payments.
 """
 
 from collections.abc import Sequence
@@ -22,35 +22,52 @@ from ledgerscan.rules.velocity import VelocityRule
 from ledgerscan.schemas import MONEY_TOTAL
 from ledgerscan.sources.scratch import materialize
 
+# Later than the day of any step.
+_NEVER = 2**63 - 1
+
 
 def flagged_days(screening: Screening, days: Sequence[int]) -> DataFrame:
     """Per ``account_id`` and ``rule``, the ``first_day``, ``last_day`` and number of ``days_flagged`` among ``days``.
 
-    The screened payments must all have a step.
+    The screened payments must all have a step. A stretch of flagged days stays one row however long it lasts.
     """
+    days = sorted(set(days))
     rules, payments = screening.rules, screening.payments.withColumn("from_day", day_of(F.col("step")))
     calendar = F.lit(list(days)).cast("array<long>")
     senders = materialize(_running_history(payments), "running-history")
 
     def flags(rows: DataFrame, rule: str, when: Column) -> DataFrame:
-        return rows.select("nameorig", F.lit(rule), F.explode(when)).toDF("account_id", "rule", "day")
+        stretches = rows.select("nameorig", when.alias("days")).where(F.array_size("days") > 0)
+        return stretches.select(
+            F.col("nameorig").alias("account_id"),
+            F.lit(rule).alias("rule"),
+            F.array_min("days").alias("first_day"),
+            F.array_max("days").alias("last_day"),
+            F.array_size("days").alias("days_flagged"),
+        )
 
     def lasting_flags(rows: DataFrame, rule: str, raised_at: Column) -> DataFrame:
         raised = rows.dropna(subset=["nameorig"]).groupBy("nameorig").agg(day_of(F.min(raised_at)).alias("from_day"))
         return flags(raised, rule, F.filter(calendar, lambda day: day >= F.col("from_day")))
 
+    # Several windows of a sender can be hits on the same day.
+    structured = _without_overlaps(_structuring_hits(payments, rules.structuring))
     by_rule = [
-        flags(_structuring_hits(payments, rules.structuring), STRUCTURING, F.filter(calendar, holds_on)),
-        flags(senders, VELOCITY_SPIKE, _days_over_threshold(senders, rules.velocity, days)),
+        _add_stretches(flags(structured, STRUCTURING, F.filter(calendar, holds_on))),
+        _add_stretches(flags(senders, VELOCITY_SPIKE, _days_over_threshold(senders, rules.velocity, days))),
         # Later payments undo neither a long span nor a chain.
         lasting_flags(dormancy_measures(senders).where(rules.dormancy.is_hit()), DORMANT_ACTIVITY, F.col("last_step")),
         lasting_flags(screening.chains.counts(FIRST_HOP), RAPID_MOVEMENT, F.col("step") + F.col("step_gap")),
     ]
-    by_pair = reduce(DataFrame.unionByName, by_rule).groupBy("account_id", "rule")
-    return by_pair.agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.size(F.collect_set("day")).alias("days_flagged"),
+    return reduce(DataFrame.unionByName, by_rule)
+
+
+def _add_stretches(stretches: DataFrame) -> DataFrame:
+    """One row per account and rule, from stretches of flagged days that don't overlap."""
+    return stretches.groupBy("account_id", "rule").agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("days_flagged").cast("int").alias("days_flagged"),
     )
 
 
@@ -74,7 +91,9 @@ def _days_over_threshold(senders: DataFrame, rule: VelocityRule, days: Sequence[
     in_force = [cutoffs.get(max((known for known in cutoffs if known <= day), default=None)) for day in days]
     limits = F.array([F.lit(cutoff) for cutoff in in_force]).cast(f"array<{MONEY_TOTAL.simpleString()}>")
     calendar = F.lit(list(days)).cast("array<long>")
-    return F.filter(calendar, lambda day, index: holds_on(day) & rule.reaches(F.get(limits, index)))
+    flagged = F.filter(calendar, lambda day, index: holds_on(day) & rule.reaches(F.get(limits, index)))
+    # Most totals reach no day's threshold, and need not be tested day by day.
+    return F.when(rule.reaches(F.array_min(limits)), flagged)
 
 
 def _structuring_hits(payments: DataFrame, rule: StructuringRule) -> DataFrame:
@@ -93,3 +112,11 @@ def _structuring_hits(payments: DataFrame, rule: StructuringRule) -> DataFrame:
         .withColumn("until_day", F.lead("from_day").over(so_far))
         .where(rule.is_hit())
     )
+
+
+def _without_overlaps(stretches: DataFrame) -> DataFrame:
+    """Stretches that cover the same days of each sender, but of which none lasts beyond the start of the next."""
+    so_far = Window.partitionBy("nameorig").orderBy("from_day")
+    covered_until = F.max(F.coalesce("until_day", F.lit(_NEVER))).over(so_far)
+    until_day = F.least(covered_until, F.lead("from_day").over(so_far))
+    return stretches.select("nameorig", "from_day", until_day.alias("until_day"))
