@@ -6,7 +6,7 @@ null and nothing is trimmed.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,7 +17,15 @@ from ledgerscan.functions.money import percentage
 from ledgerscan.operators.filters import is_monitored
 from ledgerscan.plans.skew import lookup
 from ledgerscan.schemas import PAYMENT_SCHEMA, PAYMENT_VALUES
-from ledgerscan.sources.extracts import is_filled, is_numbered, number_lines, with_provisional_ids
+from ledgerscan.sources.extracts import (
+    index_blocks,
+    is_filled,
+    is_numbered,
+    number_lines,
+    opening_lines,
+    steady_blocks,
+    with_provisional_ids,
+)
 from ledgerscan.sources.scratch import materialize
 
 # The columns that every extract must have, spelled as in its header. They are stored in lower case.
@@ -47,12 +55,11 @@ def parse_lines(lines: DataFrame, optional_headers: Sequence[str] | None = OPTIO
     ``other_fields``.
     """
     lines = lines.select("line_id", "file_name", "line_text").where(F.col("line_text") != "")
-    return _parse(lines, optional_headers, wanted=_follows_header())
+    return _parse(lines, _file_headers(lines.where(is_filled())), optional_headers)
 
 
-def _parse(lines: DataFrame, optional_headers: Sequence[str] | None, wanted: Column) -> DataFrame:
-    """Parse the ``wanted`` lines. A header or an empty line among them comes out as rejected."""
-    headers = _file_headers(lines.where(is_filled()))
+def _parse(lines: DataFrame, headers: DataFrame, optional_headers: Sequence[str] | None) -> DataFrame:
+    """Parse the non-empty ``lines`` that follow the ``headers`` of their files."""
     if optional_headers is ALL_HEADERS:
         headers = materialize(headers, "headers")
         named = headers.where("is_complete").select(F.explode("names")).distinct()
@@ -64,7 +71,7 @@ def _parse(lines: DataFrame, optional_headers: Sequence[str] | None, wanted: Col
     others = F.transform_values("other_positions", lambda _, position: _field_at(position)).alias(_OTHER_FIELDS)
     split = (
         lookup(lines, layouts, ["file_name"], "left")
-        .where(wanted)
+        .where(_follows_header())
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     texts = split.select(
@@ -97,22 +104,26 @@ def stage_lines(
     counts: Observation | None = None,
     first_id: int = 1,
 ) -> DataFrame:
-    """``parse_lines``, stored for several outputs, with the values of unmonitored payments left blank.
+    """``parse_lines``, stored for several outputs: only the monitored payments and the rejected lines.
 
-    Lines that come straight from files are parsed first and then numbered from ``first_id``, so their text is
-    never copied. ``counts`` receives the ``payment_measures`` on the way.
+    Files are read twice, to find their headers and count their lines and then to parse them. The stored lines
+    are numbered afterwards, from ``first_id``, so the text is never copied. ``counts`` receives the
+    ``payment_measures`` of all lines on the way.
     """
 
     def store(parsed: DataFrame) -> DataFrame:
         if counts is not None:
             parsed = parsed.observe(counts, *payment_measures())
         blanked = {name: F.when(is_monitored(), parsed[name]) for name in parsed.drop(*_REJECT_COLUMNS).columns}
-        return materialize(parsed.withColumns(blanked), "parsed")
+        return materialize(parsed.where(is_monitored() | ~_is_loaded()).withColumns(blanked), "parsed")
 
     if is_numbered(lines):
         return store(parse_lines(lines, optional_headers))
-    every_line = store(_parse(with_provisional_ids(lines), optional_headers, wanted=F.lit(True)))
-    return number_lines(every_line, first_id).where(is_filled() & _follows_header()).drop("header_id")
+    lines = with_provisional_ids(lines)
+    with steady_blocks(lines.sparkSession):
+        blocks = index_blocks(lines, first_id, keep_text=_may_be_complete_header())
+        stored = store(_parse(lines.where(is_filled()), _file_headers(opening_lines(blocks)), optional_headers))
+    return number_lines(stored, blocks)
 
 
 def loaded_payments(parsed: DataFrame) -> DataFrame:
@@ -148,6 +159,11 @@ def _follows_header() -> Column:
     return F.col("line_id") != F.col("header_id")
 
 
+def _may_be_complete_header() -> Column:
+    """Of any other header only the place matters, since all the lines after it are rejected."""
+    return reduce(and_, (F.col("line_text").contains(name) for name in REQUIRED_HEADERS))
+
+
 def _is_loaded() -> Column:
     return F.col("reason").isNull()
 

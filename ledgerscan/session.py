@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -23,6 +24,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Give a setting ``value`` for the length of the block, unless the session has a value of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

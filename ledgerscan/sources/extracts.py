@@ -4,17 +4,22 @@ Extracts have no key, so a line's number becomes its payment's ``txn_id``. Lines
 and then position, which gives the same ids however the cluster happens to split the files.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscan.plans.skew import lookup
 from ledgerscan.schemas import LINE_SCHEMA
+from ledgerscan.session import default_setting
 from ledgerscan.sources.scratch import materialize
 from ledgerscan.sources.tables import read_table, require_input
 
 # Extracts arrive either as CSV files or as a Parquet table with one row for each of their lines.
 EXTRACT_FORMATS = ("csv", "lines")
 
+_BLOCK = ["file_name", "block_start"]
+
 
 def check_format(source_format: str) -> None:
     """Raise ``ValueError`` unless ``source_format`` is one of ``EXTRACT_FORMATS``."""
@@ -56,6 +61,7 @@ def with_provisional_ids(located: DataFrame) -> DataFrame:
     """Give the lines from ``locate_lines`` a ``line_id`` that orders them within their file.
 
     It depends on how blocks are packed into tasks, so it has to be stored before ``number_lines`` reads it.
+    Two reads of the files give the same ids only under ``steady_blocks``.
     """
     place = F.struct("block_start", F.monotonically_increasing_id().alias("read_order"))
     return located.select(place.alias("line_id"), "file_name", "line_text")
@@ -66,22 +72,52 @@ def is_filled() -> Column:
     return ~F.col("line_text").eqNullSafe("")
 
 
-def number_lines(stored: DataFrame, first_id: int = 1) -> DataFrame:
-    """Replace provisional ids by consecutive ones, and add the ``header_id`` of each file's first non-empty line.
+def steady_blocks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each read of the same files cut and pack them alike, even if executors come or go in between."""
+    tasks = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.files.minPartitionNum", tasks)
+
+
+def index_blocks(lines: DataFrame, first_id: int = 1, keep_text: Column | bool = False) -> DataFrame:
+    """Store a row for each block: the ``shift`` from its provisional to its final ids, and its first non-empty line.
 
     A large file is read by many tasks. Each block's lines are counted, and the counts, one row per block,
-    are accumulated into the id at which each block starts, so the lines are never sorted.
+    are accumulated into the id at which each block starts, so the lines are never sorted. The first line's
+    text is null unless it meets ``keep_text``, which few lines should.
     """
-    lines = stored.select("*", "line_id.*")
-    block, read_order, shift = ["file_name", "block_start"], F.col("read_order"), F.col("shift")
-    blocks = lines.groupBy(block).agg(
+    read_order = F.col("read_order")
+    # The text is a key and not an aggregate, for which Spark would sort all the lines.
+    text = F.when(F.lit(keep_text), F.col("line_text")).alias("text")
+    counted = lines.select("*", "line_id.*").groupBy(*_BLOCK, text).agg(
         F.min(read_order).alias("first_read"),
         F.min(F.when(is_filled(), read_order)).alias("first_filled"),
         F.count("*").alias("lines"),
     )
-    # These windows have no more rows than the list of file blocks that Spark planned the scan from.
-    lines_before = F.sum("lines").over(Window.orderBy(*block)) - F.col("lines")
-    header_id = F.min(F.col("first_filled") + shift).over(Window.partitionBy("file_name"))
-    shifts = blocks.withColumn("shift", lines_before + first_id - F.col("first_read"))
-    shifts = materialize(shifts.select(*block, shift, header_id.alias("header_id")), "blocks")
-    return lookup(lines, shifts, block).withColumn("line_id", read_order + shift).select(*stored.columns, "header_id")
+    blocks = counted.groupBy(_BLOCK).agg(
+        F.min("first_read").alias("first_read"),
+        F.min("first_filled").alias("first_filled"),
+        F.min_by("text", "first_filled").alias("first_text"),
+        F.sum("lines").alias("lines"),
+    )
+    # This window has no more rows than the list of file blocks that Spark planned the scan from.
+    lines_before = F.sum("lines").over(Window.orderBy(*_BLOCK)) - F.col("lines")
+    return materialize(blocks.withColumn("shift", lines_before + first_id - F.col("first_read")), "blocks")
+
+
+def opening_lines(blocks: DataFrame) -> DataFrame:
+    """The first non-empty line of each block of ``index_blocks``, with its provisional id."""
+    place = F.struct("block_start", F.col("first_filled").alias("read_order"))
+    filled = blocks.dropna(subset=["first_filled"])
+    return filled.select(place.alias("line_id"), "file_name", F.col("first_text").alias("line_text"))
+
+
+def number_lines(stored: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Replace provisional ids by final ones. If only some lines are ``stored``, pass the ``index_blocks`` of all."""
+    blocks = index_blocks(stored) if blocks is None else blocks
+    shifts = blocks.select(*_BLOCK, "first_read", "lines", "shift")
+    was_counted = (F.col("read_order") - F.col("first_read")).between(0, F.col("lines") - 1)
+    line_id = F.when(was_counted, F.col("read_order") + F.col("shift")).otherwise(
+        F.raise_error("The extracts, or the way they are split over tasks, changed while they were read")
+    )
+    lines = lookup(stored.select("*", "line_id.*"), shifts, _BLOCK, "left")
+    return lines.withColumn("line_id", line_id).select(stored.columns)

@@ -1,6 +1,7 @@
 """Ingest from real CSV files. The extracts, and the damage in them, are made up for the tests."""
 
 import gzip
+from contextlib import ExitStack
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerscan.functions.csv_text import parse_number, split_fields
 from ledgerscan.jobs.ingest import IngestReport, run_ingest
-from ledgerscan.operators.parsing import loaded_payments, parse_lines
+from ledgerscan.operators import parsing
+from ledgerscan.operators.parsing import ALL_HEADERS, loaded_payments, parse_lines
 from ledgerscan.schemas import MONEY
-from ledgerscan.sources.extracts import read_extract_lines
+from ledgerscan.sources.extracts import index_blocks, read_extract_lines
 from tests.awkward_data import HEADER
 from tests.support import frame, money, physical_plan, rows_of, session_settings
 
@@ -75,6 +77,52 @@ def test_split_files_are_stored_once_and_keep_their_line_numbers(spark, tmp_path
     assert [label for label, rows in scratch_rows if rows >= len(payments)] == ["parsed"]
 
 
+def test_only_lines_that_reach_an_output_are_staged_and_all_keep_their_numbers(spark, tmp_path, scratch_rows):
+    repeated, unmonitored = "1,TRANSFER,5,,0,,0,x", ["2,PAYMENT,5,A,0,B,0,y", ",,,,,,,"] * 10
+    files = {
+        "a.csv": ["", f'{HEADER},"branch"', repeated, *unmonitored, "", repeated, "h,PAYMENT,5,A,0,B,0,"],
+        "b.csv": ["Daily extract", f"{HEADER},desk"],
+    }
+    source, table, quarantine = (tmp_path / name for name in ("extracts", "table", "quarantine"))
+    source.mkdir()
+    for name, lines in files.items():
+        (source / name).write_text("\n".join(lines))
+    report = run_ingest(spark, str(source), str(table), str(quarantine), optional_headers=ALL_HEADERS)
+    assert report == IngestReport(rejected_lines=2, loaded_rows=22, stored_rows=2, kept_pct=Decimal("9.1"))
+    stored, rejected = spark.read.parquet(str(table)), spark.read.parquet(str(quarantine))
+    assert rows_of(stored, "txn_id", "nameorig", "branch") == [(3, None, "x"), (25, None, "x")]
+    assert "desk" not in stored.columns
+    assert rows_of(rejected, "line_id", "reason") == [(26, "bad_number"), (28, "missing_column")]
+    assert dict(scratch_rows)["parsed"] == 4
+
+
+def ingest_with_change_between_reads(spark, folder: Path, monkeypatch, change: dict[str, str]) -> list[tuple]:
+    (folder / "a.csv").write_text("\n".join([HEADER, *(f"{step},TRANSFER,5,A,0,B,0" for step in range(2, 300))]))
+    with ExitStack() as settings:
+
+        def index_then_change(*arguments, **options):
+            blocks = index_blocks(*arguments, **options)
+            settings.enter_context(session_settings(spark, change))
+            return blocks
+
+        settings.enter_context(session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}))
+        monkeypatch.setattr(parsing, "index_blocks", index_then_change)
+        run_ingest(spark, *(str(folder / name) for name in ("a.csv", "table", "quarantine")))
+    return rows_of(spark.read.parquet(str(folder / "table")), "txn_id", "step")
+
+
+def test_line_numbers_hold_when_the_cluster_grows_between_the_reads(spark, tmp_path, monkeypatch):
+    grown = {"spark.sql.leafNodeDefaultParallelism": "37"}
+    assert ingest_with_change_between_reads(spark, tmp_path, monkeypatch, grown) == [(n, n) for n in range(2, 300)]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_lines_outside_the_counted_blocks_stop_the_ingest(spark, tmp_path, monkeypatch):
+    cut_anew = {"spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism)}
+    with pytest.raises(Exception, match="changed while they were read"):
+        ingest_with_change_between_reads(spark, tmp_path, monkeypatch, cut_anew)
+
+
 @pytest.mark.parametrize(("text", "stored"), [("", 0), (f"{HEADER}\n", 0), (f"{HEADER}\n1,TRANSFER,5,A,0,B,0\n", 1)])
 def test_an_extract_without_bad_lines_reports_none(spark, tmp_path, text, stored):
     (tmp_path / "a.csv").write_text(text)
