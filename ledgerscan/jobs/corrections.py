@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscan.operators.casework import alert_changes
-from ledgerscan.operators.filters import monitored
+from ledgerscan.operators.filters import is_monitored, monitored
 from ledgerscan.operators.updates import is_void, latest_updates
 from ledgerscan.rules.screening import RULE_INPUT_COLUMNS, RuleSet, Screening, tally_alerts
 from ledgerscan.schemas import PAYMENT_SCHEMA, PAYMENT_VALUES, UPDATE_SCHEMA, conform
@@ -18,11 +18,12 @@ class StoredLedger:
     """Versioned tables under ``folder``: ``payments``, ``alerts``, their latest ``changes`` and the updates applied.
 
     Every write is atomic, so a stopped job leaves all of them usable and can simply be run again. The alerts
-    record which load, merges and feed they came from.
+    record which load, merges and feed they came from. Monitored payments are stored apart from the others,
+    because a screening reads them several times.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.payments = VersionedTable(spark, f"{folder}/payments")
+        self.payments = VersionedTable(spark, f"{folder}/payments", split_by=is_monitored())
         self.alerts = VersionedTable(spark, f"{folder}/alerts")
         self.changes = VersionedTable(spark, f"{folder}/alert_changes")
         self._applied = VersionedTable(spark, f"{folder}/applied_updates")
@@ -80,7 +81,9 @@ class StoredLedger:
         return self.changes.read()
 
     def _raise_alerts(self, rules: RuleSet) -> DataFrame:
-        payments = self.payments.read_for_reuse(lambda rows: monitored(rows).select(*RULE_INPUT_COLUMNS))
+        payments = self.payments.read_for_reuse(
+            lambda rows: monitored(rows).select(*RULE_INPUT_COLUMNS), where=is_monitored()
+        )
         return Screening(payments, rules).alerts()
 
 

@@ -11,11 +11,12 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscan.schemas import SchemaError
+from ledgerscan.session import default_setting
 from ledgerscan.sources.locations import Location, NewFolder
 from ledgerscan.sources.scratch import materialize
 
@@ -29,6 +30,7 @@ MAX_PENDING_UPSERTS = 8
 MERGE_WIDTH = 8
 
 _REMOVED = "_removed"
+_MATCHES = "_matches"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class _Manifest:
     keys: list[str] = field(default_factory=list)
     progress: Any = None
     appends: int = 0
+    split_by: str | None = None
 
 
 class VersionedTable:
@@ -47,10 +50,13 @@ class VersionedTable:
 
     Each write can carry ``progress``, a JSON value such as a batch number. It is saved atomically with
     the rows, so a restarted job can tell exactly which input the table already holds.
+
+    With a condition to ``split_by``, ``replace`` puts the rows that meet it in a subfolder of their own.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, split_by: Column | None = None):
         self._spark = spark
+        self._split_by = split_by
         self._root = Location(spark, path)
         self._manifests = self._root / MANIFEST_FOLDER
         self._version = 0
@@ -64,28 +70,38 @@ class VersionedTable:
         """The progress saved with the latest write; ``None`` before the first."""
         return self._current().progress
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows of the latest version, or those that meet ``where``.
+
+        If the table was split by that very condition, the files of the other rows are left unread.
+        """
         manifest = self._current()
         if manifest.schema is None:
             raise FileNotFoundError(f"No table has been written at {self._root.uri}")
         schema = StructType.fromJson(manifest.schema)
-        base = self._scan(manifest.base, schema)
-        if not manifest.upserts:
-            return base
-        changes = self._latest_changes(manifest)
-        untouched = base.join(changes, manifest.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED)).select(schema.names)
-
-    def read_for_reuse(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        folders = manifest.base
+        if where is not None and str(where) == manifest.split_by:
+            folders = [self._matching_part(name) for name in folders]
+        rows = self._scan(folders, schema)
+        if manifest.upserts:
+            changes = self._latest_changes(manifest)
+            untouched = rows.join(changes, manifest.keys, "left_anti")
+            rows = untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED)).select(schema.names)
+        return rows if where is None else rows.where(where)
+
+    def read_for_reuse(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, where: Column | None = None
+    ) -> DataFrame:
         """``narrow`` of the rows as a plain scan, so that pending upserts aren't merged again on every use."""
-        rows = narrow(self.read())
+        rows = narrow(self.read(where))
         return materialize(rows, "merged") if self._current().upserts else rows
 
     def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the table's whole content."""
         current = self._current()
-        self._publish(current, _Manifest(schema=rows.schema.jsonValue(), base=[self._write(rows)]), progress)
+        split_by = None if self._split_by is None else str(self._split_by)
+        content = _Manifest(schema=rows.schema.jsonValue(), base=[self._write(rows, self._split_by)], split_by=split_by)
+        self._publish(current, content, progress)
 
     def append(
         self, rows: DataFrame, progress: Any = None, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -144,12 +160,22 @@ class VersionedTable:
         return ranked.where(F.col("_age") == 1).drop("_order", "_age")
 
     def _scan(self, names: list[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._root.uri}/{name}" for name in names))
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self._root.uri}/{name}" for name in names))
+
+    def _matching_part(self, name: str) -> str:
+        part = f"{name}/{_MATCHES}=true"
+        return part if (self._root / part).exists() else name
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, split_by: Column | None = None) -> str:
         folder = NewFolder(self._root, "rows")
         self._written.append(folder)
-        rows.write.parquet(folder.uri)
+        if split_by is None:
+            rows.write.parquet(folder.uri)
+        else:
+            # Spark sorts a task's rows by subfolder unless it may keep more files open than the two that it needs.
+            with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 3):
+                rows.withColumn(_MATCHES, split_by.eqNullSafe(True)).write.partitionBy(_MATCHES).parquet(folder.uri)
         return folder.name
 
     def _manifest_file(self, version: int) -> Location:

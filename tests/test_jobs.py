@@ -5,8 +5,9 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerscan.jobs import monitoring
+from ledgerscan.jobs import corrections, monitoring
 from ledgerscan.jobs.alert_register import update_register
 from ledgerscan.jobs.alerting import run_alerts
 from ledgerscan.jobs.corrections import StoredLedger
@@ -16,13 +17,14 @@ from ledgerscan.jobs.publishing import publish_dashboard
 from ledgerscan.jobs.rule_check import RuleCheckError, run_rule_check
 from ledgerscan.jobs.sender_profiles import SenderProfiles
 from ledgerscan.operators.explorer import Selection
-from ledgerscan.operators.filters import monitored
+from ledgerscan.operators.filters import is_monitored, monitored
 from ledgerscan.operators.senders import sender_history
 from ledgerscan.queries import exploration, inputs
 from ledgerscan.queries.detection import DAILY_MONITORING_JOB_SQL
 from ledgerscan.queries.ingestion import LEDGER_UPSERT_SQL
 from ledgerscan.rules import RapidMovementRule, RuleSet, Screening
 from ledgerscan.schemas import PAYMENT_SCHEMA, UPDATE_SCHEMA, SchemaError
+from ledgerscan.sources.tables import read_payments
 from ledgerscan.sources.versioned import VersionedTable
 from tests.awkward_data import HEADER
 from tests.support import assert_matches_sql, frame, ledger, money, payment_rows, rows_of, write_parquet
@@ -124,6 +126,37 @@ def test_correcting_a_second_hop_withdraws_the_first_senders_alert(spark, tmp_pa
     assert rows_of(stored.alerts.read()) == rows_of(Screening(stored.payments.read()).alerts())
 
 
+def test_screening_reads_only_the_files_of_monitored_payments(spark, tmp_path, monkeypatch):
+    stored, screening = StoredLedger(spark, str(tmp_path)), Mock(side_effect=InterruptedError)
+    stored.load(ledger(spark, *CHAIN, *[(2, 5, "A", "B", "PAYMENT")] * 20))
+    monkeypatch.setattr(corrections, "Screening", screening)
+    with pytest.raises(InterruptedError):
+        StoredLedger(spark, str(tmp_path)).screen()
+    screened, _ = screening.call_args.args
+    assert spark.read.parquet(*screened.inputFiles()).count() == len(CHAIN)
+
+
+def test_a_split_ledger_keeps_odd_rows_and_lets_a_payment_change_sides(spark, tmp_path):
+    rows = payment_rows([(1, 5, "A", "B"), (2, 5, "A", "B", "PAYMENT")])
+    rows += payment_rows([(None, None, None, None, kind) for kind in (None, "", "transfer", "CASH_OUT")], 3) * 2
+    stored = StoredLedger(spark, str(tmp_path))
+    stored.load(frame(spark, rows, PAYMENT_SCHEMA))
+    assert rows_of(read_payments(spark, str(tmp_path / "payments"))) == rows_of(frame(spark, rows, PAYMENT_SCHEMA))
+    assert rows_of(stored.payments.read(F.col("type").isin("TRANSFER", "PAYMENT")), "txn_id") == [(1,), (2,)]
+    swapped = [correction(1, 1, (1, 5, "A", "B", "PAYMENT")), correction(2, 2, (2, 5, "A", "B"))]
+    stored.merge(frame(spark, swapped, UPDATE_SCHEMA))
+    assert rows_of(stored.payments.read(is_monitored()), "txn_id") == [(2,), (6,), (6,)]
+    stored.payments.compact()
+    assert rows_of(stored.payments.read(is_monitored()), "txn_id") == [(2,), (6,), (6,)]
+
+
+@pytest.mark.parametrize("payments", [[], [(1, 5, "A", "B", "PAYMENT")]])
+def test_a_split_ledger_without_monitored_payments_can_be_read(spark, tmp_path, payments):
+    stored = StoredLedger(spark, str(tmp_path))
+    stored.load(ledger(spark, *payments))
+    assert (stored.payments.read().count(), stored.payments.read(is_monitored()).count()) == (len(payments), 0)
+
+
 def test_profiles_built_load_by_load_equal_one_pass(spark, awkward_dir, tmp_path):
     payments = inputs.payments(spark, awkward_dir)
     cuts = {"early": "txn_id < -100000", "middle": "txn_id BETWEEN -100000 AND 100000", "late": "txn_id > 100000"}
